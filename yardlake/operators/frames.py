@@ -1,0 +1,30 @@
+"""Frames: the points that exist at one moment and may be compared with each other."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from yardlake.storage.scratch import checkpoint
+
+FrameJob = Callable[[DataFrame], DataFrame]
+
+
+def by_frame_size(
+    points: DataFrame, frame: Sequence[str], limit: int, small: FrameJob, crowded: FrameJob
+) -> DataFrame:
+    """Run ``small`` on the frames of at most ``limit`` points and ``crowded`` on the others.
+
+    A frame usually fits in one array, which is by far the cheapest way to work on it. A stuck
+    clock or a shared id can make one of any size, though, so sizes are checked before anything is
+    collected. Without crowded frames the plan holds no trace of the second way.
+    """
+    points = checkpoint(points)
+    crowds = points.groupBy(*frame).count().filter(F.col("count") > limit).drop("count")
+    if crowds.isEmpty():
+        return small(points)
+    crowds = checkpoint(crowds)
+    in_crowds = checkpoint(points.join(crowds, list(frame), "left_semi"))
+    return small(points.join(crowds, list(frame), "left_anti")).unionByName(crowded(in_crowds))

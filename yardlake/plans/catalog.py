@@ -1,0 +1,35 @@
+"""The declared tables by name, for jobs that are told in a setting which table to work on."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from yardlake.plans import bronze, drift, gold, player_versions, separation, silver, wide
+from yardlake.plans.dimensions import DIMENSIONS
+from yardlake.storage.tables import TableSpec
+
+# The file route keeps its own silver and gold tables, under names that end like this.
+LANDED_SUFFIX = "_landed"
+
+_PER_ROUTE = (silver.SILVER_TRACKING, gold.PLAYER_FEATURES, gold.PLAY_TRAJECTORY)
+TABLES = (
+    bronze.TOPIC_BRONZE,
+    bronze.LANDED_BRONZE,
+    bronze.DEAD_LETTERS,
+    drift.LANDED_SCHEMA,
+    silver.QUARANTINE,
+    *_PER_ROUTE,
+    *(replace(spec, name=spec.name + LANDED_SUFFIX) for spec in _PER_ROUTE),
+    *(spec for one in DIMENSIONS for spec in (one.bronze, one.silver, one.gold)),
+    player_versions.CURRENT_PLAYERS,
+    player_versions.PLAYER_HISTORY,
+    separation.SEPARATION_FACT,
+    wide.WIDE_PLAYS,
+)
+
+
+def declared(name: str) -> TableSpec:
+    by_name = {spec.name: spec for spec in TABLES}
+    if name not in by_name:
+        raise ValueError(f"unknown table {name!r}; choose from {', '.join(sorted(by_name))}")
+    return by_name[name]
