@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from yardlake.ml.features import FEATURES
 from yardlake.ml.labels import SEED
 from yardlake.schema import PLAY
+from yardlake.session import moved_to
 from yardlake.storage.scratch import checkpoint
 
 Forest = RandomForestClassificationModel
@@ -40,7 +41,10 @@ def fit(training: DataFrame, classes: int = 2, depth: int = DEPTH) -> Forest | N
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}}
     ordered = in_repeatable_order(_with_vector(training), [*PLAY, "label"], count)
     learner = RandomForestClassifier(numTrees=TREES, maxDepth=depth, seed=SEED)
-    return learner.fit(ordered.withMetadata("label", nominal))
+    # A model carries its training session to the executors, and in Spark 4.1 a session that has
+    # ever used an Observation cannot be serialised. A new session never has.
+    own_session = training.sparkSession.newSession()
+    return learner.fit(moved_to(own_session, ordered).withMetadata("label", nominal))
 
 
 def with_probabilities(model: Forest | None, plays: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,16 @@ def concurrently(
         return [future.result() for future in running]
 
 
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session of this application."""
+    view = f"yardlake_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], types: Mapping[str, str]) -> DataFrame:
     """A handful of results as a DataFrame. Unlike ``createDataFrame`` it needs no Python worker."""
     structs = [

@@ -32,10 +32,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, for plans that read them several times or loop over them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def handed_over(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """Store a stateful micro-batch once and read it in ``spark``, where joins adapt to sizes."""
-    folder = new_folder(spark)
-    batch.write.parquet(folder)
-    return spark.read.schema(batch.schema).parquet(folder)

@@ -12,7 +12,8 @@ from yardlake.operators import quality
 from yardlake.operators.joins import prune
 from yardlake.plans import silver
 from yardlake.schema import MS_PER_HOUR, MS_PER_MINUTE, RAW_SAMPLE, SAMPLE
-from yardlake.storage.scratch import handed_over
+from yardlake.session import moved_to
+from yardlake.storage.scratch import checkpoint
 from yardlake.storage.tables import TableSpec
 from yardlake.storage.warehouse import Warehouse
 from yardlake.streaming import runner
@@ -61,10 +62,11 @@ def start_live_silver(
     )
 
     def append(batch: DataFrame, _: int) -> None:
+        # A stateful stream's own session has adaptive execution off, and with it skew handling.
+        rows = moved_to(warehouse.spark, checkpoint(batch))
         if not table.exists():
-            table.append(batch)
+            table.append(rows)
             return
-        rows = handed_over(batch, warehouse.spark)
         earliest, latest = rows.agg(F.min("event_ms"), F.max("event_ms")).first()
         if earliest is not None:
             # The stored rows of the same hours catch what state cannot: a replayed batch, or a
