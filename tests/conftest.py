@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.awkward import write_archive
 from tests.support import data_folder
 from yardlake.session import session_builder
 from yardlake.storage.warehouse import Warehouse
@@ -55,3 +56,13 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("empty"), empty=True)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yardlake.jobs.merges import merge_silver
 from yardlake.plans import bronze, gold, silver
+from yardlake.plans.catalog import LANDED_SUFFIX
 from yardlake.session import concurrently
 from yardlake.storage.incremental import rebuild_touched
 from yardlake.storage.tables import Table, TableSpec
@@ -52,4 +53,4 @@ class Route:
 
 
 TOPIC_ROUTE = Route(bronze.TOPIC_BRONZE, ingest.append_records, silver.TOPIC_ORDER)
-LANDED_ROUTE = Route(bronze.LANDED_BRONZE, ingest.append_lines, silver.FILE_ORDER, "_landed")
+LANDED_ROUTE = Route(bronze.LANDED_BRONZE, ingest.append_lines, silver.FILE_ORDER, LANDED_SUFFIX)
