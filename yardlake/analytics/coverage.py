@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardlake.functions.geometry import comparable, planar_distance
-from yardlake.operators.frames import by_frame_size
+from yardlake.operators.groups import by_group_size
 from yardlake.operators.nearest import MAX_PACKED_FRAME
 from yardlake.operators.sequences import Runs
 from yardlake.plans.separation import MATCHUP_POSITIONS, nearest_of_other_team
@@ -119,10 +119,10 @@ def corners_by_closeness(samples: DataFrame, lane_size: int = MAX_PACKED_FRAME)
     players = samples.filter(F.col("position").isin(*MATCHUP_POSITIONS)).selectExpr(
         *TICK, "player_id", "position", "struct(x_coord AS x, y_coord AS y) AS spot"
     )
-    return by_frame_size(
+    return by_group_size(
         players,
         TICK,
         lane_size,
         small=lambda rows: ranked(rows.withColumn("lane", F.lit(0))),
-        crowded=lambda rows: ranked(in_lanes(rows)),
+        large=lambda rows: ranked(in_lanes(rows)),
     )

@@ -15,7 +15,7 @@ DISTANCE_STEPS = 1e6
 
 def length(offsets: Iterable[Column]) -> Column:
     """The length of the vector with the given components."""
-    return F.sqrt(reduce(add, (offset * offset for offset in offsets)))
+    return F.sqrt(reduce(add, (F.pow(offset, 2.0) for offset in offsets)))
 
 
 def planar_distance(a: Column, b: Column) -> Column:

@@ -1,30 +1,32 @@
 """Exact nearest-point search among any number of points, as a series of equi-joins.
 
 The points are split at quantiles into ever smaller cells, and each cell is summarised by its
-bounding box. A search walks down the levels and follows only the boxes that can still hold an
-answer, so it meets a few small cells instead of every point. Nothing passes through one machine.
+bounding box. A seeker first drops into the most promising cell, which tells it how far it has to
+look at most. It then walks down again through just the boxes within that reach, so it meets a few
+small cells instead of every point. Nothing passes through one machine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yardlake.functions.evaluation import pinned
 from yardlake.functions.geometry import length
 from yardlake.storage.scratch import checkpoint
 
-FAN_OUT = 4
-CELL_SIZE = 160
+FAN_OUT = 12
+CELL_SIZE = 48
 _QUANTILE_ACCURACY = 200
 
 
 class BoxTree:
     """The ``points`` of each ``group``, in cells of at most ``cell_size`` along the ``axes``.
 
-    Boxes expose ``low_<name>`` and ``high_<name>`` for the axes and the ``also_bound`` columns.
-    Group and axis columns must not be null.
+    If a ``side`` column is named, seekers pass over the points of their own side. No two points may
+    be identical, and the group, axis and side columns must not be null.
     """
 
     def __init__(
@@ -32,63 +34,94 @@ class BoxTree:
         points: DataFrame,
         group: Sequence[str],
         axes: Sequence[str],
-        also_bound: Sequence[str] = (),
+        side: str | None = None,
         cell_size: int = CELL_SIZE,
     ):
-        self._group, self._axes, self._bound = list(group), list(axes), [*axes, *also_bound]
-        self.depth = 0
-        self.points = checkpoint(points.distinct().withColumn("cell", F.lit(0).cast("long")))
+        self._group, self._axes, self._side = list(group), list(axes), side
+        self._bounded = [*axes, side] if side else list(axes)
+        self._cell_size = cell_size
+        self._depth = 0
+        self._points = checkpoint(points.withColumn("cell", F.lit(0).cast("long")))
         while True:
-            self._cells = checkpoint(self._describe_cells())
-            overfull = self._cells.filter(F.col("members") > cell_size)
+            cells = checkpoint(self._describe_cells())
+            overfull = cells.filter(F.col("members") > cell_size)
             if overfull.isEmpty():
                 break
-            self.points = checkpoint(self._split(overfull))
-            self.depth += 1
+            self._points = checkpoint(self._split(overfull))
+            self._depth += 1
+        self._levels = [self._boxes(cells, level) for level in range(1, self._depth + 1)]
 
-    def candidates(
-        self, seekers: DataFrame, needed: int, eligible: Column | None = None, slack: float = 0.0
-    ) -> DataFrame:
+    def candidates(self, seekers: DataFrame, needed: int = 1, slack: float = 0.0) -> DataFrame:
         """Pair each seeker with a few points that include its ``needed`` nearest ones.
 
-        Seekers have the group columns, a struct ``seeker`` with a field for every axis, and
-        ``reach``, a distance known to suffice or null. ``eligible`` is true for the boxes that
-        hold a point the seeker may take. Points up to ``slack`` too far away are included, so
-        that the caller can settle near ties. The pairs come with their ``distance``.
+        Seekers have the group columns and a struct ``seeker`` with the axes and the side. Points up
+        to ``slack`` too far away are included, so that the caller can settle near ties. The pairs
+        come with their ``distance``.
         """
-        in_reach = F.col("reach") + slack
-        visits = seekers.withColumn("cell", F.lit(0).cast("long"))
-        same_seeker = Window.partitionBy(*self._group, "seeker")
-        assured = F.min(F.when(F.col("members") >= needed, self._to_far_corner()))
-        for level in range(1, self.depth + 1):
+        if self._side and needed > 1:
+            raise ValueError("a search by side finds one point per seeker")
+        box = F.col("box")
+        in_reach = self._worth_a_visit(box) & (self._to_near_edge(box) <= F.col("reach") + slack)
+        # Enough points are sure to lie no further away than the far corner of a full box.
+        assured = F.min(F.when(box["fullest_cell"] >= needed, self._to_far_corner(box)))
+        same_seeker = Window.partitionBy(F.xxhash64("seeker"), *self._group, "seeker")
+
+        visits = checkpoint(self._with_first_reach(seekers, needed))
+        for boxes in self._levels:
             visits = (
                 visits.withColumnRenamed("cell", "parent")
-                .join(self._boxes(level), [*self._group, "parent"])
-                .filter(F.lit(True) if eligible is None else eligible)
+                .join(boxes, [*self._group, "parent"])
+                .filter(in_reach)
                 .withColumn("reach", F.least("reach", assured.over(same_seeker)))
-                .filter(self._to_near_edge() <= in_reach)
-                .select(*seekers.columns, "cell")
+                .filter(in_reach)
+                .select(*visits.columns)
             )
-        distance = length(F.col(f"seeker.{axis}") - F.col(axis) for axis in self._axes)
         return (
-            visits.join(self.points, [*self._group, "cell"])
-            .withColumn("distance", distance)
-            .filter(F.coalesce(F.col("distance") <= in_reach, F.lit(True)))
+            visits.join(self._points, [*self._group, "cell"])
+            .withColumn("distance", self._distance(F.col))
+            .filter(F.col("distance") <= F.col("reach") + slack)
             .drop("cell", "reach")
         )
 
+    def _with_first_reach(self, seekers: DataFrame, needed: int) -> DataFrame:
+        """The seekers at the top cell, with the distance that suffices in a cell close to them."""
+
+        def promise(child: Column) -> Column:
+            box = child["box"]
+            useful = self._worth_a_visit(box) & (box["fullest_cell"] >= needed)
+            return F.when(useful, F.struct(self._to_near_edge(box), child["cell"].alias("cell")))
+
+        key, top = [*self._group, "cell"], F.lit(0).cast("long")
+        placed = seekers.repartition("seeker").withColumn("cell", top)
+        for boxes in self._levels:
+            families = boxes.groupBy(*self._group, F.col("parent").alias("cell")).agg(
+                F.collect_list(F.struct("cell", "box")).alias("children")
+            )
+            best = F.array_min(F.transform("children", promise))["cell"]
+            placed = placed.join(families, key, "left").select(
+                *seekers.columns, pinned(best).alias("cell")
+            )
+        contents = self._points.groupBy(*key).agg(
+            F.collect_list(F.struct(*self._bounded)).alias("points")
+        )
+        distances = F.array_sort(F.transform("points", lambda point: self._distance(point.getField)))
+        reach = F.coalesce(F.get(distances, needed - 1), F.lit(float("inf")))
+        return placed.join(contents, key, "left").select(
+            *seekers.columns, top.alias("cell"), reach.alias("reach")
+        )
+
     def _describe_cells(self) -> DataFrame:
-        """Each cell's size and box, and where to cut the axis along which it is widest."""
-        shares = ", ".join(str(part / FAN_OUT) for part in range(1, FAN_OUT))
+        """Each cell's size and box, and the quantiles of the axis along which it is widest."""
+        shares = ", ".join(f"{part / FAN_OUT}D" for part in range(1, FAN_OUT))
         options = []
         for number, axis in enumerate(self._axes):
             cuts = f"percentile_approx(`{axis}`, array({shares}), {_QUANTILE_ACCURACY})"
             width = f"array_max({cuts}) - array_min({cuts})"
             options.append(F.expr(f"struct({width} AS width, {number} AS axis, {cuts} AS cuts)"))
-        return self.points.groupBy(*self._group, "cell").agg(
+        return self._points.groupBy("cell", *self._group).agg(
             F.count("*").alias("members"),
-            *(F.min(name).alias(f"low_{name}") for name in self._bound),
-            *(F.max(name).alias(f"high_{name}") for name in self._bound),
+            *(F.min(name).alias(f"low_{name}") for name in self._bounded),
+            *(F.max(name).alias(f"high_{name}") for name in self._bounded),
             F.array_max(F.array(*options)).alias("split"),
         )
 
@@ -97,35 +130,54 @@ class BoxTree:
         value = F.array(*self._axes)[F.col("split.axis")]
         first = F.size(F.filter("split.cuts", lambda cut: cut < value))
         choices = F.size(F.filter("split.cuts", lambda cut: cut == value)) + 1
-        part = first + F.pmod(F.xxhash64(*self.points.columns, F.lit(self.depth)), choices)
-        child = F.col("cell") * FAN_OUT + F.when(F.col("split").isNotNull(), part).otherwise(0)
+        quantile = first + F.pmod(F.xxhash64(*self._points.columns, F.lit(self._depth)), choices)
+        # A cell that is only a little too full is cut into fewer parts, so that cells stay well filled.
+        quantiles_per_part = F.expr(f"greatest(1, {FAN_OUT * self._cell_size} div (1.2 * members))")
+        part = F.when(F.col("split").isNotNull(), F.floor(quantile / quantiles_per_part))
         key = [*self._group, "cell"]
         return (
-            self.points.join(overfull.select(*key, "split"), key, "left")
-            .withColumn("cell", child)
-            .drop("split")
+            self._points.join(overfull.select(*key, "members", "split"), key, "left")
+            .withColumn("cell", F.col("cell") * FAN_OUT + part.otherwise(0))
+            .select(*self._points.columns)
         )
 
-    def _boxes(self, level: int) -> DataFrame:
-        ancestor = F.expr(f"cell div {FAN_OUT ** (self.depth - level)}")
+    def _boxes(self, cells: DataFrame, level: int) -> DataFrame:
+        ancestor = F.expr(f"cell div {FAN_OUT ** (self._depth - level)}")
+        box = F.struct(
+            F.max("members").alias("fullest_cell"),
+            *(F.min(f"low_{name}").alias(f"low_{name}") for name in self._bounded),
+            *(F.max(f"high_{name}").alias(f"high_{name}") for name in self._bounded),
+        )
         return (
-            self._cells.groupBy(*self._group, ancestor.alias("cell"))
-            .agg(
-                F.sum("members").alias("members"),
-                *(F.min(f"low_{name}").alias(f"low_{name}") for name in self._bound),
-                *(F.max(f"high_{name}").alias(f"high_{name}") for name in self._bound),
-            )
+            cells.groupBy(*self._group, ancestor.alias("cell"))
+            .agg(box.alias("box"))
             .withColumn("parent", F.expr(f"cell div {FAN_OUT}"))
         )
 
-    def _to_near_edge(self) -> Column:
-        return length(
-            F.expr(f"greatest(low_{axis} - seeker.{axis}, seeker.{axis} - high_{axis}, 0D)")
-            for axis in self._axes
-        )
+    def _worth_a_visit(self, box: Column) -> Column:
+        if not self._side:
+            return F.lit(True)
+        own = _seeker(self._side)
+        return (box[f"low_{self._side}"] != own) | (box[f"high_{self._side}"] != own)
+
+    def _distance(self, field: Callable[[str], Column]) -> Column:
+        """From the seeker to the point with these fields; null if the two are on one side."""
+        distance = length(_seeker(axis) - field(axis) for axis in self._axes)
+        return F.when(field(self._side) != _seeker(self._side), distance) if self._side else distance
+
+    def _to_near_edge(self, box: Column) -> Column:
+        return length(F.greatest(below, above, F.lit(0.0)) for below, above in self._overhangs(box))
 
-    def _to_far_corner(self) -> Column:
-        return length(
-            F.expr(f"greatest(seeker.{axis} - low_{axis}, high_{axis} - seeker.{axis})")
+    def _to_far_corner(self, box: Column) -> Column:
+        return length(F.least(below, above) for below, above in self._overhangs(box))
+
+    def _overhangs(self, box: Column) -> list[tuple[Column, Column]]:
+        """Per axis, how far the seeker lies below the box and above it; negative if it does not."""
+        return [
+            (box[f"low_{axis}"] - _seeker(axis), _seeker(axis) - box[f"high_{axis}"])
             for axis in self._axes
-        )
+        ]
+
+
+def _seeker(field: str) -> Column:
+    return F.col(f"seeker.{field}")

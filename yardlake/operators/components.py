@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yardlake.functions.evaluation import pinned
 from yardlake.functions.geometry import comparable, planar_distance
-from yardlake.operators.frames import by_frame_size
+from yardlake.operators.groups import by_group_size
 from yardlake.operators.nearest import nearest_opponents
 from yardlake.storage.scratch import checkpoint
 
@@ -31,12 +31,12 @@ def touching_clusters(
     Points have the frame columns, an ``id`` unique in the frame, ``x`` and ``y``, none of them
     null, and a ``tag`` that is carried along.
     """
-    return by_frame_size(
-        points.select(*frame, "id", "x", "y", "tag"),
+    return by_group_size(
+        checkpoint(points.select(*frame, "id", "x", "y", "tag")),
         frame,
         min(max_packed, MAX_PACKED_FRAME),
         small=lambda rows: _merge_bit_sets(rows, frame, reach),
-        crowded=lambda rows: _link_grid_squares(rows, frame, reach),
+        large=lambda rows: _link_grid_squares(rows, frame, reach),
     )
 
 

@@ -1,4 +1,4 @@
-"""The nearest point of another side within each frame."""
+"""The nearest point of another side within each frame: the points that share one moment."""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.functions.evaluation import pinned
-from yardlake.functions.geometry import DISTANCE_STEPS, comparable, planar_distance
+from yardlake.functions.geometry import DISTANCE_STEPS, comparable, length
 from yardlake.operators.boxes import CELL_SIZE, BoxTree
 from yardlake.operators.dedup import first_per_key, top_per_key
-from yardlake.operators.frames import by_frame_size
+from yardlake.operators.groups import by_group_size
 
 MAX_PACKED_FRAME = 256
 
+_POINT = ("id", "side", "x", "y", "tag")
+
 
 def nearest_opponents(
     points: DataFrame,
@@ -29,78 +31,62 @@ def nearest_opponents(
     ``tag`` that is carried along. The result has the frame columns, ``id``, ``tag``,
     ``opponent_id``, ``opponent_tag`` and ``distance``. Seekers without an opponent have no row,
     and identical seekers may share one. Distances that agree to six decimals go to the smallest
-    opponent id.
+    opponent id. ``points`` is read twice: pass a stored table or a checkpoint.
     """
-    roles = points.select(
-        *frame, "id", "side", "x", "y", "tag", seeks.alias("seeks"), sought.alias("sought")
-    ).filter("seeks OR sought")
-    matches = by_frame_size(
-        roles,
+    roles = points.select(*frame, *_POINT, seeks.alias("seeks"), sought.alias("sought"))
+    return by_group_size(
+        roles.filter("seeks OR sought"),
         frame,
         max_packed,
         small=lambda rows: _compare_in_arrays(rows, frame),
-        crowded=lambda rows: _search_boxes(rows, frame, min(max_packed, CELL_SIZE)),
-    )
-    return matches.select(
-        *frame,
-        "seeker.id",
-        "seeker.tag",
-        F.col("best.id").alias("opponent_id"),
-        F.col("best.tag").alias("opponent_tag"),
-        "best.distance",
-    )
-
-
-def _point() -> Column:
-    return F.struct("id", "side", "x", "y", "tag")
-
-
-def _ranked(distance: Column, opponent: Column) -> Column:
-    """A match as a struct whose natural order puts the best one first."""
-    return F.struct(
-        comparable(distance).alias("closeness"),
-        opponent["id"].alias("id"),
-        distance.alias("distance"),
-        opponent["tag"].alias("tag"),
+        large=lambda rows: _search_boxes(rows, frame, min(max_packed, CELL_SIZE)),
     )
 
 
 def _compare_in_arrays(points: DataFrame, frame: Sequence[str]) -> DataFrame:
     """One shuffle brings each frame into a row; no row is ever made for a pair."""
-    seeker = F.col("seeker")
 
-    def match(other: Column) -> Column:
-        ranked = _ranked(planar_distance(seeker, other), other)
-        return F.when(other["side"] != seeker["side"], ranked)
+    def distance(other: Column) -> Column:
+        return length(F.col(axis) - other[axis] for axis in "xy")
+
+    def closeness(other: Column) -> Column:
+        return F.when(other["side"] != F.col("side"), comparable(distance(other)))
+
+    def those_who(role: str) -> Column:
+        return F.collect_list(F.when(F.col(role), F.struct(*_POINT)))
 
-    best = F.array_min(F.transform("targets", match))
+    # The targets are sorted by id, so the first of the closest is the one that wins a tie.
+    opponent = F.expr("get(targets, int(array_position(closeness, array_min(closeness))) - 1)")
     return (
-        points.groupBy(*frame)
+        points.groupBy(*reversed(frame))
         .agg(
-            F.collect_list(F.when(F.col("seeks"), _point())).alias("seekers"),
-            F.collect_list(F.when(F.col("sought"), _point())).alias("targets"),
+            those_who("seeks").alias("seekers"), F.sort_array(those_who("sought")).alias("targets")
+        )
+        .select(*frame, "targets", F.inline("seekers"))
+        .withColumn("closeness", pinned(F.transform("targets", closeness)))
+        .filter(opponent.isNotNull())
+        .select(
+            *frame,
+            "id",
+            "tag",
+            opponent["id"].alias("opponent_id"),
+            opponent["tag"].alias("opponent_tag"),
+            distance(opponent).alias("distance"),
         )
-        .select(*frame, "targets", F.explode("seekers").alias("seeker"))
-        .select(*frame, "seeker", pinned(best).alias("best"))
-        .filter(F.col("best").isNotNull())
     )
 
 
 def _search_boxes(points: DataFrame, frame: Sequence[str], cell_size: int) -> DataFrame:
     """Of all targets on one spot only two can win: the best, and the best of another side."""
-    spot = [*frame, "x", "y"]
-    targets = points.filter("sought").drop("seeks", "sought")
+    spot = ["x", "y", *frame]
+    targets = points.filter("sought").select(*frame, *_POINT)
     per_side = first_per_key(targets, [*spot, "side"], ["id", "tag"])
     contenders = top_per_key(per_side, spot, ["id", "tag", "side"], 2, "_place").drop("_place")
-    tree = BoxTree(contenders, frame, ["x", "y"], also_bound=["side"], cell_size=cell_size)
+    tree = BoxTree(contenders, frame, ["x", "y"], "side", cell_size)
 
-    seekers = points.filter("seeks").select(
-        *frame, _point().alias("seeker"), F.lit(None).cast("double").alias("reach")
-    )
-    holds_opponent = F.expr("low_side != seeker.side OR high_side != seeker.side")
-    return (
-        tree.candidates(seekers, 1, eligible=holds_opponent, slack=2 / DISTANCE_STEPS)
-        .filter("side != seeker.side")
-        .groupBy(*frame, "seeker")
-        .agg(F.min(_ranked(F.col("distance"), _point())).alias("best"))
+    seekers = points.filter("seeks").select(*frame, F.struct(*_POINT).alias("seeker"))
+    pairs = tree.candidates(seekers, slack=2 / DISTANCE_STEPS)
+    closest_first = [comparable(F.col("distance")), *_POINT]
+    return first_per_key(pairs, ["seeker.x", "seeker", *frame], closest_first).selectExpr(
+        *frame, "seeker.id", "seeker.tag", "id AS opponent_id", "tag AS opponent_tag", "distance"
     )

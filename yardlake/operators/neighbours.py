@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardlake.functions.geometry import length
 from yardlake.operators.boxes import CELL_SIZE, BoxTree
 from yardlake.operators.dedup import top_per_key
 
@@ -17,18 +16,20 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``id``, ``place``, ``neighbour`` and ``distance`` for the ``count`` nearest other points.
 
-    ``id`` must be unique and breaks ties; the axes must not be null. ``points`` is read twice.
-    Identical points are searched for once, so a mass of copies costs no more than one point.
+    ``id`` must be unique and breaks ties; the axes must not be null. Identical points are searched
+    for once, so a mass of copies costs no more than one point. ``points`` is read more than once:
+    pass a stored table or a checkpoint.
     """
     with_self = count + 1
     contenders = top_per_key(points.select("id", *axes), axes, ["id"], with_self, "copy")
-    tree = BoxTree(contenders, [], axes, cell_size=cell_size)
-    candidates = tree.candidates(_seekers(tree, axes, with_self), with_self)
+    # Cells are rarely under a third full, so one cell is enough to bound a search.
+    tree = BoxTree(contenders.drop("copy"), [], axes, cell_size=max(cell_size, 3 * with_self))
+    seekers = points.select(*axes).distinct().select(F.struct(*axes).alias("seeker"))
+    candidates = tree.candidates(seekers, with_self).select("seeker.*", "distance", "id")
     nearest = (
-        top_per_key(candidates, ["seeker"], ["distance", "id"], with_self, "_place")
-        .groupBy("seeker")
+        top_per_key(candidates, axes, ["distance", "id"], with_self, "_place")
+        .groupBy(*axes)
         .agg(F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("nearest"))
-        .select("seeker.*", "nearest")
     )
     others = F.slice(F.filter("nearest", lambda other: other["id"] != F.col("id")), 1, count)
     return (
@@ -36,20 +37,3 @@ def nearest_neighbours(
         .select("id", F.posexplode(others).alias("index", "other"))
         .selectExpr("id", "index + 1 AS place", "other.id AS neighbour", "other.distance")
     )
-
-
-def _seekers(tree: BoxTree, axes: Sequence[str], needed: int) -> DataFrame:
-    """Every distinct point, with the reach that suffices to find its neighbours in its own cell."""
-    spot = F.struct(*axes)
-    distances = F.transform(
-        "spots", lambda other: length(F.col(f"seeker.{axis}") - other[axis] for axis in axes)
-    )
-    return (
-        tree.points.groupBy("cell")
-        .agg(
-            F.collect_list(spot).alias("spots"),
-            F.collect_list(F.when(F.col("copy") == 1, spot)).alias("seekers"),
-        )
-        .select("spots", F.explode("seekers").alias("seeker"))
-        .select("seeker", F.get(F.sort_array(distances), needed - 1).alias("reach"))
-    )
