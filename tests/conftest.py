@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import write_archive
-from tests.support import data_folder
+from tests.support import data_folder, records
+from yardlake.queries import entry_points
 from yardlake.session import session_builder
 from yardlake.storage.warehouse import Warehouse
 
@@ -15,6 +18,10 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Thousands of tiny jobs finish sooner without the optimising compiler.
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+        )
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # A zone with daylight saving and a half-hour offset: no result may depend on it.
@@ -41,7 +48,7 @@ def configure(spark):
         spark.conf.set(name, value)
 
     yield set_option
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -49,20 +56,40 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return data_folder("sf0.001")
+def archives(tmp_path_factory):
+    """The folders of inputs that the tests know by name."""
+    return {
+        "awkward": write_archive(tmp_path_factory.mktemp("awkward")),
+        "empty": write_archive(tmp_path_factory.mktemp("empty"), empty=True),
+        "small": data_folder("sf0.001"),
+        "medium": data_folder("sf0.01"),
+        "large": data_folder("sf0.1"),
+    }
 
 
-@pytest.fixture(scope="session")
-def medium_data():
-    return data_folder("sf0.01")
+@pytest.fixture
+def folder(archives, archive):
+    return archives[archive]
 
 
-@pytest.fixture(scope="session")
-def awkward_data(tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("awkward"))
+@pytest.fixture(scope="module")
+def running_queries(request, spark, archives):
+    """The queries that the module's selected tests ask for, each run once and several at a time."""
 
+    def run(query, archive):
+        return records(entry_points()[query](spark, archives[archive]))
 
-@pytest.fixture(scope="session")
-def empty_data(tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("empty"), empty=True)
+    wanted = dict.fromkeys(
+        (test.callspec.params["query"], test.callspec.params["archive"])
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(6)
+    yield {pair: pool.submit(run, *pair) for pair in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query, archive):
+    """The rows of the query and archive that the test names with ``on``."""
+    return running_queries[query, archive].result()

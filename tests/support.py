@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
+from collections import Counter
 from datetime import datetime, timezone
+from itertools import product, zip_longest
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from yardlake.queries.sql import statement
 
+_COMPOUND = (dict, list, tuple, datetime)
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def on(queries: str | list[str], *archives: str):
+    """Run a test on the ``result`` of each query for each archive."""
+    names = [queries] if isinstance(queries, str) else queries
+    return pytest.mark.parametrize(("query", "archive"), list(product(names, archives)))
+
+
 def ask_duckdb(folder: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
@@ -32,6 +44,10 @@ def stated(folder: str, name: str) -> list[dict]:
     return ask_duckdb(folder, statement(name))
 
 
+def md5(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
@@ -42,29 +58,36 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in chosen), key=_order)
 
 
+def picked(rows: list[dict], *columns: str) -> list[tuple]:
+    return [tuple(row[name] for name in columns) for row in rows]
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_among(actual: list, allowed: list) -> None:
+    assert set(map(_plain, actual)) <= set(map(_plain, allowed))
+
+
 def assert_same(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """The same columns and the same rows in any order; doubles may differ by rounding noise."""
     left, right = (
-        sorted(map(_plain, records(side) if isinstance(side, DataFrame) else side), key=_order)
+        Counter(map(_plain, records(side) if isinstance(side, DataFrame) else side))
         for side in (actual, expected)
     )
-    for got, wanted in zip(left, right):
+    surplus, missing = (sorted(odd.elements(), key=_order) for odd in (left - right, right - left))
+    for got, wanted in zip_longest(surplus, missing):
         assert _close(got, wanted), f"got {got!r:.900}\nwanted {wanted!r:.900}"
-    assert len(left) == len(right)
 
 
 def _plain(value):
+    """A hashable form of a row, with its field names and with all instants in UTC."""
+    if isinstance(value, datetime):
+        return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
     if isinstance(value, dict):
-        return tuple((name, _plain(item)) for name, item in value.items())
-    if isinstance(value, (list, tuple)):
-        return tuple(map(_plain, value))
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(timezone.utc).replace(tzinfo=None)
-    return value
+        return (_plain(value.values()), ",".join(value))
+    return tuple([_plain(item) if isinstance(item, _COMPOUND) else item for item in value])
 
 
 def _order(value):

@@ -11,7 +11,7 @@ from yardlake.operators.nearest import MAX_PACKED_FRAME
 from yardlake.operators.sequences import Runs
 from yardlake.plans.separation import MATCHUP_POSITIONS, nearest_of_other_team
 from yardlake.plans.silver import in_play
-from yardlake.schema import CORNER, MAX_STEP_MS, PLAY, QUARTERBACK, RECEIVER, TICK, TRACK
+from yardlake.schema import MAX_STEP_MS, PLAY, QUARTERBACK, RECEIVER, TICK, TRACK
 
 ROUTE = (*PLAY, "receiver_id")
 OPEN_YARDS = 3.0
@@ -70,12 +70,14 @@ def assignments(separations: DataFrame) -> DataFrame:
     )
 
 
-def quarterback_pressure(samples: DataFrame, yards: float = PRESSURE_YARDS) -> DataFrame:
+def quarterback_pressure(
+    samples: DataFrame, census: DataFrame | None = None, yards: float = PRESSURE_YARDS
+) -> DataFrame:
     """How soon and for how many ticks an opponent came within ``yards`` of the quarterback."""
     time = F.col("event_ms")
     pressured = comparable(F.col("distance_yards")) <= yards
     return (
-        nearest_of_other_team(samples.filter(in_play()), QUARTERBACK)
+        nearest_of_other_team(samples.filter(in_play()), QUARTERBACK, census)
         .groupBy(*TRACK)
         .agg(
             F.count("*").alias("ticks"),
@@ -86,43 +88,57 @@ def quarterback_pressure(samples: DataFrame, yards: float = PRESSURE_YARDS) -> D
     )
 
 
-def corners_by_closeness(samples: DataFrame, lane_size: int = MAX_PACKED_FRAME) -> DataFrame:
+def corners_by_closeness(
+    samples: DataFrame, census: DataFrame | None = None, max_packed: int = MAX_PACKED_FRAME
+) -> DataFrame:
     """For each receiver sample, the cornerbacks of the same tick ranked by distance.
 
-    The join makes no row that is not returned. A crowded tick is dealt into lanes of receivers,
-    each with its own copy of the cornerbacks, so that it spreads over many tasks.
+    This listing has a row per receiver and cornerback by definition, and nothing else builds on
+    it. A crowded tick is dealt into lanes of receivers, each with its own copy of the cornerbacks,
+    so that its rows come from many tasks.
     """
     is_receiver = F.col("position") == RECEIVER
 
-    def ranked(rows: DataFrame) -> DataFrame:
-        lane = [*TICK, "lane"]
-        receivers = rows.filter(is_receiver).selectExpr(*lane, "player_id receiver_id", "spot")
-        corners = rows.filter(F.col("position") == CORNER).selectExpr(
-            *lane, "player_id AS defender_id", "spot AS corner_spot"
-        )
-        nearest_first = Window.partitionBy(*lane, "receiver_id").orderBy(
-            comparable(F.col("distance_yards")).asc_nulls_last(), "defender_id"
-        )
+    def side_by_side(rows: DataFrame) -> DataFrame:
+        corners = F.collect_list(F.when(~is_receiver, F.col("player")))
         return (
-            receivers.join(corners, lane)
-            .withColumn("distance_yards", planar_distance(F.col("spot"), F.col("corner_spot")))
-            .withColumn("closeness", F.row_number().over(nearest_first))
-            .select(*TICK, "receiver_id", "defender_id", "distance_yards", "closeness")
+            rows.withColumn("corners", corners.over(Window.partitionBy(*TICK[::-1])))
+            .filter(is_receiver)
+            .select(*TICK, F.lit(0).alias("lane"), "player", F.explode("corners").alias("corner"))
         )
 
     def in_lanes(rows: DataFrame) -> DataFrame:
-        widths = rows.groupBy(*TICK).agg(F.expr(f"count(*) div {lane_size} + 1 AS lanes"))
-        own_lane = F.array(F.pmod(F.xxhash64("player_id"), "lanes"))
-        lanes = F.when(is_receiver, own_lane).otherwise(F.expr("sequence(0L, lanes - 1)"))
-        return rows.join(widths, list(TICK)).withColumn("lane", F.explode(lanes))
+        widths = rows.groupBy(*TICK).agg(F.ceil(F.sqrt(F.count("*"))).alias("lanes"))
+        dealt = rows.join(widths, list(TICK))
+        receivers = dealt.filter(is_receiver).selectExpr(
+            *TICK, "pmod(xxhash64(player.id), lanes) AS lane", "player"
+        )
+        corners = dealt.filter(~is_receiver).selectExpr(
+            *TICK, "explode(sequence(0L, lanes - 1)) AS lane", "player AS corner"
+        )
+        return receivers.join(corners.hint("merge"), [*TICK, "lane"])
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        nearest_first = Window.partitionBy(*TICK[::-1], "lane", "receiver_id").orderBy(
+            comparable(F.col("distance_yards")).asc_nulls_last(), "defender_id"
+        )
+        measured = rows.select(
+            *TICK,
+            "lane",
+            F.col("player.id").alias("receiver_id"),
+            F.col("corner.id").alias("defender_id"),
+            planar_distance(F.col("player"), F.col("corner")).alias("distance_yards"),
+        )
+        return measured.withColumn("closeness", F.row_number().over(nearest_first)).drop("lane")
 
     players = samples.filter(F.col("position").isin(*MATCHUP_POSITIONS)).selectExpr(
-        *TICK, "player_id", "position", "struct(x_coord AS x, y_coord AS y) AS spot"
+        *TICK, "position", "struct(player_id AS id, x_coord AS x, y_coord AS y) AS player"
     )
     return by_group_size(
         players,
         TICK,
-        lane_size,
-        small=lambda rows: ranked(rows.withColumn("lane", F.lit(0))),
+        max_packed,
+        small=lambda rows: ranked(side_by_side(rows)),
         large=lambda rows: ranked(in_lanes(rows)),
+        census=census,
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from yardlake.functions.keys import all_present
 from yardlake.operators.components import touching_clusters
-from yardlake.operators.dedup import tied_first_per_key
+from yardlake.operators.dedup import first_per_key, tied_first_per_key
 from yardlake.plans.silver import in_play, located
-from yardlake.schema import FIELD_LENGTH_YARDS, FIELD_WIDTH_YARDS, PLAY, TICK
+from yardlake.schema import FIELD_LENGTH_YARDS, FIELD_WIDTH_YARDS, PLAY, TICK, TRACK
 
 CELL_YARDS = 5
 CONTACT_YARDS = 1.5
@@ -43,11 +43,15 @@ def heatmap(samples: DataFrame, cell_yards: float = CELL_YARDS) -> DataFrame:
 
 
 def formations(samples: DataFrame) -> DataFrame:
-    """Each team's personnel and spread at the first tick of every play."""
+    """Each team's personnel and spread at the first tick of every play.
+
+    Whoever is there at the snap has their own first sample then. So each track is cut down to its
+    first sample, and those are added up per position before a play's rows are ever compared.
+    """
     lined_up = samples.filter(in_play() & all_present("team") & located())
     team = [*PLAY, "team", "snap_ms"]
-    per_position = (
-        tied_first_per_key(lined_up, PLAY[::-1], ["event_ms"])
+    arrivals = (
+        first_per_key(lined_up, TRACK[::-1], ["event_ms"])
         .withColumnRenamed("event_ms", "snap_ms")
         .groupBy(*team, "position")
         .agg(
@@ -59,6 +63,7 @@ def formations(samples: DataFrame) -> DataFrame:
             ),
         )
     )
+    per_position = tied_first_per_key(arrivals, PLAY, ["snap_ms"])
     repeated = F.transform(
         F.sort_array(F.collect_list(F.struct("position", "heads"))),
         lambda unit: F.array_repeat(unit["position"], unit["heads"].cast("int")),
@@ -73,13 +78,18 @@ def formations(samples: DataFrame) -> DataFrame:
     )
 
 
-def pileups(samples: DataFrame, contact: float = CONTACT_YARDS, min_players: int = 3) -> DataFrame:
+def pileups(
+    samples: DataFrame,
+    census: DataFrame | None = None,
+    contact: float = CONTACT_YARDS,
+    min_players: int = 3,
+) -> DataFrame:
     """The knots of players linked by chains of contact, at each tick of a play."""
     points = samples.filter(in_play() & located()).selectExpr(
         *TICK, "player_id AS id", "x_coord AS x", "y_coord AS y", "team AS tag"
     )
     return (
-        touching_clusters(points, TICK, contact)
+        touching_clusters(points, TICK, contact, census)
         .groupBy(*TICK, F.col("cluster").alias("first_player_id"))
         .agg(
             F.count("*").alias("players"),

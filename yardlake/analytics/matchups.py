@@ -17,6 +17,7 @@ from yardlake.operators.dedup import nulls_last
 from yardlake.operators.joins import join_null_safe
 from yardlake.operators.ranks import histogram, values_at, with_rank
 from yardlake.plans.dimensions import PLAUSIBLE_HEIGHT
+from yardlake.plans.player_versions import with_version_of_the_day
 from yardlake.storage.scratch import checkpoint
 
 RECEIVER_KEY = "offensive_player_sk"
@@ -156,6 +157,32 @@ def weekly_trend(
     )
 
 
+def by_team_at_the_time(facts: DataFrame, history: DataFrame, plays: DataFrame) -> DataFrame:
+    """Receivers' separation credited to the team that listed them on the day.
+
+    ``rows_of_former_players`` counts the facts that today's catalog would credit to another team.
+    """
+    listed = in_listed_plays(facts, plays).select(
+        "play_sk", RECEIVER_KEY, "timestamp", "separation_yards"
+    )
+    today = _in_role(history.filter("is_current"), RECEIVER_KEY, team="team_today")
+    return (
+        with_version_of_the_day(listed, history, RECEIVER_KEY)
+        .filter(F.col("player").isNotNull())
+        .groupBy("player.team", RECEIVER_KEY, "play_sk")
+        .agg(F.sum("separation_yards").alias("yards"), F.count("*").alias("fact_rows"))
+        .join(today, RECEIVER_KEY)
+        .groupBy("team")
+        .agg(
+            F.count_distinct(RECEIVER_KEY).alias("receivers"),
+            _plays(),
+            _total("fact_rows"),
+            _mean().alias("mean_separation"),
+            F.expr("sum(if(team <=> team_today, 0, fact_rows)) AS rows_of_former_players"),
+        )
+    )
+
+
 def corner_ranking(
     facts: DataFrame, players: DataFrame, plays: DataFrame, min_plays: int = 3
 ) -> DataFrame:

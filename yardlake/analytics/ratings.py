@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.analytics.matchups import DEFENDER_KEY, RECEIVER_KEY, duels, in_listed_plays
-from yardlake.operators.joins import union_all
+from yardlake.operators.joins import broadcast_if_small, size_in_bytes, union_all
 from yardlake.storage.scratch import checkpoint
 
 SWEEPS = 10
@@ -28,6 +28,8 @@ def adjusted_ratings(facts: DataFrame, plays: DataFrame, sweeps: int = SWEEPS) -
         .agg(F.count("*").alias("met"), F.expr("sum(yards / fact_rows)").alias("yards"))
     )
     mean = pairs.agg(F.sum("yards") / F.sum("met")).first()[0] or 0.0
+    # Every player is in some pair, so the effects never take more room than the pairs.
+    most_bytes = size_in_bytes(pairs)
 
     def solve(role: str, against: DataFrame) -> DataFrame:
         unexplained = F.sum(F.col("yards") - F.col("met") * (F.col("effect") + mean))
@@ -38,7 +40,7 @@ def adjusted_ratings(facts: DataFrame, plays: DataFrame, sweeps: int = SWEEPS) -
         )
 
     def facing(role: str, effects: DataFrame) -> DataFrame:
-        return pairs.join(effects.select(role, "effect"), role)
+        return pairs.join(broadcast_if_small(effects.select(role, "effect"), most_bytes), role)
 
     against_defenders = pairs.withColumn("effect", F.lit(0.0))
     for _ in range(sweeps):

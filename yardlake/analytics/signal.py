@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yardlake.analytics.field import on_field
 from yardlake.functions.geometry import comparable, length
+from yardlake.operators.quality import Rule, rule_metrics
 from yardlake.operators.sequences import steps_where, with_lookback
 from yardlake.plans.silver import located
 from yardlake.schema import (
@@ -26,6 +27,25 @@ from yardlake.schema import (
 MAX_BRIDGED_MS = 1000
 _COORDINATES = ("x_coord", "y_coord")
 
+# Faults that the silver rules let through. A strap without contact reports 0 or 255, and a clock
+# that counts seconds reads like a day in 1970.
+SENSOR_RULES = (
+    Rule("plausible_heart_rate", "heart_rate_bpm BETWEEN 30 AND 230", "monitor"),
+    Rule("clock_in_milliseconds", "event_ms >= 100000000000", "monitor"),
+    Rule("has_coordinates", "x_coord IS NOT NULL AND y_coord IS NOT NULL", "monitor"),
+    Rule("well_formed_position", r"position RLIKE r'^[A-Z]{1,3}\z'", "monitor"),
+)
+
+
+def sensor_faults(samples: DataFrame) -> DataFrame:
+    """Per player, the sensor rules that their samples fail, to tell which tags need servicing."""
+    return (
+        rule_metrics(samples, SENSOR_RULES, by=["player_id"])
+        .filter("failed > 0")
+        .selectExpr("player_id", "rule_name", "passed + failed AS samples", "failed")
+        .withColumn("failed_share", F.col("failed") / F.col("samples"))
+    )
+
 
 def dropouts(samples: DataFrame) -> DataFrame:
     """The silences within a player's track, with the number of ticks that each one cost."""

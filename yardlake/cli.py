@@ -13,13 +13,12 @@ from yardlake.analytics.matchups import widest_matchups
 from yardlake.jobs import maintenance, medallion, refresh, scoring
 from yardlake.ml import win
 from yardlake.plans.bronze import TOPIC_BRONZE
-from yardlake.plans.catalog import declared
 from yardlake.plans.dimensions import DIMENSIONS, PLAYERS, PLAYS, Dimension
 from yardlake.plans.separation import SEPARATION_FACT
 from yardlake.queries import entry_points
 from yardlake.queries.inputs import VERDICTS, Inputs
 from yardlake.session import session_builder
-from yardlake.settings import PREFIX, Settings
+from yardlake.settings import Settings, overridden
 from yardlake.sources import broker, catalogs, landing
 from yardlake.storage.tables import Table
 from yardlake.storage.warehouse import Warehouse
@@ -94,7 +93,7 @@ class Jobs:
 
     @property
     def _table(self) -> Table:
-        return self._warehouse.table(declared(self.settings.table))
+        return self._warehouse.stored(self.settings.table)
 
     def _catalog(self, dimension: Dimension) -> DataFrame:
         folder = self.settings.catalogs
@@ -129,9 +128,8 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    for name, value in options.set:
-        spark.conf.set(PREFIX + name, value)
-    getattr(Jobs(spark, Settings.of(spark), options), options.job)()
+    with overridden(spark, dict(options.set)):
+        getattr(Jobs(spark, Settings.of(spark), options), options.job)()
 
 
 def main() -> None:

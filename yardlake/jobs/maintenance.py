@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from yardlake.operators.layout import with_z_order
 from yardlake.storage.files import Folder
-from yardlake.storage.tables import COMMIT, Table
+from yardlake.storage.tables import LOAD, Table
 
 TARGET_FILE_BYTES = 256 << 20
 RETENTION_HOURS = 168
@@ -21,9 +21,9 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 def data_files(table: Table) -> DataFrame:
     """The ``path``, ``length`` and partition ``folder`` of the table's files; none is opened."""
-    folders = [table.folder(commit) for commit in table.version().commits]
+    folders = [table.folder(load) for load in table.version().loads]
     files = table.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-    folder = F.regexp_extract("path", f"/{COMMIT}=[0-9]+/[^/=]+=([^/]+)/[^/]+$", 1)
+    folder = F.regexp_extract("path", f"/{LOAD}=[0-9]+/[^/=]+=([^/]+)/[^/]+$", 1)
     return files.select("path", "length", folder.alias("folder"))
 
 
@@ -40,8 +40,7 @@ def compact(
     until the new ones are complete. A partition that fits in one file gets one; a larger one is
     cut into ranges, and so is a single value that would overfill a file.
     """
-    target = into or table
-    partition = target.spec.partition_by
+    partition = (into or table).spec.partition_by
     if partition not in (None, table.spec.partition_by):
         raise ValueError("compaction keeps or removes a partitioning, but does not change it")
     total, large = (
@@ -68,7 +67,7 @@ def compact(
             order = [partition, *order]
         return rows.repartitionByRange(ranges, *keys).sortWithinPartitions(*order).drop("_order")
 
-    return target.replace(table.read(), layout=clustered)
+    return into.replace(table.read(), layout=clustered) if into else table.rewrite(clustered)
 
 
 def register(table: Table, database: str) -> str:
@@ -77,8 +76,8 @@ def register(table: Table, database: str) -> str:
     The catalog table is external, so the catalog never deletes its files. Register it again after
     each refresh.
     """
-    commits = table.version().commits
-    if len(commits) != 1:
+    loads = table.version().loads
+    if len(loads) != 1:
         raise ValueError(f"compact {table.spec.name} before registering it")
     if not re.fullmatch(r"\w+", database):
         raise ValueError(f"{database!r} is not a database name")
@@ -94,7 +93,7 @@ def register(table: Table, database: str) -> str:
     partitioning = f"PARTITIONED BY (`{spec.partition_by}`)" if spec.partition_by else ""
     spark.sql(
         f"""CREATE TABLE {name} ({columns}) USING parquet {partitioning}
-        LOCATION {_sql_text(table.folder(commits[0]))} COMMENT {_sql_text(spec.comment)}
+        LOCATION {_sql_text(table.folder(loads[0]))} COMMENT {_sql_text(spec.comment)}
         TBLPROPERTIES ('quality' = {_sql_text(spec.layer)})"""
     )
     if spec.partition_by:
@@ -119,12 +118,12 @@ def expired_folders(table: Table, retention_hours: float = RETENTION_HOURS) -> l
     cutoff = time.time_ns() // 1000 - retention_hours * _MICROS_PER_HOUR
     needed = set()
     for version in table.versions():
-        needed.update([*version.commits, version.batch_commit])
-        if version.commits[-1] <= cutoff:
+        needed.update([*version.loads, version.batch_load])
+        if version.loads[-1] <= cutoff:
             break
-    names = Folder(table.spark, table.path).names(f"{COMMIT}=*")
-    commits = (int(name.partition("=")[2]) for name in names)
-    return [table.folder(commit) for commit in commits if commit <= cutoff and commit not in needed]
+    names = Folder(table.spark, table.path).names(f"{LOAD}=*")
+    loads = (int(name.partition("=")[2]) for name in names)
+    return [table.folder(load) for load in loads if load <= cutoff and load not in needed]
 
 
 def _sql_text(text: str) -> str:

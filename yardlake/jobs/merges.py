@@ -34,10 +34,12 @@ def merge_silver(
     )
 
 
-def merge_trajectories(table: Table, history: DataFrame, load: DataFrame, **extra: Column) -> Table:
-    """Nest again the plays that have rows in the load, with any ``extra`` aggregates."""
+def merge_trajectories(
+    table: Table, history: DataFrame, load: DataFrame, **counted: Column
+) -> Table:
+    """Nest again the plays that have rows in the load, counting samples as ``counted`` says."""
     return rebuild_touched(
-        table, lambda rows: gold.play_trajectories(silver.clean(rows), **extra), history, load
+        table, lambda rows: gold.play_trajectories(silver.clean(rows), **counted), history, load
     )
 
 
@@ -50,7 +52,7 @@ def merge_facts(table: Table, history: DataFrame, load: DataFrame, grain: str =
 
     def facts_of(bronze: DataFrame) -> DataFrame:
         samples = silver.samples_at(bronze, separation.MATCHUP_POSITIONS)
-        return separation.separation_facts(samples, grain)
+        return separation.separation_facts(samples, grain, census=silver.census(bronze))
 
     if not table.exists():
         return table.replace(facts_of(history).withColumn("outcome", F.lit("unchanged")))

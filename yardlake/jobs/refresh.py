@@ -45,8 +45,10 @@ def refresh_trajectories(warehouse: Warehouse, tracking: DataFrame) -> Table:
     return warehouse.table(gold.PLAY_TRAJECTORY).replace(gold.play_trajectories(tracking))
 
 
-def refresh_facts(warehouse: Warehouse, tracking: DataFrame, settings: Settings) -> Table:
-    facts = separation.separation_facts(tracking, settings.grain, settings.game_id)
+def refresh_facts(
+    warehouse: Warehouse, tracking: DataFrame, settings: Settings, census: DataFrame | None = None
+) -> Table:
+    facts = separation.separation_facts(tracking, settings.grain, settings.game_id, census)
     return warehouse.table(separation.SEPARATION_FACT).replace(facts)
 
 

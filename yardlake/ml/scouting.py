@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.ml import labels
@@ -69,14 +69,9 @@ def route_families(samples: DataFrame, families: int = ROUTE_FAMILIES) -> DataFr
 
 
 def similar_plays(features: DataFrame, count: int = 5) -> DataFrame:
-    """For every play, exactly the nearest others in features scaled to a standard deviation of 1."""
+    """For every play, exactly the nearest others, each feature scaled to a spread of 1."""
     plays = checkpoint(labels.real_plays(features))
-    spreads = plays.agg(
-        *(
-            F.expr(f"if(stddev_pop({name}) > {_NOISE} * max(abs({name})), stddev_pop({name}), NULL)")
-            for name in FEATURES
-        )
-    ).first()
+    spreads = plays.agg(*map(_spread, FEATURES)).first()
     scaled = [
         (F.col(name) / spread if spread else F.lit(0.0)).alias(name)
         for name, spread in zip(FEATURES, spreads)
@@ -89,3 +84,8 @@ def similar_plays(features: DataFrame, count: int = 5) -> DataFrame:
         "neighbour.play_id AS similar_play_id",
         "distance",
     )
+
+
+def _spread(feature: str) -> Column:
+    deviation = F.stddev_pop(feature)
+    return F.when(deviation > _NOISE * F.max(F.abs(feature)), deviation)

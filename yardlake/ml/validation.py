@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from yardlake.ml import forest, labels, win
 from yardlake.ml.features import FEATURES
+from yardlake.operators.joins import union_all
 from yardlake.schema import PLAY
 from yardlake.session import concurrently, literal_rows
 from yardlake.storage.scratch import checkpoint
@@ -23,6 +24,7 @@ HOLDOUT_QUALITY = TableSpec(
 
 CANDIDATE_DEPTHS = (3, 5, 8)
 FOLDS = 3
+_NO_SPREAD = 1e-9
 
 
 def holdout_predictions(labelled: DataFrame) -> DataFrame:
@@ -109,6 +111,31 @@ def feature_importance(labelled: DataFrame) -> DataFrame:
     )
 
 
+def feature_drift(history: DataFrame, live: DataFrame) -> DataFrame:
+    """Per feature, how live plays differ from those that the model learnt from.
+
+    ``shift`` is the change of the mean in historical standard deviations, null without a spread.
+    """
+    feeds = {"history": history, "live": live}
+    plays = union_all(
+        labels.real_plays(rows).withColumn("feed", F.lit(name)) for name, rows in feeds.items()
+    )
+    statistics = {"plays": F.count, "mean": F.avg, "stddev": F.stddev_pop}
+    shift = F.expr("(live_mean - history_mean) / history_stddev")
+    return (
+        plays.unpivot("feed", list(FEATURES), "feature", "value")
+        .groupBy("feature")
+        .agg(
+            *(
+                statistic(F.when(F.col("feed") == feed, F.col("value"))).alias(f"{feed}_{name}")
+                for feed in feeds
+                for name, statistic in statistics.items()
+            )
+        )
+        .withColumn("shift", F.when(F.col("history_stddev") > _NO_SPREAD, shift))
+    )
+
+
 def _predict(model: forest.Forest | None, labelled: DataFrame) -> DataFrame:
     chance = F.get("probabilities", 1)
     return forest.with_probabilities(model, labelled).select(

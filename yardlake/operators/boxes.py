@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from yardlake.functions.evaluation import pinned
 from yardlake.functions.geometry import length
+from yardlake.operators.joins import broadcast_if_small, size_in_bytes
 from yardlake.storage.scratch import checkpoint
 
 FAN_OUT = 12
 CELL_SIZE = 48
 _QUANTILE_ACCURACY = 200
 
+# Looks up a field of a box or a point, be it a column of the row or part of a struct.
+Fields = Callable[[str], Column]
+
 
 class BoxTree:
     """The ``points`` of each ``group``, in cells of at most ``cell_size`` along the ``axes``.
@@ -38,17 +42,19 @@ class BoxTree:
         cell_size: int = CELL_SIZE,
     ):
         self._group, self._axes, self._side = list(group), list(axes), side
+        self._cell = [*group, "cell"]
         self._bounded = [*axes, side] if side else list(axes)
         self._cell_size = cell_size
         self._depth = 0
-        self._points = checkpoint(points.withColumn("cell", F.lit(0).cast("long")))
-        while True:
-            cells = checkpoint(self._describe_cells())
-            overfull = cells.filter(F.col("members") > cell_size)
-            if overfull.isEmpty():
-                break
+        # A row here is little data but much work, so adaptive execution must not merge the tasks.
+        self._tasks = points.sparkSession.sparkContext.defaultParallelism
+        self._points = checkpoint(points.repartition(self._tasks).withColumn("cell", _top()))
+        # There are never more boxes than points, and a box is two corners.
+        self._most_bytes = 2 * size_in_bytes(self._points)
+        while not (overfull := checkpoint(self._overfull_cells())).isEmpty():
             self._points = checkpoint(self._split(overfull))
             self._depth += 1
+        cells = checkpoint(self._cells())
         self._levels = [self._boxes(cells, level) for level in range(1, self._depth + 1)]
 
     def candidates(self, seekers: DataFrame, needed: int = 1, slack: float = 0.0) -> DataFrame:
@@ -56,73 +62,71 @@ class BoxTree:
 
         Seekers have the group columns and a struct ``seeker`` with the axes and the side. Points up
         to ``slack`` too far away are included, so that the caller can settle near ties. The pairs
-        come with their ``distance``.
+        come with their ``distance``, and with the ``seeker_hash`` by which they are spread.
         """
         if self._side and needed > 1:
             raise ValueError("a search by side finds one point per seeker")
-        box = F.col("box")
-        in_reach = self._worth_a_visit(box) & (self._to_near_edge(box) <= F.col("reach") + slack)
+        in_reach = F.col("distance") <= F.col("reach") + slack
         # Enough points are sure to lie no further away than the far corner of a full box.
-        assured = F.min(F.when(box["fullest_cell"] >= needed, self._to_far_corner(box)))
-        same_seeker = Window.partitionBy(F.xxhash64("seeker"), *self._group, "seeker")
+        assured = F.min(F.when(F.col("fullest_cell") >= needed, self._to_far_corner(F.col)))
+        same_seeker = Window.partitionBy("seeker_hash", *self._group, "seeker")
 
-        visits = checkpoint(self._with_first_reach(seekers, needed))
+        hashed = seekers.withColumn("seeker_hash", F.xxhash64(*self._group, "seeker"))
+        visits = self._with_first_reach(hashed.repartition(self._tasks, "seeker_hash"), needed)
         for boxes in self._levels:
             visits = (
                 visits.withColumnRenamed("cell", "parent")
-                .join(boxes, [*self._group, "parent"])
+                .join(self._lookup(boxes), [*self._group, "parent"])
+                .filter(self._has_other_side(F.col))
+                .withColumn("distance", pinned(self._to_near_edge(F.col)))
                 .filter(in_reach)
                 .withColumn("reach", F.least("reach", assured.over(same_seeker)))
                 .filter(in_reach)
                 .select(*visits.columns)
             )
         return (
-            visits.join(self._points, [*self._group, "cell"])
-            .withColumn("distance", self._distance(F.col))
-            .filter(F.col("distance") <= F.col("reach") + slack)
+            visits.join(self._lookup(self._points), self._cell)
+            .withColumn("distance", pinned(self._to_point(F.col)))
+            .filter(in_reach)
             .drop("cell", "reach")
         )
 
     def _with_first_reach(self, seekers: DataFrame, needed: int) -> DataFrame:
         """The seekers at the top cell, with the distance that suffices in a cell close to them."""
 
-        def promise(child: Column) -> Column:
-            box = child["box"]
-            useful = self._worth_a_visit(box) & (box["fullest_cell"] >= needed)
-            return F.when(useful, F.struct(self._to_near_edge(box), child["cell"].alias("cell")))
+        def promise(box: Column) -> Column:
+            useful = self._has_other_side(box.getField) & (box["fullest_cell"] >= needed)
+            ranking = F.struct(self._to_near_edge(box.getField), box["cell"].alias("cell"))
+            return F.when(useful, ranking)
 
-        key, top = [*self._group, "cell"], F.lit(0).cast("long")
-        placed = seekers.repartition("seeker").withColumn("cell", top)
-        for boxes in self._levels:
-            families = boxes.groupBy(*self._group, F.col("parent").alias("cell")).agg(
-                F.collect_list(F.struct("cell", "box")).alias("children")
-            )
-            best = F.array_min(F.transform("children", promise))["cell"]
-            placed = placed.join(families, key, "left").select(
-                *seekers.columns, pinned(best).alias("cell")
+        def with_contents(placed: DataFrame, rows: DataFrame, holder: str) -> DataFrame:
+            contents = rows.groupBy(*self._group, F.col(holder).alias("cell")).agg(
+                F.collect_list(F.struct(*rows.drop(*self._group).columns)).alias("contents")
             )
-        contents = self._points.groupBy(*key).agg(
-            F.collect_list(F.struct(*self._bounded)).alias("points")
-        )
-        distances = F.array_sort(F.transform("points", lambda point: self._distance(point.getField)))
-        reach = F.coalesce(F.get(distances, needed - 1), F.lit(float("inf")))
-        return placed.join(contents, key, "left").select(
-            *seekers.columns, top.alias("cell"), reach.alias("reach")
-        )
+            return placed.join(self._lookup(contents), self._cell, "left")
 
-    def _describe_cells(self) -> DataFrame:
-        """Each cell's size and box, and the quantiles of the axis along which it is widest."""
+        placed = seekers.withColumn("cell", _top())
+        for boxes in self._levels:
+            best = pinned(F.array_min(F.transform("contents", promise))["cell"]).alias("cell")
+            placed = with_contents(placed, boxes, "parent").select(*seekers.columns, best)
+        distances = F.transform("contents", lambda point: self._to_point(point.getField))
+        enough = F.get(F.sort_array(F.array_compact(distances)), needed - 1)
+        reach = pinned(F.coalesce(enough, F.lit(float("inf")))).alias("reach")
+        spots = self._points.select(*self._cell, *self._bounded)
+        return with_contents(placed, spots, "cell").select(*seekers.columns, _top(), reach)
+
+    def _overfull_cells(self) -> DataFrame:
+        """The cells to split, each with the quantiles of the axis along which it is widest."""
         shares = ", ".join(f"{part / FAN_OUT}D" for part in range(1, FAN_OUT))
         options = []
         for number, axis in enumerate(self._axes):
             cuts = f"percentile_approx(`{axis}`, array({shares}), {_QUANTILE_ACCURACY})"
             width = f"array_max({cuts}) - array_min({cuts})"
             options.append(F.expr(f"struct({width} AS width, {number} AS axis, {cuts} AS cuts)"))
-        return self._points.groupBy("cell", *self._group).agg(
-            F.count("*").alias("members"),
-            *(F.min(name).alias(f"low_{name}") for name in self._bounded),
-            *(F.max(name).alias(f"high_{name}") for name in self._bounded),
-            F.array_max(F.array(*options)).alias("split"),
+        return (
+            self._points.groupBy(*reversed(self._cell))
+            .agg(F.count("*").alias("members"), F.array_max(F.array(*options)).alias("split"))
+            .filter(F.col("members") > self._cell_size)
         )
 
     def _split(self, overfull: DataFrame) -> DataFrame:
@@ -131,53 +135,67 @@ class BoxTree:
         first = F.size(F.filter("split.cuts", lambda cut: cut < value))
         choices = F.size(F.filter("split.cuts", lambda cut: cut == value)) + 1
         quantile = first + F.pmod(F.xxhash64(*self._points.columns, F.lit(self._depth)), choices)
-        # A cell that is only a little too full is cut into fewer parts, so that cells stay well filled.
+        # A cell that is only a little too full is cut into fewer parts, to keep those well filled.
         quantiles_per_part = F.expr(f"greatest(1, {FAN_OUT * self._cell_size} div (1.2 * members))")
         part = F.when(F.col("split").isNotNull(), F.floor(quantile / quantiles_per_part))
-        key = [*self._group, "cell"]
         return (
-            self._points.join(overfull.select(*key, "members", "split"), key, "left")
+            self._points.join(self._lookup(overfull), self._cell, "left")
             .withColumn("cell", F.col("cell") * FAN_OUT + part.otherwise(0))
             .select(*self._points.columns)
         )
 
+    def _cells(self) -> DataFrame:
+        return self._points.groupBy(*self._cell).agg(
+            F.count("*").alias("members"),
+            *(F.min(name).alias(f"low_{name}") for name in self._bounded),
+            *(F.max(name).alias(f"high_{name}") for name in self._bounded),
+        )
+
     def _boxes(self, cells: DataFrame, level: int) -> DataFrame:
         ancestor = F.expr(f"cell div {FAN_OUT ** (self._depth - level)}")
-        box = F.struct(
-            F.max("members").alias("fullest_cell"),
-            *(F.min(f"low_{name}").alias(f"low_{name}") for name in self._bounded),
-            *(F.max(f"high_{name}").alias(f"high_{name}") for name in self._bounded),
-        )
         return (
             cells.groupBy(*self._group, ancestor.alias("cell"))
-            .agg(box.alias("box"))
+            .agg(
+                F.max("members").alias("fullest_cell"),
+                *(F.min(f"low_{name}").alias(f"low_{name}") for name in self._bounded),
+                *(F.max(f"high_{name}").alias(f"high_{name}") for name in self._bounded),
+            )
             .withColumn("parent", F.expr(f"cell div {FAN_OUT}"))
         )
 
-    def _worth_a_visit(self, box: Column) -> Column:
+    def _lookup(self, rows: DataFrame) -> DataFrame:
+        return broadcast_if_small(rows, at_most=self._most_bytes)
+
+    def _has_other_side(self, box: Fields) -> Column:
         if not self._side:
             return F.lit(True)
         own = _seeker(self._side)
-        return (box[f"low_{self._side}"] != own) | (box[f"high_{self._side}"] != own)
+        return (box(f"low_{self._side}") != own) | (box(f"high_{self._side}") != own)
 
-    def _distance(self, field: Callable[[str], Column]) -> Column:
-        """From the seeker to the point with these fields; null if the two are on one side."""
-        distance = length(_seeker(axis) - field(axis) for axis in self._axes)
-        return F.when(field(self._side) != _seeker(self._side), distance) if self._side else distance
+    def _to_point(self, point: Fields) -> Column:
+        """Null if the point is on the seeker's own side."""
+        distance = length(_seeker(axis) - point(axis) for axis in self._axes)
+        if not self._side:
+            return distance
+        return F.when(point(self._side) != _seeker(self._side), distance)
 
-    def _to_near_edge(self, box: Column) -> Column:
+    def _to_near_edge(self, box: Fields) -> Column:
         return length(F.greatest(below, above, F.lit(0.0)) for below, above in self._overhangs(box))
 
-    def _to_far_corner(self, box: Column) -> Column:
+    def _to_far_corner(self, box: Fields) -> Column:
         return length(F.least(below, above) for below, above in self._overhangs(box))
 
-    def _overhangs(self, box: Column) -> list[tuple[Column, Column]]:
+    def _overhangs(self, box: Fields) -> list[tuple[Column, Column]]:
         """Per axis, how far the seeker lies below the box and above it; negative if it does not."""
         return [
-            (box[f"low_{axis}"] - _seeker(axis), _seeker(axis) - box[f"high_{axis}"])
+            (box(f"low_{axis}") - _seeker(axis), _seeker(axis) - box(f"high_{axis}"))
             for axis in self._axes
         ]
 
 
+def _top() -> Column:
+    return F.lit(0).cast("long").alias("cell")
+
+
 def _seeker(field: str) -> Column:
     return F.col(f"seeker.{field}")

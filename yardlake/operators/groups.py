@@ -1,4 +1,9 @@
-"""Telling ordinary groups from hot ones before any of them is collected."""
+"""Telling ordinary groups from hot ones before any of them is brought into one task.
+
+A group is usually small, and then the cheapest way to work on it is all at once. A stuck clock or
+a shared id can make one of any size, though. So groups are counted first, which reads only their
+key columns and shuffles only counts.
+"""
 
 from __future__ import annotations
 
@@ -12,21 +17,47 @@ from yardlake.storage.scratch import checkpoint
 
 GroupJob = Callable[[DataFrame], DataFrame]
 
+# A group is hot if it exceeds a quarter of one core's share of the rows, within these bounds.
+NEVER_HOT_ROWS = 10_000
+ALWAYS_HOT_ROWS = 2_000_000
+_GROUPS_PER_CORE = 4
+
+
+def colocated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, partitioned by ``key`` unless one of its groups is hot.
+
+    Spark then runs every later window and aggregation within the key without another shuffle.
+    With a hot group the rows stay as they are, and each step shuffles on its own, finer key.
+    """
+    largest, total = rows.groupBy(*key).count().agg(F.max("count"), F.sum("count")).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    fair_share = (total or 0) / (cores * _GROUPS_PER_CORE)
+    if (largest or 0) > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS):
+        return rows
+    return rows.repartition(*key)
+
 
 def by_group_size(
-    rows: DataFrame, key: Sequence[str], limit: int, small: GroupJob, large: GroupJob
+    rows: DataFrame,
+    key: Sequence[str],
+    limit: int,
+    small: GroupJob,
+    large: GroupJob,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``small`` on the groups of at most ``limit`` rows and ``large`` on the others.
 
-    A group usually fits in one array, which is by far the cheapest way to work on it. A stuck
-    clock or a shared id can make one of any size, though, so the key columns are counted first.
-    Without large groups the plan holds no trace of the second way.
-
-    ``rows`` is read more than once: pass a stored table or a checkpoint.
+    Without large groups the plan holds no trace of the second way. If ``rows`` are costly to
+    compute, pass a ``census`` to be counted first: cheaper rows whose groups are at least as large.
     """
-    hot = rows.groupBy(*key).count().filter(F.col("count") > limit).drop("count")
-    if hot.isEmpty():
+
+    def large_groups(members: DataFrame) -> DataFrame:
+        return members.groupBy(*key).count().filter(F.col("count") > limit).drop("count")
+
+    if large_groups(rows if census is None else census).isEmpty():
         return small(rows)
-    hot = broadcast_if_small(checkpoint(hot))
+    if census is not None:
+        return by_group_size(checkpoint(rows), key, limit, small, large)
+    hot = broadcast_if_small(checkpoint(large_groups(rows)))
     in_hot_groups = checkpoint(join_null_safe(rows, hot, key, "left_semi"))
     return small(join_null_safe(rows, hot, key, "left_anti")).unionByName(large(in_hot_groups))

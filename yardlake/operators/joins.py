@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 MAX_PRUNING_VALUES = 2000
 MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_FIELD = 32
+_BYTES_PER_FIELD = 24
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double", "timestamp")
 
 
 def join_null_safe(
@@ -42,11 +44,20 @@ def prune(
     return rows.filter(matches | F.col(column).isNull() if None in values else matches)
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure stored ``rows`` and mark them for broadcast only if they take at most ``limit``."""
-    width = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_FIELD * len(rows.columns)
-    size = rows.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+def size_in_bytes(rows: DataFrame) -> int:
+    """A generous measure of the memory that ``rows`` take. They are read once to take it."""
+    texts = [F.col(name).cast("string") for name, kind in rows.dtypes if kind not in _FIXED_WIDTH]
+    width = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
+    return rows.agg(F.sum(width)).first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """Mark stored ``rows`` for broadcast if they are small; larger ones are joined by shuffle.
+
+    They are measured unless ``at_most``, a known bound on their bytes, is small enough already.
+    """
+    small = at_most <= MAX_BROADCAST_BYTES or size_in_bytes(rows) <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if small else rows
 
 
 def restrict(rows: DataFrame, keys: DataFrame, prune_on: Sequence[str] = ()) -> DataFrame:

@@ -23,6 +23,7 @@ def nearest_opponents(
     frame: Sequence[str],
     seeks: Column,
     sought: Column,
+    census: DataFrame | None = None,
     max_packed: int = MAX_PACKED_FRAME,
 ) -> DataFrame:
     """For every point that ``seeks``, the nearest ``sought`` point of another side in its frame.
@@ -31,7 +32,10 @@ def nearest_opponents(
     ``tag`` that is carried along. The result has the frame columns, ``id``, ``tag``,
     ``opponent_id``, ``opponent_tag`` and ``distance``. Seekers without an opponent have no row,
     and identical seekers may share one. Distances that agree to six decimals go to the smallest
-    opponent id. ``points`` is read twice: pass a stored table or a checkpoint.
+    opponent id.
+
+    Frames of up to ``max_packed`` points are searched inside one array, larger ones by a
+    distributed box search. ``by_group_size`` tells them apart, with the help of any ``census``.
     """
     roles = points.select(*frame, *_POINT, seeks.alias("seeks"), sought.alias("sought"))
     return by_group_size(
@@ -40,6 +44,7 @@ def nearest_opponents(
         max_packed,
         small=lambda rows: _compare_in_arrays(rows, frame),
         large=lambda rows: _search_boxes(rows, frame, min(max_packed, CELL_SIZE)),
+        census=census,
     )
 
 
@@ -87,6 +92,6 @@ def _search_boxes(points: DataFrame, frame: Sequence[str], cell_size: int) -> Da
     seekers = points.filter("seeks").select(*frame, F.struct(*_POINT).alias("seeker"))
     pairs = tree.candidates(seekers, slack=2 / DISTANCE_STEPS)
     closest_first = [comparable(F.col("distance")), *_POINT]
-    return first_per_key(pairs, ["seeker.x", "seeker", *frame], closest_first).selectExpr(
+    return first_per_key(pairs, ["seeker_hash", *frame, "seeker"], closest_first).selectExpr(
         *frame, "seeker.id", "seeker.tag", "id AS opponent_id", "tag AS opponent_tag", "distance"
     )

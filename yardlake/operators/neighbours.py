@@ -25,11 +25,12 @@ def nearest_neighbours(
     # Cells are rarely under a third full, so one cell is enough to bound a search.
     tree = BoxTree(contenders.drop("copy"), [], axes, cell_size=max(cell_size, 3 * with_self))
     seekers = points.select(*axes).distinct().select(F.struct(*axes).alias("seeker"))
-    candidates = tree.candidates(seekers, with_self).select("seeker.*", "distance", "id")
+    seeker = ["seeker_hash", "seeker"]
     nearest = (
-        top_per_key(candidates, axes, ["distance", "id"], with_self, "_place")
-        .groupBy(*axes)
+        top_per_key(tree.candidates(seekers, with_self), seeker, ["distance", "id"], with_self, "_")
+        .groupBy(*seeker)
         .agg(F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("nearest"))
+        .select("seeker.*", "nearest")
     )
     others = F.slice(F.filter("nearest", lambda other: other["id"] != F.col("id")), 1, count)
     return (

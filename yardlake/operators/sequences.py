@@ -21,6 +21,11 @@ SLICE = "time_slice"
 SLICE_LENGTH = 300_000
 
 
+def sliced(rows: DataFrame, order: str = "event_ms", length: int = SLICE_LENGTH) -> DataFrame:
+    """Add the number of each row's slice; by default, of its five minutes."""
+    return rows.withColumn(SLICE, period_number(order, length))
+
+
 def with_lookback(
     rows: DataFrame,
     by: Sequence[str],
@@ -59,7 +64,7 @@ def steps_where(
     current = F.struct(order, *carry)
     inside = Window.partitionBy(SLICE, *by).orderBy(order)
     candidates = (
-        rows.withColumn(SLICE, period_number(order, slice_length))
+        sliced(rows, order, slice_length)
         .withColumns({"previous": F.lag(current).over(inside), "_next": F.lead(order).over(inside)})
         .withColumn("at_border", F.col("previous").isNull() | F.col("_next").isNull())
         .filter(F.col("at_border") | condition)
@@ -77,10 +82,10 @@ def numbered(
     rows: DataFrame, by: Sequence[str], order: str, slice_length: int = SLICE_LENGTH
 ) -> DataFrame:
     """Add each row's ``number`` from 1, its sequence's ``length`` and the ``following`` order."""
-    sliced = checkpoint(rows.withColumn(SLICE, period_number(order, slice_length)))
+    stored = checkpoint(sliced(rows, order, slice_length))
     across = Window.partitionBy(*by).orderBy(SLICE)
     slices = (
-        sliced.groupBy(SLICE, *by)
+        stored.groupBy(SLICE, *by)
         .agg(F.count("*").alias("_rows"), F.min(order).alias("_start"))
         .select(
             SLICE,
@@ -91,7 +96,7 @@ def numbered(
         )
     )
     inside = Window.partitionBy(SLICE, *by).orderBy(order)
-    return join_null_safe(sliced, slices, [SLICE, *by]).select(
+    return join_null_safe(stored, slices, [SLICE, *by]).select(
         *rows.columns,
         (F.col("_before") + F.row_number().over(inside)).alias("number"),
         "length",
@@ -99,6 +104,36 @@ def numbered(
     )
 
 
+def as_of(
+    rows: DataFrame,
+    states: DataFrame,
+    by: Sequence[str],
+    order: str,
+    slice_length: int = SLICE_LENGTH,
+) -> DataFrame:
+    """Add the struct ``state``: the last of ``states`` not after the row, or null if none is.
+
+    Rows and states are sorted into one line instead of being joined, so a key with many of both
+    makes no pairs. ``order`` must be unique among the states of a sequence.
+    """
+    state = F.struct(order, *states.drop(*by, order).columns).alias("state")
+    both = rows.withColumn("_asks", F.lit(True)).unionByName(
+        states.select(*by, order, state), allowMissingColumns=True
+    )
+    line = checkpoint(sliced(both, order, slice_length))
+    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    inherited = (
+        line.groupBy(SLICE, *by)
+        .agg(F.max("state").alias("state"))
+        .select(SLICE, *by, F.max("state").over(earlier).alias("_inherited"))
+    )
+    so_far = Window.partitionBy(SLICE, *by).orderBy(order, F.asc_nulls_first("_asks"))
+    answered = line.withColumn("state", F.max("state").over(so_far)).filter("_asks")
+    return join_null_safe(answered, inherited, [SLICE, *by]).select(
+        *rows.columns, F.coalesce("state", "_inherited").alias("state")
+    )
+
+
 @dataclass(frozen=True)
 class Runs:
     """Maximal runs of consecutive rows that share a ``state`` and are at most ``max_gap`` apart.

@@ -1,8 +1,9 @@
 """Gold feature tables: silver summarised per player and nested per play.
 
-The two history tables hold a whole history in one row by definition, and Spark allows a row 2 GB.
-``trajectory_buckets`` holds the same samples in rows that do not grow with a play's length, and
-``player_totals`` gives the scalar features without any history.
+Histories are collected and sorted per time slice, in as many tasks as there are slices, and the
+finished pieces are then laid end to end. The two history tables still hold a whole history in one
+row by definition, and Spark allows a row 2 GB. ``trajectory_buckets`` holds the same samples in
+rows that do not grow with a play's length, and ``player_vitals`` gives the scalar features alone.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from yardlake.functions.clock import floor_to
 from yardlake.functions.numeric import exact_sum, rounded_mean
+from yardlake.operators.sequences import SLICE, sliced
 from yardlake.schema import APPEARANCE, PLAY
 from yardlake.storage.tables import TableSpec
 
@@ -35,9 +37,12 @@ def player_features(silver: DataFrame, now: Column | None = None) -> DataFrame:
     step = F.struct("event_ms", "play_id", "acceleration_m_s2")
     steps = F.sort_array(F.collect_list(F.when(F.col("acceleration_m_s2").isNotNull(), step)))
     return (
-        silver.groupBy("player_id", "game_id")
-        .agg(*_totals(), steps["acceleration_m_s2"].alias("acceleration_history_array"))
-        .select("player_id", "game_id", *_vitals(), "acceleration_history_array", _stamp(now))
+        sliced(silver)
+        .groupBy(SLICE, "player_id", "game_id")
+        .agg(*_totals(), steps["acceleration_m_s2"].alias("piece"))
+        .groupBy("player_id", "game_id")
+        .agg(*_vitals(), _end_to_end("piece").alias("acceleration_history_array"))
+        .select("*", _stamp(now))
     )
 
 
@@ -48,46 +53,59 @@ def player_totals(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def player_vitals(totals: DataFrame) -> DataFrame:
     """The scalar columns of ``player_features``, and the number of samples behind them."""
-    merged = totals.groupBy("player_id", "game_id").agg(
-        *(F.sum(name).alias(name) for name in ("samples", "speed_sum", "heart_rate_sum")),
-        *(F.max(name).alias(name) for name in ("max_speed_today", "peak_heart_rate")),
+    return totals.groupBy("player_id", "game_id").agg(*_vitals(), F.sum("samples").alias("samples"))
+
+
+def play_trajectories(silver: DataFrame, now: Column | None = None, **counted: Column) -> DataFrame:
+    """Per play: all samples in time order, the top speed and the number of players.
+
+    Each condition in ``counted`` adds a column with the number of samples that meet it.
+    """
+    pieces = (
+        sliced(silver)
+        .groupBy(SLICE, *PLAY)
+        .agg(
+            _history("timestamp").alias("piece"),
+            F.max("speed_mph").alias("top_speed"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        )
+        .withColumn("players", F.array_distinct("piece.player_id"))
     )
-    return merged.select("player_id", "game_id", *_vitals(), "samples")
-
-
-def play_trajectories(silver: DataFrame, now: Column | None = None, **extra: Column) -> DataFrame:
-    """Per play: all samples in time order, the top speed, the players and ``extra`` aggregates."""
-    nested = _nest(silver, PLAY, "timestamp", *(value.alias(name) for name, value in extra.items()))
-    return nested.select(
-        *PLAY,
-        F.col("history").alias("telemetry_history_array"),
-        F.round("max_speed_mph", 2).alias("max_speed_in_play"),
-        "players_tracked",
-        *extra,
-        _stamp(now),
+    plays = pieces.groupBy(*PLAY).agg(
+        _end_to_end("piece").alias("telemetry_history_array"),
+        F.round(F.max("top_speed"), 2).alias("max_speed_in_play"),
+        _players_tracked(F.flatten(F.collect_list("players"))),
+        *(F.sum(name).alias(name) for name in counted),
     )
+    return plays.select("*", _stamp(now))
 
 
 def trajectory_buckets(samples: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Play histories in pieces of fixed duration."""
-    bucketed = samples.withColumn("bucket_start_ms", floor_to("event_ms", bucket_ms))
-    return _nest(bucketed, (*PLAY, "bucket_start_ms"), "event_ms")
+    players = _players_tracked(F.col("history.player_id"))
+    return (
+        samples.groupBy(floor_to("event_ms", bucket_ms).alias("bucket_start_ms"), *PLAY)
+        .agg(_history("event_ms").alias("history"), F.max("speed_mph").alias("max_speed_mph"))
+        .select(*PLAY, "bucket_start_ms", "history", "max_speed_mph", players)
+    )
 
 
-def _nest(silver: DataFrame, by: Sequence[str], shown_time: str, *extra: Column) -> DataFrame:
-    """One shuffle: the players are counted in the finished array, not by a second aggregation."""
+def _history(shown_time: str) -> Column:
     shown = ("player_id", shown_time, "speed_mph", "acceleration_m_s2")
     in_order = F.struct(*dict.fromkeys(("event_ms", *shown)))
-    history = F.transform(
+    return F.transform(
         F.sort_array(F.collect_list(in_order)),
         lambda sample: F.struct(*(sample[name].alias(name) for name in shown)),
     )
-    players = F.size(F.array_compact(F.array_distinct("history.player_id")))
-    return (
-        silver.groupBy(*by)
-        .agg(history.alias("history"), F.max("speed_mph").alias("max_speed_mph"), *extra)
-        .withColumn("players_tracked", players.cast("long"))
-    )
+
+
+def _end_to_end(pieces: str) -> Column:
+    return F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, pieces)))[pieces])
+
+
+def _players_tracked(player_ids: Column) -> Column:
+    known = F.array_compact(F.array_distinct(player_ids))
+    return F.size(known).cast("long").alias("players_tracked")
 
 
 def _totals() -> list[Column]:
@@ -100,12 +118,12 @@ def _totals() -> list[Column]:
     ]
 
 
-def _vitals() -> list[Column | str]:
+def _vitals() -> list[Column]:
     return [
-        rounded_mean(F.col("speed_sum"), F.col("samples"), 2).alias("avg_speed_mph"),
-        "max_speed_today",
-        rounded_mean(F.col("heart_rate_sum"), F.col("samples"), 0).alias("avg_heart_rate"),
-        "peak_heart_rate",
+        rounded_mean(F.sum("speed_sum"), F.sum("samples"), 2).alias("avg_speed_mph"),
+        F.max("max_speed_today").alias("max_speed_today"),
+        rounded_mean(F.sum("heart_rate_sum"), F.sum("samples"), 0).alias("avg_heart_rate"),
+        F.max("peak_heart_rate").alias("peak_heart_rate"),
     ]
 
 

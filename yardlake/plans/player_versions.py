@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.operators.dedup import first_per_key
-from yardlake.operators.sequences import numbered, steps_where
+from yardlake.operators.sequences import as_of, numbered, steps_where
 from yardlake.plans.dimensions import PLAYERS
 from yardlake.storage.tables import TableSpec
 
@@ -20,7 +20,8 @@ PLAYER_HISTORY = TableSpec(
     "gold_dim_player_history", "gold", "Every version of each player with its period of validity."
 )
 
-_DAY_MICROS = 86_400_000_000
+_HOUR_MICROS = 3_600_000_000
+_DAY_MICROS = 24 * _HOUR_MICROS
 # Where the catalog's own row stands on the time line: before any timestamp.
 _BEGINNING = -(1 << 62)
 
@@ -53,7 +54,7 @@ def version_history(dimension: DataFrame, updates: DataFrame) -> DataFrame:
         *player,
         F.struct(*PLAYERS.attributes).alias("state"),
         F.col("changed_at").alias("valid_from"),
-        F.coalesce(F.unix_micros("changed_at"), F.lit(_BEGINNING)).alias("moment"),
+        _moment("changed_at"),
     )
     differs = ~F.col("state").eqNullSafe(F.col("previous.state"))
     changes = steps_where(states, player, "moment", differs, ["state"], _DAY_MICROS)
@@ -65,3 +66,18 @@ def version_history(dimension: DataFrame, updates: DataFrame) -> DataFrame:
         F.timestamp_micros("following").alias("valid_to"),
         F.col("following").isNull().alias("is_current"),
     )
+
+
+def with_version_of_the_day(facts: DataFrame, history: DataFrame, role_key: str) -> DataFrame:
+    """Add the struct ``player``: the version valid at each fact's ``timestamp``, if any was."""
+    versions = history.select(
+        F.col(PLAYERS.key).alias(role_key), _moment("valid_from"), "version", *PLAYERS.attributes
+    )
+    timed = facts.select("*", _moment("timestamp"))
+    return as_of(timed, versions, [role_key], "moment", _HOUR_MICROS).select(
+        *facts.columns, F.col("state").dropFields("moment").alias("player")
+    )
+
+
+def _moment(timestamp: str) -> Column:
+    return F.coalesce(F.unix_micros(timestamp), F.lit(_BEGINNING)).alias("moment")

@@ -1,4 +1,8 @@
-"""Distances between opponents, and the separation fact at the centre of the star schema."""
+"""Distances between opponents, and the separation fact at the centre of the star schema.
+
+Every function here first looks for crowded moments. If ``silver`` is not stored, pass the
+``census`` of the bronze rows behind it, so that looking does not deduplicate them a second time.
+"""
 
 from __future__ import annotations
 
@@ -25,15 +29,23 @@ SEPARATION_FACT = TableSpec(
 )
 
 
-def separation_facts(silver: DataFrame, grain: str = "second", game: str = ALL_GAMES) -> DataFrame:
+def separation_facts(
+    silver: DataFrame,
+    grain: str = "second",
+    game: str = ALL_GAMES,
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Per receiver and moment, the smallest distance to a cornerback, with surrogate keys.
 
     At the grain "second" all samples of a second are compared with each other; at "millisecond"
     only those taken together. Naming a ``game`` reads just that partition of stored silver.
     """
-    if game != ALL_GAMES:
-        silver = silver.filter(F.col("game_id") == game)
-    matches = _nearest_corners(silver.withColumn("event_ms", at_grain("event_ms", grain)), F.lit(0))
+
+    def moments(rows: DataFrame) -> DataFrame:
+        wanted = rows if game == ALL_GAMES else rows.filter(F.col("game_id") == game)
+        return wanted.withColumn("event_ms", at_grain("event_ms", grain))
+
+    matches = _nearest_corners(moments(silver), F.lit(0), census and moments(census))
     if grain != "millisecond":
         closest_first = [comparable(F.col("distance")), "opponent_id", "distance"]
         matches = first_per_key(matches, ["event_ms", "id", *PLAY], closest_first)
@@ -48,9 +60,9 @@ def separation_facts(silver: DataFrame, grain: str = "second", game: str = ALL_G
     )
 
 
-def receiver_separations(silver: DataFrame) -> DataFrame:
+def receiver_separations(silver: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Each receiver sample with its ``play_status`` and the nearest cornerback at that instant."""
-    return _nearest_corners(silver, F.col("play_status")).selectExpr(
+    return _nearest_corners(silver, F.col("play_status"), census).selectExpr(
         *TICK,
         "id AS receiver_id",
         "opponent_id AS defender_id",
@@ -59,11 +71,13 @@ def receiver_separations(silver: DataFrame) -> DataFrame:
     )
 
 
-def nearest_of_other_team(silver: DataFrame, position: str | None = None) -> DataFrame:
+def nearest_of_other_team(
+    silver: DataFrame, position: str | None = None, census: DataFrame | None = None
+) -> DataFrame:
     """Each sample, or each of one ``position``, with the nearest player of another team."""
     seeks = F.lit(True) if position is None else F.col("tag") == position
     points = _points(silver, "team", F.col("position"))
-    return nearest_opponents(points, TICK, seeks, sought=F.lit(True)).selectExpr(
+    return nearest_opponents(points, TICK, seeks, sought=F.lit(True), census=census).selectExpr(
         *PLAY,
         "id AS player_id",
         "event_ms",
@@ -74,10 +88,10 @@ def nearest_of_other_team(silver: DataFrame, position: str | None = None) -> Dat
     )
 
 
-def _nearest_corners(silver: DataFrame, tag: Column) -> DataFrame:
+def _nearest_corners(silver: DataFrame, tag: Column, census: DataFrame | None) -> DataFrame:
     side = F.col("side")
     points = _points(silver, "position", tag)
-    return nearest_opponents(points, TICK, seeks=side == RECEIVER, sought=side == CORNER)
+    return nearest_opponents(points, TICK, side == RECEIVER, side == CORNER, census)
 
 
 def _points(silver: DataFrame, side: str, tag: Column) -> DataFrame:

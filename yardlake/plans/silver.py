@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from yardlake.functions.clock import at_grain
 from yardlake.functions.keys import all_present
 from yardlake.operators.dedup import first_per_key, nulls_last
+from yardlake.operators.groups import colocated
 from yardlake.operators.joins import prune, union_all
 from yardlake.operators.quality import Rule, enforce
 from yardlake.schema import (
     IN_PLAY,
     MAX_SPEED_MPH,
     MESSAGE,
+    PLAY,
     RAW_SAMPLE,
     READINGS,
     SAMPLE,
@@ -85,8 +87,13 @@ def candidates(bronze: DataFrame, order: Sequence[str] = TOPIC_ORDER) -> DataFra
 
 
 def clean(bronze: DataFrame, order: Sequence[str] = TOPIC_ORDER) -> DataFrame:
-    """The rows of silver, without storing them."""
-    return enforce(candidates(bronze, order), TRACKING_RULES)
+    """The rows of silver, without storing them.
+
+    Unless a play is hot, the shuffle that finds the copies also brings each play together, and
+    whatever is then computed within a play needs no other. Finding that out takes a scan of two
+    columns, so ``bronze`` should be stored.
+    """
+    return enforce(candidates(colocated(bronze, PLAY), order), TRACKING_RULES)
 
 
 def samples(bronze: DataFrame) -> DataFrame:
@@ -94,6 +101,11 @@ def samples(bronze: DataFrame) -> DataFrame:
     return clean(bronze.filter(all_present(*RAW_SAMPLE)))
 
 
+def census(bronze: DataFrame) -> DataFrame:
+    """The tick of every copy: a cheap way to rule out crowded ticks among unstored ``samples``."""
+    return bronze.filter(all_present(*RAW_SAMPLE)).selectExpr(*PLAY, "timestamp AS event_ms")
+
+
 def samples_at(bronze: DataFrame, positions: Sequence[str]) -> DataFrame:
     """The ``samples`` of some positions, without deduplicating everybody else's.
 

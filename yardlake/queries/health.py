@@ -12,7 +12,7 @@ from yardlake.operators import quality
 from yardlake.operators.joins import union_all
 from yardlake.plans import bronze, drift, silver
 from yardlake.plans.dimensions import DIMENSIONS
-from yardlake.queries.inputs import HISTORY, LINES, TOPIC, Inputs
+from yardlake.queries.inputs import HISTORY, TOPIC, Inputs
 from yardlake.schema import MESSAGE, TRACK
 from yardlake.storage.warehouse import Warehouse
 
@@ -55,12 +55,12 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescued_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown and mistyped fields that the file route rescued, day by day."""
-    return drift.rescued_fields_by_day(Inputs(spark, data_dir).table(LINES))
+    return drift.rescued_fields_by_day(Inputs(spark, data_dir).lines())
 
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw messages that name no sample, and list them with the reason."""
-    letters = bronze.dead_letters(Inputs(spark, data_dir).table(TOPIC))
+    letters = bronze.dead_letters(Inputs(spark, data_dir).records())
     table = Warehouse.scratch(spark).table(bronze.DEAD_LETTERS).replace(letters)
     return table.read().drop("topic", "key", "value")
 
@@ -103,6 +103,11 @@ def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal.dropouts(Inputs(spark, data_dir).samples())
 
 
+def sensor_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players whose tags send dead heart rates, wrong clocks, no fix or garbled positions."""
+    return signal.sensor_faults(Inputs(spark, data_dir).samples())
+
+
 def play_frame_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each play was captured."""
     return signal.frame_completeness(Inputs(spark, data_dir).samples())

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def bronze_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived topic into the append-only bronze table: one row per message."""
-    return _ingested(Inputs(spark, data_dir).stream(TOPIC))
+    return _ingested(Inputs(spark, data_dir).live_records())
 
 
 def broker_live_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def broker_live_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
         records = broker.subscribe(spark, settings)
     else:
         log.warning("no broker is set: reading the topic's archive instead")
-        records = Inputs(spark, data_dir).stream(TOPIC)
+        records = Inputs(spark, data_dir).live_records()
     return (
         _ingested(records)
         .groupBy("topic", "partition")
@@ -57,7 +57,7 @@ def bronze_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and store the landed files' fields and types, with the evidence for each."""
-    fields = drift.infer_fields(Inputs(spark, data_dir).table(LINES))
+    fields = drift.infer_fields(Inputs(spark, data_dir).lines())
     return Warehouse.scratch(spark).table(drift.LANDED_SCHEMA).replace(fields).read()
 
 

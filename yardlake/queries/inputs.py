@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from yardlake.ml import features
-from yardlake.plans import bronze, separation, silver
+from yardlake.plans import bronze, player_versions, separation, silver
 from yardlake.plans.dimensions import GAMES, PLAYERS, PLAYS
+from yardlake.schema import MESSAGE
 from yardlake.sources.archive import Archive
 
 HISTORY = "tracking_bronze"
@@ -32,11 +35,14 @@ class Inputs(Archive):
     def matchup_samples(self) -> DataFrame:
         return silver.samples_at(self.history(), separation.MATCHUP_POSITIONS)
 
+    def census(self) -> DataFrame:
+        return silver.census(self.history())
+
     def facts(self) -> DataFrame:
-        return separation.separation_facts(self.matchup_samples())
+        return separation.separation_facts(self.matchup_samples(), census=self.census())
 
     def separations(self) -> DataFrame:
-        return separation.receiver_separations(self.matchup_samples())
+        return separation.receiver_separations(self.matchup_samples(), self.census())
 
     def play_features(self) -> DataFrame:
         return features.from_silver(self.silver())
@@ -50,10 +56,29 @@ class Inputs(Archive):
     def players(self) -> DataFrame:
         return PLAYERS.build(self.table(PLAYERS.source))
 
+    def player_history(self) -> DataFrame:
+        return player_versions.version_history(self.players(), self.table(UPDATES))
+
+    def records(self) -> DataFrame:
+        return self._for_decoding(self.table(TOPIC), TOPIC, MESSAGE)
+
+    def live_records(self) -> DataFrame:
+        return self._for_decoding(self.stream(TOPIC), TOPIC, MESSAGE)
+
+    def lines(self) -> DataFrame:
+        return self._for_decoding(self.table(LINES), LINES, ("source_file", "line_no"))
+
     def both_routes(self) -> tuple[DataFrame, DataFrame]:
         """The decoded topic and the decoded landed lines."""
-        return bronze.decode_records(self.table(TOPIC)), bronze.decode_lines(self.table(LINES))
+        return bronze.decode_records(self.records()), bronze.decode_lines(self.lines())
 
     def live_messages(self) -> DataFrame:
         """The decoded topic as a stream."""
-        return bronze.decode_records(self.stream(TOPIC))
+        return bronze.decode_records(self.live_records())
+
+    def _for_decoding(self, rows: DataFrame, name: str, row_key: Sequence[str]) -> DataFrame:
+        """Compressed JSON is much work in few bytes, so spread it if its scan leaves cores idle."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if 2 * self.table(name).rdd.getNumPartitions() > cores:
+            return rows
+        return rows.repartition(cores, *row_key)

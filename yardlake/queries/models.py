@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardlake.jobs import refresh, scoring
 from yardlake.ml import features, labels, play_types, scouting, validation
-from yardlake.plans import silver
+from yardlake.plans import bronze, silver
 from yardlake.queries.inputs import VERDICTS, Inputs
 from yardlake.schema import RECEIVER
+from yardlake.storage.scratch import checkpoint
 from yardlake.storage.warehouse import Warehouse
 
 
@@ -53,6 +54,13 @@ def play_win_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     return validation.feature_importance(_labelled(spark, data_dir))
 
 
+def play_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the live plays' features have moved from history's, to tell when to retrain."""
+    inputs = Inputs(spark, data_dir)
+    live = silver.samples(checkpoint(bronze.decode_records(inputs.records())))
+    return validation.feature_drift(inputs.play_features(), features.from_silver(live))
+
+
 def play_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play's type as predicted from its motion, beside the analysts' label."""
     inputs = Inputs(spark, data_dir)

@@ -42,6 +42,12 @@ def separation_by_height_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.by_height_gap(inputs.facts(), inputs.players(), inputs.plays())
 
 
+def separation_by_team_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separation per receiver's team, reading each fact against the catalog of its day."""
+    inputs = Inputs(spark, data_dir)
+    return matchups.by_team_at_the_time(inputs.facts(), inputs.player_history(), inputs.plays())
+
+
 def receiver_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receiver's separation week by week through a season."""
     inputs = Inputs(spark, data_dir)
@@ -62,7 +68,8 @@ def adjusted_matchup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receiver_corner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cornerbacks of each tick ranked by distance to each receiver, to study double cover."""
-    return coverage.corners_by_closeness(Inputs(spark, data_dir).matchup_samples())
+    inputs = Inputs(spark, data_dir)
+    return coverage.corners_by_closeness(inputs.matchup_samples(), inputs.census())
 
 
 def play_separation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +89,14 @@ def coverage_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_opponent_all_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's nearest opponent at every instant."""
-    return separation.nearest_of_other_team(Inputs(spark, data_dir).samples())
+    inputs = Inputs(spark, data_dir)
+    return separation.nearest_of_other_team(inputs.samples(), census=inputs.census())
 
 
 def quarterback_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon and for how long opponents come within two yards of the quarterback."""
-    return coverage.quarterback_pressure(Inputs(spark, data_dir).samples())
+    inputs = Inputs(spark, data_dir)
+    return coverage.quarterback_pressure(inputs.samples(), inputs.census())
 
 
 def player_game_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +147,8 @@ def formation_at_snap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_pileups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The knots of three or more players in contact at each instant."""
-    return field.pileups(Inputs(spark, data_dir).samples())
+    inputs = Inputs(spark, data_dir)
+    return field.pileups(inputs.samples(), inputs.census())
 
 
 def approx_tracking_counts(spark: SparkSession, data_dir: str) -> DataFrame:

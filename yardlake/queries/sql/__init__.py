@@ -10,6 +10,11 @@ import re
 from importlib.resources import files
 
 
+def is_stated(name: str) -> bool:
+    """Whether SQL can say what the query returns. It cannot for models, sketches and layouts."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The self-contained SQL for ``name``, over views named like the archived tables."""
     *shared, _ = _in_order_of_use(name)

@@ -5,6 +5,8 @@ SELECT game_id, count(*) AS messages,
     max(delay) AS max_ms,
     count(*) FILTER (delay > 10000) AS over_10_seconds,
     count(*) FILTER (delay > 600000) AS over_10_minutes
-FROM (SELECT DISTINCT *, epoch_us(kafka_timestamp) // 1000 - timestamp AS delay FROM tracking_bronze)
+FROM (
+    SELECT DISTINCT *, epoch_us(kafka_timestamp) // 1000 - timestamp AS delay FROM tracking_bronze
+)
 WHERE game_id IS NOT NULL AND delay IS NOT NULL
 GROUP BY game_id

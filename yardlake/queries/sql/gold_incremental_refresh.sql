@@ -1,11 +1,2 @@
--- uses: silver_incremental_merge
-SELECT game_id, play_id,
-    list(
-        struct_pack(player_id, timestamp, speed_mph, acceleration_m_s2)
-        ORDER BY event_ms NULLS FIRST, player_id NULLS FIRST
-    ) AS telemetry_history_array,
-    round(max(speed_mph)::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS max_speed_in_play,
-    count(DISTINCT player_id) AS players_tracked,
-    count(*) FILTER (load_no = 2) AS late_samples
-FROM silver_incremental_merge
-GROUP BY game_id, play_id
+-- uses: trajectories_with_loads
+SELECT * FROM trajectories_with_loads

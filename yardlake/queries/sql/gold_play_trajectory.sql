@@ -1,2 +1,2 @@
--- uses: gold_incremental_refresh
-SELECT * EXCLUDE (late_samples) FROM gold_incremental_refresh
+-- uses: trajectories_with_loads
+SELECT * EXCLUDE (late_samples) FROM trajectories_with_loads

@@ -1,2 +1,2 @@
--- uses: silver_incremental_merge
-SELECT * EXCLUDE (load_no) FROM silver_incremental_merge
+-- uses: silver_with_loads
+SELECT * EXCLUDE (load_no) FROM silver_with_loads

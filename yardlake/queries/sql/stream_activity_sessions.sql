@@ -1,6 +1,7 @@
 -- uses: samples
 WITH gaps AS (
-    SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY game_id, player_id ORDER BY event_ms) AS gap
+    SELECT *,
+        event_ms - lag(event_ms) OVER (PARTITION BY game_id, player_id ORDER BY event_ms) AS gap
     FROM samples
 ), sessions AS (
     SELECT *, count(*) FILTER (gap > 5000)

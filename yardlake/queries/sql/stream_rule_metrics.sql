@@ -1,5 +1,5 @@
 -- uses: bronze_topic_ingest
-SELECT make_timestamp(epoch_us(kafka_timestamp) // 60000000 * 60000000) AS minute_start,
+SELECT date_trunc('minute', make_timestamp(epoch_us(kafka_timestamp))) AS minute_start,
     count(*) AS messages,
     count(*) FILTER (
         coalesce(game_id, play_id, play_status, player_id, player_name, position, team) IS NULL

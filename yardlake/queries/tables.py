@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardlake.jobs import refresh
 from yardlake.plans import bronze, gold, separation, silver, wide
 from yardlake.plans.dimensions import DIMENSIONS, GAMES, PLAYERS, PLAYS, Dimension
-from yardlake.queries.inputs import LINES, RUN_COLUMNS, Inputs
+from yardlake.queries.inputs import RUN_COLUMNS, Inputs
 from yardlake.schema import SAMPLE
 from yardlake.settings import Settings
 from yardlake.sources import catalogs, replay
@@ -27,7 +27,7 @@ def silver_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_landed_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver from the landed files, each sample with the file that it came in."""
-    return _silver(bronze.decode_lines(Inputs(spark, data_dir).table(LINES)), silver.FILE_ORDER)
+    return _silver(bronze.decode_lines(Inputs(spark, data_dir).lines()), silver.FILE_ORDER)
 
 
 def two_route_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ def fact_separation_one_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_separation_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separation fact at the full sampling rate, unless the settings name another grain."""
-    settings = Settings.of(spark, grain="millisecond")
-    samples = Inputs(spark, data_dir).matchup_samples()
-    return refresh.refresh_facts(Warehouse.scratch(spark), samples, settings).read()
+    inputs, settings = Inputs(spark, data_dir), Settings.of(spark, grain="millisecond")
+    samples, census = inputs.matchup_samples(), inputs.census()
+    return refresh.refresh_facts(Warehouse.scratch(spark), samples, settings, census).read()
 
 
 def play_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from yardlake.functions.clock import arrival_delay_ms
 from yardlake.jobs import maintenance, merges, refresh
 from yardlake.operators.joins import join_null_safe
 from yardlake.plans import gold, player_versions, separation, silver
-from yardlake.plans.catalog import declared
 from yardlake.plans.dimensions import PLAYERS
 from yardlake.queries.inputs import RUN_COLUMNS, UPDATES, Inputs
 from yardlake.schema import APPEARANCE
@@ -38,7 +37,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play trajectories of the prompt rows, refreshed for the plays that late rows touch."""
-    merge = partial(merges.merge_trajectories, late_samples=F.count_if(F.col("load_no") == 2))
+    merge = partial(merges.merge_trajectories, late_samples=F.col("load_no") == 2)
     return _in_two_loads(spark, data_dir, gold.PLAY_TRAJECTORY, merge)
 
 
@@ -57,8 +56,7 @@ def dim_player_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each player, with the period in which it was valid."""
-    inputs = Inputs(spark, data_dir)
-    versions = player_versions.version_history(inputs.players(), inputs.table(UPDATES))
+    versions = Inputs(spark, data_dir).player_history()
     return Warehouse.scratch(spark).table(player_versions.PLAYER_HISTORY).replace(versions).read()
 
 
@@ -115,7 +113,7 @@ def player_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = PLAYERS.as_text(Inputs(spark, data_dir).table(PLAYERS.source))
     small_file = math.ceil(catalog.count() / _CATALOG_FILES)
     warehouse.table(PLAYERS.bronze).replace(catalog, rows_per_file=small_file)
-    table = warehouse.table(declared(settings.table))
+    table = warehouse.stored(settings.table)
     return maintenance.compact(table, settings.cluster_columns).read("data_file")
 
 

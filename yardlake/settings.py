@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import SparkSession
@@ -53,3 +55,19 @@ class Settings:
     @property
     def cluster_columns(self) -> list[str]:
         return [name.strip() for name in self.cluster_by.split(",")]
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of a ``with`` block."""
+    before = {PREFIX + name: spark.conf.get(PREFIX + name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(PREFIX + name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Keeps a backlog from becoming one enormous micro-batch; the rest follows in later ones.
 MAX_BATCH_BYTES = 256 << 30
 
 
-@dataclass(frozen=True)
 class Archive:
-    spark: SparkSession
-    folder: str
+    """Each table is opened once, so that one run sees one state of it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that also picks up files added to it later."""

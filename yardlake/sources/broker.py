@@ -8,6 +8,10 @@ from yardlake.settings import Settings
 
 LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
+# A backlog is worked off in several batches, and a hot broker partition is read by several tasks.
+MAX_RECORDS_PER_BATCH = 500_000_000
+MAX_RECORDS_PER_TASK = 500_000
+
 
 def subscription_options(settings: Settings, login_module: str = LOGIN_MODULE) -> dict[str, str]:
     """Reader options for a password login over TLS.
@@ -21,6 +25,8 @@ def subscription_options(settings: Settings, login_module: str = LOGIN_MODULE) -
         "subscribe": settings.require("broker_topic"),
         "startingOffsets": settings.broker_offsets,
         "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": str(MAX_RECORDS_PER_BATCH),
+        "maxRecordsPerPartition": str(MAX_RECORDS_PER_TASK),
         "kafka.bootstrap.servers": settings.require("broker_servers"),
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.mechanism": "PLAIN",

@@ -5,20 +5,25 @@ Backfills and rehearsals thereby take the same readers and jobs as live data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.sources.catalogs import CSV_DIALECT
 
+# Streams hold a whole delivery in their state at once.
+MAX_DELIVERY_ROWS = 500_000_000
+
 
-def deliveries(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:
-    """All rows in ``count`` deliveries of similar size, in the order of a non-null timestamp."""
-    moment = F.unix_micros(arrival)
+def deliveries(rows: DataFrame, arrival: str, at_least: int = 2) -> list[DataFrame]:
+    """All rows in deliveries of similar size, in the order of a non-null timestamp column."""
+    count = max(at_least, math.ceil(rows.count() / MAX_DELIVERY_ROWS))
     shares = [number / count for number in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(moment, shares, 100)).first()[0]
+    ends = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 50 * count)).first()[0]
     if ends is None:
         return [rows]
-    up_to = [moment <= end for end in ends[:-1]]
+    up_to = [F.col(arrival) <= F.timestamp_micros(F.lit(end)) for end in ends[:-1]]
     bounds = zip([F.lit(False), *up_to], [*up_to, F.lit(True)])
     return [rows.filter(~earlier & so_far) for earlier, so_far in bounds]
 
@@ -31,8 +36,12 @@ def post_records(records: DataFrame, inbox: str) -> DataFrame:
 
 def land_files(lines: DataFrame, folder: str) -> str:
     """Write archived lines to a landing folder under their file names, large files in parts."""
-    by_file = lines.select("source_file", "line").hint("rebalance", "source_file")
-    by_file.write.mode("append").partitionBy("source_file").text(folder)
+    if lines.isEmpty():
+        # One empty file, because a stream that finds none never gets to create its tables.
+        lines.select("line").write.mode("append").text(folder)
+    else:
+        by_file = lines.select("source_file", "line").hint("rebalance", "source_file")
+        by_file.write.mode("append").partitionBy("source_file").text(folder)
     return folder
 
 

@@ -1,20 +1,21 @@
 """Declared Parquet tables that can be replaced, appended to and upserted without losing rows.
 
 Overwriting a Parquet folder in place destroys the old rows before the new ones exist, and changing
-one late sample would rewrite its whole game. So every write goes to a folder of its own, and a
-small JSON note, written last, lists the folders that now make up the table::
+one late sample would rewrite its whole game. So Spark writes every load to a folder of its own, and
+a small JSON note, written last, lists the folders that now make up the table::
 
-    <table>/_commit=<stamp>/[game_id=<id>/]part-*.parquet
+    <table>/_load=<stamp>/[game_id=<id>/]part-*.parquet
     <table>/_notes/<version>.json
 
 A write that fails leaves no note and is never read. An upsert stores only the changed keys, and
-readers let the latest commit of each key win until compaction folds the commits into one. A table
-has one writer at a time, and nothing here deletes a file.
+readers let the latest load of each key win until compaction folds the loads into one. A table has
+one writer at a time, and nothing here deletes a file.
 """
 
 from __future__ import annotations
 
 import time
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 
@@ -24,17 +25,13 @@ from pyspark.sql.types import StringType, StructType
 
 from yardlake.operators import quality
 from yardlake.operators.joins import join_null_safe
+from yardlake.storage import partitions
 from yardlake.storage.files import Folder
 
-COMMIT = "_commit"
+LOAD = "_load"
+NOTES = "_notes"
 _REMOVED = "_removed"
 
-# A partition value that cannot name a folder (empty, very long, odd characters) is filed under its
-# hash, and the rows keep the exact text in a column of their own.
-_FOLDER_SAFE = r"^[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
-_HASHED = "~"
-_EXACT_VALUE = "_exact_value"
-
 Layout = Callable[[DataFrame], DataFrame]
 
 
@@ -49,54 +46,69 @@ class TableSpec:
     key: tuple[str, ...] = ()
     rules: tuple[quality.Rule, ...] = ()
 
+    @classmethod
+    def from_json(cls, fields: dict) -> TableSpec:
+        rules = tuple(quality.Rule(**rule) for rule in fields["rules"])
+        return cls(**{**fields, "key": tuple(fields["key"]), "rules": rules})
+
 
 @dataclass(frozen=True)
 class Version:
     """The note left by one write: what the table consists of since, and what the rules found."""
 
     number: int = 0
+    spec: dict | None = None
     schema: dict | None = None
-    commits: list[int] = field(default_factory=list)
+    loads: list[int] = field(default_factory=list)
     upserts: list[int] = field(default_factory=list)
     hashed_partitions: bool = False
     batch_id: int | None = None
-    batch_commit: int | None = None
+    batch_load: int | None = None
     rule_counts: list[dict] = field(default_factory=list)
 
 
 class Table:
-    """A declared table at a path."""
+    """A declared table at a path. One that exists can be opened without its declaration."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
         self.spark = spark
         self.path = path
-        self.spec = spec
-        self.notes = Folder(spark, f"{path}/_notes")
+        self._notes = Folder(spark, f"{path}/{NOTES}")
+        self.spec = spec or TableSpec.from_json(self._written_version().spec)
+
+    def exists(self) -> bool:
+        return self._notes.holds(_note_name(1))
 
     def version(self) -> Version:
         """The latest note; version 0 stands for a table that was never written."""
         return next(self.versions(), Version())
 
     def versions(self) -> Iterator[Version]:
-        """All notes, the latest first."""
-        for name in reversed(self.notes.names("*.json")):
-            yield Version(**self.notes.read_json(name))
+        """All notes, the latest first. It is found by bisection, as a stream leaves very many."""
 
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.version().schema)
+        def is_missing(number: int) -> bool:
+            return not self._notes.holds(_note_name(number))
 
-    def exists(self) -> bool:
-        return self.notes.holds(_note_name(1))
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        for number in range(bisect_left(range(1, beyond), True, key=is_missing), 0, -1):
+            yield Version(**self._notes.read_json(_note_name(number)))
 
-    def folder(self, commit: int) -> str:
-        return f"{self.path}/{COMMIT}={commit}"
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._written_version().schema)
+
+    def folder(self, load: int) -> str:
+        return f"{self.path}/{LOAD}={load}"
 
     def read(self, file_column: str | None = None) -> DataFrame:
         """The rows as of now, whatever is written later; optionally with each row's file path."""
-        version = self.version()
-        if not version.number:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._read(version, file_column)
+        return self._read(self._written_version(), file_column)
+
+    def last_batch(self) -> DataFrame:
+        """The stored rows of the micro-batch that was appended last."""
+        version = self._written_version()
+        return self._read(replace(version, loads=[version.batch_load], upserts=[]))
 
     def replace(
         self,
@@ -111,12 +123,17 @@ class Table:
         ``layout`` and ``rows_per_file`` decide how rows are spread over files. The rules are
         counted on ``audited`` if the rows have been thinned out since they were typed.
         """
-        before = replace(self.version(), commits=[], upserts=[], hashed_partitions=False)
-        after = self._write(before, rows, layout=layout, rows_per_file=rows_per_file)
+        after = self._write(_emptied(self.version()), rows, None, layout, rows_per_file)
         if audited is not None:
             after = replace(after, rule_counts=quality.count_outcomes(audited, self.spec.rules))
         return self._publish(after)
 
+    def rewrite(self, layout: Layout) -> Table:
+        """Store the same rows anew as one load. Fails if another write gets in between."""
+        before = self._written_version()
+        after = self._write(_emptied(before), self._read(before), layout=layout)
+        return self._publish(replace(after, rule_counts=[]))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
         """Add rows, which may bring new columns. A replay of the last micro-batch adds nothing."""
         before = self.version()
@@ -127,14 +144,9 @@ class Table:
                 raise ValueError(f"{self.path} is ahead of the stream's checkpoint")
         after = self._write(before, rows)
         if batch_id is not None:
-            after = replace(after, batch_id=batch_id, batch_commit=after.commits[-1])
+            after = replace(after, batch_id=batch_id, batch_load=after.loads[-1])
         return self._publish(after)
 
-    def last_batch(self) -> DataFrame:
-        """The stored rows of the micro-batch that was appended last."""
-        version = self.version()
-        return self._read(replace(version, commits=[version.batch_commit], upserts=[]))
-
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> Table:
         """Put ``rows`` in the place of all stored rows that share a key with them.
 
@@ -146,7 +158,13 @@ class Table:
         if not before.number:
             return self.replace(rows)
         after = self._write(before, rows, removed=replacing)
-        return self._publish(replace(after, upserts=[*before.upserts, after.commits[-1]]))
+        return self._publish(replace(after, upserts=[*before.upserts, after.loads[-1]]))
+
+    def _written_version(self) -> Version:
+        version = self.version()
+        if not version.number:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return version
 
     def _write(
         self,
@@ -163,66 +181,67 @@ class Table:
             rows = rows.unionByName(markers, allowMissingColumns=True)
             is_data = F.col(_REMOVED).isNull()
         if partition and schema[partition].dataType == StringType():
-            rows = _with_folder_names(rows, partition)
+            rows = partitions.with_folder_names(rows, partition)
         if layout:
             rows = layout(rows)
         elif partition:
             # Few files per partition, but a hot partition is still split over many tasks.
             rows = rows.hint("rebalance", partition)
+        seen = Observation()
         if rules:
             # Counted after the last shuffle, where Spark counts a retried task only once.
-            seen = Observation()
             rows = rows.observe(seen, *quality.counters(rules, among=is_data))
             rows = rows.filter(quality.admitted(rules) | ~is_data)
 
-        commit = max([time.time_ns() // 1000, *(stamp + 1 for stamp in before.commits)])
+        load = max([time.time_ns() // 1000, *(stamp + 1 for stamp in before.loads)])
         writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.folder(commit), partitionBy=partition)
-        written = Folder(self.spark, self.folder(commit))
+        writer.parquet(self.folder(load), partitionBy=partition)
+        hashed = Folder(self.spark, self.folder(load)).names(f"*={partitions.HASHED}*")
         return replace(
             before,
             number=before.number + 1,
+            spec=asdict(self.spec),
             schema=schema.jsonValue(),
-            commits=[*before.commits, commit],
-            hashed_partitions=before.hashed_partitions or bool(written.names(f"*={_HASHED}*")),
+            loads=[*before.loads, load],
+            hashed_partitions=before.hashed_partitions or bool(hashed),
             rule_counts=quality.outcomes(seen.get, rules) if rules else [],
         )
 
     def _publish(self, version: Version) -> Table:
-        self.notes.publish_json(_note_name(version.number), asdict(version))
+        self._notes.publish_json(_note_name(version.number), asdict(version))
         return self
 
     def _read(self, version: Version, file_column: str | None = None) -> DataFrame:
         columns = StructType.fromJson(version.schema).fieldNames()
-        rows = self._scan(version, file_column)
+        rows = self._scan(version, version.loads, file_column)
         if version.upserts:
-            latest = (
-                rows.filter(F.col(COMMIT).isin(version.upserts))
-                .groupBy(*self.spec.key)
-                .agg(F.max(COMMIT).alias("_latest"))
-            )
+            # A scan of their own tells Spark how small the upserts are, and so spares the rest
+            # of the table a shuffle.
+            changed = self._scan(version, version.upserts).groupBy(*self.spec.key)
             rows = join_null_safe(
                 rows.filter(F.col(_REMOVED).isNull()),
-                latest,
+                changed.agg(F.max(LOAD).alias("_latest")),
                 self.spec.key,
                 "left_anti",
-                where=F.col(COMMIT) < F.col("_latest"),
+                where=F.col(LOAD) < F.col("_latest"),
             )
         return rows.select(*columns, *([file_column] if file_column else []))
 
-    def _scan(self, version: Version, file_column: str | None) -> DataFrame:
+    def _scan(
+        self, version: Version, loads: list[int], file_column: str | None = None
+    ) -> DataFrame:
         stored = (
             StructType.fromJson(version.schema)
-            .add(_EXACT_VALUE, "string")
+            .add(partitions.EXACT_VALUE, "string")
             .add(_REMOVED, "boolean")
-            .add(COMMIT, "long")
+            .add(LOAD, "long")
         )
-        folders = [self.folder(commit) for commit in version.commits]
-        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        rows = reader.parquet(*map(self.folder, loads))
         if file_column:
             rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
         if version.hashed_partitions:
-            rows = _with_exact_values(rows, self.spec.partition_by)
+            rows = partitions.with_exact_values(rows, self.spec.partition_by)
         return rows
 
 
@@ -230,15 +249,5 @@ def _note_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _with_folder_names(rows: DataFrame, partition: str) -> DataFrame:
-    value = F.col(partition)
-    return rows.withColumn(_EXACT_VALUE, F.when(~value.rlike(_FOLDER_SAFE), value)).withColumn(
-        partition, F.coalesce(F.concat(F.lit(_HASHED), F.md5(_EXACT_VALUE)), value)
-    )
-
-
-def _with_exact_values(rows: DataFrame, partition: str) -> DataFrame:
-    """Undo the hashing. Two branches, so that a filter on the column still prunes folders."""
-    hashed = F.coalesce(F.col(partition).startswith(_HASHED), F.lit(False))
-    restored = rows.filter(hashed).withColumn(partition, F.col(_EXACT_VALUE))
-    return rows.filter(~hashed).unionByName(restored)
+def _emptied(version: Version) -> Version:
+    return replace(version, loads=[], upserts=[], hashed_partitions=False)

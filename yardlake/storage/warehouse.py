@@ -7,8 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlake.storage.files import Folder
 from yardlake.storage.scratch import new_folder
-from yardlake.storage.tables import Table, TableSpec
+from yardlake.storage.tables import NOTES, Table, TableSpec
+
+LAYERS = ("bronze", "silver", "gold")
 
 _RULE_NOTES = (
     "number int, rule_counts array<struct<rule_name:string,action:string,passed:long,failed:long>>"
@@ -31,9 +34,16 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.path(spec.layer, spec.name), spec)
 
+    def stored(self, name: str) -> Table:
+        """A table that has been written, for jobs that get its name from a setting."""
+        for layer in LAYERS:
+            if Folder(self.spark, self.path(layer, name)).holds(NOTES):
+                return Table(self.spark, self.path(layer, name))
+        raise FileNotFoundError(f"{self.root} holds no table called {name!r}")
+
     def rule_history(self) -> DataFrame:
         """Passes and failures of every rule in every write so far, per table and version."""
-        notes = self.spark.read.schema(_RULE_NOTES).json(self.path("*", "*", "_notes", "*.json"))
+        notes = self.spark.read.schema(_RULE_NOTES).json(self.path("*", "*", NOTES, "*.json"))
         return notes.select(
             F.element_at(F.split("_metadata.file_path", "/"), -3).alias("table_name"),
             F.col("number").alias("version"),

@@ -24,7 +24,7 @@ from yardlake.functions.clock import period_number
 from yardlake.functions.keys import all_present
 from yardlake.operators.joins import prune
 from yardlake.operators.quality import enforce
-from yardlake.operators.sequences import SLICE, SLICE_LENGTH
+from yardlake.operators.sequences import SLICE, SLICE_LENGTH, sliced
 from yardlake.plans import silver
 from yardlake.schema import MESSAGE, MS_PER_HOUR, RAW_SAMPLE
 from yardlake.storage.incremental import rebuild_touched
@@ -83,7 +83,7 @@ class LiveView:
         return (
             bronze.filter(all_present(*RAW_SAMPLE))
             .select(*_ALWAYS_LOGGED, *self.readings)
-            .withColumn(SLICE, period_number("timestamp", SLICE_LENGTH))
+            .transform(sliced, "timestamp")
             .withColumn(_WEEK, period_number(SLICE, _SLICES_PER_WEEK))
         )
 

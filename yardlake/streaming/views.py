@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.analytics import matchups
-from yardlake.functions.clock import floor_to, period_number
+from yardlake.functions.clock import floor_to
 from yardlake.functions.keys import surrogate_key
 from yardlake.ml import features, win
 from yardlake.ml.forest import Forest
 from yardlake.operators.dedup import first_per_key
-from yardlake.operators.sequences import SLICE, SLICE_LENGTH, Runs
+from yardlake.operators.sequences import SLICE, Runs, sliced
 from yardlake.plans import gold, separation
 from yardlake.schema import APPEARANCE, IN_PLAY, MAX_STEP_MS, MESSAGE, PLAY, TRACK
+from yardlake.storage.scratch import checkpoint
 from yardlake.storage.tables import TableSpec
 from yardlake.storage.warehouse import Warehouse
 from yardlake.streaming.live_view import LiveView
@@ -130,7 +131,7 @@ def receiver_separation(warehouse: Warehouse) -> LiveView:
         warehouse,
         "live_separation",
         "Each receiver's nearest cornerback at every tick.",
-        summarise=lambda samples: _sliced(separation.receiver_separations(samples)),
+        summarise=lambda samples: sliced(separation.receiver_separations(_opponents(samples))),
         combine=lambda summaries: summaries.drop(SLICE, "play_status"),
         readings=("play_status", *_WHEREABOUTS),
     )
@@ -140,9 +141,9 @@ def matchup_leaderboard(warehouse: Warehouse, players: DataFrame, plays: DataFra
     """Keeps matchup totals per game, and rewrites the ``LEADERBOARD`` table from them."""
 
     def duels(samples: DataFrame) -> DataFrame:
-        facts = separation.separation_facts(samples)
+        facts = separation.separation_facts(_opponents(samples))
         timed = facts.withColumn("event_ms", F.unix_millis("timestamp"))
-        return matchups.duels(_sliced(timed), ["game_id", SLICE])
+        return matchups.duels(sliced(timed), ["game_id", SLICE])
 
     return LiveView(
         warehouse,
@@ -168,5 +169,6 @@ def play_scores(warehouse: Warehouse, model: Forest | None) -> LiveView:
     )
 
 
-def _sliced(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SLICE, period_number("event_ms", SLICE_LENGTH))
+def _opponents(samples: DataFrame) -> DataFrame:
+    """The receivers' and cornerbacks' samples, stored because the search reads them twice."""
+    return checkpoint(samples.filter(F.col("position").isin(*separation.MATCHUP_POSITIONS)))
