@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,19 @@ def test_only_plain_integers_are_read_as_numbers(spark):
     assert values == [*readable.values(), *[None] * len(unreadable)]
 
 
+def test_rounding_is_decimal_with_halves_away_from_zero(spark):
+    values = [n / 1000 for n in range(-5000, 5001)] + [1.0049999999, 1e-300, 1e12 + 0.125, 1e20]
+    by_hand = [float(Decimal(str(v)).quantize(Decimal("0.01"), ROUND_HALF_UP)) + 0 for v in values]
+    found = evaluate(spark, numeric.rounded(F.col("v"), 2), values, "double")
+    assert list(map(str, found)) == list(map(str, by_hand))
+
+
+def test_sums_are_exact_for_short_and_long_decimals(spark):
+    values = [0.1, 0.2, 29.999, -3.0, 0.1234567, 1e-9] * 50
+    total = frame(spark, [(v,) for v in values], "v double").agg(numeric.exact_sum("v")).first()[0]
+    assert total == sum(Decimal(str(v)) for v in values)
+
+
 def test_a_mean_exactly_on_a_half_goes_up(spark):
     speeds = frame(spark, [(1.0,), (1.01,)], "v double")
     mean = numeric.rounded_mean(numeric.exact_sum("v"), F.count("v"), 2)

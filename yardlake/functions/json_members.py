@@ -31,13 +31,9 @@ def parse_object(text: Column, ddl: str) -> Column:
 
 
 def member_kinds(text: Column) -> Column:
-    """``array<struct<name, kind>>`` in written order; null if ``text`` is no JSON object.
-
-    Read as a map of texts, ``7`` and ``"7"`` look alike, so every string literal is marked first.
-    """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    """``array<struct<name, kind>>`` in written order; null if ``text`` is no JSON object."""
     return F.transform(
-        F.map_entries(parse_object(marked, "map<string,string>")),
+        F.map_entries(_with_marked_strings(text)),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(len(_STRING_MARK) + 1)).alias("name"),
             _kind(entry["value"]).alias("kind"),
@@ -45,15 +41,27 @@ def member_kinds(text: Column) -> Column:
     )
 
 
-def members(text: Column) -> Column:
-    """``array<struct<name, kind, json>>``, where ``json`` is the member as ``"name":value``."""
-    values = F.map_values(F.from_json(text, "map<string,string>", _STANDARD_JSON))
+def members(text: Column, except_names: Column) -> Column:
+    """``array<struct<name, json>>``; ``json`` is ``"name":value``, or null for a JSON null."""
+    entries = F.map_entries(F.from_json(text, "map<string,string>", _STANDARD_JSON))
+    marked = F.map_values(_with_marked_strings(text))
+    both = F.arrays_zip(entries.alias("entry"), marked.alias("marked"))
+
+    def others(names: Column) -> Column:
+        return F.filter(both, lambda item: ~F.array_contains(names, item["entry"]["key"]))
+
+    def written(item: Column) -> Column:
+        name, value = item["entry"]["key"], item["entry"]["value"]
+        literal = F.when(item["marked"].startswith(_STRING_MARK), _quoted(value)).otherwise(value)
+        member = F.concat(_quoted(name), F.lit(":"), literal)
+        return F.struct(name.alias("name"), member.alias("json"))
 
-    def written(member: Column, value: Column) -> Column:
-        literal = F.when(member["kind"] == "text", _quoted(value)).otherwise(value)
-        return member.withField("json", F.concat(_quoted(member["name"]), F.lit(":"), literal))
+    return F.transform(let(except_names, others), written)
 
-    return F.zip_with(member_kinds(text), values, written)
+
+def most_members(text: Column) -> Column:
+    """A bound on the number of members that takes no parsing: each of them has a colon."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
 
 
 def last_per_name(found: Column) -> Column:
@@ -70,14 +78,19 @@ def last_per_name(found: Column) -> Column:
     return let(found, without_repeats)
 
 
-def _kind(value: Column) -> Column:
-    first = F.substring(value, 1, 1)
+def _with_marked_strings(text: Column) -> Column:
+    """The object as a map of texts. ``7`` and ``"7"`` would look alike, so strings get a mark."""
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    return parse_object(marked, "map<string,string>")
+
+
+def _kind(marked: Column) -> Column:
     return (
-        F.when(value.isNull(), "null")
-        .when(first == _STRING_MARK, "text")
-        .when(first.isin("{", "["), "nested")
-        .when(first.isin("t", "f"), "boolean")
-        .when(value.rlike("^-?[0-9]+$"), "integer")
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith(_STRING_MARK), "text")
+        .when(marked.startswith("{") | marked.startswith("["), "nested")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.rlike("^-?[0-9]+$"), "integer")
         .otherwise("fraction")
     )
 

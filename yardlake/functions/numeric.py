@@ -11,9 +11,26 @@ def integer_sql(name: str) -> str:
     return rf"try_cast(regexp_extract(`{name}`, r'^ *([+-]?[0-9]+) *\z', 1) AS INT)"
 
 
+def rounded(value: Column, places: int) -> Column:
+    """What ``round`` gives, but with its slow decimal arithmetic only for values near a half."""
+    scaled = value * 10**places
+    nearest = F.rint(scaled)
+    clear_cut = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e9)
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(clear_cut, nearest / 10**places + 0.0).otherwise(F.round(value, places))
+
+
 def exact_sum(name: str) -> Column:
-    """The decimal sum of a measure below ten billion, the same in any order of addition."""
-    return F.sum(F.col(name).cast("decimal(28,18)"))
+    """The decimal sum of a measure below a million, the same in any order of addition.
+
+    Sensors give few decimals, so nearly all values can be added as whole thousandths.
+    """
+    value = F.col(name)
+    thousandths = F.rint(value * 1000)
+    is_short = thousandths / 1000 == value
+    short = F.sum(F.when(is_short, thousandths.cast("long"))).cast("decimal(19,0)") / 1000
+    long = F.sum(F.when(~is_short, value.cast("decimal(24,18)")))
+    return F.zeroifnull(short) + F.zeroifnull(long)
 
 
 def rounded_mean(total: Column, count: Column, places: int) -> Column:

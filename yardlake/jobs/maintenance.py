@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.operators.layout import with_z_order
+from yardlake.session import cores
 from yardlake.storage.files import Folder
 from yardlake.storage.tables import LOAD, Table
 
@@ -52,7 +53,7 @@ def compact(
     )
     ranges = max(math.ceil((total or 0) / file_bytes), min_files)
     if partition and not large:
-        ranges = max(ranges, table.spark.sparkContext.defaultParallelism)
+        ranges = max(ranges, cores(table.spark))
 
     def clustered(rows: DataFrame) -> DataFrame:
         tiebreak = F.xxhash64(*rows.columns)

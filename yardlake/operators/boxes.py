@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from yardlake.functions.evaluation import pinned
 from yardlake.functions.geometry import length
 from yardlake.operators.joins import broadcast_if_small, size_in_bytes
+from yardlake.session import cores
 from yardlake.storage.scratch import checkpoint
 
 FAN_OUT = 12
@@ -47,7 +48,7 @@ class BoxTree:
         self._cell_size = cell_size
         self._depth = 0
         # A row here is little data but much work, so adaptive execution must not merge the tasks.
-        self._tasks = points.sparkSession.sparkContext.defaultParallelism
+        self._tasks = cores(points.sparkSession)
         self._points = checkpoint(points.repartition(self._tasks).withColumn("cell", _top()))
         # There are never more boxes than points, and a box is two corners.
         self._most_bytes = 2 * size_in_bytes(self._points)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.functions.evaluation import pinned
-from yardlake.functions.geometry import comparable, planar_distance
+from yardlake.functions.geometry import comparable, length, planar_distance
 from yardlake.operators.groups import by_group_size
+from yardlake.operators.joins import broadcast_if_small
 from yardlake.operators.nearest import nearest_opponents
 from yardlake.storage.scratch import checkpoint
 
@@ -19,7 +20,9 @@ MAX_PACKED_FRAME = 63
 # Grid squares are two thirds of the reach wide: all points of a square touch each other, and a
 # touch spans at most two squares. These offsets name each nearby pair of squares once.
 _SQUARES_PER_REACH = 1.5
-_NEARBY_SQUARES = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
+_NEARBY_SQUARES = ", ".join(
+    f"struct({dx} AS dx, {dy} AS dy)" for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)
+)
 
 
 def touching_clusters(
@@ -108,38 +111,54 @@ def _merge_bit_sets(points: DataFrame, frame: Sequence[str], reach: float) -> Da
 
 
 def _link_grid_squares(points: DataFrame, frame: Sequence[str], reach: float) -> DataFrame:
-    """Treat each grid square as one node, linked to the squares whose closest points touch it."""
+    """Treat each grid square as one node, linked to the nearby squares that it touches.
+
+    In a crowd, the squares' most central points already link nearly everything. The other points
+    are consulted only for the pairs of squares that this leaves in different components.
+    """
     width = reach / _SQUARES_PER_REACH
     square = [*frame, "square_x", "square_y"]
-    placed = points.withColumns(
-        {"square_x": F.rint(F.col("x") / width), "square_y": F.rint(F.col("y") / width)}
-    )
-    named = checkpoint(placed.join(placed.groupBy(*square).agg(F.min("id").alias("node")), square))
-
-    offsets = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx, dy in _NEARBY_SQUARES)
-    in_square_pairs = (
-        named.select(*square, "node", "x", "y")
-        .distinct()
-        .selectExpr("*", f"inline(array({offsets}))")
-        .selectExpr("*", "explode(array(0, 1)) AS side")
-        .withColumns(
-            {
-                "square_x": F.expr("square_x - side * dx"),
-                "square_y": F.expr("square_y - side * dy"),
-                "id": F.col("node"),
-                "tag": F.lit(0),
-            }
+    placed = points.withColumns({f"square_{axis}": F.rint(F.col(axis) / width) for axis in "xy"})
+    off_centre = length(F.col(axis) - F.col(f"square_{axis}") * width for axis in "xy")
+    squares = checkpoint(
+        placed.groupBy(*square).agg(
+            F.min("id").alias("node"), F.min(F.struct(off_centre, "x", "y")).alias("central")
         )
     )
-    closest = nearest_opponents(
-        in_square_pairs, [*square, "dx", "dy"], F.expr("side = 0"), F.expr("side = 1")
+    members = placed.join(broadcast_if_small(squares.drop("central")), square)
+
+    shifted = squares.selectExpr("*", f"inline(array({_NEARBY_SQUARES}))").selectExpr(
+        *frame, "square_x + dx square_x", "square_y + dy square_y", "node b", "central AS other"
     )
-    edges = closest.filter(comparable(F.col("distance")) <= reach).selectExpr(
-        *frame, "id AS a", "opponent_id AS b"
+    nearby = squares.withColumnRenamed("node", "a").join(shifted, square)
+    centres_touch = comparable(planar_distance(F.col("central"), F.col("other"))) <= reach
+    roots = connected_components(nearby.filter(centres_touch), frame)
+
+    still_apart = _with_root(_with_root(nearby, "a", roots), "b", roots).filter("a_root != b_root")
+    links = _touching(still_apart.select(*frame, "a", "b"), members, frame, reach)
+    roots = connected_components(links.unionByName(roots.toDF(*links.columns)), frame)
+
+    labelled = _with_root(members, "node", roots).selectExpr(
+        *frame, "node_root AS cluster", "id", "x", "y", "tag"
     )
+    with_company = checkpoint(labelled.filter("id != cluster").select(*frame, "cluster").distinct())
+    return labelled.join(broadcast_if_small(with_company), [*frame, "cluster"], "left_semi")
+
 
-    labelled = named.join(connected_components(edges, frame), [*frame, "node"], "left").select(
-        *frame, F.coalesce("root", "node").alias("cluster"), "id", "x", "y", "tag"
+def _touching(
+    pairs: DataFrame, members: DataFrame, frame: Sequence[str], reach: float
+) -> DataFrame:
+    """The pairs of nodes ``a`` and ``b`` whose closest members are within reach."""
+    spots = members.selectExpr(*frame, "node AS side", "node AS id", "x", "y", "0 tag").distinct()
+    facing = pairs.withColumn("side", F.explode(F.array("a", "b"))).join(spots, [*frame, "side"])
+    closest = nearest_opponents(
+        checkpoint(facing), pairs.columns, F.expr("side = a"), F.expr("side = b")
     )
-    with_company = labelled.filter("id != cluster").select(*frame, "cluster").distinct()
-    return labelled.join(with_company, [*frame, "cluster"], "left_semi")
+    return closest.filter(comparable(F.col("distance")) <= reach).select(*pairs.columns)
+
+
+def _with_root(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
+    """Add ``<node>_root``, the root of the component of the node in the given column."""
+    lookup = roots.withColumnRenamed("node", node)
+    joined = rows.join(lookup, lookup.drop("root").columns, "left")
+    return joined.withColumn(f"{node}_root", F.coalesce("root", node)).drop("root")

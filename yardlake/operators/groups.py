@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.operators.joins import broadcast_if_small, join_null_safe
+from yardlake.session import cores
 from yardlake.storage.scratch import checkpoint
 
 GroupJob = Callable[[DataFrame], DataFrame]
@@ -29,10 +30,9 @@ def colocated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Spark then runs every later window and aggregation within the key without another shuffle.
     With a hot group the rows stay as they are, and each step shuffles on its own, finer key.
     """
-    largest, total = rows.groupBy(*key).count().agg(F.max("count"), F.sum("count")).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    fair_share = (total or 0) / (cores * _GROUPS_PER_CORE)
-    if (largest or 0) > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS):
+    largest, total = _group_sizes(rows, key)
+    fair_share = total / (cores(rows.sparkSession) * _GROUPS_PER_CORE)
+    if largest > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS):
         return rows
     return rows.repartition(*key)
 
@@ -50,14 +50,19 @@ def by_group_size(
     Without large groups the plan holds no trace of the second way. If ``rows`` are costly to
     compute, pass a ``census`` to be counted first: cheaper rows whose groups are at least as large.
     """
-
-    def large_groups(members: DataFrame) -> DataFrame:
-        return members.groupBy(*key).count().filter(F.col("count") > limit).drop("count")
-
-    if large_groups(rows if census is None else census).isEmpty():
+    largest, _ = _group_sizes(rows if census is None else census, key)
+    if largest <= limit:
         return small(rows)
     if census is not None:
         return by_group_size(checkpoint(rows), key, limit, small, large)
-    hot = broadcast_if_small(checkpoint(large_groups(rows)))
+    too_large = rows.groupBy(*key).count().filter(F.col("count") > limit).drop("count")
+    hot = broadcast_if_small(checkpoint(too_large))
     in_hot_groups = checkpoint(join_null_safe(rows, hot, key, "left_semi"))
     return small(join_null_safe(rows, hot, key, "left_anti")).unionByName(large(in_hot_groups))
+
+
+def _group_sizes(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """The rows of the largest group and of all. Counted by hash, which can only overstate."""
+    sizes = rows.groupBy(F.xxhash64(*key)).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return largest or 0, total or 0

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.functions.evaluation import pinned
-from yardlake.functions.json_members import last_per_name, members, parse_object
+from yardlake.functions.json_members import last_per_name, members, most_members, parse_object
 from yardlake.schema import MESSAGE, RAW_SAMPLE, TELEMETRY_TYPES
 from yardlake.storage.tables import TableSpec
 
@@ -92,11 +92,10 @@ def with_rescued_members(lines: DataFrame, types: Mapping[str, str] = TELEMETRY_
     decoded_names = F.expr(f"array_compact(array({names}))")
     decoded_count = F.expr(" + ".join(f"nvl2(payload.`{name}`, 1, 0)" for name in types))
     left_out = F.filter(
-        last_per_name(members(line)),
-        lambda item: (item["kind"] != "null") & ~F.array_contains(decoded_names, item["name"]),
+        last_per_name(members(line, decoded_names)), lambda item: item["json"].isNotNull()
     )
     # Nearly every line decodes completely; only the others are taken apart member by member.
-    incomplete = F.col("payload").isNotNull() & (F.size(F.json_object_keys(line)) != decoded_count)
+    incomplete = F.col("payload").isNotNull() & (most_members(line) > decoded_count)
     return _with_payload(lines, line, types).withColumn(
         "rescued", pinned(F.when(incomplete, left_out))
     )

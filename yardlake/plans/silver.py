@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from yardlake.functions.clock import at_grain
 from yardlake.functions.keys import all_present
+from yardlake.functions.numeric import rounded
 from yardlake.operators.dedup import first_per_key, nulls_last
 from yardlake.operators.groups import colocated
 from yardlake.operators.joins import prune, union_all
@@ -71,7 +72,7 @@ def conform(
     columns = {
         name: F.expr(f"try_cast(`{name}` AS {kind})") for name, kind in TELEMETRY_TYPES.items()
     }
-    columns["acceleration_m_s2"] = F.round(columns["acceleration_m_s2"], 2)
+    columns["acceleration_m_s2"] = rounded(columns["acceleration_m_s2"], 2)
     columns["timestamp"] = F.timestamp_millis(at_grain("timestamp", grain))
     return rows.select(
         *(value.alias(name) for name, value in columns.items() if name in present),

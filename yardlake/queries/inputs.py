@@ -10,6 +10,7 @@ from yardlake.ml import features
 from yardlake.plans import bronze, player_versions, separation, silver
 from yardlake.plans.dimensions import GAMES, PLAYERS, PLAYS
 from yardlake.schema import MESSAGE
+from yardlake.session import cores
 from yardlake.sources.archive import Archive
 
 HISTORY = "tracking_bronze"
@@ -78,7 +79,6 @@ class Inputs(Archive):
 
     def _for_decoding(self, rows: DataFrame, name: str, row_key: Sequence[str]) -> DataFrame:
         """Compressed JSON is much work in few bytes, so spread it if its scan leaves cores idle."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * self.table(name).rdd.getNumPartitions() > cores:
+        if 2 * self.table(name).rdd.getNumPartitions() > cores(self.spark):
             return rows
-        return rows.repartition(cores, *row_key)
+        return rows.repartition(cores(self.spark), *row_key)

@@ -34,6 +34,19 @@ def session_builder(app_name: str = "yardlake") -> SparkSession.Builder:
     )
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def with_options(spark: SparkSession, options: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for these options. The caller's own stays as it is."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **options}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlake.session import cores, with_options
 from yardlake.sources.archive import MAX_BATCH_BYTES
 
 # Spark would otherwise skip a file that is moved in with a modification time over a week old.
 _MAX_FILE_AGE = "36500d"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +18,9 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A large file may be delivered in parts, inside a folder called ``source_file=<name>``.
     """
-    text = spark.readStream.options(
+    # By default Spark lists each folder in a task of its own, and does so for every batch.
+    lister = with_options(spark, {_LISTING_TASKS: cores(spark)})
+    text = lister.readStream.options(
         recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=MAX_BATCH_BYTES
     ).text(folder)
     return text.select(

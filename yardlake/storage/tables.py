@@ -25,12 +25,15 @@ from pyspark.sql.types import StringType, StructType
 
 from yardlake.operators import quality
 from yardlake.operators.joins import join_null_safe
+from yardlake.session import cores
 from yardlake.storage import partitions
 from yardlake.storage.files import Folder
 
 LOAD = "_load"
 NOTES = "_notes"
 _REMOVED = "_removed"
+# Adaptive execution packs small bundles of partitions into more even tasks than large ones.
+_BUNDLES_PER_CORE = 8
 
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -186,7 +189,7 @@ class Table:
             rows = layout(rows)
         elif partition:
             # Few files per partition, but a hot partition is still split over many tasks.
-            rows = rows.hint("rebalance", partition)
+            rows = rows.hint("rebalance", _BUNDLES_PER_CORE * cores(self.spark), partition)
         seen = Observation()
         if rules:
             # Counted after the last shuffle, where Spark counts a retried task only once.
