@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from tests import rows
-from tests.support import records, tuples
+from tests.support import assert_same, records, tuples
 from yardlake.plans import bronze, drift
 from yardlake.schema import TELEMETRY_FIELDS, TELEMETRY_TYPES
 
@@ -50,6 +51,52 @@ def test_typed_and_rescued_fields_together_restore_the_line(spark):
     assert row["rescued_fields"] == "Team,antenna,speed_mph,test"
 
 
+def typos() -> list[str]:
+    """One line with every single character left out, replaced or added."""
+    line = json.dumps(rows.sample(antenna={"zone": ["a", 1]}, test=True), separators=",:")
+    return [
+        line[:place] + typo + line[place + replaced :]
+        for place in range(len(line) + 1)
+        for replaced in (0, 1)
+        for typo in ["", *'"\\,:{}[]0.-\t é']
+    ]
+
+
+def as_object(line: str) -> dict | None:
+    try:
+        return json.loads(line)
+    except ValueError:
+        return None
+
+
+def decoded_by_hand(line: str) -> tuple:
+    found = as_object(line)
+    if found is None:
+        return (*[None] * 14, None, True)
+
+    def typed(value, kind):
+        if kind == "double":
+            return float(value) if type(value) in (int, float) else None
+        limit = {"int": 2**31, "bigint": 2**63}.get(kind)
+        return value if not limit or (type(value) is int and -limit <= value < limit) else None
+
+    fields = {name: typed(found.get(name), kind) for name, kind in TELEMETRY_TYPES.items()}
+    rescued = [name for name in found if found[name] is not None and fields.get(name) is None]
+    return (*fields.values(), ",".join(sorted(rescued)) if rescued else None, False)
+
+
+def test_every_typo_is_decoded_as_pythons_json_reads_it(spark):
+    decoded = bronze.decode_lines(rows.lines(spark, *typos()))
+    found = tuples(decoded, *TELEMETRY_FIELDS, "rescued_fields", "malformed")
+    assert_same(found, list(map(decoded_by_hand, typos())))
+
+
+def test_inference_counts_just_the_typos_that_leave_json_intact(spark):
+    counted = tuples(drift.infer_fields(rows.lines(spark, *typos())))
+    expected = Counter(name for line in typos() for name in as_object(line) or {})
+    assert {name: sum(counts) for name, *counts, _ in counted} == expected
+
+
 def test_blank_lines_are_skipped_and_malformed_ones_rescued_whole(spark):
     decoded = bronze.decode_lines(rows.lines(spark, "", " \t", "{}", '{"game_id": "cut'))
     assert tuples(decoded, "malformed", "_rescued_data", "rescued_fields") == [

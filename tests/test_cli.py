@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from tests import rows
-from tests.support import ask_duckdb, assert_same, records, stated
+from tests.support import ask_duckdb, assert_same, records, stated, tuples
 from yardlake import cli
 from yardlake.plans.dimensions import DIMENSIONS
 
@@ -19,7 +21,7 @@ def run(spark, warehouse):
     return run_job
 
 
-def test_a_day_of_batch_jobs(spark, run, archives, tmp_path, capsys):
+def test_a_day_of_batch_jobs(spark, run, warehouse, archives, tmp_path, capsys):
     source = archives["small"]
     for one in DIMENSIONS:
         ask_duckdb(source, f"COPY (FROM {one.source}) TO '{tmp_path}/dim_{one.name}.csv'")
@@ -33,7 +35,12 @@ def test_a_day_of_batch_jobs(spark, run, archives, tmp_path, capsys):
     assert_same(refreshed_again, stated(source, "star_schema_refresh"))
     assert_same(output("matchups"), stated(source, "matchup_top10"))
     assert len(output("rules")) == 2 * 14
-    assert len(output("score", source=source)) == 10
+
+    run("roster", source=source)
+    history = warehouse.stored("gold_dim_player_history").read()
+    assert_same(history, stated(source, "dim_player_history"))
+    run("train", source=source)
+    assert len(output("score")) == 10
 
     run("compact", cluster_by="player_id,event_ms")
     (statistics,) = output("analyze", database="daily")
@@ -43,11 +50,38 @@ def test_a_day_of_batch_jobs(spark, run, archives, tmp_path, capsys):
     assert capsys.readouterr().out == ""
 
 
-def test_the_landing_job_reaches_gold(run, warehouse, tmp_path):
-    (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "a.json").write_text(rows.as_json(rows.sample()))
-    run("landing", landing=tmp_path / "landing")
-    assert warehouse.stored("gold_play_trajectory_landed").read().count() == 1
+def test_landing_starts_from_the_inferred_schema_and_evolves_it(run, warehouse, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.json").write_text(json.dumps(rows.sample(battery_pct=80)))
+    run("infer", landing=folder)
+    run("landing", landing=folder)
+    (folder / "b.json").write_text(json.dumps(rows.sample(play_id="play_2", test=True, route="go")))
+    run("landing", "--evolve", landing=folder)
+
+    landed = warehouse.stored("bronze_landed_telemetry").read()
+    expected = [(None, True, "route"), (80, None, None)]
+    assert tuples(landed, "battery_pct", "test", "rescued_fields") == expected
+    assert warehouse.stored("gold_play_trajectory_landed").read().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("topic", "gold_play_trajectory"),
+        ("clean", "silver_player_tracking_live"),
+        ("monitor", "feed_health"),
+        ("live state", "live_player_state"),
+    ],
+)
+def test_a_streaming_job_fills_its_table(run, warehouse, archives, job, table):
+    run(*job.split(), source=archives["small"])
+    assert not warehouse.stored(table).read().isEmpty()
+
+
+def test_live_scores_need_a_trained_model(run, archives):
+    with pytest.raises(FileNotFoundError, match="train"):
+        run("live", "scores", source=archives["small"])
 
 
 def test_a_query_is_shown(run, archives, capsys):

@@ -10,7 +10,7 @@ from tests import rows
 from tests.rows import corner, sample
 from tests.support import assert_same, stated, tuples
 from yardlake.jobs import merges
-from yardlake.plans import gold, player_versions, separation, silver
+from yardlake.plans import gold, separation, silver
 from yardlake.queries.inputs import RUN_COLUMNS, UPDATES, Inputs
 
 
@@ -64,8 +64,7 @@ def test_a_fact_merge_inserts_updates_and_removes(spark, warehouse):
 
 def test_player_updates_give_the_same_table_in_any_order(spark, warehouse, archives):
     inputs = Inputs(spark, archives["awkward"])
-    table = warehouse.table(player_versions.CURRENT_PLAYERS)
-    table.replace(player_versions.as_states(inputs.players()))
     for batch in ("update_id >= 80", "update_id < 80", "update_id < 40"):
-        merges.apply_player_updates(table, inputs.table(UPDATES).filter(batch))
+        updates = inputs.table(UPDATES).filter(batch)
+        table = merges.apply_player_updates(warehouse, inputs.players(), updates)
     assert_same(table.read(), stated(archives["awkward"], "dim_player_upsert"))

@@ -54,9 +54,11 @@ def test_a_single_judged_play_is_enough_to_score_all(plays):
     assert win.score(model, plays).filter(F.col(win.PERCENT).between(0, 100)).count() == 60
 
 
-def test_stand_in_labels_give_the_same_scores_however_the_rows_are_spread(plays):
-    first, second = (win.train(rows, None) for rows in (plays, plays.repartition(7)))
+def test_stand_in_labels_give_repeatable_scores_but_no_stored_model(warehouse, plays):
+    first = win.stored_or_trained(warehouse, plays, None)
+    second = win.stored_or_trained(warehouse, plays.repartition(7), judged(plays).limit(0))
     assert tuples(win.score(first, plays)) == tuples(win.score(second, plays))
+    assert first is not None and win.load(warehouse) is None
 
 
 def test_a_stored_model_is_used_instead_of_training_again(warehouse, plays):

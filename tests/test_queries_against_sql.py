@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from tests.support import assert_same, on, stated
 from yardlake.queries import entry_points
 from yardlake.queries.sql import is_stated
@@ -12,5 +14,6 @@ def test_query_returns_what_its_statement_says(result, query, folder):
     assert_same(result, stated(folder, query))
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(function.__doc__ for function in entry_points().values())
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in entry_points() if f"`{name}`" not in listing] == []

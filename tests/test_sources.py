@@ -2,12 +2,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import frame, instant
 from tests.support import assert_same, tuples
 from yardlake.settings import Settings
 from yardlake.sources import broker, catalogs, replay
+from yardlake.sources.archive import Archive
 
 # The address and the credentials are made up for the tests.
 BROKER = Settings(
@@ -47,6 +50,17 @@ def test_any_cell_survives_the_way_through_csv(spark, tmp_path):
     assert_same(catalogs.read_catalog(spark, path), rows)
 
 
+def test_an_archive_may_hold_folders_of_files_without_a_time_zone(spark, tmp_path):
+    (tmp_path / "moments.parquet").mkdir()
+    for ms in range(2):
+        naive = pa.table({"at": [instant(ms).replace(tzinfo=None)]})
+        pq.write_table(naive, tmp_path / "moments.parquet" / f"part-{ms}.parquet")
+    archive, streamed = Archive(spark, str(tmp_path)), []
+    writer = archive.stream("moments").writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: streamed.extend(tuples(batch))).start().awaitTermination()
+    assert tuples(archive.table("moments")) == streamed == [(instant(0),), (instant(1),)]
+
+
 def test_deliveries_hold_every_row_once_in_order_of_arrival(spark):
     rows = frame(spark, [(n, instant(n // 2)) for n in range(90)], "n int, at timestamp")
     parts = [tuples(part, "n") for part in replay.deliveries(rows, "at", 3)]

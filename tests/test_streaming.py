@@ -65,7 +65,7 @@ def fed_views(spark, archives):
         live = bronze.decode_records(inputs.table(TOPIC))
         for stream in scrambled(live if name in TOPIC_VIEWS else inputs.history(), warehouse):
             view.start(stream).awaitTermination()
-        return records(warehouse.table(views.LEADERBOARD).read() if view.publish else view.read())
+        return records(warehouse.read(views.LEADERBOARD) if view.publish else view.read())
 
     with ThreadPoolExecutor(7) as pool:
         yield {name: pool.submit(feed, name) for name in [*HISTORY_VIEWS, *TOPIC_VIEWS]}
@@ -96,7 +96,7 @@ def test_feed_health_adds_up_over_restarts_and_is_published(spark, warehouse, ar
         published += running.lastProgress.observedMetrics[monitoring.RULE_METRICS].messages
     assert published == topic.count()
     expected = stated(archives["awkward"], "stream_rule_metrics")
-    assert_same(warehouse.table(monitoring.FEED_HEALTH).read(), expected)
+    assert_same(warehouse.read(monitoring.FEED_HEALTH), expected)
 
 
 def test_a_late_sample_joins_two_sessions_even_if_its_batch_is_interrupted(warehouse, monkeypatch):
@@ -128,16 +128,15 @@ def test_live_silver_counts_refusals_forgets_old_keys_and_still_repeats_nothing(
     def run(*samples):
         running = cleaning.start_live_silver(post(warehouse, *samples), warehouse)
         running.awaitTermination()
-        return running.recentProgress
+        return running
 
     too_late = sample(at=200, kafka_timestamp=instant(KICKOFF_MS + 201 + MS_PER_HOUR))
-    progress = run(sample(speed_mph=-1.0), sample(), sample(), too_late)
-    assert progress[0].observedMetrics[cleaning.ADMISSION_METRICS].too_late == 1
+    assert cleaning.refused_as_late(run(sample(speed_mph=-1.0), sample(), sample(), too_late)) == 1
 
     next_day = 24 * MS_PER_HOUR
-    assert run(sample(), sample(at=next_day))[-1].stateOperators[0].numRowsTotal == 1
+    assert run(sample(), sample(at=next_day)).lastProgress.stateOperators[0].numRowsTotal == 1
     run(sample(ingested_at=instant(KICKOFF_MS + next_day)))
-    stored = warehouse.table(cleaning.LIVE_SILVER).read()
+    stored = warehouse.read(cleaning.LIVE_SILVER)
     assert tuples(stored, "event_ms") == [(KICKOFF_MS,), (KICKOFF_MS + next_day,)]
 
 
@@ -152,9 +151,9 @@ def test_a_route_interrupted_between_silver_and_gold_catches_up(spark, warehouse
         patch.setattr(medallion, "rebuild_touched", crash)
         TOPIC_ROUTE.start(stream, warehouse).awaitTermination()
     TOPIC_ROUTE.start(stream, warehouse).awaitTermination()
-    assert warehouse.table(bronze.TOPIC_BRONZE).read().count() == 2
-    assert tuples(warehouse.table(gold.PLAYER_FEATURES).read(), "avg_speed_mph") == [(15.0,)]
-    assert tuples(warehouse.table(gold.PLAY_TRAJECTORY).read(), "max_speed_in_play") == [(20.0,)]
+    assert warehouse.read(bronze.TOPIC_BRONZE).count() == 2
+    assert tuples(warehouse.read(gold.PLAYER_FEATURES), "avg_speed_mph") == [(15.0,)]
+    assert tuples(warehouse.read(gold.PLAY_TRAJECTORY), "max_speed_in_play") == [(20.0,)]
 
 
 @pytest.fixture
@@ -175,7 +174,7 @@ def test_each_landed_file_is_read_once_and_an_idle_run_writes_nothing(warehouse,
     stream = land("a.json", sample(speed_mph=1.0, status="stray"))
     for _ in range(2):
         LANDED_ROUTE.start(stream, warehouse).awaitTermination()
-    files = tuples(warehouse.table(bronze.LANDED_BRONZE).read(), "source_file")
+    files = tuples(warehouse.read(bronze.LANDED_BRONZE), "source_file")
     assert files == [("a.json",), ("b 1+1.json",)]
     tracking = LANDED_ROUTE.table(warehouse, silver.SILVER_TRACKING)
     assert tuples(tracking.read(), "source_file", "speed_mph") == [("a.json", 1.0)]
@@ -187,7 +186,7 @@ def test_a_new_field_becomes_a_column_and_keeps_its_type(warehouse, land):
     for number, line in enumerate(files):
         stream = land(f"{number}.json", line)
         ingest.start_landed_ingest(stream, warehouse, evolve=True).awaitTermination()
-    stored = warehouse.table(bronze.LANDED_BRONZE).read()
+    stored = warehouse.read(bronze.LANDED_BRONZE)
     assert tuples(stored, "timestamp", "battery_pct", "_rescued_data") == [
         (KICKOFF_MS, None, None),
         (KICKOFF_MS + 1, 80, None),

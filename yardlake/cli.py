@@ -1,27 +1,45 @@
-"""The command line: ``python -m yardlake <job> --set name=value ...``."""
+"""The command line: ``yardlake <job> --set name=value ...``."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yardlake.analytics.matchups import widest_matchups
-from yardlake.jobs import maintenance, medallion, refresh, scoring
+from yardlake.jobs import maintenance, medallion, merges, refresh, scoring
 from yardlake.ml import win
-from yardlake.plans.bronze import TOPIC_BRONZE
+from yardlake.plans import bronze
 from yardlake.plans.dimensions import DIMENSIONS, PLAYERS, PLAYS, Dimension
 from yardlake.plans.separation import SEPARATION_FACT
 from yardlake.queries import entry_points
-from yardlake.queries.inputs import VERDICTS, Inputs
+from yardlake.queries.inputs import UPDATES, VERDICTS, Inputs
 from yardlake.session import session_builder
 from yardlake.settings import Settings, overridden
 from yardlake.sources import broker, catalogs, landing
 from yardlake.storage.tables import Table
 from yardlake.storage.warehouse import Warehouse
+from yardlake.streaming import cleaning, monitoring, views
+from yardlake.streaming.live_view import LiveView
+
+LIVE_VIEWS: dict[str, Callable[[Warehouse], LiveView]] = {
+    "features": views.player_features,
+    "state": views.latest_state,
+    "speed": views.speed_windows,
+    "sessions": views.activity_sessions,
+    "separation": views.receiver_separation,
+    "alerts": lambda place: views.heart_rate_alerts(place, place.read(PLAYERS.gold)),
+    "leaderboard": lambda place: views.matchup_leaderboard(
+        place, place.read(PLAYERS.gold), place.read(PLAYS.gold)
+    ),
+    "scores": lambda place: views.play_scores(place, scoring.stored_model(place)),
+}
+
+_STREAMS = ("topic", "landing", "clean", "monitor", "live")
+_REPORTS = ("infer", "refresh", "matchups", "score", "rules", "analyze", "query")
 
 
 @dataclass(frozen=True)
@@ -34,27 +52,57 @@ class Jobs:
 
     def topic(self) -> None:
         """Take new broker messages through bronze and silver to gold."""
-        records = broker.subscribe(self.spark, self.settings)
-        medallion.TOPIC_ROUTE.start(records, self._warehouse, self.options.every).awaitTermination()
+        route = medallion.TOPIC_ROUTE
+        route.start(self._records, self._warehouse, self.options.every).awaitTermination()
 
     def landing(self) -> None:
         """Take newly landed files through bronze and silver to gold."""
         lines = landing.stream_lines(self.spark, self.settings.require("landing"))
-        medallion.LANDED_ROUTE.start(lines, self._warehouse, self.options.every).awaitTermination()
+        route = medallion.EVOLVING_ROUTE if self.options.evolve else medallion.LANDED_ROUTE
+        route.start(lines, self._warehouse, self.options.every).awaitTermination()
+
+    def infer(self) -> None:
+        """Infer the landed files' fields, and store them as the schema to start ingesting with."""
+        lines = landing.read_lines(self.spark, self.settings.require("landing"))
+        self._deliver(refresh.refresh_landed_schema(self._warehouse, lines).read())
+
+    def clean(self) -> None:
+        """Append each valid and timely sample of the topic to live silver, once."""
+        every = self.options.every
+        cleaning.start_live_silver(self._messages, self._warehouse, every).awaitTermination()
+
+    def monitor(self) -> None:
+        """Count the topic's messages and rule failures per minute."""
+        every = self.options.every
+        monitoring.start_feed_health(self._messages, self._warehouse, every).awaitTermination()
+
+    def live(self) -> None:
+        """Keep one of the live views current from the topic."""
+        view = LIVE_VIEWS[self.options.view](self._warehouse)
+        view.start(self._messages, self.options.every).awaitTermination()
 
     def refresh(self) -> None:
         """Rebuild silver, gold, the dimensions and the separation fact."""
         archived = self.settings.source is not None
-        bronze = self._inputs.history() if archived else self._warehouse.table(TOPIC_BRONZE).read()
+        history = self._inputs.history() if archived else self._warehouse.read(bronze.TOPIC_BRONZE)
         lists = {dimension.name: self._catalog(dimension) for dimension in DIMENSIONS}
-        tables = refresh.refresh_star_schema(self._warehouse, bronze, lists, self.settings)
+        tables = refresh.refresh_star_schema(self._warehouse, history, lists, self.settings)
         self._deliver(refresh.inventory(tables))
 
+    def roster(self) -> None:
+        """Apply the catalog updates to the current players and to their history."""
+        players, updates = self._warehouse.read(PLAYERS.gold), self._inputs.table(UPDATES)
+        merges.apply_player_updates(self._warehouse, players, updates)
+        refresh.refresh_player_history(self._warehouse, players, updates)
+
     def matchups(self) -> None:
         """Report the widest matchups from the stored star schema."""
-        star = (SEPARATION_FACT, PLAYERS.gold, PLAYS.gold)
-        tables = (self._warehouse.table(spec).read() for spec in star)
-        self._deliver(widest_matchups(*tables, self.settings.down, self.settings.min_plays))
+        star = map(self._warehouse.read, (SEPARATION_FACT, PLAYERS.gold, PLAYS.gold))
+        self._deliver(widest_matchups(*star, self.settings.down, self.settings.min_plays))
+
+    def train(self) -> None:
+        """Train a new win model on the stored plays; it takes over from the last one."""
+        scoring.retrain(self._warehouse, self._inputs.table(VERDICTS))
 
     def score(self) -> None:
         """Score the stored plays and preview the scores."""
@@ -95,6 +143,17 @@ class Jobs:
     def _table(self) -> Table:
         return self._warehouse.stored(self.settings.table)
 
+    @property
+    def _records(self) -> DataFrame:
+        """The topic from the broker, or from the archive if only that is named."""
+        if self.settings.source and not self.settings.broker_servers:
+            return self._inputs.live_records()
+        return broker.subscribe(self.spark, self.settings)
+
+    @property
+    def _messages(self) -> DataFrame:
+        return bronze.decode_records(self._records)
+
     def _catalog(self, dimension: Dimension) -> DataFrame:
         folder = self.settings.catalogs
         if folder is None:
@@ -110,20 +169,21 @@ class Jobs:
 
 def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="yardlake", description="Player-tracking analytics.")
-    commands = parser.add_subparsers(dest="job", required=True)
-    for name, job in vars(Jobs).items():
-        if name.startswith("_"):
-            continue
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument(
-            "--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE"
-        )
-        if name in ("topic", "landing"):
-            command.add_argument("--every", help="keep running at this interval, like '10 seconds'")
-        elif name not in ("compact", "expired"):
-            command.add_argument("--output", help="write the result to this new Parquet folder")
-        if name == "query":
-            command.add_argument("name", choices=sorted(entry_points()), metavar="NAME")
+    subparsers = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    jobs = {
+        name: subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for name, job in vars(Jobs).items()
+        if not name.startswith("_")
+    }
+    for job in jobs.values():
+        job.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE")
+    for name in _STREAMS:
+        jobs[name].add_argument("--every", help="keep running at this interval, like '1 minute'")
+    for name in _REPORTS:
+        jobs[name].add_argument("--output", help="write the result to this new Parquet folder")
+    jobs["landing"].add_argument("--evolve", action="store_true", help="make new fields columns")
+    jobs["live"].add_argument("view", choices=LIVE_VIEWS)
+    jobs["query"].add_argument("name", choices=sorted(entry_points()), metavar="NAME")
     return parser.parse_args(arguments)
 
 
@@ -139,7 +199,7 @@ def main() -> None:
     run(session_builder(f"yardlake {options.job}").getOrCreate(), options)
 
 
-def _assignment(text: str) -> tuple[str, str]:
+def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     known = [setting.name for setting in fields(Settings)]
     if not equals or name not in known:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,20 +18,19 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
 
-def parse_object(text: Column, ddl: str) -> Column:
-    """``text`` as a struct or map of type ``ddl``; null unless it is exactly one JSON object.
+def parse_fields(text: Column, types: Mapping[str, str]) -> Column:
+    """``text`` as a struct with these fields; null unless it is exactly one JSON object.
 
-    ``from_json`` alone ignores whatever follows the object, and gives the same row of nulls for
-    broken text as for ``{}``. Parsing ``[<text>,null]`` instead makes the parser read to the end
-    and fail as a whole, while a single unfitting field still only becomes null.
+    Spark takes a broken string for a merely unfitting value. So where a field came out null, the
+    text is read once more without any fields, which only well-formed JSON survives.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<{ddl}>", _STANDARD_JSON)
+    fields = ",".join(f"`{name}`:{kind}" for name, kind in types.items())
 
-    def sole_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+    def if_well_formed(parsed: Column) -> Column:
+        complete = reduce(and_, (parsed[name].isNotNull() for name in types))
+        return F.when(complete | _parse_object(text, "struct<>").isNotNull(), parsed)
 
-    return let(parsed, sole_object)
+    return let(_parse_object(text, f"struct<{fields}>"), if_well_formed)
 
 
 def member_kinds(text: Column) -> Column:
@@ -78,10 +81,26 @@ def last_per_name(found: Column) -> Column:
     return let(found, without_repeats)
 
 
+def _parse_object(text: Column, ddl: str) -> Column:
+    """``text`` as a struct or map of type ``ddl``, or null.
+
+    ``from_json`` alone ignores whatever follows the object, and gives the same row of nulls for
+    broken text as for ``{}``. Parsing ``[<text>,null]`` instead makes the parser read to the end
+    and fail as a whole, while a single unfitting field still only becomes null.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    parsed = F.from_json(wrapped, f"array<{ddl}>", _STANDARD_JSON)
+
+    def sole_object(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+
+    return let(parsed, sole_object)
+
+
 def _with_marked_strings(text: Column) -> Column:
     """The object as a map of texts. ``7`` and ``"7"`` would look alike, so strings get a mark."""
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    return parse_object(marked, "map<string,string>")
+    return _parse_object(marked, "map<string,string>")
 
 
 def _kind(marked: Column) -> Column:

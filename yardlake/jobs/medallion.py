@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +25,7 @@ class Route:
     """One way by which telemetry arrives. ``suffix`` keeps its tables apart from the other's."""
 
     bronze: TableSpec
-    append: Callable[[Table, DataFrame, int], Table]
+    append: Callable[[Warehouse, DataFrame, int], Table]
     copy_order: tuple[str, ...]
     suffix: str = ""
 
@@ -39,7 +40,7 @@ class Route:
         raw = warehouse.table(self.bronze)
 
         def advance(batch: DataFrame, batch_id: int) -> None:
-            load = self.append(raw, batch, batch_id).last_batch()
+            load = self.append(warehouse, batch, batch_id).last_batch()
             tracking = self.table(warehouse, silver.SILVER_TRACKING)
             samples = merge_silver(tracking, raw.read(), load, self.copy_order).read()
 
@@ -53,3 +54,4 @@ class Route:
 
 TOPIC_ROUTE = Route(bronze.TOPIC_BRONZE, ingest.append_records, silver.TOPIC_ORDER)
 LANDED_ROUTE = Route(bronze.LANDED_BRONZE, ingest.append_lines, silver.FILE_ORDER, "_landed")
+EVOLVING_ROUTE = replace(LANDED_ROUTE, append=partial(ingest.append_lines, evolve=True))

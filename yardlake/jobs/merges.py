@@ -18,6 +18,7 @@ from yardlake.schema import PLAY
 from yardlake.storage.incremental import rebuild_touched
 from yardlake.storage.scratch import checkpoint
 from yardlake.storage.tables import Table
+from yardlake.storage.warehouse import Warehouse
 
 
 def merge_silver(
@@ -74,8 +75,14 @@ def merge_facts(table: Table, history: DataFrame, load: DataFrame, grain: str =
     return table.upsert(changes.filter("outcome != 'removed'"), replacing=changes)
 
 
-def apply_player_updates(table: Table, updates: DataFrame) -> Table:
-    """Upsert catalog updates. The stored row competes too, so an old change cannot overwrite it."""
+def apply_player_updates(warehouse: Warehouse, players: DataFrame, updates: DataFrame) -> Table:
+    """Upsert catalog updates into the current players, who start out as the dimension ``players``.
+
+    The stored row competes with the updates, so an old change that arrives late cannot replace it.
+    """
+    table = warehouse.table(player_versions.CURRENT_PLAYERS)
+    if not table.exists():
+        table.replace(player_versions.as_states(players))
     valid = checkpoint(player_versions.valid_updates(updates))
     stored = restrict(table.read(), valid.select(*table.spec.key).distinct())
     return table.upsert(player_versions.latest_states(stored.unionByName(valid)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.operators.joins import union_all
-from yardlake.plans import gold, separation, silver
+from yardlake.plans import drift, gold, player_versions, separation, silver
 from yardlake.plans.dimensions import DIMENSIONS, Dimension
 from yardlake.session import concurrently
 from yardlake.settings import Settings
@@ -31,6 +31,15 @@ def refresh_dimension(
     return [raw, valid, warehouse.table(dimension.gold).replace(conformed)]
 
 
+def refresh_player_history(warehouse: Warehouse, players: DataFrame, updates: DataFrame) -> Table:
+    versions = player_versions.version_history(players, updates)
+    return warehouse.table(player_versions.PLAYER_HISTORY).replace(versions)
+
+
+def refresh_landed_schema(warehouse: Warehouse, lines: DataFrame) -> Table:
+    return warehouse.table(drift.LANDED_SCHEMA).replace(drift.infer_fields(lines))
+
+
 def refresh_silver(
     warehouse: Warehouse, bronze: DataFrame, order: Sequence[str] = silver.TOPIC_ORDER
 ) -> Table:

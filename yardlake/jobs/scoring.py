@@ -1,4 +1,4 @@
-"""Scoring the stored plays, and recording how well the model does."""
+"""Training on the stored plays, scoring them, and recording how well the model does."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from yardlake.ml import features, validation, win
+from yardlake.ml.forest import Forest
 from yardlake.plans.gold import PLAY_TRAJECTORY
 from yardlake.storage.scratch import checkpoint
 from yardlake.storage.tables import Table
@@ -17,13 +18,32 @@ log = logging.getLogger(__name__)
 
 def score_plays(warehouse: Warehouse, verdicts: DataFrame | None = None) -> Table:
     """Score every row of the trajectory table, training a model first if none is stored."""
-    plays = checkpoint(features.from_trajectories(warehouse.table(PLAY_TRAJECTORY).read()))
+    plays = checkpoint(_stored_features(warehouse))
     model = win.stored_or_trained(warehouse, plays, verdicts)
     return warehouse.table(win.WIN_SCORES).replace(win.score(model, plays))
 
 
+def retrain(warehouse: Warehouse, verdicts: DataFrame) -> None:
+    """Store a model of all plays judged so far, which from then on does the scoring."""
+    model = win.train(_stored_features(warehouse), verdicts)
+    if model is None:
+        raise ValueError("none of the stored plays has a verdict to learn from")
+    win.store(warehouse, model)
+
+
+def stored_model(warehouse: Warehouse) -> Forest:
+    model = win.load(warehouse)
+    if model is None:
+        raise FileNotFoundError(f"{warehouse.root} holds no win model: train one first")
+    return model
+
+
 def record_quality(warehouse: Warehouse, predictions: DataFrame) -> Table:
     """Store and log the accuracy and ROC area of hold-out predictions."""
     table = warehouse.table(validation.HOLDOUT_QUALITY).replace(validation.quality(predictions))
     log.info("hold-out quality of the win model: %s", table.read().first().asDict())
     return table
+
+
+def _stored_features(warehouse: Warehouse) -> DataFrame:
+    return features.from_trajectories(warehouse.read(PLAY_TRAJECTORY))

@@ -29,13 +29,9 @@ LOWEST_TIER = "Baja Confianza"
 _EVEN_ODDS = 0.5
 
 
-def train(features: DataFrame, verdicts: DataFrame | None) -> forest.Forest | None:
-    """A forest fitted to all judged plays, or to stand-in labels if no play has been judged."""
-    training = None if verdicts is None else checkpoint(labels.with_outcomes(features, verdicts))
-    if training is None or training.isEmpty():
-        log.warning("no play has a verdict: training on random labels, so scores mean nothing")
-        training = checkpoint(labels.with_stand_ins(features))
-    return forest.fit(labels.with_both_classes(training))
+def train(features: DataFrame, verdicts: DataFrame) -> forest.Forest | None:
+    """A forest fitted to all judged plays; None if no play has been judged."""
+    return _fit(labels.with_outcomes(features, verdicts))
 
 
 def load(warehouse: Warehouse) -> forest.Forest | None:
@@ -57,13 +53,20 @@ def store(warehouse: Warehouse, model: forest.Forest) -> None:
 def stored_or_trained(
     warehouse: Warehouse, features: DataFrame, verdicts: DataFrame | None
 ) -> forest.Forest | None:
-    """The stored model. One is trained and stored only if the warehouse has none."""
+    """The stored model. One is trained and stored only if the warehouse has none.
+
+    While no play has a verdict, the model learns stand-in labels. Such a model is never stored, so
+    the first real verdicts replace it.
+    """
     model = load(warehouse)
-    if model is None:
-        model = train(features, verdicts)
-        if model is not None:
-            store(warehouse, model)
-    return model
+    if model is not None:
+        return model
+    model = None if verdicts is None else train(features, verdicts)
+    if model is not None:
+        store(warehouse, model)
+        return model
+    log.warning("no play has a verdict: training on random labels, so scores mean nothing")
+    return _fit(labels.with_stand_ins(features))
 
 
 def score(model: forest.Forest | None, features: DataFrame, *keep: str) -> DataFrame:
@@ -86,5 +89,9 @@ def preview(scores: DataFrame, size: int = 10) -> DataFrame:
     return scores.orderBy(F.desc(PERCENT), *PLAY).limit(size)
 
 
+def _fit(labelled: DataFrame) -> forest.Forest | None:
+    return forest.fit(labels.with_both_classes(checkpoint(labelled)))
+
+
 def _shelf(warehouse: Warehouse) -> Folder:
     return Folder(warehouse.spark, warehouse.path("models", "play_win"))

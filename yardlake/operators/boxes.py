@@ -19,8 +19,11 @@ from yardlake.operators.joins import broadcast_if_small, size_in_bytes
 from yardlake.session import cores
 from yardlake.storage.scratch import checkpoint
 
-FAN_OUT = 12
-CELL_SIZE = 48
+CELL_SIZE = 32
+
+# One level halves a cell up to four times, and adds one hexadecimal digit to its parts' names.
+_HALVINGS = 4
+_PARTS = 1 << _HALVINGS
 _QUANTILE_ACCURACY = 200
 
 # Looks up a field of a box or a point, be it a column of the row or part of a struct.
@@ -68,23 +71,24 @@ class BoxTree:
         if self._side and needed > 1:
             raise ValueError("a search by side finds one point per seeker")
         in_reach = F.col("distance") <= F.col("reach") + slack
-        # Enough points are sure to lie no further away than the far corner of a full box.
-        assured = F.min(F.when(F.col("fullest_cell") >= needed, self._to_far_corner(F.col)))
         same_seeker = Window.partitionBy("seeker_hash", *self._group, "seeker")
 
         hashed = seekers.withColumn("seeker_hash", F.xxhash64(*self._group, "seeker"))
         visits = self._with_first_reach(hashed.repartition(self._tasks, "seeker_hash"), needed)
         for boxes in self._levels:
-            visits = (
+            near = (
                 visits.withColumnRenamed("cell", "parent")
                 .join(self._lookup(boxes), [*self._group, "parent"])
                 .filter(self._has_other_side(F.col))
                 .withColumn("distance", pinned(self._to_near_edge(F.col)))
                 .filter(in_reach)
-                .withColumn("reach", F.least("reach", assured.over(same_seeker)))
-                .filter(in_reach)
-                .select(*visits.columns)
             )
+            if self._side:
+                # A near box may hold the other side only at its far end, so the first reach can
+                # be poor. But every box left has an opponent no further than its far corner.
+                assured = F.min(self._to_far_corner(F.col)).over(same_seeker)
+                near = near.withColumn("reach", F.least("reach", assured)).filter(in_reach)
+            visits = near.select(*visits.columns)
         return (
             visits.join(self._lookup(self._points), self._cell)
             .withColumn("distance", pinned(self._to_point(F.col)))
@@ -117,32 +121,52 @@ class BoxTree:
         return with_contents(placed, spots, "cell").select(*seekers.columns, _top(), reach)
 
     def _overfull_cells(self) -> DataFrame:
-        """The cells to split, each with the quantiles of the axis along which it is widest."""
-        shares = ", ".join(f"{part / FAN_OUT}D" for part in range(1, FAN_OUT))
-        options = []
-        for number, axis in enumerate(self._axes):
-            cuts = f"percentile_approx(`{axis}`, array({shares}), {_QUANTILE_ACCURACY})"
-            width = f"array_max({cuts}) - array_min({cuts})"
-            options.append(F.expr(f"struct({width} AS width, {number} AS axis, {cuts} AS cuts)"))
+        """The cells to split, with each axis's quantiles as ``cuts`` and the ``halvings`` to make.
+
+        Every halving goes across whichever axis is then the widest, since compact cells have the
+        fewest neighbours. It is one ``bit`` of a point's quantile number along that ``axis``.
+        """
+        shares = ", ".join(f"{part / _PARTS}D" for part in range(1, _PARTS))
+        cuts = ", ".join(
+            f"percentile_approx(`{axis}`, array({shares}), {_QUANTILE_ACCURACY})"
+            for axis in self._axes
+        )
+        widest_first = f"""sort_array(flatten(transform(cuts, (along, axis) ->
+            transform(sequence(0, {_HALVINGS - 1}), bit -> named_struct(
+                'width', (array_max(along) - array_min(along)) * pow(2, bit),
+                'bit', bit,
+                'axis', axis
+            ))
+        )), false)"""
+        enough = f"least({_HALVINGS}, int(ceil(log2(1.5 * members / {self._cell_size}))))"
         return (
             self._points.groupBy(*reversed(self._cell))
-            .agg(F.count("*").alias("members"), F.array_max(F.array(*options)).alias("split"))
+            .agg(F.count("*").alias("members"), F.expr(f"array({cuts}) AS cuts"))
             .filter(F.col("members") > self._cell_size)
+            .withColumn("halvings", F.expr(f"slice({widest_first}, 1, {enough})"))
         )
 
     def _split(self, overfull: DataFrame) -> DataFrame:
-        """Move all points one level down. Points lying on cuts spread over the adjoining parts."""
-        value = F.array(*self._axes)[F.col("split.axis")]
-        first = F.size(F.filter("split.cuts", lambda cut: cut < value))
-        choices = F.size(F.filter("split.cuts", lambda cut: cut == value)) + 1
-        quantile = first + F.pmod(F.xxhash64(*self._points.columns, F.lit(self._depth)), choices)
-        # A cell that is only a little too full is cut into fewer parts, to keep those well filled.
-        quantiles_per_part = F.expr(f"greatest(1, {FAN_OUT * self._cell_size} div (1.2 * members))")
-        part = F.when(F.col("split").isNotNull(), F.floor(quantile / quantiles_per_part))
+        """Move all points one level down. Where no axis tells them apart, their hash does."""
+        coin_flips = F.xxhash64(*self._points.columns)
+
+        def halve(part: Column, halving: Column) -> Column:
+            axis = halving["axis"]
+            value = F.col("spot")[axis]
+            # A cut that the point lies on counts as half passed.
+            passed = F.aggregate(
+                F.col("cuts")[axis], F.lit(0.0), lambda n, cut: n + (F.signum(value - cut) + 1) / 2
+            )
+            half = F.when(halving["width"] > 0, F.bit_get(passed.cast("int"), halving["bit"]))
+            return part * 2 + half.otherwise(F.bit_get(coin_flips, axis))
+
+        part = F.zeroifnull(F.aggregate("halvings", F.lit(0), halve))
         return (
-            self._points.join(self._lookup(overfull), self._cell, "left")
-            .withColumn("cell", F.col("cell") * FAN_OUT + part.otherwise(0))
+            self._points.withColumn("spot", F.array(*self._axes))
+            .join(self._lookup(overfull), self._cell, "left")
+            .withColumn("cell", F.concat("cell", F.hex(part)))
             .select(*self._points.columns)
+            .sortWithinPartitions(*reversed(self._cell))
         )
 
     def _cells(self) -> DataFrame:
@@ -153,15 +177,14 @@ class BoxTree:
         )
 
     def _boxes(self, cells: DataFrame, level: int) -> DataFrame:
-        ancestor = F.expr(f"cell div {FAN_OUT ** (self._depth - level)}")
         return (
-            cells.groupBy(*self._group, ancestor.alias("cell"))
+            cells.groupBy(*self._group, F.substring("cell", 1, level).alias("cell"))
             .agg(
                 F.max("members").alias("fullest_cell"),
                 *(F.min(f"low_{name}").alias(f"low_{name}") for name in self._bounded),
                 *(F.max(f"high_{name}").alias(f"high_{name}") for name in self._bounded),
             )
-            .withColumn("parent", F.expr(f"cell div {FAN_OUT}"))
+            .withColumn("parent", F.substring("cell", 1, level - 1))
         )
 
     def _lookup(self, rows: DataFrame) -> DataFrame:
@@ -195,7 +218,7 @@ class BoxTree:
 
 
 def _top() -> Column:
-    return F.lit(0).cast("long").alias("cell")
+    return F.lit("").alias("cell")
 
 
 def _seeker(field: str) -> Column:

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardlake.operators.boxes import CELL_SIZE, BoxTree
+from yardlake.operators.boxes import BoxTree
 from yardlake.operators.dedup import top_per_key
 
+# In several dimensions it takes a well-filled cell to bound a search tightly.
+CELL_SIZE = 200
+
 
 def nearest_neighbours(
     points: DataFrame, axes: Sequence[str], count: int, cell_size: int = CELL_SIZE

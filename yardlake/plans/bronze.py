@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.functions.evaluation import pinned
-from yardlake.functions.json_members import last_per_name, members, most_members, parse_object
+from yardlake.functions.json_members import last_per_name, members, most_members, parse_fields
 from yardlake.schema import MESSAGE, RAW_SAMPLE, TELEMETRY_TYPES
 from yardlake.storage.tables import TableSpec
 
@@ -106,5 +106,4 @@ def _record_text() -> Column:
 
 
 def _with_payload(rows: DataFrame, text: Column, types: Mapping[str, str]) -> DataFrame:
-    fields = ",".join(f"`{name}`:{kind}" for name, kind in types.items())
-    return rows.withColumn("payload", pinned(parse_object(text, f"struct<{fields}>")))
+    return rows.withColumn("payload", pinned(parse_fields(text, types)))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from yardlake.functions.clock import utc_date
 from yardlake.functions.json_members import KINDS, last_per_name, member_kinds
 from yardlake.plans.bronze import LINE_COLUMNS, with_rescued_members
-from yardlake.schema import TELEMETRY_FIELDS
+from yardlake.plans.silver import LINEAGE
+from yardlake.schema import SAMPLE, TELEMETRY_FIELDS
 from yardlake.storage.tables import TableSpec
 
 LANDED_SCHEMA = TableSpec(
@@ -52,7 +53,7 @@ def widened(types: Mapping[str, str], fields: DataFrame) -> dict[str, str]:
     A column keeps its type for good. Values that contradict it, names unfit for a column and
     fields beyond the table's width go on being rescued, so none of them is lost.
     """
-    taken = [name.lower() for name in (*types, *LINE_COLUMNS)]
+    taken = [name.lower() for name in (*types, *LINE_COLUMNS, *LINEAGE, *SAMPLE)]
     values = F.expr(" + ".join(f"{kind}_values" for kind in KINDS if kind != "null"))
     name = F.col("field_name")
     newcomers = (

@@ -45,7 +45,8 @@ def separation_facts(
         wanted = rows if game == ALL_GAMES else rows.filter(F.col("game_id") == game)
         return wanted.withColumn("event_ms", at_grain("event_ms", grain))
 
-    matches = _nearest_corners(moments(silver), F.lit(0), census and moments(census))
+    counted = None if census is None else moments(census)
+    matches = _nearest_corners(moments(silver), F.lit(0), counted)
     if grain != "millisecond":
         closest_first = [comparable(F.col("distance")), "opponent_id", "distance"]
         matches = first_per_key(matches, ["event_ms", "id", *PLAY], closest_first)

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlake.jobs import refresh
 from yardlake.jobs.medallion import LANDED_ROUTE, TOPIC_ROUTE
 from yardlake.plans import bronze, drift, gold
 from yardlake.queries.inputs import LINES, RUN_COLUMNS, TOPIC, Inputs
@@ -52,13 +53,13 @@ def bronze_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     lines = _land(Inputs(spark, data_dir).table(LINES), warehouse)
     ingest.start_landed_ingest(lines, warehouse).awaitTermination()
-    return warehouse.table(bronze.LANDED_BRONZE).read().drop(*RUN_COLUMNS)
+    return warehouse.read(bronze.LANDED_BRONZE).drop(*RUN_COLUMNS)
 
 
 def landed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and store the landed files' fields and types, with the evidence for each."""
-    fields = drift.infer_fields(Inputs(spark, data_dir).lines())
-    return Warehouse.scratch(spark).table(drift.LANDED_SCHEMA).replace(fields).read()
+    lines = Inputs(spark, data_dir).lines()
+    return refresh.refresh_landed_schema(Warehouse.scratch(spark), lines).read()
 
 
 def landed_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,8 @@ def landed_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in replay.deliveries(Inputs(spark, data_dir).table(LINES), "landed_at"):
         lines = _land(delivery, warehouse)
         ingest.start_landed_ingest(lines, warehouse, evolve=True).awaitTermination()
-    table = warehouse.table(bronze.LANDED_BRONZE)
-    usage = drift.column_usage(table.read(), ingest.payload_types(table))
+    types = ingest.payload_types(warehouse)
+    usage = drift.column_usage(warehouse.read(bronze.LANDED_BRONZE), types)
     return usage.withColumn("added", ~F.col("field_name").isin(*TELEMETRY_FIELDS))
 
 
@@ -96,7 +97,7 @@ def landed_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingested(records: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(records.sparkSession)
     ingest.start_topic_ingest(records, warehouse).awaitTermination()
-    return warehouse.table(bronze.TOPIC_BRONZE).read().drop(*RUN_COLUMNS)
+    return warehouse.read(bronze.TOPIC_BRONZE).drop(*RUN_COLUMNS)
 
 
 def _land(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yardlake.ml import win
@@ -11,21 +13,25 @@ from yardlake.storage.warehouse import Warehouse
 from yardlake.streaming import cleaning, monitoring, views
 from yardlake.streaming.live_view import LiveView
 
+log = logging.getLogger(__name__)
+
 
 def stream_silver_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and deduplicate the history as a stream with bounded state, across a restart."""
     inputs, warehouse = _new_run(spark, data_dir)
     for delivery in replay.deliveries(inputs.history(), "ingested_at"):
         bronze = replay.post_records(delivery, warehouse.path("inbox"))
-        cleaning.start_live_silver(bronze, warehouse).awaitTermination()
-    return warehouse.table(cleaning.LIVE_SILVER).read().drop(*RUN_COLUMNS)
+        running = cleaning.start_live_silver(bronze, warehouse)
+        running.awaitTermination()
+        log.info("refused as too late: %d rows", cleaning.refused_as_late(running))
+    return warehouse.read(cleaning.LIVE_SILVER).drop(*RUN_COLUMNS)
 
 
 def stream_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's volume and rule failures per minute."""
     inputs, warehouse = _new_run(spark, data_dir)
     monitoring.start_feed_health(inputs.live_messages(), warehouse).awaitTermination()
-    return warehouse.table(monitoring.FEED_HEALTH).read()
+    return warehouse.read(monitoring.FEED_HEALTH)
 
 
 def stream_player_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +75,16 @@ def stream_matchup_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = _new_run(spark, data_dir)
     view = views.matchup_leaderboard(warehouse, inputs.players(), inputs.plays())
     view.start(inputs.live_messages()).awaitTermination()
-    return warehouse.table(views.LEADERBOARD).read()
+    return warehouse.read(views.LEADERBOARD)
 
 
 def stream_play_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live plays scored as they arrive, by a win model trained on history and stored."""
     inputs, warehouse = _new_run(spark, data_dir)
-    win.stored_or_trained(warehouse, inputs.play_features(), inputs.table(VERDICTS))
-    return _caught_up(views.play_scores(warehouse, win.load(warehouse)), inputs.live_messages())
+    trained = win.stored_or_trained(warehouse, inputs.play_features(), inputs.table(VERDICTS))
+    # A model of stand-in labels is not stored, and so cannot be loaded.
+    model = win.load(warehouse) or trained
+    return _caught_up(views.play_scores(warehouse, model), inputs.live_messages())
 
 
 def _new_run(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yardlake.functions.clock import arrival_delay_ms
 from yardlake.jobs import maintenance, merges, refresh
 from yardlake.operators.joins import join_null_safe
-from yardlake.plans import gold, player_versions, separation, silver
+from yardlake.plans import gold, separation, silver
 from yardlake.plans.dimensions import PLAYERS
 from yardlake.queries.inputs import RUN_COLUMNS, UPDATES, Inputs
 from yardlake.schema import APPEARANCE
@@ -48,16 +48,14 @@ def fact_separation_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_player_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player dimension after all catalog updates; the latest change wins."""
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.scratch(spark).table(player_versions.CURRENT_PLAYERS)
-    table.replace(player_versions.as_states(inputs.players()))
-    return merges.apply_player_updates(table, inputs.table(UPDATES)).read()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    return merges.apply_player_updates(warehouse, inputs.players(), inputs.table(UPDATES)).read()
 
 
 def dim_player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each player, with the period in which it was valid."""
-    versions = Inputs(spark, data_dir).player_history()
-    return Warehouse.scratch(spark).table(player_versions.PLAYER_HISTORY).replace(versions).read()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    return refresh.refresh_player_history(warehouse, inputs.players(), inputs.table(UPDATES)).read()
 
 
 def silver_compact_by_player(spark: SparkSession, data_dir: str) -> DataFrame:

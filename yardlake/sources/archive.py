@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 # Keeps a backlog from becoming one enormous micro-batch; the rest follows in later ones.
 MAX_BATCH_BYTES = 256 << 30
@@ -18,7 +19,7 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            self._opened[name] = _read_as_utc(self.spark, f"{self.folder}/{name}.parquet")
         return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
@@ -28,3 +29,15 @@ class Archive:
         return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(
             f"{self.folder}/{{{name}.parquet}}"
         )
+
+
+def _read_as_utc(spark: SparkSession, path: str) -> DataFrame:
+    """Some writers leave the time zone off their timestamps; those are UTC instants too."""
+    rows = spark.read.parquet(path)
+    zoned = [
+        StructField(one.name, TimestampType()) if one.dataType == TimestampNTZType() else one
+        for one in rows.schema
+    ]
+    if zoned == rows.schema.fields:
+        return rows
+    return spark.read.schema(StructType(zoned)).parquet(path)

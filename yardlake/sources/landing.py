@@ -13,6 +13,11 @@ _MAX_FILE_AGE = "36500d"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` that has landed so far."""
+    return spark.read.text(folder, recursiveFileLookup=True).toDF("line")
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``line`` of each file once, with its ``source_file`` name and full ``source_path``.
 

@@ -34,6 +34,9 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.path(spec.layer, spec.name), spec)
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.table(spec).read()
+
     def stored(self, name: str) -> Table:
         """A table that has been written, for jobs that get its name from a setting."""
         for layer in LAYERS:

@@ -76,3 +76,9 @@ def start_live_silver(
             table.append(unseen.select(*rows.columns))
 
     return runner.start(unique, table, append, every)
+
+
+def refused_as_late(running: StreamingQuery) -> int:
+    """How many rows of the stream's recent batches came too late."""
+    counts = (batch.observedMetrics.get(ADMISSION_METRICS) for batch in running.recentProgress)
+    return sum(batch["too_late"] for batch in counts if batch)

@@ -18,36 +18,42 @@ def start_topic_ingest(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     table = warehouse.table(bronze.TOPIC_BRONZE)
-    return runner.start(records, table, partial(append_records, table), every)
+    return runner.start(records, table, partial(append_records, warehouse), every)
 
 
 def start_landed_ingest(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None, evolve: bool = False
 ) -> StreamingQuery:
     table = warehouse.table(bronze.LANDED_BRONZE)
-    return runner.start(lines, table, partial(append_lines, table, evolve=evolve), every)
+    return runner.start(lines, table, partial(append_lines, warehouse, evolve=evolve), every)
 
 
-def append_records(table: Table, records: DataFrame, batch_id: int) -> Table:
+def append_records(warehouse: Warehouse, records: DataFrame, batch_id: int) -> Table:
     """Decode a micro-batch of broker records under the fixed schema and append it."""
-    return table.append(bronze.decode_records(records), batch_id)
+    return warehouse.table(bronze.TOPIC_BRONZE).append(bronze.decode_records(records), batch_id)
 
 
-def append_lines(table: Table, lines: DataFrame, batch_id: int, evolve: bool = False) -> Table:
-    """Decode a micro-batch of landed lines under the table's stored schema and append it.
+def append_lines(
+    warehouse: Warehouse, lines: DataFrame, batch_id: int, evolve: bool = False
+) -> Table:
+    """Decode a micro-batch of landed lines under the stored schema and append it.
 
     New fields are rescued or, with ``evolve``, become columns from the batch in which they first
     appear. Earlier files are neither read nor written again; their rows show null there.
     """
-    types = payload_types(table)
+    types = payload_types(warehouse)
     if evolve:
         types = drift.widened(types, drift.infer_fields(lines))
-    return table.append(bronze.decode_lines(lines, types), batch_id)
+    return warehouse.table(bronze.LANDED_BRONZE).append(bronze.decode_lines(lines, types), batch_id)
 
 
-def payload_types(table: Table) -> dict[str, str]:
-    """The JSON fields that are columns of the landed bronze table, with their types."""
-    if not table.exists():
-        return TELEMETRY_TYPES
-    fields = (field for field in table.schema() if field.name not in bronze.LINE_COLUMNS)
-    return {field.name: field.dataType.simpleString() for field in fields}
+def payload_types(warehouse: Warehouse) -> dict[str, str]:
+    """The JSON fields that are columns of the landed bronze table, with their types.
+
+    The table starts with the telemetry fields, plus those of an inferred schema if one is stored.
+    """
+    table, inferred = map(warehouse.table, (bronze.LANDED_BRONZE, drift.LANDED_SCHEMA))
+    if table.exists():
+        fields = (field for field in table.schema() if field.name not in bronze.LINE_COLUMNS)
+        return {field.name: field.dataType.simpleString() for field in fields}
+    return drift.widened(TELEMETRY_TYPES, inferred.read()) if inferred.exists() else TELEMETRY_TYPES
