@@ -118,4 +118,5 @@ def test_pruning_never_loses_a_wanted_row(spark):
     wanted = rows.filter("k IS NULL OR k = 2")
     assert tuples(joins.prune(rows, wanted, "k")) == [(None,), (2,)]
     assert tuples(joins.prune(rows, wanted, "k", limit=1)) == tuples(rows)
+    assert tuples(joins.prune_periods(rows, wanted, "k", 2)) == [(None,), (2,), (3,)]
     assert tuples(joins.restrict(rows, wanted)) == [(None,), (2,)]

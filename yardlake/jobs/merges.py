@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.functions.geometry import comparable
-from yardlake.operators.joins import restrict
+from yardlake.operators.joins import prune_periods, restrict
 from yardlake.plans import gold, player_versions, separation, silver
-from yardlake.schema import PLAY
+from yardlake.schema import MS_PER_HOUR, PLAY
 from yardlake.storage.incremental import rebuild_touched
 from yardlake.storage.scratch import checkpoint
 from yardlake.storage.tables import Table
@@ -24,15 +24,14 @@ from yardlake.storage.warehouse import Warehouse
 def merge_silver(
     table: Table, history: DataFrame, load: DataFrame, order: Sequence[str] = silver.TOPIC_ORDER
 ) -> Table:
-    """Decide again on just the samples of which the load holds a copy."""
+    """Decide again on just the samples of which the load holds a copy.
+
+    Copies share their timestamp, so only the days that the load speaks of are read.
+    """
+    if table.exists():
+        history = prune_periods(history, load, "timestamp", 24 * MS_PER_HOUR)
     history, load = (rows.withColumn("event_ms", F.col("timestamp")) for rows in (history, load))
-    return rebuild_touched(
-        table,
-        lambda copies: silver.candidates(copies, order),
-        history,
-        load,
-        prune_on=["game_id", "event_ms"],
-    )
+    return rebuild_touched(table, lambda copies: silver.candidates(copies, order), history, load)
 
 
 def merge_trajectories(

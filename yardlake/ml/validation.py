@@ -29,7 +29,7 @@ _NO_SPREAD = 1e-9
 
 def holdout_predictions(labelled: DataFrame) -> DataFrame:
     """The held-out plays as judged by a forest that learnt from the others."""
-    labelled = checkpoint(labelled)
+    labelled = _stored(labelled)
     is_test = labels.held_out()
     return _predict(forest.fit(labelled.filter(~is_test)), labelled.filter(is_test))
 
@@ -74,7 +74,7 @@ def select_depth(
     MLlib's own cross-validator fails on a fold that lacks a class; here it is skipped.
     """
     spark = labelled.sparkSession
-    labelled = checkpoint(labelled.withColumn("fold", labels.fold(folds)))
+    labelled = _stored(labelled.withColumn("fold", labels.fold(folds)))
 
     def validate(trial: tuple[int, int]) -> float | None:
         depth, left_out = trial
@@ -99,7 +99,7 @@ def select_depth(
 
 def feature_importance(labelled: DataFrame) -> DataFrame:
     """Each feature's share of the forest's decrease in Gini impurity, the largest first."""
-    labelled = checkpoint(labelled)
+    labelled = _stored(labelled)
     model = forest.fit(labelled)
     shares = model.featureImportances.toArray().tolist() if model else [0.0] * len(FEATURES)
     ranking = sorted(zip(FEATURES, shares), key=lambda entry: (-entry[1], entry[0]))
@@ -136,11 +136,17 @@ def feature_drift(history: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
+def _stored(labelled: DataFrame) -> DataFrame:
+    """In no more partitions than their size calls for, as every task has to unpack the forest."""
+    return checkpoint(labelled.hint("rebalance"))
+
+
 def _predict(model: forest.Forest | None, labelled: DataFrame) -> DataFrame:
     chance = F.get("probabilities", 1)
-    return forest.with_probabilities(model, labelled).select(
+    predictions = forest.with_probabilities(model, labelled).select(
         *PLAY,
         F.col("label").alias("won"),
         chance.alias("win_probability"),
         (chance > 0.5).cast("int").alias("predicted"),
     )
+    return checkpoint(predictions)

@@ -19,7 +19,7 @@ from yardlake.operators.joins import broadcast_if_small, size_in_bytes
 from yardlake.session import cores
 from yardlake.storage.scratch import checkpoint
 
-CELL_SIZE = 32
+CELL_SIZE = 64
 
 # One level halves a cell up to four times, and adds one hexadecimal digit to its parts' names.
 _HALVINGS = 4

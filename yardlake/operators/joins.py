@@ -9,7 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardlake.functions.clock import floor_to
+
 MAX_PRUNING_VALUES = 2000
+MAX_PRUNING_RANGES = 40
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 24
 _FIXED_WIDTH = ("boolean", "int", "bigint", "double", "timestamp")
@@ -37,13 +40,22 @@ def prune(
     Up to ``limit`` values become a literal filter, which skips folders and row groups at the scan.
     With more values nothing is skipped, so callers must not rely on this to filter.
     """
-    values = {row[0] for row in wanted.select(column).distinct().limit(limit + 1).collect()}
-    if len(values) > limit:
+    values = _few_values(wanted, F.col(column), limit)
+    if values is None:
         return rows
     matches = F.col(column).isin(sorted(values - {None}))
     return rows.filter(matches | F.col(column).isNull() if None in values else matches)
 
 
+def prune_periods(rows: DataFrame, wanted: DataFrame, column: str, length: int) -> DataFrame:
+    """Like ``prune``, for a clock with too many values to list: by periods of that ``length``."""
+    starts = _few_values(wanted, floor_to(column, length), MAX_PRUNING_RANGES)
+    if starts is None:
+        return rows
+    ranges = (f"BETWEEN {start} AND {start + length - 1}" for start in sorted(starts - {None}))
+    return rows.filter(" OR ".join(f"`{column}` {test}" for test in ("IS NULL", *ranges)))
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """A generous measure of the memory that ``rows`` take. They are read once to take it."""
     texts = [F.col(name).cast("string") for name, kind in rows.dtypes if kind not in _FIXED_WIDTH]
@@ -70,3 +82,9 @@ def restrict(rows: DataFrame, keys: DataFrame, prune_on: Sequence[str] = ()) ->
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _few_values(rows: DataFrame, value: Column, limit: int) -> set | None:
+    """All distinct values, or None if there are more than ``limit``."""
+    values = {row[0] for row in rows.select(value).distinct().limit(limit + 1).collect()}
+    return values if len(values) <= limit else None

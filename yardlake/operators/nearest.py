@@ -13,7 +13,8 @@ from yardlake.operators.boxes import CELL_SIZE, BoxTree
 from yardlake.operators.dedup import first_per_key, top_per_key
 from yardlake.operators.groups import by_group_size
 
-MAX_PACKED_FRAME = 256
+# At about this size a frame costs the same per point in an array as in a box search.
+MAX_PACKED_FRAME = 1000
 
 _POINT = ("id", "side", "x", "y", "tag")
 

@@ -15,23 +15,29 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
-_OFF_HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+RECOMMENDED_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Split a skewed join even if that costs a following aggregation its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default, this type has the statistics by which scans skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches run the same plans again and again; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def session_builder(app_name: str = "yardlake") -> SparkSession.Builder:
     """A builder with the recommended options. No result depends on them."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.sql.streaming.stateStore.providerClass", _OFF_HEAP_STATE)
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_OPTIONS)
 
 
 def cores(spark: SparkSession) -> int:
