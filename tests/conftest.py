@@ -1,36 +1,30 @@
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import multiprocessing
 
 import pytest
 
 from tests.awkward import write_archive
-from tests.support import data_folder, records
-from yardlake.queries import entry_points
-from yardlake.session import session_builder
+from tests.sessions import run_queries, start_session
+from tests.support import data_folder
 from yardlake.storage.warehouse import Warehouse
 
+_QUERY_TIMEOUT_SECONDS = 3600
+
+
+def checks_a_query(test) -> bool:
+    return "result" in test.fixturenames
+
+
+def pytest_collection_modifyitems(items):
+    """The tests of whole queries come last, by when their results have been computed."""
+    items.sort(key=checks_a_query)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        session_builder("yardlake-tests")
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        # Thousands of tiny jobs finish sooner without the optimising compiler.
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
-        )
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        # A zone with daylight saving and a half-hour offset: no result may depend on it.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    with start_session(str(tmp_path_factory.mktemp("catalog"))) as session:
+        yield session
 
 
 @pytest.fixture
@@ -48,7 +42,7 @@ def configure(spark):
         spark.conf.set(name, value)
 
     yield set_option
-    for name, value in reversed(before.items()):
+    for name, value in before.items():
         if value is None:
             spark.conf.unset(name)
         else:
@@ -72,24 +66,25 @@ def folder(archives, archive):
     return archives[archive]
 
 
-@pytest.fixture(scope="module")
-def running_queries(request, spark, archives):
-    """The queries that the module's selected tests ask for, each run once and several at a time."""
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request, archives, tmp_path_factory):
+    """Run the queries that the selected tests ask for in a second process, beside the others."""
+    asked = [test.callspec.params for test in request.session.items if checks_a_query(test)]
+    runs = list(dict.fromkeys((one["query"], archives[one["archive"]]) for one in asked))
+    catalog_folder = str(tmp_path_factory.mktemp("catalog"))
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(run_queries, (runs, catalog_folder)) if runs else None
 
-    def run(query, archive):
-        return records(entry_points()[query](spark, archives[archive]))
 
-    wanted = dict.fromkeys(
-        (test.callspec.params["query"], test.callspec.params["archive"])
-        for test in request.session.items
-        if test.module is request.module and "result" in test.fixturenames
-    )
-    pool = ThreadPoolExecutor(6)
-    yield {pair: pool.submit(run, *pair) for pair in wanted}
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="session")
+def query_outcomes(running_queries):
+    return running_queries.get(_QUERY_TIMEOUT_SECONDS)
 
 
 @pytest.fixture
-def result(running_queries, query, archive):
+def result(query_outcomes, query, folder):
     """The rows of the query and archive that the test names with ``on``."""
-    return running_queries[query, archive].result()
+    outcome = query_outcomes[query, folder]
+    if isinstance(outcome, str):
+        pytest.fail(outcome, pytrace=False)
+    return outcome.to_pylist()

@@ -19,14 +19,22 @@ from yardlake.operators.sequences import SLICE, sliced
 from yardlake.schema import APPEARANCE, PLAY
 from yardlake.storage.tables import TableSpec
 
+# Readers unpack thousands of rows at once. Where a row is a history, small row groups bound that.
+_NESTED_ROW_GROUP_BYTES = 8 << 20
+
 PLAYER_FEATURES = TableSpec(
     "gold_player_realtime_features",
     "gold",
     "Speed, heart rate and acceleration history per player and game.",
     key=APPEARANCE,
+    row_group_bytes=_NESTED_ROW_GROUP_BYTES,
 )
 PLAY_TRAJECTORY = TableSpec(
-    "gold_play_trajectory", "gold", "Each play's whole telemetry history in one row.", key=PLAY
+    "gold_play_trajectory",
+    "gold",
+    "Each play's whole telemetry history in one row.",
+    key=PLAY,
+    row_group_bytes=_NESTED_ROW_GROUP_BYTES,
 )
 
 BUCKET_MS = 5000

@@ -48,7 +48,8 @@ def with_options(spark: SparkSession, options: Mapping[str, object]) -> SparkSes
     """A session like ``spark`` but for these options. The caller's own stays as it is."""
     session = spark.newSession()
     for name, value in {**spark.conf.getAll, **options}.items():
-        if session.conf.isModifiable(name):
+        # Options that are not Spark's own may be the credentials of a file system.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
             session.conf.set(name, value)
     return session
 

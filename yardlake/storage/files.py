@@ -14,7 +14,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        options = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(path).getFileSystem(options)
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""

@@ -48,6 +48,7 @@ class TableSpec:
     partition_by: str | None = None
     key: tuple[str, ...] = ()
     rules: tuple[quality.Rule, ...] = ()
+    row_group_bytes: int = 128 << 20
 
     @classmethod
     def from_json(cls, fields: dict) -> TableSpec:
@@ -197,8 +198,11 @@ class Table:
             rows = rows.filter(quality.admitted(rules) | ~is_data)
 
         load = max([time.time_ns() // 1000, *(stamp + 1 for stamp in before.loads)])
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.folder(load), partitionBy=partition)
+        (
+            rows.write.option("maxRecordsPerFile", rows_per_file)
+            .option("parquet.block.size", self.spec.row_group_bytes)
+            .parquet(self.folder(load), partitionBy=partition)
+        )
         hashed = Folder(self.spark, self.folder(load)).names(f"*={partitions.HASHED}*")
         return replace(
             before,
