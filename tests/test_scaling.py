@@ -94,6 +94,19 @@ def test_one_games_facts_scan_one_partition(spark, warehouse, archives):
     assert re.search(r"PartitionFilters: \[[^]]*game_id#\d+ = g1", plan)
 
 
+@pytest.mark.parametrize("hot", ["'practice'", "NULL"])
+def test_a_hot_partition_is_written_by_many_tasks_and_the_others_by_one(spark, warehouse, hot):
+    rows = spark.range(900_000).selectExpr(
+        f"if(id % 3 = 0, {hot}, string(id % 31)) AS game", "xxhash64(id) AS id"
+    )
+    table = warehouse.table(TableSpec("tracks", "silver", "A table for tests.", "game", ("id",)))
+    stored = table.replace(rows, layout=table.balanced(census=rows)).read("file")
+    files = stored.groupBy("game", "file").count()
+    assert files.filter(f"NOT game <=> {hot}").count() == 31
+    sizes = [size for (size,) in tuples(files.filter(f"game <=> {hot}"), "count")]
+    assert sum(sizes) == 300_000 and max(sizes) < 150_000
+
+
 def test_a_small_upsert_costs_readers_no_shuffle_of_the_table(spark, warehouse, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "50k")
     table = warehouse.table(TableSpec("numbers", "gold", "A table for tests.", key=("id",)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -40,10 +40,11 @@ def refresh_landed_schema(warehouse: Warehouse, lines: DataFrame) -> Table:
     return warehouse.table(drift.LANDED_SCHEMA).replace(drift.infer_fields(lines))
 
 
-def refresh_silver(
-    warehouse: Warehouse, bronze: DataFrame, order: Sequence[str] = silver.TOPIC_ORDER
-) -> Table:
-    return warehouse.table(silver.SILVER_TRACKING).replace(silver.candidates(bronze, order))
+def refresh_silver(warehouse: Warehouse, bronze: DataFrame, rows_per_file: int = 0) -> Table:
+    """Rebuild silver from the stored bronze rows of the topic."""
+    table = warehouse.table(silver.SILVER_TRACKING)
+    layout = table.balanced(census=bronze)
+    return table.replace(silver.candidates(bronze), layout=layout, rows_per_file=rows_per_file)
 
 
 def refresh_player_features(warehouse: Warehouse, tracking: DataFrame) -> Table:

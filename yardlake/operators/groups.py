@@ -7,9 +7,10 @@ key columns and shuffles only counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.operators.joins import broadcast_if_small, join_null_safe
@@ -23,6 +24,8 @@ NEVER_HOT_ROWS = 10_000
 ALWAYS_HOT_ROWS = 2_000_000
 _GROUPS_PER_CORE = 4
 
+_SALTED_PARTS = 32
+
 
 def colocated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The same rows, partitioned by ``key`` unless one of its groups is hot.
@@ -37,6 +40,17 @@ def colocated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(*key)
 
 
+def salt(census: DataFrame, column: str, row_key: Sequence[str]) -> Column:
+    """A number that deals each hot value of ``column`` into parts, and is 0 for all other values.
+
+    Here a value is hot if it holds over a thirty-second of the ``census``, so few can be.
+    """
+    part_size = max(census.count() / _SALTED_PARTS, NEVER_HOT_ROWS)
+    hot = census.groupBy(column).count().filter(F.col("count") > part_size).collect()
+    parts = (F.when(F.col(column).eqNullSafe(value), math.ceil(n / part_size)) for value, n in hot)
+    return F.pmod(F.xxhash64(*row_key), F.coalesce(*parts, F.lit(1)))
+
+
 def by_group_size(
     rows: DataFrame,
     key: Sequence[str],

@@ -22,7 +22,8 @@ PRACTICE_GAME = "2025_00_OXV_TZR"
 
 def silver_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze history deduplicated, typed, validated and stored by game."""
-    return _silver(Inputs(spark, data_dir).history(), silver.TOPIC_ORDER)
+    _, tracking = _with_stored_silver(spark, data_dir)
+    return tracking.drop(*RUN_COLUMNS)
 
 
 def silver_landed_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +112,8 @@ def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver(copies: DataFrame, order: Sequence[str]) -> DataFrame:
-    table = refresh.refresh_silver(Warehouse.scratch(copies.sparkSession), copies, order)
-    return table.read().drop(*RUN_COLUMNS)
+    table = Warehouse.scratch(copies.sparkSession).table(silver.SILVER_TRACKING)
+    return table.replace(silver.candidates(copies, order)).read().drop(*RUN_COLUMNS)
 
 
 def _with_stored_silver(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:

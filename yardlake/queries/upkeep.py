@@ -62,9 +62,9 @@ def silver_compact_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver in small files, cluster it by player, and count each player's files."""
     history = Inputs(spark, data_dir).history()
     rows, games = history.agg(F.count("*"), F.approx_count_distinct("game_id")).first()
-    table = Warehouse.scratch(spark).table(silver.SILVER_TRACKING)
     small_file = math.ceil(rows / (max(games, 1) * _FILES_PER_GAME))
-    before = table.replace(silver.candidates(history), rows_per_file=small_file).read("file")
+    table = refresh.refresh_silver(Warehouse.scratch(spark), history, rows_per_file=small_file)
+    before = table.read("file")
     after = maintenance.compact(table, ["player_id"]).read("file")
 
     files = F.count_distinct("file")

@@ -26,7 +26,7 @@ def rebuild_touched(
     ``prune_on`` columns, by default the first of the key.
     """
     if not table.exists():
-        return table.replace(build(source))
+        return table.replace(build(source), layout=table.balanced(census=source))
     key = table.spec.key
     touched = checkpoint(changes.select(*key).distinct())
     affected = restrict(source, touched, key[:1] if prune_on is None else prune_on)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from yardlake.operators import quality
+from yardlake.operators.groups import salt
 from yardlake.operators.joins import join_null_safe
 from yardlake.session import cores
 from yardlake.storage import partitions
@@ -114,6 +115,22 @@ class Table:
         version = self._written_version()
         return self._read(replace(version, loads=[version.batch_load], upserts=[]))
 
+    def balanced(self, census: DataFrame | None = None) -> Layout:
+        """The usual layout: few files per partition, but many tasks for a hot partition.
+
+        Adaptive execution splits any partition too large for one task. Given a ``census``, stored
+        rows with about as many per partition, those that merely outweigh the rest are split too.
+        """
+        partition, bundles = self.spec.partition_by, _BUNDLES_PER_CORE * cores(self.spark)
+        if not partition:
+            return lambda rows: rows
+        part = F.lit(0) if census is None else salt(census, partition, self.spec.key)
+        return lambda rows: (
+            rows.withColumn("_part", part)
+            .hint("rebalance", bundles, partition, "_part")
+            .drop("_part")
+        )
+
     def replace(
         self,
         rows: DataFrame,
@@ -186,11 +203,7 @@ class Table:
             is_data = F.col(_REMOVED).isNull()
         if partition and schema[partition].dataType == StringType():
             rows = partitions.with_folder_names(rows, partition)
-        if layout:
-            rows = layout(rows)
-        elif partition:
-            # Few files per partition, but a hot partition is still split over many tasks.
-            rows = rows.hint("rebalance", _BUNDLES_PER_CORE * cores(self.spark), partition)
+        rows = (layout or self.balanced())(rows)
         seen = Observation()
         if rules:
             # Counted after the last shuffle, where Spark counts a retried task only once.
