@@ -59,7 +59,8 @@ def connected_components(edges: DataFrame, group: Sequence[str]) -> DataFrame:
 
     def with_lowest_neighbour(links: DataFrame) -> DataFrame:
         lowest = F.least("node", F.min("root")).alias("lowest")
-        return links.join(links.groupBy(*node).agg(lowest), node)
+        # Adaptive execution splits the links of a hub only if neither side is an aggregation.
+        return links.join(checkpoint(links.groupBy(*node).agg(lowest)), node)
 
     def both_ways(links: DataFrame) -> DataFrame:
         return links.unionByName(links.selectExpr(*group, "root AS node", "node AS root"))

@@ -32,6 +32,20 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored ``rows``, in which a key may be hot, to a ``table`` of any size.
+
+    The rows of a key are dealt out by their ``row_key``, and the table's entries are copied to just
+    the parts that occur. So a rare key costs one copy, and no task gets a whole hot key.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(parts)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def prune(
     rows: DataFrame, wanted: DataFrame, column: str, limit: int = MAX_PRUNING_VALUES
 ) -> DataFrame:

@@ -33,11 +33,14 @@ class Folder:
             stream.close()
 
     def publish_json(self, name: str, content: dict) -> None:
+        self.publish(name, json.dumps(content).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all, and never replaces another."""
         draft = self._entry(f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._entry(name)):

@@ -32,3 +32,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, for plans that read them several times or loop over them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for bulky rows: as Parquet they are compressed, and scans are pruned."""
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
