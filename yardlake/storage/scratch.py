@@ -37,5 +37,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for bulky rows: as Parquet they are compressed, and scans are pruned."""
     folder = new_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
