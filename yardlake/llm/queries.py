@@ -11,15 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardlake.llm import bpe, packing, simhash, tasks, token_counts, topk
+from yardlake.llm import bpe, language, packing, simhash, suffix_tree, tasks, token_counts, topk
 from yardlake.llm.fingerprints import MinHash
+from yardlake.llm.repeats import RepeatRemover
 from yardlake.llm.successors import with_successors
+from yardlake.llm.wrappers import extract_text
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 1024
 END_ID = 0
+REPEAT_BYTES = 400
 SIMHASH_WORDS = 4
 SIMHASH_RADIUS = 4
 
@@ -81,12 +84,53 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages that occur again, and a digest of the rest."""
+    cleaned = RepeatRemover(REPEAT_BYTES).remove(documents(spark, folder).select("doc_id", "text"))
+    n_removed = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
+    return cleaned.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out third of them."""
+    docs = documents(spark, folder)
+    identified = language_model(docs).identify(docs)
+    return identified.select("doc_id", _in_fold(1, of=3).alias("held_out"), "lang_pred", "score")
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model learned from the labels of the documents that are not held out."""
+    return language.train(docs.filter(~_in_fold(1, of=3)))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, by a model that has not seen the held-out seventh."""
+    docs = documents(spark, folder).select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
+    scorer = suffix_tree.train(docs.filter("NOT held_out"))
+    train_tokens = F.lit(scorer.tree.n_tokens).cast("long").alias("train_tokens")
+    return scorer.score(docs).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a model's context."""
     counted = token_counts.count_tokens(documents(spark, folder), tokenizer_file(PIECE_TOKENIZER))
     return counted.select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
@@ -114,5 +158,9 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.place(summary, SEQUENCE_TOKENS)
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)

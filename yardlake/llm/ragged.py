@@ -60,3 +60,13 @@ def to_values(lists: pa.Array, missing: int = 0) -> tuple[np.ndarray, np.ndarray
 
 def from_values(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def packed(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> pa.Array:
+    """Ranges of 32-bit ``values`` as binaries, which are moved much faster than lists."""
+    return from_bytes(values[ranges(starts, lengths, step)], 4 * offsets_of(lengths))
+
+
+def from_packed(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = to_bytes(rows)
+    return data.view(np.int32), offsets >> 2

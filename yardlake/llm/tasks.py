@@ -63,11 +63,11 @@ def map_partitions(
     )
 
 
-def blocks(batch: pa.Array | pa.RecordBatch) -> Iterator:
-    """Non-empty slices of at most twice ``BLOCK_BYTES``, or of one row."""
-    if len(batch) > 1 and batch.nbytes > 2 * BLOCK_BYTES:
-        yield from blocks(batch[: len(batch) // 2])
-        yield from blocks(batch[len(batch) // 2 :])
+def blocks(batch: pa.Array | pa.RecordBatch, max_bytes: int = 2 * BLOCK_BYTES) -> Iterator:
+    """Non-empty slices of at most ``max_bytes``, or of one row."""
+    if len(batch) > 1 and batch.nbytes > max_bytes:
+        yield from blocks(batch[: len(batch) // 2], max_bytes)
+        yield from blocks(batch[len(batch) // 2 :], max_bytes)
     elif len(batch):
         yield batch
 
