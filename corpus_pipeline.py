@@ -52,12 +52,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         n_chars = F.length(rest).cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
-    kept = cut.filter(is_intact | rest.rlike(r"\S"))
-    return kept.withColumn("row", F.when(is_intact, F.col("row")).otherwise(shortened)).select("row.*")
+    row = F.when(is_intact, F.col("row")).otherwise(shortened).alias("row")
+    return cut.filter(is_intact | rest.rlike(r"\S")).select(row).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence. A null text is just its end id."""
+    """Place every piece of every document in a sequence. A null text is just its end id."""
     return queries.packing_plan(tasks.spread(docs, "doc_id"))
 
 

@@ -96,7 +96,8 @@ class BacktrackingEncoder:
         self._rank, self._left, self._right = np.full((3, self._size), -1)
         self._rank[merged] = np.arange(len(merged))
         self._left[merged], self._right[merged] = left, right
-        if len(set(merged)) < len(merged) or not self._compatible(left, right, self._rank[merged]).all():
+        is_reached = self._compatible(left, right, self._rank[merged])
+        if len(set(merged)) < len(merged) or not is_reached.all():
             raise ValueError("each token must be made by one merge, which its own bytes lead to")
 
     def encode(self, texts: pa.Array) -> pa.Array:

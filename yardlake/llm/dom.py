@@ -16,7 +16,9 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre "
     "section summary table td th tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 SILENT_TAGS = frozenset("audio button canvas label object select svg template video".split())
 
 # The open elements that a start tag ends although they have no end tag. Any block ends a paragraph.
@@ -32,7 +34,8 @@ _ENDED_BY = {
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}>?(.*?)(?:</\1\b[^>]*>?|\Z)"
+    rf"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}>?"
+    r"(.*?)(?:</\1\b[^>]*>?|\Z)"
     rf"|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -44,7 +47,7 @@ _MAX_DEPTH = 100
 
 
 class Shape(NamedTuple):
-    """An element's structure, in which children of one shape count once however often they occur."""
+    """An element's structure, in which all children of one shape count as one."""
 
     label: str
     children: tuple[Shape, ...]

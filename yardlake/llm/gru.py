@@ -63,7 +63,8 @@ class ByteGru(NamedTuple):
         gates[:, 2] = by_candidate * by_state
         units = states.shape[-1]
         cells = (symbols[..., None] * units + np.arange(units)).ravel()
-        inputs = [np.bincount(cells, gates[:, gate].ravel(), self.inputs[0].size) for gate in range(3)]
+        size = self.inputs[0].size
+        inputs = [np.bincount(cells, gates[:, gate].ravel(), size) for gate in range(3)]
         outputs, bias = (errors @ states[1:]).sum(axis=0), errors[:, 0].sum(axis=(0, 2))[:, None]
         return ByteGru(np.reshape(inputs, self.inputs.shape), recurrent, outputs, bias)
 
@@ -107,7 +108,7 @@ def _both_ways(windows: np.ndarray) -> np.ndarray:
 
 
 def _sigmoid_of_sum(values: np.ndarray, more: np.ndarray) -> np.ndarray:
-    """Computed in the place of ``values``, through the hyperbolic tangent, which cannot overflow."""
+    """Computed in the place of ``values``, through tanh, which cannot overflow."""
     values += more
     values *= 0.5
     np.tanh(values, out=values)

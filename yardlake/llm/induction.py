@@ -1,14 +1,14 @@
 """One pass of induced suffix sorting, through a spilling priority queue.
 
-Whenever a suffix leaves the queue, the suffix one symbol longer enters it, as long as that symbol is
-no smaller. The descending pass is the same on mirrored symbols. A queued tuple has:
+Whenever a suffix leaves the queue, the suffix one symbol longer enters it, as long as that symbol
+is no smaller. The descending pass is the same on mirrored symbols. A queued tuple has:
 
 ``key``        its first symbol, whether it is a seed, and the time at which its parent came out
 ``position``   where it starts in the text
 ``run``        how often its first symbol repeats
 ``chain``      its first symbol and those before it, back to the previous S*
-``lcp``        of a seed, its LCP with the seed before. Otherwise the least LCP that came out up to its
-               parent, since the parent of the block's previous tuple for this bucket, if there is one
+``lcp``        of a seed, its LCP with the seed before. Otherwise the least LCP that came out up to
+               its parent, since the parent of the block's previous tuple for this bucket, if any
 ``lcp_after``  the least LCP that came out after its parent, in the parent's block
 """
 
@@ -66,7 +66,7 @@ class Block:
     """Popped tuples and what they induce into buckets up to ``complete``, sorted."""
 
     def __init__(
-        self, rows: pa.RecordBatch, popped_lcp: np.ndarray, complete: int, time: int, since_turn: int
+        self, rows: pa.RecordBatch, rows_lcp: np.ndarray, complete: int, time: int, since_turn: int
     ):
         self._chains, offsets = ragged.from_packed(rows["chain"])
         self._ends, self._since_turn = offsets[1:], since_turn
@@ -92,7 +92,7 @@ class Block:
         self.symbol, self.is_seed, _ = unpacked(keys[order])
         self.position = (rows["position"].to_numpy()[root] - depth)[order]
         self.run, self.time = run[order].astype(np.int32), time + index
-        self.lcp = _neighbour_lcps(order, symbol, run, depth, root, popped_lcp)
+        self.lcp = _neighbour_lcps(order, symbol, run, depth, root, rows_lcp)
 
     def suffixes(self, key: np.ndarray, wanted: np.ndarray) -> dict:
         columns = {"key": key, "position": self.position, "run": self.run, "lcp": self.lcp}
@@ -140,7 +140,7 @@ class Block:
 def _popped_lcps(
     before: pa.RecordBatch | None, rows: pa.RecordBatch, starts: np.ndarray, minima: np.ndarray
 ) -> np.ndarray:
-    """Each tuple's LCP with the one popped before, given when each block began and its least LCP."""
+    """Each tuple's LCP with the one popped before, given each block's start and least LCP."""
     both = pa.concat_batches([rows[:1] if before is None else before, rows])
     symbol, is_seed, time = unpacked(both["key"].to_numpy())
     run, lcp = both["run"].to_numpy(), rows["lcp"].to_numpy().copy()
@@ -156,7 +156,7 @@ def _popped_lcps(
 
 
 def _ordered_by_ancestry(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order and each suffix's place in it. Equal keys follow their parents, one index before."""
+    """The order and each suffix's place in it. Ties go by the parents, one index before."""
     order, tied, places = np.arange(len(keys)), np.arange(len(keys)), np.empty(len(keys), np.int64)
     generations = 1
     while len(tied):

@@ -1,7 +1,8 @@
 """Language identification by a bidirectional GRU over bytes.
 
 The network learns from a bounded sample of labelled documents. It then labels every byte of every
-text, window by window and without a shuffle, and a document gets the mean of its bytes' probabilities.
+text, window by window and without a shuffle, and a document gets the mean of its bytes'
+probabilities.
 """
 
 from __future__ import annotations
@@ -64,15 +65,17 @@ class LanguageModel:
 
     def _spans(self, texts: pa.Array) -> pa.Array:
         data, offsets = ragged.to_bytes(texts)
-        labels = [odds.argmax(axis=1).T[is_byte.T] for _, odds, is_byte in self._read(data, offsets)]
+        windows = self._read(data, offsets)
+        labels = [odds.argmax(axis=1).T[is_byte.T] for _, odds, is_byte in windows]
         labels = np.concatenate([np.zeros(0, np.int64), *labels])
         cuts = np.union1d(np.flatnonzero(ragged.run_starts(labels)), offsets)
         base = offsets[ragged.row_numbers(lists := cuts.searchsorted(offsets))]
         fields = [cuts[:-1] - base, cuts[1:] - base, self._names(labels[cuts[:-1]])]
-        return ragged.from_values(pa.StructArray.from_arrays(fields, ["start", "end", "lang"]), lists)
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
+        return ragged.from_values(spans, lists)
 
     def _read(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For some windows at a time: their texts, their probabilities, and where they hold bytes."""
+        """For some windows at a time: their texts, probabilities, and where they hold bytes."""
         n_windows = -(-np.diff(offsets) // _WINDOW_BYTES)
         text = np.repeat(np.arange(len(n_windows)), n_windows)
         starts = ragged.ranges(offsets[:-1], n_windows, _WINDOW_BYTES)

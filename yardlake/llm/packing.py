@@ -58,7 +58,8 @@ def place(pieces: DataFrame, capacity: int, group_pieces: int = 4096) -> DataFra
     A full piece is a sequence of its own and is not shuffled. Sequence ids are not consecutive.
     Without pieces there are no rows.
     """
-    pieces = stored(pieces.drop("offset").withColumn("sequence_id", F.monotonically_increasing_id()))
+    pieces = pieces.drop("offset", "sequence_id")
+    pieces = stored(pieces.withColumn("sequence_id", F.monotonically_increasing_id()))
     is_full = F.col("length") == capacity
     rests = pieces.filter(~is_full)
     n_groups = max(math.ceil(rests.count() / group_pieces), 1)
@@ -110,7 +111,7 @@ def differencing(lengths: Sequence[int], windows: int, capacity: int) -> np.ndar
     and emptiest window are merged, fullest with emptiest, until one is left. A partition is a heap
     of its occupied windows, so a merge costs only as much as the smaller side.
     """
-    partitions = [(-length, piece, length, [(length, piece)]) for piece, length in enumerate(lengths)]
+    partitions = [(-size, piece, size, [(size, piece)]) for piece, size in enumerate(lengths)]
     heapify(partitions)
     leader = np.arange(len(lengths))
     while len(partitions) > 1:

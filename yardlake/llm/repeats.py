@@ -2,13 +2,13 @@
 
 A window is ``min_bytes`` bytes of one text, and its anchor is the least hash of the short strings
 in it. Equal windows have equal anchors. So texts are cut into overlapping segments of consecutive
-windows with one anchor, and segments are sharded by anchor: each repeat lies within one shard. There,
-a window is repeated if its suffix shares ``min_bytes`` with a neighbour in the suffix array.
+windows with one anchor, and segments are sharded by anchor: each repeat lies within one shard.
+There, a window is repeated if its suffix shares ``min_bytes`` with a neighbour in the suffix array.
 
-Shards get only what they must decide. A segment whose anchor occurs once cannot hold a repeat. Equal
-segments, known by a 128-bit digest, are repeated throughout: one stands for all, and is sorted only
-if its anchor has other segments to be judged against it. The segments of an anchor that is still
-crowded are cut again with longer anchors, at last as long as the window itself.
+Shards get only what they must decide. A segment whose anchor occurs once cannot hold a repeat.
+Equal segments, known by a 128-bit digest, are repeated throughout: one stands for all, and is
+sorted only if its anchor has other segments to be judged against it. The segments of an anchor that
+is still crowded are cut again with longer anchors, at last as long as the window itself.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ class RepeatRemover:
         text_column: str = "text",
         whole_characters: bool = False,
     ) -> DataFrame:
-        """Add or replace ``removed``, the maximal spans of UTF-8 bytes that go, and the ``kept`` bytes.
+        """Add or replace the maximal ``removed`` spans of UTF-8 bytes, and the ``kept`` bytes.
 
         A byte goes if it lies in a window that also starts anywhere else, in any text or its own,
         so no copy is spared. With ``whole_characters`` the spans are widened to split none. Null
@@ -88,13 +88,14 @@ class RepeatRemover:
         suspects = stored(segments.join(recurring, "anchor", "left_semi").drop("sightings"))
         distinct = stored(
             suspects.groupBy("anchor", "digest")
-            .agg(F.count("*").alias("copies"), F.min(F.struct("owner", "start", "end")).alias("one"))
+            .agg(F.expr("count(*) AS copies"), F.expr("min(struct(owner, start, `end`)) AS one"))
             .select("anchor", "digest", "copies", "one.*")
         )
 
         found = distinct.filter("copies > 1").selectExpr("digest", "0L", "`end` - start")
-        groups = distinct.groupBy("anchor").agg(F.expr("count(*) size"), F.expr("min(copies) fewest"))
-        undecided = stored(salted_lookup(distinct, groups.filter("fewest = 1"), "anchor", ["digest"]))
+        tally = F.expr("count(*) AS size"), F.expr("min(copies) AS fewest")
+        groups = distinct.groupBy("anchor").agg(*tally).filter("fewest = 1")
+        undecided = stored(salted_lookup(distinct, groups, "anchor", ["digest"]))
         is_crowded = F.col("size") > self.anchor_segments
         if slack and not undecided.filter(is_crowded).isEmpty():
             crowd = _fetched(texts, undecided.filter(is_crowded)).selectExpr("digest owner", "data")
@@ -120,7 +121,7 @@ class RepeatRemover:
 
 
 def _segments(texts: pa.Array, window: int, slack: int) -> pa.Array:
-    """Each text's segments. ``sightings`` exceeds 1 if the anchor recurs nearby in the same text."""
+    """Each text's segments. ``sightings`` exceeds 1 if the anchor recurs nearby in the text."""
     data, offsets = ragged.to_bytes(texts)
     runs = [np.zeros((4, 0), np.int64)]
     for start, end in zip(offsets.tolist(), offsets[1:].tolist()):

@@ -28,6 +28,7 @@ from yardlake.operators.joins import broadcast_if_small, salted_lookup, union_al
 from yardlake.storage.scratch import stored
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
+_LINK = "a long, b long"
 _LINKS_PER_TASK = 2_000_000
 _FINGERPRINTS_PER_TASK = 100_000
 
@@ -85,7 +86,7 @@ def drop_near_duplicates(
     shingle_words: int = 4,
     radius: int = 4,
 ) -> DataFrame:
-    """One row of each class of ``near_duplicate_classes``, its first, with all columns as they are."""
+    """The first row of each of the ``near_duplicate_classes``, once and with all its columns."""
     classes = near_duplicate_classes(docs, id_column, text_column, shingle_words, radius)
     firsts = classes.filter("is_first").groupBy(F.struct("doc_id", "text_hash").alias("key"))
     key = F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash"))
@@ -101,7 +102,7 @@ def drop_near_duplicates(
 
 
 def linked_fingerprints(fingerprints: DataFrame, radius: int, bucket_rows: int = 8192) -> DataFrame:
-    """For each stored, distinct ``fingerprint`` but the smallest of its class, that one as ``root``.
+    """For each stored, distinct ``fingerprint`` but the least of its class, that one as ``root``.
 
     No task compares a bucket of more than ``bucket_rows``, or 2 ** radius if that is more.
     """
@@ -121,7 +122,8 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int, bucket_rows: int =
         crowded = broadcast_if_small(crowded)
         searchable.append(entries.join(crowded, bucket, "left_anti"))
         entries = stored(entries.join(crowded, bucket, "left_semi"))
-        entries = entries.withColumn("mask", finer_masks("mask")).withColumn("mask", F.explode("mask"))
+        entries = entries.withColumn("mask", finer_masks("mask"))
+        entries = entries.withColumn("mask", F.explode("mask"))
 
     buckets = (
         union_all([*searchable, entries])
@@ -131,9 +133,9 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int, bucket_rows: int =
         .filter(F.size("members") > 1)
         .select("members")
     )
-    links = stored(tasks.map_partitions(buckets, lambda rows: _links(rows, radius), "a long, b long"))
+    links = stored(tasks.map_partitions(buckets, lambda rows: _links(rows, radius), _LINK))
     bundles = links.coalesce(max(math.ceil(links.count() / _LINKS_PER_TASK), 1))
-    contracted = tasks.map_partitions(bundles, _contracted, "a long, b long")
+    contracted = tasks.map_partitions(bundles, _contracted, _LINK)
     return connected_components(contracted, []).withColumnRenamed("node", "fingerprint")
 
 
@@ -163,7 +165,7 @@ def _vote(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 
 def _links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Compare each member of all buckets with the next one, then with the second next, and so on."""
+    """Compare each member of all buckets with the next one, then the second next, and so on."""
     for batch in batches:
         members, offsets = ragged.to_values(batch["members"])
         forest = _Forest(members)
@@ -185,7 +187,7 @@ def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Forest:
-    """Union-find over the distinct values of an array, which are addressed by their places in it."""
+    """Union-find over the distinct values of an array, addressed by their places in it."""
 
     def __init__(self, values: np.ndarray):
         self._values, self._node = np.unique(values, return_inverse=True)

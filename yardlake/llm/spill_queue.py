@@ -90,7 +90,8 @@ class SpillQueue:
 
     def pop(self, through) -> pa.RecordBatch:
         """The rows up to a key that is no further than the horizon."""
-        parts = [run.take(through) for run in self._runs if through is None or run.keys[0] <= through]
+        due = [run for run in self._runs if through is None or run.keys[0] <= through]
+        parts = [run.take(through) for run in due]
         self._runs = [run for run in self._runs if run.n_rows]
         return parts[0] if len(parts) == 1 else _sorted(parts)
 

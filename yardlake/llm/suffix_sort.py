@@ -1,15 +1,15 @@
 """Suffix and LCP arrays by external induced sorting (eSAIS: Bingmann, Fischer, Osipov 2013).
 
-A suffix is S if it is smaller than the next one, else L, and S* if it is S after an L. The stretches
-between S* positions are named, and the text of names is sorted recursively, which orders the S*
-suffixes. Then one ascending pass induces all L suffixes from them, and one descending pass all S
-suffixes. The lengths of common prefixes (LCP) are induced along with the order.
+A suffix is S if it is smaller than the next one, else L, and S* if it is S after an L. The
+stretches between S* positions are named, and the text of names is sorted recursively, which orders
+the S* suffixes. Then one ascending pass induces all L suffixes from them, and one descending pass
+all S suffixes. The lengths of common prefixes (LCP) are induced along with the order.
 
 No step holds the text or an array of its size. All that passes between steps goes through spilling
 priority queues, and a suffix tuple carries the symbols that it will induce from.
 
-The text is many short strings of symbols below 2 ** 30, each ended by 0, and below 2 ** 32 symbols in
-all. End marks sort by position and are no part of a common prefix.
+The text is many short strings of symbols below 2 ** 30, each ended by 0, and below 2 ** 32 symbols
+in all. End marks sort by position and are no part of a common prefix.
 """
 
 from __future__ import annotations
@@ -76,8 +76,8 @@ def _stretches(chunks: Iterable[np.ndarray], text: SpillQueue, space: Workspace)
         spelling[offsets[1:] - 1] = -1
         distinct = ragged.from_bytes(spelling, 4 * offsets).dictionary_encode()
         codes = distinct.indices.to_numpy()
-        by_code = ragged.from_values(n_stars + codes.argsort(), ragged.offsets_of(np.bincount(codes)))
-        stretches.push(key=distinct.dictionary, stars=by_code)
+        by_code = n_stars + codes.argsort(), ragged.offsets_of(np.bincount(codes))
+        stretches.push(key=distinct.dictionary, stars=ragged.from_values(*by_code))
         n_symbols, n_stars = n_symbols + len(symbols), n_stars + len(stars)
     return stretches
 
@@ -90,7 +90,8 @@ def _names(stretches: SpillQueue, space: Workspace) -> tuple[SpillQueue, int, bo
         stars, offsets = ragged.to_values(block["stars"][1:])
         name = np.repeat(last_name + is_new.cumsum(dtype=np.int32), np.diff(offsets))
         names.push(key=stars, name=name)
-        last_name, n_stars, n_named = name[-1], n_stars + len(stars), n_named + np.count_nonzero(name)
+        last_name, n_stars = name[-1], n_stars + len(stars)
+        n_named += np.count_nonzero(name)
     return names, n_stars, last_name == n_named
 
 
@@ -125,7 +126,7 @@ def _star_seeds(text: SpillQueue, ranks: SpillQueue, space: Workspace) -> Iterat
         is_end = symbols[stars] == 0
         # Differently named stretches differ at the latest just after the next S*'s run.
         decisive = np.where(is_end, 1, np.roll(stars + runs + ~is_end, -1) - stars)
-        below, above = (np.arange(len(stars)) + ranked[side].to_numpy() for side in ("below", "above"))
+        below, above = (np.arange(len(stars)) + ranked[side] for side in ("below", "above"))
         chain_lengths = np.diff(stars, prepend=-1) + ~np.roll(is_end, 1)
         seeds.push(
             key=ranked["rank"],

@@ -91,7 +91,8 @@ class SuffixTree:
         known = pc.index_in(tokens.dictionary, self.words).fill_null(len(self.words)).to_numpy()
         symbols = known[tokens.indices.to_numpy()]
         places = np.flatnonzero(symbols == len(self.words))
-        rare = ragged.from_values(tokens.take(places).dictionary_decode(), places.searchsorted(offsets))
+        words = tokens.take(places).dictionary_decode()
+        rare = ragged.from_values(words, places.searchsorted(offsets))
         return symbols, offsets, pc.binary_join(rare, " ")
 
     def states(self, symbols: np.ndarray) -> list[np.ndarray]:
@@ -118,7 +119,8 @@ class SuffixTree:
         if self.levels:
             (prefix, symbol), last = np.divmod(keys, self.n_symbols), self.levels[-1]
             suffixes = self._find(last.contexts, last.suffixes[prefix], symbol)
-        level = _Level(pd.Index(keys), suffixes, pd.Index(keys[:0]), np.zeros(0), np.ones(len(keys)))
+        contexts = pd.Index(keys)
+        level = _Level(contexts, suffixes, contexts[:0], np.zeros(0), np.ones(len(keys)))
         return replace(self, levels=(*self.levels, level))
 
     def tested(
@@ -181,7 +183,8 @@ class Scorer:
         """Put ``n_tokens``, ``n_known``, ``base_score`` and ``score`` in the place of the text.
 
         The scores are the whole text's log10 probabilities under the root and under the tree. A
-        null or empty text is just its end. Every row stays, and columns of these names are replaced.
+        null or empty text is just its end. Every row stays, and columns of these names are
+        replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.tree)
         score = tasks.blockwise(docs.sparkSession, lambda texts: shared.value.score(texts), _SCORES)
@@ -281,7 +284,8 @@ def _next_symbols(
             order = np.sort(bundles << 32 | np.arange(len(keys))) & 0xFFFFFFFF
             offsets = np.append(np.flatnonzero(ragged.run_starts(bundles[order])), len(keys))
             lists = (ragged.from_values(values[order], offsets) for values in (keys, counts))
-            yield pa.record_batch([bundles[order[offsets[:-1]]], *lists], ["bundle", "key", "count"])
+            present = bundles[order[offsets[:-1]]]
+            yield pa.record_batch([present, *lists], ["bundle", "key", "count"])
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = ((batch["key"].flatten(), batch["count"].flatten()) for batch in batches)
@@ -290,7 +294,8 @@ def _next_symbols(
 
     sent = tasks.map_partitions(encoded, send, "bundle long, key array<long>, count array<long>")
     shards = sent.repartition(n_shards, "bundle")
-    frequent = tasks.map_partitions(shards, receive, "key long, count long").toArrow().sort_by("key")
+    frequent = tasks.map_partitions(shards, receive, "key long, count long")
+    frequent = frequent.toArrow().sort_by("key")
     return frequent["key"].to_numpy(), frequent["count"].to_numpy()
 
 

@@ -98,7 +98,7 @@ class MergeCounter:
         return symbols - self._merges(text)
 
     def _merges(self, text: str) -> int:
-        """A symbol is known by its start. ``ends`` links it to the next, and is 0 once it is gone."""
+        """A symbol is known by its start. ``ends`` links it to the next, or is 0 if it is gone."""
         rank_of, size = self._ranks.get, len(text)
         ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
         pairs = enumerate(map(rank_of, map(add, text, text[1:])))

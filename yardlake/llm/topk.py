@@ -175,7 +175,8 @@ class _Lists:
             present = np.searchsorted(pairs, cells)
             totals[present] += scores
             lacking = np.delete(np.arange(len(pairs)), present)
-            for some in np.array_split(lacking, lacking.size * known.shape[1] // _SCORES_AT_ONCE + 1):
+            turns = lacking.size * known.shape[1] // _SCORES_AT_ONCE + 1
+            for some in np.array_split(lacking, turns):
                 totals[some] += self._integers((asked[query[some]] * known[row[some]]).sum(axis=1))
         return query, row, totals
 

@@ -32,7 +32,8 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     data, offsets = ragged.to_bytes(texts)
-    data = np.insert(np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8), offsets[1:], _SPACE)
+    folded = np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8)
+    data = np.insert(folded, offsets[1:], _SPACE)
     offsets = offsets + np.arange(len(offsets))
     surplus = data == _SPACE
     surplus[1:] &= data[:-1] == _SPACE

@@ -31,8 +31,8 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
@@ -151,7 +151,7 @@ def _absorb(shape: Shape, matching: Matching) -> Matching:
 
 
 class _AlignedPage:
-    """A page's blocks outside its furniture, each with its slot. A marked article is all that counts."""
+    """A page's blocks outside its furniture, with their slots; only a marked article's, if any."""
 
     def __init__(self, page: Page, alignment: Matching):
         matchings = {page.elements[0]: alignment}
@@ -173,7 +173,7 @@ class _AlignedPage:
         self._chars = sum(map(len, self._texts))
 
     def is_version_of(self, other: _AlignedPage) -> bool:
-        """Outside marked articles, much common text may be template, so the titles must agree too."""
+        """Outside marked articles, common text may be template, so titles must agree too."""
         comparable = self._is_marked or (self._title and self._title == other._title)
         return bool(comparable) and 2 * sum(map(len, self._texts & other._texts)) > self._chars
 
@@ -223,7 +223,7 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
 
 
 def _frame(page: Page) -> set[Element]:
-    """The elements that hold a headline and most of the text. They are layout, whatever their names."""
+    """The elements with a headline and most of the text. They are layout, whatever their names."""
     headlines = [element for element in page.elements if element.tag in ("h1", "main")]
     above = {element for headline in headlines for element in headline.lineage()}
     chars = {element: 0 for element in above if _is_furniture(element, in_article=True)}
