@@ -2,35 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import and_
+from collections.abc import Collection, Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from yardlake.functions.evaluation import let
+from yardlake.functions.quoting import sql_name
 
 KINDS = ("null", "integer", "fraction", "boolean", "text", "nested")
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
+# A name that no text can know, and so cannot use to end the wrapper around it early.
+_END_MARK = f"end_{uuid4().hex[:16]}"
+
+# The kinds of JSON value that fill a column of each type.
+_FITTING = {
+    "string": KINDS[1:],
+    "boolean": ("boolean",),
+    "int": ("integer",),
+    "bigint": ("integer",),
+    "double": ("integer", "fraction"),
+}
 
 
 def parse_fields(text: Column, types: Mapping[str, str]) -> Column:
     """``text`` as a struct with these fields; null unless it is exactly one JSON object.
 
-    Spark takes a broken string for a merely unfitting value. So where a field came out null, the
-    text is read once more without any fields, which only well-formed JSON survives.
+    Spark takes a broken string for a merely unfitting value, and of a repeated name it keeps the
+    last value that fits. So a text with a member that filled no field is read once more: without
+    any fields, which only well-formed JSON survives, and if names repeat, for their last values.
     """
-    fields = ",".join(f"`{name}`:{kind}" for name, kind in types.items())
+    fields = "".join(f"{sql_name(name)}:{kind}," for name, kind in types.items())
+    is_broken = _parse_object(text, f"struct<{_END_MARK}:string>").isNull()
+    has_repeats = let(F.json_object_keys(text), _has_repeats)
+    last_kinds = F.map_from_entries(last_per_name(member_kinds(text)))
+
+    def settled(parsed: Column) -> Column:
+        def where_last_fits(kinds: Column) -> Column:
+            fits = {name: kinds[name].isin(*_FITTING[kind]) for name, kind in types.items()}
+            return F.struct(*(F.when(fits[name], parsed[name]).alias(name) for name in types))
+
+        return (
+            F.when(most_members(text) <= filled_fields(parsed, types), parsed)
+            .when(is_broken | parsed.isNull(), None)
+            .when(has_repeats, let(last_kinds, where_last_fits))
+            .otherwise(parsed)
+        )
+
+    marked = _parse_object(text, f"struct<{fields}{_END_MARK}:string>")
+    return let(let(marked, lambda parsed: parsed.dropFields(_END_MARK)), settled)
 
-    def if_well_formed(parsed: Column) -> Column:
-        complete = reduce(and_, (parsed[name].isNotNull() for name in types))
-        return F.when(complete | _parse_object(text, "struct<>").isNotNull(), parsed)
 
-    return let(_parse_object(text, f"struct<{fields}>"), if_well_formed)
+def filled_fields(parsed: Column, names: Collection[str]) -> Column:
+    """How many of the struct's fields are not null. Summed in halves, as there may be thousands."""
+    names = list(names)
+    if len(names) == 1:
+        return parsed[names[0]].isNotNull().cast("int")
+    return filled_fields(parsed, names[::2]) + filled_fields(parsed, names[1::2])
 
 
 def member_kinds(text: Column) -> Column:
@@ -71,28 +103,33 @@ def last_per_name(found: Column) -> Column:
     """Of the members that share a name only the last, as JSON readers resolve them."""
 
     def without_repeats(items: Column) -> Column:
-        return F.filter(
+        last_ones = F.filter(
             items,
             lambda item, index: ~F.array_contains(
                 F.slice(items["name"], index + 2, F.size(items)), item["name"]
             ),
         )
+        return F.when(_has_repeats(items["name"]), last_ones).otherwise(items)
 
     return let(found, without_repeats)
 
 
+def _has_repeats(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
 def _parse_object(text: Column, ddl: str) -> Column:
-    """``text`` as a struct or map of type ``ddl``, or null.
+    """``text`` as a struct or map of type ``ddl`` that can hold the end mark, or null.
 
     ``from_json`` alone ignores whatever follows the object, and gives the same row of nulls for
-    broken text as for ``{}``. Parsing ``[<text>,null]`` instead makes the parser read to the end
-    and fail as a whole, while a single unfitting field still only becomes null.
+    broken text as for ``{}``. Parsing ``[<text>,<end mark>]`` instead makes the parser read to the
+    end and fail as a whole, while a single unfitting field still only becomes null.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
     parsed = F.from_json(wrapped, f"array<{ddl}>", _STANDARD_JSON)
 
     def sole_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+        return F.when(F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
 
     return let(parsed, sole_object)
 
