@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,26 +10,31 @@ from yardlake.schema import PLAY
 from yardlake.storage.scratch import checkpoint
 
 
-def predict_types(features: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Every play's likeliest type, learnt from the typed plays that are not held out."""
+def predict_types(features: DataFrame, verdicts: DataFrame, max_types: int = 30) -> DataFrame:
+    """Every play's likeliest type, learnt from the typed plays that are not held out.
+
+    Types are free text. The ``max_types`` most frequent can be predicted, and plays of all others
+    are learnt as one further class.
+    """
     plays = checkpoint(
         labels.real_plays(features)
         .join(verdicts.select(*PLAY, "play_type").distinct(), list(PLAY), "left")
         .withColumn("held_out", labels.held_out())
     )
     training = plays.filter("play_type IS NOT NULL AND NOT held_out")
-    model, types = None, []
-    if not training.isEmpty():
-        indexer = StringIndexer(inputCol="play_type", outputCol="label").fit(training)
-        types = indexer.labelsArray[0]
-        model = forest.fit(indexer.transform(training), classes=len(types))
+    by_frequency = training.groupBy("play_type").count().orderBy(F.desc("count"), "play_type")
+    found = [row.play_type for row in by_frequency.limit(max_types + 1).collect()]
+    types = F.lit(found[:max_types]).cast("array<string>")
+    place = F.array_position(types, F.col("play_type"))
+    label = F.when(place > 0, place - 1).otherwise(max_types)
+    model = forest.fit(training.withColumn("label", label.cast("double")), classes=len(found))
 
-    confidence = F.array_max("probabilities")
+    confidence = F.array_max(F.slice("probabilities", 1, max_types))
     likeliest = (F.array_position("probabilities", confidence) - 1).cast("int")
     return forest.with_probabilities(model, plays).select(
         *PLAY,
         "play_type",
         "held_out",
-        F.get(F.lit(list(types)).cast("array<string>"), likeliest).alias("predicted_type"),
+        F.get(types, likeliest).alias("predicted_type"),
         confidence.alias("confidence"),
     )

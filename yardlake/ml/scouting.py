@@ -61,7 +61,8 @@ def route_families(samples: DataFrame, families: int = ROUTE_FAMILIES) -> DataFr
 
     def fit(seed: int) -> KMeansModel:
         learner = KMeans(k=families, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
-        return learner.fit(training)
+        # The solver that Spark would choose fails on fewer routes than families.
+        return learner.setSolver("row").fit(training)
 
     models = concurrently(samples.sparkSession, fit, range(labels.SEED, labels.SEED + _RESTARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

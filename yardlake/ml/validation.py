@@ -44,12 +44,12 @@ def quality(predictions: DataFrame) -> DataFrame:
 
 
 def area_under_roc(predictions: DataFrame) -> float | None:
-    """None where it is undefined: without a model, or unless both outcomes occur."""
+    """Exact at any size. None without a model, or unless both outcomes occur."""
     scored = predictions.filter(F.col("win_probability").isNotNull())
     if not scored.agg(F.min("won") < F.max("won")).first()[0]:
         return None
     curve = BinaryClassificationEvaluator(rawPredictionCol="win_probability", labelCol="won")
-    return curve.evaluate(scored)
+    return curve.setNumBins(0).evaluate(scored)
 
 
 def tier_calibration(predictions: DataFrame) -> DataFrame:
