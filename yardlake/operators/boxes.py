@@ -25,6 +25,7 @@ CELL_SIZE = 64
 _HALVINGS = 4
 _PARTS = 1 << _HALVINGS
 _QUANTILE_ACCURACY = 200
+_ROWS_PER_TASK = 50_000
 
 # Looks up a field of a box or a point, be it a column of the row or part of a struct.
 Fields = Callable[[str], Column]
@@ -50,9 +51,7 @@ class BoxTree:
         self._bounded = [*axes, side] if side else list(axes)
         self._cell_size = cell_size
         self._depth = 0
-        # A row here is little data but much work, so adaptive execution must not merge the tasks.
-        self._tasks = cores(points.sparkSession)
-        self._points = checkpoint(points.repartition(self._tasks).withColumn("cell", _top()))
+        self._points = checkpoint(points.repartition(_tasks(points)).withColumn("cell", _top()))
         # There are never more boxes than points, and a box is two corners.
         self._most_bytes = 2 * size_in_bytes(self._points)
         while not (overfull := checkpoint(self._overfull_cells())).isEmpty():
@@ -74,7 +73,7 @@ class BoxTree:
         same_seeker = Window.partitionBy("seeker_hash", *self._group, "seeker")
 
         hashed = seekers.withColumn("seeker_hash", F.xxhash64(*self._group, "seeker"))
-        visits = self._with_first_reach(hashed.repartition(self._tasks, "seeker_hash"), needed)
+        visits = self._with_first_reach(hashed.repartition(_tasks(seekers), "seeker_hash"), needed)
         for boxes in self._levels:
             near = (
                 visits.withColumnRenamed("cell", "parent")
@@ -217,6 +216,11 @@ class BoxTree:
         ]
 
 
+def _tasks(rows: DataFrame) -> int:
+    """A row here is little data but much work, so tasks are sized by rows and not by bytes."""
+    return max(cores(rows.sparkSession), -(-rows.count() // _ROWS_PER_TASK))
+
+
 def _top() -> Column:
     return F.lit("").alias("cell")
 
