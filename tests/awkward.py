@@ -50,6 +50,11 @@ _STRAY_FIELDS = [
     {"team": 49},
     {"antenna": {"zone": 'a "quoted" \\ one'}, "status": None},
 ]
+_QUOTED_NUMBERS = [
+    *({"heart_rate_bpm": text} for text in ("162", "151.5", "1e2", "007", "2147483648")),
+    *({"x_coord": text} for text in ("-1.5e1", "7,9", "88%", " 3", "3\n", "1e999", "NaN", "+1")),
+    {"timestamp": str(rows.KICKOFF_MS + 999)},
+]
 _STARTS = [rows.KICKOFF_MS - 1400, rows.KICKOFF_MS + 298_700, 0, 253_402_200_000_000]
 
 
@@ -151,6 +156,7 @@ def _lines(rng, messages) -> list[tuple]:
     names = ["a.json", "B.json", "_hidden.json", "with space+plus%20é.json.gz"]
     landed = {name: rows.instant(rows.KICKOFF_MS + ms - 1) for ms, name in enumerate(names)}
     texts = [_payload(rng, one) for one in messages if rng.random() < 0.9] + BROKEN_MESSAGES
+    texts += [json.dumps(rows.sample(at=at, **odd)) for at, odd in enumerate(_QUOTED_NUMBERS)]
     files = rng.choices(names, k=len(texts))
     return [(name, no, text, landed[name]) for no, (name, text) in enumerate(zip(files, texts), 1)]
 

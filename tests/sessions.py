@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import traceback
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -14,6 +16,9 @@ from yardlake.session import session_builder
 # Thousands of tiny jobs finish sooner without the optimising compiler.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms2g"
 
+# These publish the same names in one database, and so take turns.
+_PUBLISHERS = dict.fromkeys(["star_schema_refresh", "star_schema_catalog"], threading.Lock())
+
 
 def start_session(catalog_folder: str) -> SparkSession:
     session = (
@@ -38,7 +43,8 @@ def run_queries(runs: list[tuple[str, str]], catalog_folder: str) -> dict:
 
         def outcome(query: str, folder: str) -> pa.Table | str:
             try:
-                return entry_points()[query](spark, folder).toArrow()
+                with _PUBLISHERS.get(query, nullcontext()):
+                    return entry_points()[query](spark, folder).toArrow()
             except Exception:
                 return traceback.format_exc()
 

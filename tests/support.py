@@ -6,13 +6,14 @@ import hashlib
 import math
 import os
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime, timezone
 from itertools import product, zip_longest
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from yardlake.queries.sql import statement
 
@@ -67,6 +68,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all tasks read from storage while ``job`` runs, eager scans included."""
+    context = spark.sparkContext._jsc.sc()
+
+    def read_by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        found = {}
+        while stages.hasNext() and (stage := stages.next()).stageId() > latest:
+            found[stage.stageId()] = stage.inputRecords()
+        return found
+
+    latest = -1
+    latest = max(read_by_stage(), default=-1)
+    job()
+    return sum(read_by_stage().values())
+
+
 def assert_among(actual: list, allowed: list) -> None:
     assert set(map(_plain, actual)) <= set(map(_plain, allowed))
 

@@ -105,6 +105,24 @@ def test_blank_lines_are_skipped_and_malformed_ones_rescued_whole(spark):
     ]
 
 
+def test_text_after_an_object_is_malformed_even_if_it_closes_an_array(spark):
+    endings = [",null] junk", ",{}]", ',{"end_":""}]', "]", ",null", ',{"a":[1']
+    lines = rows.lines(spark, *('{"game_id":"g"}' + ending for ending in endings))
+    assert set(tuples(bronze.decode_lines(lines), "game_id", "malformed")) == {(None, True)}
+    assert drift.infer_fields(lines).isEmpty()
+
+
+def test_of_a_repeated_name_the_last_value_counts(spark):
+    pairs = [("5", '"x"'), ('"x"', "5"), ("5", "6"), ("5", "null")]
+    lines = rows.lines(spark, *(f'{{"speed_mph":{a},"speed_mph":{b}}}' for a, b in pairs))
+    assert tuples(bronze.decode_lines(lines), "speed_mph", "_rescued_data") == [
+        (None, None),
+        (None, '{"speed_mph":"x"}'),
+        (5.0, None),
+        (6.0, None),
+    ]
+
+
 def test_types_are_inferred_from_all_lines(spark):
     lines = rows.lines(spark, '{"a":1,"b":1,"c":true,"d":true,"e":null}', '{"b":1.5,"d":1}', "[]")
     assert dict(tuples(drift.infer_fields(lines), "field_name", "inferred_type")) == {
@@ -116,7 +134,7 @@ def test_types_are_inferred_from_all_lines(spark):
     }
 
 
-def test_widening_adds_only_usable_names_and_never_retypes(spark):
-    line = '{"speed_mph":"x","battery":9,"TEAM":1,"malformed":1,"a b":1,"unset":null}'
+def test_widening_adds_only_usable_names_and_never_retypes_telemetry(spark):
+    line = '{"speed_mph":"x","timestamp":0.5,"TEAM":1,"malformed":1,"a b":9,"unset":null}'
     widened = drift.widened(TELEMETRY_TYPES, drift.infer_fields(rows.lines(spark, line)))
-    assert widened == {**TELEMETRY_TYPES, "battery": "bigint"}
+    assert widened == {**TELEMETRY_TYPES, "a b": "bigint"}

@@ -11,6 +11,17 @@ from tests.support import ask_duckdb, assert_same, records, stated, tuples
 from yardlake import cli
 from yardlake.plans.dimensions import DIMENSIONS
 
+REPORT = """
+    SELECT receiver.full_name AS receptor_ofensivo, receiver.team AS equipo,
+        corner.full_name AS esquinero_defensor,
+        round(avg(separation_yards), 2) AS promedio_separacion_yardas,
+        count(DISTINCT play_sk) AS total_jugadas_analizadas
+    FROM analysts.platinum_fact_separation
+    JOIN analysts.gold_dim_play USING (play_sk)
+    JOIN analysts.gold_dim_player AS receiver ON receiver.player_sk = offensive_player_sk
+    JOIN analysts.gold_dim_player AS corner ON corner.player_sk = defensive_player_sk
+    GROUP BY ALL ORDER BY 4 DESC, 1, 2 NULLS LAST, 3 LIMIT 10"""
+
 
 @pytest.fixture
 def run(spark, warehouse):
@@ -21,13 +32,13 @@ def run(spark, warehouse):
     return run_job
 
 
-def test_a_day_of_batch_jobs(spark, run, warehouse, archives, tmp_path, capsys):
+def test_a_day_of_batch_jobs(spark, run, warehouse, archives, tmp_path):
     source = archives["small"]
     for one in DIMENSIONS:
         ask_duckdb(source, f"COPY (FROM {one.source}) TO '{tmp_path}/dim_{one.name}.csv'")
 
-    def output(job, **settings):
-        run(job, f"--output={tmp_path / job}", **settings)
+    def output(job, *words, **settings):
+        run(job, *words, f"--output={tmp_path / job}", **settings)
         return records(spark.read.parquet(str(tmp_path / job)))
 
     run("refresh", source=source)
@@ -45,9 +56,38 @@ def test_a_day_of_batch_jobs(spark, run, warehouse, archives, tmp_path, capsys):
     run("compact", cluster_by="player_id,event_ms")
     (statistics,) = output("analyze", database="daily")
     assert statistics["row_count"] == len(stated(source, "silver_tracking"))
-    capsys.readouterr()
-    run("expired")
-    assert capsys.readouterr().out == ""
+    assert sum(row["length"] for row in output("files")) == statistics["size_bytes"]
+    assert_same(output("sql", REPORT, database="analysts"), stated(source, "matchup_top10"))
+
+
+def test_the_topic_goes_on_from_a_backfilled_history(run, warehouse, archives):
+    run("backfill", source=archives["small"])
+    run("topic", source=archives["small"])
+    facts = warehouse.stored("platinum_fact_separation").read()
+    assert_same(facts, stated(archives["small"], "history_live_fact_run"))
+
+
+def test_a_sample_sent_only_by_file_changes_the_stored_report(spark, run, warehouse, tmp_path):
+    (folder := tmp_path / "landing").mkdir()
+    messages = (rows.as_json(one).encode() for one in (rows.sample(), rows.corner("21_Brix", 8.0)))
+    rows.topic(spark, *messages).write.parquet(str(tmp_path / "telemetry_topic.parquet"))
+    listed = {"game": "", "play": "play_1,g1", "player": "11_Arlo,Ann Arlo\n21_Brix,Bo Brix"}
+    for one in DIMENSIONS:
+        header = ",".join(one.columns)
+        (tmp_path / f"dim_{one.name}.csv").write_text(f"{header}\n{listed[one.name]}")
+
+    def report_after(job):
+        run(job, source=tmp_path, catalogs=tmp_path, landing=folder)
+        report = spark.table("yardlake.gold_matchups")
+        return tuples(report, "esquinero_defensor", "mean_separation")
+
+    assert report_after("routes") == [("Bo Brix", 8.0)]
+    (folder / "a.json").write_text(json.dumps(rows.corner("21_Brix", 3.0, at=200)))
+    assert report_after("routes") == [("Bo Brix", 3.0)]
+    report_after("refresh")
+    players = tmp_path / "dim_player.csv"
+    players.write_text(players.read_text().replace("Bo Brix", "Bob Brix"))
+    assert report_after("routes") == [("Bob Brix", 3.0)]
 
 
 def test_landing_starts_from_the_inferred_schema_and_evolves_it(run, warehouse, tmp_path):
@@ -71,7 +111,7 @@ def test_landing_starts_from_the_inferred_schema_and_evolves_it(run, warehouse,
         ("topic", "gold_play_trajectory"),
         ("clean", "silver_player_tracking_live"),
         ("monitor", "feed_health"),
-        ("live state", "live_player_state"),
+        ("live state speed", "live_player_state"),
     ],
 )
 def test_a_streaming_job_fills_its_table(run, warehouse, archives, job, table):

@@ -38,31 +38,17 @@ def test_compaction_cuts_a_hot_partition_into_even_disjoint_ranges(table):
     assert tuples(table.read()) == before
 
 
-def test_compaction_folds_upserts_in_so_that_the_table_can_be_analysed(spark, table):
+def test_statistics_follow_an_upsert_and_a_refresh(table):
     table.upsert(table.read().limit(0), replacing=table.read().filter("game = 'small'"))
-    with pytest.raises(ValueError, match="compact"):
-        maintenance.register(table, "upkeep")
-    statistics = maintenance.analyze(maintenance.compact(table, ["player"]), "upkeep")
-    assert tuples(statistics, "table_name", "row_count") == [("tracks", 29_700)]
-    assert spark.sql("FROM upkeep.tracks SELECT * WHERE game = 'hot'").count() == 29_700
-
-
-def test_registering_again_follows_a_refresh(spark, table):
-    maintenance.register(table, "refreshed")
-    table.replace(table.read().filter("game = 'small'"))
-    assert spark.table(maintenance.register(table, "refreshed")).count() == 300
-
-
-def test_registering_never_drops_a_table_that_owns_its_data(spark, table):
-    spark.sql("CREATE DATABASE occupied")
-    spark.range(1).write.saveAsTable("occupied.tracks")
-    with pytest.raises(ValueError, match="owns"):
-        maintenance.register(table, "occupied")
-
-
-def test_only_folders_out_of_use_for_long_enough_expire(table):
-    (first,) = table.version().loads
-    assert maintenance.expired_folders(table, retention_hours=0) == []
-    maintenance.compact(table, ["player"])
-    assert maintenance.expired_folders(table) == []
-    assert maintenance.expired_folders(table, retention_hours=0) == [table.folder(first)]
+    assert tuples(maintenance.analyze(table), "table_name", "row_count") == [("tracks", 29_700)]
+    table.replace(table.read().limit(300))
+    assert tuples(maintenance.analyze(table), "row_count") == [(300,)]
+
+
+def test_a_compacted_table_still_knows_its_last_batch(spark, warehouse):
+    log = warehouse.table(TableSpec("log", "bronze", "A table for tests.", split_by="id % 2"))
+    for batch_id in range(3):
+        log.append(spark.range(4), batch_id)
+    maintenance.compact(log, ["id"]).append(spark.range(4), 2)
+    assert (log.read().count(), maintenance.data_files(log).count()) == (12, 1)
+    assert log.append(spark.range(4), 3).read_near(spark.range(1)).count() == 14

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from tests import rows
 from tests.rows import corner, sample
 from tests.support import assert_same, stated, tuples
 from yardlake.jobs import merges
-from yardlake.plans import gold, separation, silver
+from yardlake.plans import bronze, gold, separation, silver
 from yardlake.queries.inputs import RUN_COLUMNS, UPDATES, Inputs
 
 
@@ -38,7 +39,7 @@ def test_a_silver_merge_writes_only_to_the_games_with_new_rows(spark, warehouse)
     table = merges.merge_silver(warehouse.table(silver.SILVER_TRACKING), first, first)
     merges.merge_silver(table, first.union(overtaken_bad_copy), overtaken_bad_copy)
     assert tuples(table.read(), "game_id") == [("g2",)]
-    written = Path(table.folder(table.version().loads[-1])).glob("game_id=*")
+    written = max(Path(table.path).glob("*-some")).glob("game_id=*")
     assert [folder.name for folder in written] == ["game_id=g1"]
 
 
@@ -62,6 +63,32 @@ def test_a_fact_merge_inserts_updates_and_removes(spark, warehouse):
     assert tuples(merged, "separation_yards", "outcome") == expected
 
 
+def test_a_fact_merge_stores_a_distance_that_has_hardly_moved(spark, warehouse):
+    first = rows.bronze(spark, sample(), corner("cb", 5.0000004), first_offset=10)
+    late = rows.bronze(spark, corner("cb", 5.0, at=200))
+    table = merges.merge_facts(warehouse.table(separation.SEPARATION_FACT), first, first)
+    merged = merges.merge_facts(table, first.union(late), late).read()
+    assert tuples(merged, "separation_yards", "outcome") == [(5.0, "unchanged")]
+
+
+def test_repairs_recover_change_and_remove_samples_and_only_once(spark, warehouse):
+    copies = [
+        sample("recovered", speed_mph="12.4"),
+        sample("changed", x_coord="7"),
+        sample("unchanged", x_coord="7,9"),
+        sample("lost", heart_rate_bpm="151.5"),
+        sample("removed"),
+        sample("removed", speed_mph="-1"),
+    ]
+    landed = bronze.decode_lines(rows.lines(spark, *map(json.dumps, copies)))
+    table = warehouse.table(silver.SILVER_TRACKING)
+    merges.merge_silver(table, landed, landed, silver.FILE_ORDER)
+    kept = ("changed", "recovered", "unchanged")
+    for outcomes in (kept, ["unchanged"] * 3):
+        replayed = merges.replay_repairs(table, landed)
+        assert tuples(replayed, "player_id", "outcome") == list(zip(kept, outcomes))
+
+
 def test_player_updates_give_the_same_table_in_any_order(spark, warehouse, archives):
     inputs = Inputs(spark, archives["awkward"])
     for batch in ("update_id >= 80", "update_id < 80", "update_id < 40"):

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame
+from tests.rows import bronze, frame, sample
 from tests.support import assert_same, tuples
-from yardlake.ml import features, labels, validation, win
+from yardlake.jobs import scoring
+from yardlake.ml import features, labels, play_types, scouting, validation, win
 from yardlake.ml.features import FEATURES
-from yardlake.plans import gold
+from yardlake.plans import gold, silver
 from yardlake.queries.inputs import Inputs
 from yardlake.schema import PLAY
 
@@ -84,3 +86,47 @@ def test_quality_counts_a_tie_as_half_right(spark):
     predictions = frame(spark, values, "won int, win_probability double, predicted int")
     assert_same(tuples(validation.quality(predictions)), [(4, 0.75, 0.875)])
     assert tuples(validation.quality(predictions.filter("won = 1"))) == [(2, 0.5, None)]
+
+
+def test_the_roc_area_is_exact_on_many_rows(spark):
+    random = np.random.default_rng(0)
+    chances = random.random(20_000)
+    won = random.random(20_000) < chances
+    exact = np.sort(chances[~won]).searchsorted(chances[won]).mean() / (~won).sum()
+    values = list(zip(won.astype(int).tolist(), chances.tolist()))
+    area = validation.area_under_roc(frame(spark, values, "won int, win_probability double"))
+    assert area == pytest.approx(exact, abs=1e-12)
+
+
+def test_the_telling_feature_ranks_first_and_a_constant_one_gets_nothing(plays):
+    flat = plays.withColumn("min_acc", F.lit(1.0))
+    labelled = labels.with_outcomes(flat, judged(flat, "max_acc > 11"))
+    ranking = validation.feature_importance(labelled)
+    assert tuples(ranking.filter("place = 1"), "feature") == [("max_acc",)]
+    assert tuples(ranking.filter("feature = 'min_acc'"), "importance", "place") == [(0.0, 6)]
+
+
+def test_junk_labels_make_one_class_that_is_never_predicted(plays):
+    kind = "CASE WHEN mean_vel < 15 THEN 'run' WHEN mean_vel < 30 THEN 'pass' ELSE play_id END"
+    verdicts = plays.selectExpr(*PLAY, f"{kind} AS play_type")
+    typed = play_types.predict_types(plays, verdicts, max_types=2)
+    assert set(tuples(typed, "predicted_type")) == {("run",), ("pass",)}
+    assert typed.filter("predicted_type = play_type").count() >= 28
+
+
+@pytest.mark.parametrize("routes", [1, 3])
+def test_fewer_routes_than_families_are_clustered(spark, routes):
+    ticks = [(n, tick) for n in range(routes) for tick in range(5)]
+    steps = [sample(f"wr_{n}", 200 * tick, x_coord=1.0 * n * tick) for n, tick in ticks]
+    families = scouting.route_families(silver.samples(bronze(spark, *steps)))
+    assert tuples(families, "end_depth") == [(4.0 * n,) for n in range(routes)]
+
+
+def test_a_candidate_is_served_only_if_it_does_better_on_unseen_plays(warehouse, plays):
+    history, live = plays.filter("mean_vel < 3").withColumn("game_id", F.lit("old")), plays
+    verdicts = judged(history.union(live))
+    for promoted, served in [(True, "candidate_probability"), (False, "current_probability")]:
+        trial = scoring.challenge(warehouse, history, live, verdicts)
+        assert set(tuples(trial, "promoted")) == {(promoted,)}
+        assert tuples(trial, "play_id", "served_probability") == tuples(trial, "play_id", served)
+    assert tuples(warehouse.read(scoring.MODEL_TRIALS), "promoted") == [(False,), (True,)]

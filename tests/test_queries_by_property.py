@@ -82,10 +82,11 @@ def test_evolved_columns_account_for_every_value(result, folder):
         row["field_name"] for row in stated(folder, "landed_members") if row["type"] != "NULL"
     )
     unfit_for_a_column = {"", "Game_Id"}
-    assert {row["field_name"] for row in result} == {*given, *TELEMETRY_TYPES} - unfit_for_a_column
+    assert {row["field_name"] for row in result} == {*given, *TELEMETRY_TYPES}
     for row in result:
         assert row["filled_rows"] + row["rescued_rows"] == given[row["field_name"]]
-        assert row["added"] == (row["field_name"] not in TELEMETRY_TYPES)
+        assert (row["data_type"] is None) == (row["field_name"] in unfit_for_a_column)
+        assert row["added"] == (row["field_name"] not in {*TELEMETRY_TYPES, *unfit_for_a_column})
 
 
 @on("broker_live_subscription", *EVERYWHERE)
@@ -328,6 +329,23 @@ def test_a_model_of_history_tells_live_wins_from_losses(result, folder):
     assert roc_area(result, folder, "ml_win_probability_pct") >= 0.75
 
 
+@on("win_model_retraining", "large", "awkward", "empty")
+def test_the_model_with_the_lower_held_out_error_scores_the_new_plays(result, folder):
+    known = set(map(play_of, ask_duckdb(folder, "SELECT game_id, play_id FROM tracking_bronze")))
+    labels = {play: row["won"] for play, row in verdicts(folder).items()}
+    new = set(map(play_of, stated(folder, "live_samples"))) - known
+    expected = [(*play, labels.get(play), play in labels and is_held_out(play)) for play in new]
+    assert_same(picked(result, *PLAY, "won", "held_out"), expected)
+    errors = {
+        name: sum((row[name] - row["won"]) ** 2 for row in result if row["held_out"])
+        for name in ("current_probability", "candidate_probability")
+    }
+    best = min(errors, key=errors.get)
+    for row in result:
+        assert (row["promoted"], row["served_probability"]) == (best[:9] == "candidate", row[best])
+    assert not result or all(roc_area(result, folder, name) >= 0.75 for name in errors)
+
+
 @on(["similar_plays", "play_win_tier_calibration"], "empty")
 def test_nothing_in_gives_nothing_out(result):
     assert result == []

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame
-from tests.support import assert_same, physical_plan, stated, tuples
+from tests.support import assert_same, physical_plan, rows_read, stated, tuples
 from yardlake.jobs import refresh
 from yardlake.operators import groups, joins
-from yardlake.plans import separation
+from yardlake.plans import gold, separation
 from yardlake.queries import entry_points
 from yardlake.queries.inputs import Inputs
+from yardlake.schema import APPEARANCE, PLAY
 from yardlake.storage.tables import TableSpec
+from yardlake.streaming import cleaning
 
 
 @pytest.fixture
@@ -63,7 +65,7 @@ def test_a_group_with_a_third_of_the_rows_is_never_brought_together(spark):
     assert not shuffle_keys(physical_plan(groups.colocated(skewed, ["k"])))
 
 
-def test_a_census_that_overcounts_sends_no_group_the_long_way(spark):
+def test_a_bound_that_overcounts_sends_no_group_the_long_way(spark):
     rows = frame(spark, [(None,), (None,), (1,)], "k int")
 
     def ways(limit):
@@ -73,7 +75,7 @@ def test_a_census_that_overcounts_sends_no_group_the_long_way(spark):
             limit,
             small=lambda part: part.withColumn("way", F.lit("small")),
             large=lambda part: part.withColumn("way", F.lit("large")),
-            census=rows.union(rows),
+            at_most=4,
         )
 
     assert tuples(ways(2).distinct()) == [(None, "small"), (1, "small")]
@@ -88,6 +90,47 @@ def test_the_matchup_report_reads_only_what_it_needs(plan_of):
     assert not re.search("Python|NestedLoop|Cartesian", plan)
 
 
+def test_the_matchup_report_scans_bronze_twice_in_all(spark, archives):
+    folder = archives["medium"]
+    size = Inputs(spark, folder).history().count()
+    report = entry_points()["matchup_top10"]
+    assert rows_read(spark, lambda: report(spark, folder).collect()) < 2.2 * size
+
+
+def test_silver_takes_one_pass_for_statistics_and_one_for_its_rows(spark, warehouse, archives):
+    history = Inputs(spark, archives["small"]).history()
+    read = rows_read(spark, lambda: refresh.refresh_silver(warehouse, history))
+    assert read == 2 * history.count()
+
+
+def test_one_games_facts_read_no_other_game(spark, warehouse, archives, configure, tmp_path):
+    history = Inputs(spark, archives["small"]).history()
+    history.write.partitionBy("game_id").parquet(str(tmp_path / "tracking_bronze.parquet"))
+    game, size = tuples(history.filter("game_id IS NOT NULL").groupBy("game_id").count())[-1]
+    configure("spark.yardlake.game_id", game)
+
+    def run():
+        entry_points()["fact_separation_one_game"](spark, str(tmp_path))
+
+    assert rows_read(spark, run) <= 4 * size
+    refresh.refresh_silver(warehouse, history)
+    configure("spark.yardlake.warehouse", warehouse.root)
+    assert rows_read(spark, run) <= 2 * size
+
+
+@pytest.mark.parametrize(
+    ("nest", "key"), [(gold.player_features, APPEARANCE), (gold.play_trajectories, PLAY)]
+)
+def test_ordinary_histories_take_one_shuffle(spark, warehouse, archives, nest, key):
+    stored = refresh.refresh_silver(warehouse, Inputs(spark, archives["small"]).history()).read()
+    assert len(shuffle_keys(physical_plan(nest(groups.colocated(stored, key))))) == 1
+
+
+def test_live_silver_thins_out_resends_before_the_shuffle(spark, archives):
+    plan = physical_plan(cleaning.timely_samples(Inputs(spark, archives["small"]).history()))
+    assert re.search(r"Exchange(.|\n)*WindowGroupLimit .* Partial", plan)
+
+
 def test_one_games_facts_scan_one_partition(spark, warehouse, archives):
     stored = refresh.refresh_silver(warehouse, Inputs(spark, archives["small"]).history()).read()
     plan = physical_plan(separation.separation_facts(stored, game="g1"))
@@ -100,7 +143,7 @@ def test_a_hot_partition_is_written_by_many_tasks_and_the_others_by_one(spark, w
         f"if(id % 3 = 0, {hot}, string(id % 31)) AS game", "xxhash64(id) AS id"
     )
     table = warehouse.table(TableSpec("tracks", "silver", "A table for tests.", "game", ("id",)))
-    stored = table.replace(rows, layout=table.balanced(census=rows)).read("file")
+    stored = table.replace(rows, sizes=groups.value_sizes(rows, "game")).read("file")
     files = stored.groupBy("game", "file").count()
     assert files.filter(f"NOT game <=> {hot}").count() == 31
     sizes = [size for (size,) in tuples(files.filter(f"game <=> {hot}"), "count")]
@@ -111,7 +154,7 @@ def test_a_small_upsert_costs_readers_no_shuffle_of_the_table(spark, warehouse,
     configure("spark.sql.autoBroadcastJoinThreshold", "50k")
     table = warehouse.table(TableSpec("numbers", "gold", "A table for tests.", key=("id",)))
     table.replace(spark.range(200_000)).upsert(spark.range(3))
-    assert re.search("BroadcastHashJoin .* LeftAnti", physical_plan(table.read()))
+    assert not re.search("Join|Exchange", physical_plan(table.read()))
 
 
 def test_only_rows_measured_as_small_are_broadcast(spark, configure, monkeypatch):

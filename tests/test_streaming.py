@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import rows
-from tests.rows import KICKOFF_MS, instant, sample
-from tests.support import assert_same, records, stated, tuples
+from tests.rows import KICKOFF_MS, corner, frame, instant, sample
+from tests.support import assert_same, md5, records, rows_read, stated, tuples
+from yardlake.analytics.matchups import MATCHUP_MEAN, MATCHUP_PLAYS
 from yardlake.jobs import medallion
-from yardlake.jobs.medallion import LANDED_ROUTE, TOPIC_ROUTE
+from yardlake.jobs.medallion import LANDED_ROUTE, STAR_ROUTE, TOPIC_ROUTE
 from yardlake.ml import features, win
 from yardlake.plans import bronze, gold, silver
+from yardlake.queries import ingestion
 from yardlake.queries.inputs import TOPIC, VERDICTS, Inputs
-from yardlake.schema import MS_PER_HOUR
-from yardlake.sources import landing, replay
+from yardlake.schema import MS_PER_DAY, MS_PER_HOUR
+from yardlake.sources import broker, landing, replay
 from yardlake.storage.warehouse import Warehouse
 from yardlake.streaming import cleaning, ingest, live_view, monitoring, views
 
@@ -31,10 +35,10 @@ TOPIC_VIEWS = {
     "stream_separation": lambda place, _: views.receiver_separation(place),
     "stream_player_latest_state": lambda place, _: views.latest_state(place),
     "stream_heart_rate_alerts": lambda place, inputs: views.heart_rate_alerts(
-        place, inputs.players()
+        place, inputs.players
     ),
     "stream_matchup_leaderboard": lambda place, inputs: views.matchup_leaderboard(
-        place, inputs.players(), inputs.plays()
+        place, inputs.players, inputs.plays
     ),
 }
 
@@ -109,7 +113,7 @@ def test_a_late_sample_joins_two_sessions_even_if_its_batch_is_interrupted(wareh
         view.start(stream).awaitTermination()
     view.start(stream).awaitTermination()
     assert tuples(view.read(), "samples") == [(3,)]
-    assert view.log.read().count() == 3
+    assert live_view.log_of([view]).read().count() == 3
 
 
 def test_a_view_keeps_up_while_it_runs(warehouse):
@@ -124,20 +128,68 @@ def test_a_view_keeps_up_while_it_runs(warehouse):
     assert tuples(view.read(), "player_id", "x_coord") == [("11_Arlo", 0.0), ("other", 1.0)]
 
 
-def test_live_silver_counts_refusals_forgets_old_keys_and_still_repeats_nothing(warehouse):
-    def run(*samples):
+def test_live_silver_counts_refusals_over_restarts_and_repeats_nothing_without_state(warehouse):
+    too_late = sample(at=200, kafka_timestamp=instant(KICKOFF_MS + 201 + MS_PER_HOUR))
+    batches = [
+        (sample(speed_mph=-1.0), sample(), sample(), too_late),
+        (sample(), sample(at=MS_PER_DAY)),
+        (too_late, too_late),
+        (sample(ingested_at=instant(KICKOFF_MS + MS_PER_DAY)),),
+    ]
+    for samples in batches:
         running = cleaning.start_live_silver(post(warehouse, *samples), warehouse)
         running.awaitTermination()
-        return running
+        assert running.lastProgress.stateOperators == []
+    assert cleaning.refused_as_late(warehouse) == 3
+    stored = warehouse.read(cleaning.LIVE_SILVER)
+    assert tuples(stored, "event_ms") == [(KICKOFF_MS,), (KICKOFF_MS + MS_PER_DAY,)]
 
-    too_late = sample(at=200, kafka_timestamp=instant(KICKOFF_MS + 201 + MS_PER_HOUR))
-    assert cleaning.refused_as_late(run(sample(speed_mph=-1.0), sample(), sample(), too_late)) == 1
 
-    next_day = 24 * MS_PER_HOUR
-    assert run(sample(), sample(at=next_day)).lastProgress.stateOperators[0].numRowsTotal == 1
-    run(sample(ingested_at=instant(KICKOFF_MS + next_day)))
-    stored = warehouse.read(cleaning.LIVE_SILVER)
-    assert tuples(stored, "event_ms") == [(KICKOFF_MS,), (KICKOFF_MS + next_day,)]
+def test_a_play_listed_after_its_samples_reaches_the_running_leaderboard(spark, warehouse):
+    names = [(md5(player), player, "AAA") for player in ("11_Arlo", "cb")]
+    players, listed = frame(spark, names, "player_sk string, full_name string, team string"), [1]
+
+    def plays():
+        return frame(spark, [(md5(f"g1||play_{number}"),) for number in listed], "play_sk string")
+
+    second_play = sample(play_id="play_2"), corner("cb", 6.0, play_id="play_2")
+    stream = post(warehouse, sample(), corner("cb", 2.0), *second_play)
+    running = views.matchup_leaderboard(warehouse, lambda: players, plays).start(stream, "1 second")
+    try:
+        running.processAllAvailable()
+        assert tuples(warehouse.read(views.LEADERBOARD), MATCHUP_PLAYS, MATCHUP_MEAN) == [(1, 2.0)]
+        listed.append(2)
+        post(warehouse, sample(game_id="g2"), first_offset=4)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(warehouse.read(views.LEADERBOARD), MATCHUP_PLAYS, MATCHUP_MEAN) == [(2, 4.0)]
+
+
+def test_a_second_subscription_resumes_from_the_first(spark, warehouse, configure, monkeypatch):
+    configure("spark.yardlake.broker_servers", "made-up-for-the-test:9092")
+    with pytest.raises(ValueError, match="warehouse"):
+        ingestion.broker_live_subscription(spark, "")
+    configure("spark.yardlake.warehouse", warehouse.root)
+    for offset in (0, 5):
+        record = rows.topic(spark, b"{}", first_offset=offset)
+        files = replay.post_records(record, warehouse.path("in"))
+        monkeypatch.setattr(broker, "subscribe", Mock(return_value=files))
+        report = ingestion.broker_live_subscription(spark, "")
+    assert tuples(report, "messages", "lost_messages") == [(2, 4)]
+
+
+def test_the_rows_read_for_a_batch_do_not_grow_with_history(spark, warehouse):
+    def rows_read_for(week):
+        fields = {"game_id": f"game_{week}", "at": 7 * week * MS_PER_DAY}
+        duel = sample(**fields), corner("cb", 1.0, **fields)
+        values = (rows.as_json(one).encode() for one in duel)
+        records = rows.topic(spark, *values, first_offset=2 * week)
+        stream = replay.post_records(records, warehouse.path("in"))
+        return rows_read(spark, lambda: STAR_ROUTE.start(stream, warehouse).awaitTermination())
+
+    _, *merging = map(rows_read_for, range(4))
+    assert len(set(merging)) == 1
 
 
 def test_a_route_interrupted_between_silver_and_gold_catches_up(spark, warehouse, monkeypatch):
@@ -148,7 +200,7 @@ def test_a_route_interrupted_between_silver_and_gold_catches_up(spark, warehouse
     TOPIC_ROUTE.start(send(0), warehouse).awaitTermination()
     stream = send(1, at=200, speed_mph=20.0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(medallion, "rebuild_touched", crash)
+        patch.setattr(medallion, "concurrently", crash)
         TOPIC_ROUTE.start(stream, warehouse).awaitTermination()
     TOPIC_ROUTE.start(stream, warehouse).awaitTermination()
     assert warehouse.read(bronze.TOPIC_BRONZE).count() == 2
@@ -178,7 +230,7 @@ def test_each_landed_file_is_read_once_and_an_idle_run_writes_nothing(warehouse,
     assert files == [("a.json",), ("b 1+1.json",)]
     tracking = LANDED_ROUTE.table(warehouse, silver.SILVER_TRACKING)
     assert tuples(tracking.read(), "source_file", "speed_mph") == [("a.json", 1.0)]
-    assert tracking.version().number == 2
+    assert len(list(Path(tracking.path).glob("*.json"))) == 2
 
 
 def test_a_new_field_becomes_a_column_and_keeps_its_type(warehouse, land):
@@ -192,3 +244,24 @@ def test_a_new_field_becomes_a_column_and_keeps_its_type(warehouse, land):
         (KICKOFF_MS + 1, 80, None),
         (KICKOFF_MS + 2, None, '{"battery_pct":"low"}'),
     ]
+
+
+def test_an_integer_column_widens_without_rewriting_earlier_files(warehouse, land):
+    for number, level in enumerate([80, 79.5, 3]):
+        stream = land(f"{number}.json", sample(battery_pct=level))
+        ingest.start_landed_ingest(stream, warehouse, evolve=True).awaitTermination()
+    table = warehouse.table(bronze.LANDED_BRONZE)
+    assert [kind for name, kind in table.read().dtypes if "battery" in name] == ["double"]
+    assert tuples(table.read(), "battery_pct") == [(3.0,), (79.5,), (80.0,)]
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 3
+
+
+def test_any_number_of_fields_with_any_names_evolve_or_are_reported(spark, tmp_path):
+    fit = [*(f"sensor_{number}" for number in range(300)), "gps-fix", "señal", "_seq", "a.b, `c'"]
+    unfit = ["TEAM", "_batch"]
+    line = json.dumps(sample(**dict.fromkeys(fit + unfit, 1)))
+    rows.lines(spark, line).write.parquet(str(tmp_path / "landed_lines.parquet"))
+    report = ingestion.landed_schema_evolution(spark, str(tmp_path))
+    usage = {name: tuple(found) for name, *found in tuples(report)}
+    assert {usage[name] for name in fit} == {("bigint", 1, 0, True)}
+    assert {usage[name] for name in unfit} == {(None, 0, 1, False)}

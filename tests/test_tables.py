@@ -5,18 +5,19 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.awkward import GAME_IDS
 from tests.rows import frame
-from tests.support import assert_same, tuples
+from tests.support import assert_same, physical_plan, rows_read, tuples
 from yardlake.operators.quality import Rule
 from yardlake.storage import scratch
+from yardlake.storage.catalog import ExternalTable
 from yardlake.storage.tables import TableSpec
 
-SPEC = TableSpec(
-    "scores", "silver", "A table for tests.", "game", ("game", "k"), (Rule("positive", "v > 0"),)
-)
+RULES = (Rule("positive", "v > 0"),)
+SPEC = TableSpec("scores", "silver", "A table for tests.", "game", ("game", "k"), RULES, "k div 10")
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def test_a_failed_write_changes_nothing(table, rows):
     with pytest.raises(Exception, match="lost"):
         table.replace(poisoned)
     assert tuples(table.read()) == [("a", 1, 1)]
-    assert tuples(table.append(rows(("c", 3, 3))).read()) == [("a", 1, 1), ("c", 3, 3)]
+    assert tuples(table.append(rows(("c", 3, 3)), 0).read()) == [("a", 1, 1), ("c", 3, 3)]
 
 
 def test_an_empty_table_keeps_its_columns(table, rows):
@@ -65,8 +66,8 @@ def test_a_replayed_batch_is_appended_once(table, rows):
     for batch_id in (0, 1, 1, 2, 3, 4, 4):
         table.append(rows(("a", batch_id, 1)), batch_id)
     assert tuples(table.read(), "k") == [(k,) for k in range(5)]
-    assert [version.number for version in table.versions()] == [5, 4, 3, 2, 1]
-    assert tuples(table.last_batch()) == [("a", 4, 1)]
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 5
+    assert tuples(table.read_batch(4)) == [("a", 4, 1)]
     with pytest.raises(ValueError, match="ahead"):
         table.append(rows(), 0)
 
@@ -91,18 +92,65 @@ def test_an_upsert_needs_a_key(warehouse, rows):
         warehouse.table(replace(SPEC, key=())).upsert(rows())
 
 
-def test_a_rewrite_that_is_overtaken_fails_instead_of_losing_rows(table, rows):
-    def overtaken(stored):
-        table.append(rows(("b", 2, 2)))
-        return stored
+def test_an_upsert_rewrites_only_the_parts_of_its_keys(table, rows):
+    table.replace(rows(("a", 1, 1), ("a", 2, 1), ("a", 11, 1), ("b", 1, 1)), split=True)
+    before = set(tuples(table.read("file"), "game", "k", "file"))
+    after = set(tuples(table.upsert(rows(("a", 1, 2))).read("file"), "game", "k", "file"))
+    assert sorted(row[:2] for row in before & after) == [("a", 11), ("b", 1)]
 
-    with pytest.raises(FileExistsError):
-        table.replace(rows(("a", 1, 1))).rewrite(overtaken)
-    assert tuples(table.read()) == [("a", 1, 1), ("b", 2, 2)]
+
+def test_after_twenty_merges_a_game_is_read_by_a_plain_scan_of_its_own_rows(spark, table, rows):
+    table.replace(rows(*((game, k, 1) for game in "abc" for k in range(30))))
+    for merge in range(20):
+        table.upsert(rows(("a", merge, 2), ("b", merge, 2)))
+    game = table.read().filter("game = 'a'")
+    assert not any(step in physical_plan(game) for step in ("Join", "Exchange"))
+    assert rows_read(spark, game.collect) == 30
+    assert tuples(game) == [("a", k, 2 if k < 20 else 1) for k in range(30)]
+
+
+def test_an_upsert_interrupted_between_its_partitions_is_finished_by_a_rerun(
+    table, rows, monkeypatch
+):
+    table.replace(rows(("a", 1, 1), ("a", 11, 1), ("b", 1, 1)))
+    changes = rows(("a", 1, 2), ("c", 1, 2))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(ExternalTable, "repoint", Mock(side_effect=OSError("power cut")))
+        table.upsert(changes)
+    expected = [("a", 1, 2), ("a", 11, 1), ("b", 1, 1), ("c", 1, 2)]
+    assert tuples(table.upsert(changes).read()) == expected
+
+
+def test_a_catalog_that_has_forgotten_a_table_finds_it_again(table, rows):
+    table.replace(rows(("a", 1, 1), ("a", 11, 1), ("é", 1, 1), (None, 1, 1)))
+    table.upsert(rows(("a", 1, 2)), replacing=rows(("a", 1, 0), (None, 1, 0)))
+    table.append(rows(("b", 1, 1)), 7)
+    while known := table._generations():
+        known[0].drop()
+    table.append(rows(("b", 1, 1)), 7)
+    assert tuples(table.read()) == [("a", 1, 2), ("a", 11, 1), ("b", 1, 1), ("é", 1, 1)]
+
+
+def test_sql_users_see_exact_ids_and_every_write(spark, warehouse, rows):
+    table = replace(warehouse, database="published").table(SPEC)
+    table.replace(rows(("gone", 1, 1))).replace(rows(*((game, 1, 1) for game in GAME_IDS)))
+    table.upsert(rows(("one game é", 1, 2), ("", 1, 2)))
+    assert_same(spark.table("published.scores"), table.read())
+    asked = spark.sql("SELECT v FROM published.scores WHERE game IN ('one game é', '', 'gone')")
+    assert tuples(asked) == [(2,), (2,)]
+    assert spark.catalog.getTable("published.scores").description == SPEC.comment
+
+
+def test_publishing_never_drops_somebody_elses_table(spark, warehouse, rows):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(1).write.saveAsTable("occupied.scores")
+    with pytest.raises(AnalysisException, match="VIEW"):
+        replace(warehouse, database="occupied").table(SPEC).replace(rows())
+    assert spark.table("occupied.scores").count() == 1
 
 
 def test_every_write_records_what_the_rules_found(warehouse, table, rows):
-    table.replace(rows(("a", 1, 1), ("a", 2, None))).append(rows(("a", 3, -1)))
+    table.replace(rows(("a", 1, 1), ("a", 2, None))).append(rows(("a", 3, -1)), 0)
     assert tuples(table.read()) == [("a", 1, 1)]
     assert tuples(warehouse.rule_history()) == [
         ("scores", 1, "positive", "drop", 1, 1),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardlake.functions.keys import all_present, surrogate_key
+from yardlake.functions.quoting import sql_name
 from yardlake.operators.joins import union_all
 from yardlake.operators.quality import admitted
 from yardlake.operators.ranks import histogram, values_at
@@ -146,3 +147,34 @@ def roster_mismatches(samples: DataFrame, players: DataFrame) -> DataFrame:
         .groupBy("player_id", "attribute", "telemetry_value", "dimension_value")
         .agg(F.sum("count").alias("samples"), F.count_distinct("game_id").alias("games"))
     )
+
+
+def game_overview(spark: SparkSession, database: str) -> DataFrame:
+    """What the published star schema holds of each game, asked in plain SQL by table name."""
+    star = sql_name(database)
+    return spark.sql(
+        f"""WITH reported AS (
+            SELECT game_id, separation_yards FROM {star}.platinum_fact_separation
+            WHERE play_sk IN (SELECT play_sk FROM {star}.gold_dim_play)
+                AND offensive_player_sk IN (SELECT player_sk FROM {star}.gold_dim_player)
+                AND defensive_player_sk IN (SELECT player_sk FROM {star}.gold_dim_player)
+        ), entries (game_id, kind, value) AS (
+            SELECT game_id, 'reported', separation_yards FROM reported
+            UNION ALL SELECT game_id, 'game', season FROM {star}.gold_dim_game
+            UNION ALL SELECT game_id, 'play', NULL FROM {star}.gold_dim_play
+            UNION ALL SELECT game_id, 'sample', NULL FROM {star}.silver_player_tracking
+            UNION ALL SELECT game_id, 'features', NULL FROM {star}.gold_player_realtime_features
+            UNION ALL SELECT game_id, 'trajectory', NULL FROM {star}.gold_play_trajectory
+            UNION ALL SELECT game_id, 'fact', NULL FROM {star}.platinum_fact_separation
+        )
+        SELECT game_id,
+            int(max(value) FILTER (WHERE kind = 'game')) AS season,
+            count_if(kind = 'sample') AS samples,
+            count_if(kind = 'features') AS feature_rows,
+            count_if(kind = 'trajectory') AS trajectory_rows,
+            count_if(kind = 'fact') AS facts,
+            count_if(kind = 'play') AS listed_plays,
+            count_if(kind = 'reported') AS reported_facts,
+            avg(value) FILTER (WHERE kind = 'reported') AS mean_separation
+        FROM entries GROUP BY game_id"""
+    )

@@ -71,13 +71,13 @@ def assignments(separations: DataFrame) -> DataFrame:
 
 
 def quarterback_pressure(
-    samples: DataFrame, census: DataFrame | None = None, yards: float = PRESSURE_YARDS
+    samples: DataFrame, at_most: int | None = None, yards: float = PRESSURE_YARDS
 ) -> DataFrame:
     """How soon and for how many ticks an opponent came within ``yards`` of the quarterback."""
     time = F.col("event_ms")
     pressured = comparable(F.col("distance_yards")) <= yards
     return (
-        nearest_of_other_team(samples.filter(in_play()), QUARTERBACK, census)
+        nearest_of_other_team(samples.filter(in_play()), QUARTERBACK, at_most)
         .groupBy(*TRACK)
         .agg(
             F.count("*").alias("ticks"),
@@ -89,7 +89,7 @@ def quarterback_pressure(
 
 
 def corners_by_closeness(
-    samples: DataFrame, census: DataFrame | None = None, max_packed: int = MAX_PACKED_FRAME
+    samples: DataFrame, at_most: int | None = None, max_packed: int = MAX_PACKED_FRAME
 ) -> DataFrame:
     """For each receiver sample, the cornerbacks of the same tick ranked by distance.
 
@@ -140,5 +140,5 @@ def corners_by_closeness(
         max_packed,
         small=lambda rows: ranked(side_by_side(rows)),
         large=lambda rows: ranked(in_lanes(rows)),
-        census=census,
+        at_most=at_most,
     )

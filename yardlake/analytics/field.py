@@ -80,7 +80,7 @@ def formations(samples: DataFrame) -> DataFrame:
 
 def pileups(
     samples: DataFrame,
-    census: DataFrame | None = None,
+    at_most: int | None = None,
     contact: float = CONTACT_YARDS,
     min_players: int = 3,
 ) -> DataFrame:
@@ -89,7 +89,7 @@ def pileups(
         *TICK, "player_id AS id", "x_coord AS x", "y_coord AS y", "team AS tag"
     )
     return (
-        touching_clusters(points, TICK, contact, census)
+        touching_clusters(points, TICK, contact, at_most)
         .groupBy(*TICK, F.col("cluster").alias("first_player_id"))
         .agg(
             F.count("*").alias("players"),

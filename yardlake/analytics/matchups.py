@@ -19,6 +19,7 @@ from yardlake.operators.ranks import histogram, values_at, with_rank
 from yardlake.plans.dimensions import PLAUSIBLE_HEIGHT
 from yardlake.plans.player_versions import with_version_of_the_day
 from yardlake.storage.scratch import checkpoint
+from yardlake.storage.tables import TableSpec
 
 RECEIVER_KEY = "offensive_player_sk"
 DEFENDER_KEY = "defensive_player_sk"
@@ -28,6 +29,8 @@ MATCHUP = ("receptor_ofensivo", "equipo", "esquinero_defensor")
 MATCHUP_MEAN = "promedio_separacion_yardas"
 MATCHUP_PLAYS = "total_jugadas_analizadas"
 
+MATCHUP_REPORT = TableSpec("gold_matchups", "gold", "Every named matchup, the ten widest marked.")
+
 
 def duels(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per play, receiver and defender (and ``by``): summed ``yards`` over ``fact_rows`` facts."""
@@ -40,30 +43,39 @@ def in_listed_plays(rows: DataFrame, plays: DataFrame) -> DataFrame:
     return rows.join(plays, "play_sk", "left_semi")
 
 
-def matchup_totals(
-    duel_rows: DataFrame, players: DataFrame, plays: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
+def matchup_totals(duel_rows: DataFrame, players: DataFrame, plays: DataFrame) -> DataFrame:
     """Duels added up by the players' names, so namesakes merge."""
     receiver, team, defender = MATCHUP
     return (
         in_listed_plays(duel_rows, plays)
         .join(_in_role(players, RECEIVER_KEY, full_name=receiver, team=team), RECEIVER_KEY)
         .join(_in_role(players, DEFENDER_KEY, full_name=defender), DEFENDER_KEY)
-        .groupBy(*by, *MATCHUP)
+        .groupBy(*MATCHUP)
         .agg(_total("yards"), _total("fact_rows"), _plays())
     )
 
 
 def leaderboard(totals: DataFrame, min_plays: int | None = None, size: int = 10) -> DataFrame:
-    """The widest matchups. A matchup may have several rows of totals, on different plays."""
-    report = totals.groupBy(*MATCHUP).agg(
-        F.round(_mean(), 2).alias(MATCHUP_MEAN), F.sum("plays").alias(MATCHUP_PLAYS)
-    )
+    """The widest of the ``matchup_totals``."""
+    report = totals.select(*MATCHUP, *_reported())
     if min_plays is not None:
         report = report.filter(F.col(MATCHUP_PLAYS) >= min_plays)
     return report.orderBy(F.desc(MATCHUP_MEAN), *nulls_last(MATCHUP)).limit(size)
 
 
+def all_matchups(facts: DataFrame, players: DataFrame, plays: DataFrame) -> DataFrame:
+    """Every matchup with its facts and unrounded mean, and whether it is among the ten widest."""
+    totals = checkpoint(matchup_totals(duels(facts), players, plays))
+    widest = leaderboard(totals).select(*MATCHUP, F.lit(True).alias("in_top10"))
+    return join_null_safe(totals, F.broadcast(widest), MATCHUP, "left").select(
+        *MATCHUP,
+        *_reported(),
+        F.col("fact_rows").alias("facts"),
+        F.expr("yards / fact_rows AS mean_separation"),
+        F.col("in_top10").isNotNull().alias("in_top10"),
+    )
+
+
 def widest_matchups(
     facts: DataFrame,
     players: DataFrame,
@@ -203,6 +215,11 @@ def corner_ranking(
     return with_rank(checkpoint(in_league), ["team"], "mean_separation", "team_rank")
 
 
+def _reported() -> list[Column]:
+    mean = F.round(F.col("yards") / F.col("fact_rows"), 2)
+    return [mean.alias(MATCHUP_MEAN), F.col("plays").alias(MATCHUP_PLAYS)]
+
+
 def _in_role(players: DataFrame, key: str, **renamed: str) -> DataFrame:
     """The player dimension under the column names of one of its two roles."""
     return players.select("player_sk", *renamed).toDF(key, *renamed.values())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardlake.analytics.matchups import widest_matchups
 from yardlake.jobs import maintenance, medallion, merges, refresh, scoring
 from yardlake.ml import win
-from yardlake.plans import bronze
+from yardlake.plans import bronze, silver
 from yardlake.plans.dimensions import DIMENSIONS, PLAYERS, PLAYS, Dimension
 from yardlake.plans.separation import SEPARATION_FACT
 from yardlake.queries import entry_points
@@ -23,7 +23,7 @@ from yardlake.sources import broker, catalogs, landing
 from yardlake.storage.tables import Table
 from yardlake.storage.warehouse import Warehouse
 from yardlake.streaming import cleaning, monitoring, views
-from yardlake.streaming.live_view import LiveView
+from yardlake.streaming.live_view import LiveView, start_views
 
 LIVE_VIEWS: dict[str, Callable[[Warehouse], LiveView]] = {
     "features": views.player_features,
@@ -31,15 +31,15 @@ LIVE_VIEWS: dict[str, Callable[[Warehouse], LiveView]] = {
     "speed": views.speed_windows,
     "sessions": views.activity_sessions,
     "separation": views.receiver_separation,
-    "alerts": lambda place: views.heart_rate_alerts(place, place.read(PLAYERS.gold)),
+    "alerts": lambda place: views.heart_rate_alerts(place, lambda: place.read(PLAYERS.gold)),
     "leaderboard": lambda place: views.matchup_leaderboard(
-        place, place.read(PLAYERS.gold), place.read(PLAYS.gold)
+        place, lambda: place.read(PLAYERS.gold), lambda: place.read(PLAYS.gold)
     ),
     "scores": lambda place: views.play_scores(place, scoring.stored_model(place)),
 }
 
-_STREAMS = ("topic", "landing", "clean", "monitor", "live")
-_REPORTS = ("infer", "refresh", "matchups", "score", "rules", "analyze", "query")
+_STREAMS = "topic landing routes clean monitor live".split()
+_REPORTS = "repair infer refresh matchups score rules analyze files sql query".split()
 
 
 @dataclass(frozen=True)
@@ -50,16 +50,29 @@ class Jobs:
     settings: Settings
     options: argparse.Namespace
 
+    def backfill(self) -> None:
+        """Start all layers from the archived history, for the topic job to continue them."""
+        medallion.STAR_ROUTE.backfill(self._inputs.history(), self._warehouse)
+
     def topic(self) -> None:
-        """Take new broker messages through bronze and silver to gold."""
-        route = medallion.TOPIC_ROUTE
-        route.start(self._records, self._warehouse, self.options.every).awaitTermination()
+        """Take new broker messages through bronze and silver to gold and the separation fact."""
+        medallion.STAR_ROUTE.start(self._records, self._warehouse, self._every).awaitTermination()
 
     def landing(self) -> None:
         """Take newly landed files through bronze and silver to gold."""
-        lines = landing.stream_lines(self.spark, self.settings.require("landing"))
         route = medallion.EVOLVING_ROUTE if self.options.evolve else medallion.LANDED_ROUTE
-        route.start(lines, self._warehouse, self.options.every).awaitTermination()
+        route.start(self._lines, self._warehouse, self._every).awaitTermination()
+
+    def routes(self) -> None:
+        """Take the topic and the landed files into one silver, and on to the matchup report."""
+        self.dimensions()
+        medallion.run_both_routes(self._records, self._lines, self._warehouse, self._every)
+
+    def repair(self) -> None:
+        """Win back the samples that quoted numbers have cost the file route."""
+        table = medallion.LANDED_ROUTE.table(self._warehouse, silver.SILVER_TRACKING)
+        samples = merges.replay_repairs(table, self._warehouse.read(bronze.LANDED_BRONZE))
+        self._deliver(samples.groupBy("outcome").count())
 
     def infer(self) -> None:
         """Infer the landed files' fields, and store them as the schema to start ingesting with."""
@@ -68,25 +81,27 @@ class Jobs:
 
     def clean(self) -> None:
         """Append each valid and timely sample of the topic to live silver, once."""
-        every = self.options.every
-        cleaning.start_live_silver(self._messages, self._warehouse, every).awaitTermination()
+        cleaning.start_live_silver(self._messages, self._warehouse, self._every).awaitTermination()
 
     def monitor(self) -> None:
         """Count the topic's messages and rule failures per minute."""
-        every = self.options.every
-        monitoring.start_feed_health(self._messages, self._warehouse, every).awaitTermination()
+        running = monitoring.start_feed_health(self._messages, self._warehouse, self._every)
+        running.awaitTermination()
 
     def live(self) -> None:
-        """Keep one of the live views current from the topic."""
-        view = LIVE_VIEWS[self.options.view](self._warehouse)
-        view.start(self._messages, self.options.every).awaitTermination()
+        """Keep some of the live views current from the topic."""
+        chosen = [LIVE_VIEWS[name](self._warehouse) for name in set(self.options.views)]
+        start_views(chosen, self._messages, self._every).awaitTermination()
+
+    def dimensions(self) -> None:
+        """Reload the game, play and player catalogs."""
+        for dimension in DIMENSIONS:
+            refresh.refresh_dimension(self._warehouse, dimension, self._catalog(dimension))
 
     def refresh(self) -> None:
         """Rebuild silver, gold, the dimensions and the separation fact."""
-        archived = self.settings.source is not None
-        history = self._inputs.history() if archived else self._warehouse.read(bronze.TOPIC_BRONZE)
         lists = {dimension.name: self._catalog(dimension) for dimension in DIMENSIONS}
-        tables = refresh.refresh_star_schema(self._warehouse, history, lists, self.settings)
+        tables = refresh.refresh_star_schema(self._warehouse, self._history, lists, self.settings)
         self._deliver(refresh.inventory(tables))
 
     def roster(self) -> None:
@@ -118,13 +133,17 @@ class Jobs:
         maintenance.compact(self._table, self.settings.cluster_columns)
 
     def analyze(self) -> None:
-        """Register a table in the catalog and record its statistics."""
-        self._deliver(maintenance.analyze(self._table, self.settings.database))
+        """Record a table's statistics in the catalog."""
+        self._deliver(maintenance.analyze(self._table))
+
+    def files(self) -> None:
+        """List the files that a table now consists of. Its other Parquet files can be removed."""
+        self._deliver(maintenance.data_files(self._table))
 
-    def expired(self) -> None:
-        """List a table's folders that have been out of use for a week."""
-        for folder in maintenance.expired_folders(self._table):
-            print(folder)
+    def sql(self) -> None:
+        """Run a SQL statement, which finds the warehouse's tables by name in the database."""
+        self._warehouse.publish()
+        self._deliver(self.spark.sql(self.options.statement))
 
     def query(self) -> None:
         """Run one of the ready-made queries on the archived inputs."""
@@ -133,7 +152,23 @@ class Jobs:
 
     @property
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.settings.require("warehouse"))
+        return Warehouse(self.spark, self.settings.require("warehouse"), self.settings.database)
+
+    @property
+    def _every(self) -> str | None:
+        return self.options.every or self.settings.every
+
+    @property
+    def _history(self) -> DataFrame:
+        """The stored bronze rows, of both routes if both have run, or else the archived ones."""
+        topic, backup = map(self._warehouse.table, (bronze.TOPIC_BRONZE, bronze.BACKUP_BRONZE))
+        if backup.exists():
+            return silver.unite_routes(topic.read(), backup.read())
+        return topic.read() if topic.exists() else self._inputs.history()
+
+    @property
+    def _lines(self) -> DataFrame:
+        return landing.stream_lines(self.spark, self.settings.require("landing"))
 
     @property
     def _inputs(self) -> Inputs:
@@ -182,7 +217,8 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     for name in _REPORTS:
         jobs[name].add_argument("--output", help="write the result to this new Parquet folder")
     jobs["landing"].add_argument("--evolve", action="store_true", help="make new fields columns")
-    jobs["live"].add_argument("view", choices=LIVE_VIEWS)
+    jobs["live"].add_argument("views", nargs="+", choices=LIVE_VIEWS)
+    jobs["sql"].add_argument("statement")
     jobs["query"].add_argument("name", choices=sorted(entry_points()), metavar="NAME")
     return parser.parse_args(arguments)
 

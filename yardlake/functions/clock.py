@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 GRAIN_MS = {"millisecond": 1, "second": 1000}
 SECONDS_PER_DAY = 86_400
+_PERIODS = 4096
 
 
 def floor_to(name: str, step: int) -> Column:
@@ -19,6 +20,11 @@ def period_number(name: str, length: int) -> Column:
     return F.expr(f"`{name}` div {length}")
 
 
+def period_sql(clock: str, length: int) -> str:
+    """SQL for the period of an integer expression. Numbers wrap, so wild clocks make few."""
+    return f"pmod({clock} div {length}, {_PERIODS})"
+
+
 def at_grain(name: str, grain: str) -> Column:
     """Epoch milliseconds cut down to the whole second or millisecond."""
     if grain not in GRAIN_MS:

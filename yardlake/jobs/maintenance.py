@@ -1,10 +1,8 @@
-"""Table upkeep: compaction, clustering, statistics and retention."""
+"""Table upkeep: compaction, clustering and statistics."""
 
 from __future__ import annotations
 
 import math
-import re
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,20 +10,17 @@ from pyspark.sql import functions as F
 
 from yardlake.operators.layout import with_z_order
 from yardlake.session import cores
-from yardlake.storage.files import Folder
-from yardlake.storage.tables import LOAD, Table
+from yardlake.storage.partitions import NULL_FOLDER
+from yardlake.storage.tables import Table
 
 TARGET_FILE_BYTES = 256 << 20
-RETENTION_HOURS = 168
-_MICROS_PER_HOUR = 3_600_000_000
 
 
 def data_files(table: Table) -> DataFrame:
-    """The ``path``, ``length`` and partition ``folder`` of the table's files; none is opened."""
-    folders = [table.folder(load) for load in table.version().loads]
-    files = table.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-    folder = F.regexp_extract("path", f"/{LOAD}=[0-9]+/[^/=]+=([^/]+)/[^/]+$", 1)
-    return files.select("path", "length", folder.alias("folder"))
+    """The ``path``, ``length`` and partition ``folder`` of the table's files. No row is decoded."""
+    folder = f"nvl({table.spec.partition_by or 'NULL'}, '{NULL_FOLDER}') AS folder"
+    file = ("_metadata.file_path AS path", "_metadata.file_size AS length")
+    return table.spark.table(table.files().name).selectExpr(*file, folder).distinct()
 
 
 def compact(
@@ -37,9 +32,9 @@ def compact(
 ) -> Table:
     """Rewrite a table, in place or ``into`` another, as few files sorted on ``cluster_by``.
 
-    Several columns are Z-ordered. Pending upserts are folded in, and readers see the old files
-    until the new ones are complete. A partition that fits in one file gets one; a larger one is
-    cut into ranges, and so is a single value that would overfill a file.
+    Several columns are Z-ordered. Parts and micro-batches are united, and readers see the old
+    files until the new ones are complete. A partition that fits in one file gets one; a larger one
+    is cut into ranges, and so is a single value that would overfill a file.
     """
     partition = (into or table).spec.partition_by
     if partition not in (None, table.spec.partition_by):
@@ -63,7 +58,7 @@ def compact(
             rows = rows.withColumn("_order", F.col(cluster_by[0]))
         keys, order = [F.col("_order"), tiebreak], ["_order"]
         if partition:
-            divisible = F.coalesce(partition, F.lit("__HIVE_DEFAULT_PARTITION__")).isin(large)
+            divisible = F.coalesce(partition, F.lit(NULL_FOLDER)).isin(large)
             keys = [F.col(partition), *(F.when(divisible, key) for key in keys)]
             order = [partition, *order]
         return rows.repartitionByRange(ranges, *keys).sortWithinPartitions(*order).drop("_order")
@@ -71,40 +66,9 @@ def compact(
     return into.replace(table.read(), layout=clustered) if into else table.rewrite(clustered)
 
 
-def register(table: Table, database: str) -> str:
-    """Make the table's current files a catalog table, for SQL users, and return its full name.
-
-    The catalog table is external, so the catalog never deletes its files. Register it again after
-    each refresh.
-    """
-    loads = table.version().loads
-    if len(loads) != 1:
-        raise ValueError(f"compact {table.spec.name} before registering it")
-    if not re.fullmatch(r"\w+", database):
-        raise ValueError(f"{database!r} is not a database name")
-    spark, spec = table.spark, table.spec
-    name = f"`{database}`.`{spec.name}`"
-    home = table.path.rsplit("/", 1)[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_sql_text(home)}")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and owns its data")
-        spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"`{one.name}` {one.dataType.simpleString()}" for one in table.schema())
-    partitioning = f"PARTITIONED BY (`{spec.partition_by}`)" if spec.partition_by else ""
-    spark.sql(
-        f"""CREATE TABLE {name} ({columns}) USING parquet {partitioning}
-        LOCATION {_sql_text(table.folder(loads[0]))} COMMENT {_sql_text(spec.comment)}
-        TBLPROPERTIES ('quality' = {_sql_text(spec.layer)})"""
-    )
-    if spec.partition_by:
-        spark.catalog.recoverPartitions(name)
-    return name
-
-
-def analyze(table: Table, database: str) -> DataFrame:
-    """Record the table's row count and size in the catalog, and read them back from there."""
-    name = register(table, database)
+def analyze(table: Table) -> DataFrame:
+    """Record the row count and size of the table's files in the catalog, and read them back."""
+    name = table.files().name
     table.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
     described = table.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
     return described.filter("col_name = 'Statistics'").select(
@@ -112,20 +76,3 @@ def analyze(table: Table, database: str) -> DataFrame:
         F.regexp_extract("data_type", "([0-9]+) rows", 1).cast("long").alias("row_count"),
         F.regexp_extract("data_type", "([0-9]+) bytes", 1).cast("long").alias("size_bytes"),
     )
-
-
-def expired_folders(table: Table, retention_hours: float = RETENTION_HOURS) -> list[str]:
-    """The folders that no reader of the last ``retention_hours`` can need. Nothing is deleted."""
-    cutoff = time.time_ns() // 1000 - retention_hours * _MICROS_PER_HOUR
-    needed = set()
-    for version in table.versions():
-        needed.update([*version.loads, version.batch_load])
-        if version.loads[-1] <= cutoff:
-            break
-    names = Folder(table.spark, table.path).names(f"{LOAD}=*")
-    loads = (int(name.partition("=")[2]) for name in names)
-    return [table.folder(load) for load in loads if load <= cutoff and load not in needed]
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

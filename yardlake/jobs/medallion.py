@@ -1,4 +1,4 @@
-"""A feed's whole way from arrival through bronze and silver to both gold tables."""
+"""A feed's whole way from arrival through bronze and silver to the gold tables and the fact."""
 
 from __future__ import annotations
 
@@ -9,49 +9,94 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from yardlake.jobs.merges import merge_silver
-from yardlake.plans import bronze, gold, silver
+from yardlake.analytics.matchups import MATCHUP_REPORT
+from yardlake.jobs import merges, refresh
+from yardlake.plans import bronze, gold, separation, silver
 from yardlake.session import concurrently
-from yardlake.storage.incremental import rebuild_touched
 from yardlake.storage.tables import Table, TableSpec
 from yardlake.storage.warehouse import Warehouse
 from yardlake.streaming import ingest, runner
 
-_GOLD = {gold.PLAYER_FEATURES: gold.player_features, gold.PLAY_TRAJECTORY: gold.play_trajectories}
-
 
 @dataclass(frozen=True)
 class Route:
-    """One way by which telemetry arrives. ``suffix`` keeps its tables apart from the other's."""
+    """One way by which telemetry arrives, and the tables ``derived`` from its silver.
+
+    ``suffix`` keeps its tables apart from those of another route.
+    """
 
     bronze: TableSpec
     append: Callable[[Warehouse, DataFrame, int], Table]
     copy_order: tuple[str, ...]
     suffix: str = ""
+    derived: tuple[TableSpec, ...] = (gold.PLAYER_FEATURES, gold.PLAY_TRAJECTORY)
 
     def table(self, warehouse: Warehouse, spec: TableSpec) -> Table:
         """This route's instance of a silver or gold table."""
         return warehouse.table(replace(spec, name=spec.name + self.suffix))
 
+    def backfill(self, history: DataFrame, warehouse: Warehouse) -> None:
+        """Start all layers from bronze rows of the past. Tables that exist are left alone."""
+        raw = warehouse.table(self.bronze)
+        if not raw.exists():
+            raw.replace(history, split=True)
+        self._propagate(warehouse, raw, history.limit(0))
+
     def start(
         self, feed: DataFrame, warehouse: Warehouse, every: str | None = None
     ) -> StreamingQuery:
         """Take every micro-batch through all layers, recomputing only the rows that it affects."""
-        raw = warehouse.table(self.bronze)
 
         def advance(batch: DataFrame, batch_id: int) -> None:
-            load = self.append(warehouse, batch, batch_id).last_batch()
-            tracking = self.table(warehouse, silver.SILVER_TRACKING)
-            samples = merge_silver(tracking, raw.read(), load, self.copy_order).read()
+            raw = self.append(warehouse, batch, batch_id)
+            self._propagate(warehouse, raw, raw.read_batch(batch_id))
+
+        return runner.start(feed, warehouse.table(self.bronze), advance, every)
 
-            def refresh(spec: TableSpec) -> Table:
-                return rebuild_touched(self.table(warehouse, spec), _GOLD[spec], samples, load)
+    def _propagate(self, warehouse: Warehouse, raw: Table, load: DataFrame) -> None:
+        tracking = self.table(warehouse, silver.SILVER_TRACKING)
+        merges.merge_silver(tracking, _rivals(raw, load, tracking), load, self.copy_order)
 
-            concurrently(warehouse.spark, refresh, _GOLD)
+        def follow(spec: TableSpec) -> Table:
+            return merges.FOLLOWERS[spec](self.table(warehouse, spec), tracking, load)
 
-        return runner.start(feed, raw, advance, every)
+        concurrently(warehouse.spark, follow, self.derived)
 
 
 TOPIC_ROUTE = Route(bronze.TOPIC_BRONZE, ingest.append_records, silver.TOPIC_ORDER)
+FACT_ROUTE = replace(TOPIC_ROUTE, derived=(separation.SEPARATION_FACT,))
+STAR_ROUTE = replace(TOPIC_ROUTE, derived=tuple(merges.FOLLOWERS))
 LANDED_ROUTE = Route(bronze.LANDED_BRONZE, ingest.append_lines, silver.FILE_ORDER, "_landed")
 EVOLVING_ROUTE = replace(LANDED_ROUTE, append=partial(ingest.append_lines, evolve=True))
+
+
+def run_both_routes(
+    records: DataFrame, lines: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> Table:
+    """Feed the topic and its file backup into one silver, and keep gold and the fact current.
+
+    The two are one stream with one checkpoint, so every table has a single writer. The matchup
+    report, which is returned, follows each batch with the stored dimensions as they are then. A run
+    without new rows still renews it, as the dimensions may have changed.
+    """
+    topic, backup = map(warehouse.table, (bronze.TOPIC_BRONZE, bronze.BACKUP_BRONZE))
+    tracking = warehouse.table(silver.SILVER_TRACKING)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        ingest.append_records(warehouse, batch.filter("route = 'topic'"), batch_id)
+        backup.append(bronze.decode_lines(batch.filter("route = 'files'")), batch_id)
+        load = silver.unite_routes(topic.read_batch(batch_id), backup.read_batch(batch_id))
+        history = silver.unite_routes(*(_rivals(raw, load, tracking) for raw in (topic, backup)))
+        merges.merge_star_schema(warehouse, history, load, silver.TWO_ROUTE_ORDER)
+        refresh.refresh_matchups(warehouse)
+
+    running = runner.start(silver.unite_routes(records, lines), topic, advance, every)
+    running.awaitTermination()
+    if tracking.exists() and not any(batch.numInputRows for batch in running.recentProgress):
+        refresh.refresh_matchups(warehouse)
+    return warehouse.table(MATCHUP_REPORT)
+
+
+def _rivals(raw: Table, load: DataFrame, tracking: Table) -> DataFrame:
+    """The bronze rows that a load's copies compete with, or all while silver is yet to be built."""
+    return raw.read_near(load) if tracking.exists() else raw.read()

@@ -1,7 +1,8 @@
 """Merging a load of late or resent rows into stored tables.
 
-``history`` is all of bronze so far, the ``load`` included. What a load touches is recomputed from
-the history, so after every merge a table equals a full rebuild, and merging twice does no harm.
+``history`` is all of bronze so far and ``tracking`` all of silver, the ``load`` of bronze rows
+included. What a load touches is recomputed from those, so after every merge a table equals a full
+rebuild, and merging twice does no harm.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardlake.functions.clock import at_grain
 from yardlake.functions.geometry import comparable
-from yardlake.operators.joins import prune_periods, restrict
-from yardlake.plans import gold, player_versions, separation, silver
-from yardlake.schema import MS_PER_HOUR, PLAY
+from yardlake.functions.keys import all_present
+from yardlake.operators.joins import join_null_safe, prune_periods, restrict
+from yardlake.plans import bronze, gold, player_versions, separation, silver
+from yardlake.schema import MS_PER_DAY, PLAY, RAW_SAMPLE, READINGS, SAMPLE
+from yardlake.session import concurrently
 from yardlake.storage.incremental import rebuild_touched
 from yardlake.storage.scratch import checkpoint
 from yardlake.storage.tables import Table
@@ -29,11 +33,53 @@ def merge_silver(
     Copies share their timestamp, so only the days that the load speaks of are read.
     """
     if table.exists():
-        history = prune_periods(history, load, "timestamp", 24 * MS_PER_HOUR)
-    history, load = (rows.withColumn("event_ms", F.col("timestamp")) for rows in (history, load))
+        history = prune_periods(history, load, "timestamp", MS_PER_DAY)
+    history, load = map(_with_event_ms, (history, load))
     return rebuild_touched(table, lambda copies: silver.candidates(copies, order), history, load)
 
 
+def follow_with_features(table: Table, tracking: Table, load: DataFrame) -> Table:
+    """Summarise again the players of each game that have rows in the load."""
+    return rebuild_touched(table, gold.player_features, tracking.read(), load)
+
+
+def follow_with_trajectories(table: Table, tracking: Table, load: DataFrame) -> Table:
+    """Nest again the plays that have rows in the load."""
+    return rebuild_touched(table, gold.play_trajectories, tracking.read(), load)
+
+
+def follow_with_facts(table: Table, tracking: Table, load: DataFrame) -> Table:
+    """Measure again the seconds of each play that have rows in the load, from just their days."""
+    copies = _with_event_ms(load.filter(all_present(*RAW_SAMPLE)))
+    samples = tracking.read_near(copies) if table.exists() else tracking.read()
+    second = F.timestamp_millis(at_grain("event_ms", "second")).alias("timestamp")
+    seconds = copies.select(*PLAY, second)
+    return rebuild_touched(table, separation.separation_facts, samples, seconds)
+
+
+# The tables that are derived from silver, and how each follows it.
+FOLLOWERS = {
+    gold.PLAYER_FEATURES: follow_with_features,
+    gold.PLAY_TRAJECTORY: follow_with_trajectories,
+    separation.SEPARATION_FACT: follow_with_facts,
+}
+
+
+def merge_star_schema(
+    warehouse: Warehouse,
+    history: DataFrame,
+    load: DataFrame,
+    order: Sequence[str] = silver.TOPIC_ORDER,
+) -> None:
+    """Bring silver, both gold tables and the separation fact up to date with a load."""
+    tracking = merge_silver(warehouse.table(silver.SILVER_TRACKING), history, load, order)
+
+    def follow(spec) -> Table:
+        return FOLLOWERS[spec](warehouse.table(spec), tracking, load)
+
+    concurrently(warehouse.spark, follow, FOLLOWERS)
+
+
 def merge_trajectories(
     table: Table, history: DataFrame, load: DataFrame, **counted: Column
 ) -> Table:
@@ -46,34 +92,61 @@ def merge_trajectories(
 def merge_facts(table: Table, history: DataFrame, load: DataFrame, grain: str = "second") -> Table:
     """Recompute the plays that have rows in the load, and store only the facts that differ.
 
-    ``outcome`` tells what the last merge to touch a fact did: 'inserted' or 'updated'. It is
-    'unchanged' for facts that still stand as first built.
+    ``outcome`` tells what the last merge to change a fact did: 'inserted' or 'updated'. It is
+    'unchanged' for facts that stand as first built, to six decimals.
     """
 
-    def facts_of(bronze: DataFrame) -> DataFrame:
-        samples = silver.samples_at(bronze, separation.MATCHUP_POSITIONS)
-        return separation.separation_facts(samples, grain, census=silver.census(bronze))
+    def facts_of(copies: DataFrame) -> DataFrame:
+        samples, at_most = separation.matchup_samples(copies)
+        return separation.separation_facts(samples, grain, at_most=at_most)
 
     if not table.exists():
-        return table.replace(facts_of(history).withColumn("outcome", F.lit("unchanged")))
+        first = facts_of(history).withColumn("outcome", F.lit("unchanged"))
+        return table.replace(first, split=True)
 
     plays = checkpoint(load.select(*PLAY).distinct())
     fresh = facts_of(restrict(history, plays, ["game_id"]))
     key = list(table.spec.key)
     stored = restrict(table.read(), plays, ["game_id"]).selectExpr(
-        *key, "defensive_player_sk AS old_defender", "separation_yards AS old_yards"
+        *key, "defensive_player_sk AS old_defender", "separation_yards AS old_yards", "outcome"
     )
     moved = comparable(F.col("separation_yards")) != comparable(F.col("old_yards"))
     outcome = (
         F.when(F.col("old_defender").isNull(), "inserted")
         .when(F.col("defensive_player_sk").isNull(), "removed")
         .when(moved | F.expr("defensive_player_sk != old_defender"), "updated")
+        .when(F.expr("separation_yards != old_yards"), F.col("outcome"))
     )
     compared = fresh.join(stored, key, "full").select(*fresh.columns, outcome.alias("outcome"))
     changes = checkpoint(compared.filter("outcome IS NOT NULL"))
     return table.upsert(changes.filter("outcome != 'removed'"), replacing=changes)
 
 
+def replay_repairs(table: Table, landed: DataFrame) -> DataFrame:
+    """Merge the quoted numbers of the stored ``landed`` bronze rows into the file route's silver.
+
+    Returns silver, with the ``outcome`` of this replay: 'recovered', 'changed' or 'unchanged'.
+    Bronze stays as it is, so replay again after a resend has had a repaired sample judged anew.
+    """
+    rescued = checkpoint(landed.filter("rescued_fields IS NOT NULL").filter(bronze.is_repairable()))
+    # A repaired clock moves a copy to another sample, and both are judged anew.
+    load = rescued.unionByName(bronze.repaired(rescued))
+    keys = checkpoint(_with_event_ms(load).select(*SAMPLE).distinct())
+    content = F.struct(*READINGS, "source_file")
+    earlier = restrict(table.read_near(keys), keys).select(*SAMPLE, content.alias("earlier"))
+    judged = keys.withColumn("judged", F.lit(True))
+    before = checkpoint(join_null_safe(judged, earlier, SAMPLE, "left"))
+
+    after = merge_silver(table, bronze.repaired(landed), load, silver.FILE_ORDER).read()
+    outcome = (
+        F.when(F.col("judged").isNull() | content.eqNullSafe(F.col("earlier")), "unchanged")
+        .when(F.col("earlier").isNull(), "recovered")
+        .otherwise("changed")
+    )
+    compared = join_null_safe(after, before, SAMPLE, "left")
+    return compared.select(*after.columns, outcome.alias("outcome"))
+
+
 def apply_player_updates(warehouse: Warehouse, players: DataFrame, updates: DataFrame) -> Table:
     """Upsert catalog updates into the current players, who start out as the dimension ``players``.
 
@@ -85,3 +158,7 @@ def apply_player_updates(warehouse: Warehouse, players: DataFrame, updates: Data
     valid = checkpoint(player_versions.valid_updates(updates))
     stored = restrict(table.read(), valid.select(*table.spec.key).distinct())
     return table.upsert(player_versions.latest_states(stored.unionByName(valid)))
+
+
+def _with_event_ms(copies: DataFrame) -> DataFrame:
+    return copies.withColumn("event_ms", F.col("timestamp"))

@@ -8,9 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardlake.analytics import matchups
+from yardlake.operators.groups import colocated, value_sizes
 from yardlake.operators.joins import union_all
 from yardlake.plans import drift, gold, player_versions, separation, silver
-from yardlake.plans.dimensions import DIMENSIONS, Dimension
+from yardlake.plans.dimensions import DIMENSIONS, PLAYERS, PLAYS, Dimension
+from yardlake.schema import APPEARANCE, PLAY
 from yardlake.session import concurrently
 from yardlake.settings import Settings
 from yardlake.storage.tables import Table
@@ -40,43 +43,59 @@ def refresh_landed_schema(warehouse: Warehouse, lines: DataFrame) -> Table:
     return warehouse.table(drift.LANDED_SCHEMA).replace(drift.infer_fields(lines))
 
 
-def refresh_silver(warehouse: Warehouse, bronze: DataFrame, rows_per_file: int = 0) -> Table:
-    """Rebuild silver from the stored bronze rows of the topic."""
-    table = warehouse.table(silver.SILVER_TRACKING)
-    layout = table.balanced(census=bronze)
-    return table.replace(silver.candidates(bronze), layout=layout, rows_per_file=rows_per_file)
+def refresh_silver(warehouse: Warehouse, bronze: DataFrame, split: bool = False) -> Table:
+    """Rebuild silver from the stored bronze rows of the topic, or of both routes united."""
+    order = silver.TWO_ROUTE_ORDER if "route" in bronze.columns else silver.TOPIC_ORDER
+    rows, sizes = silver.candidates(bronze, order), value_sizes(bronze, "game_id")
+    return warehouse.table(silver.SILVER_TRACKING).replace(rows, split=split, sizes=sizes)
 
 
-def refresh_player_features(warehouse: Warehouse, tracking: DataFrame) -> Table:
-    return warehouse.table(gold.PLAYER_FEATURES).replace(gold.player_features(tracking))
+def refresh_player_features(
+    warehouse: Warehouse, tracking: DataFrame, split: bool = False
+) -> Table:
+    """Rebuild the player features from stored silver, in one shuffle unless a player is hot."""
+    features = gold.player_features(colocated(tracking, APPEARANCE))
+    return warehouse.table(gold.PLAYER_FEATURES).replace(features, split=split)
 
 
-def refresh_trajectories(warehouse: Warehouse, tracking: DataFrame) -> Table:
-    return warehouse.table(gold.PLAY_TRAJECTORY).replace(gold.play_trajectories(tracking))
+def refresh_trajectories(warehouse: Warehouse, tracking: DataFrame, split: bool = False) -> Table:
+    """Rebuild the trajectories from stored silver, in one shuffle unless a play is hot."""
+    trajectories = gold.play_trajectories(colocated(tracking, PLAY))
+    return warehouse.table(gold.PLAY_TRAJECTORY).replace(trajectories, split=split)
 
 
 def refresh_facts(
-    warehouse: Warehouse, tracking: DataFrame, settings: Settings, census: DataFrame | None = None
+    warehouse: Warehouse,
+    tracking: DataFrame,
+    settings: Settings,
+    at_most: int | None = None,
+    split: bool = False,
 ) -> Table:
-    facts = separation.separation_facts(tracking, settings.grain, settings.game_id, census)
-    return warehouse.table(separation.SEPARATION_FACT).replace(facts)
+    facts = separation.separation_facts(tracking, settings.grain, settings.game_id, at_most)
+    return warehouse.table(separation.SEPARATION_FACT).replace(facts, split=split)
+
+
+def refresh_matchups(warehouse: Warehouse) -> Table:
+    """Rebuild the matchup report from the stored fact and the stored dimensions."""
+    star = map(warehouse.read, (separation.SEPARATION_FACT, PLAYERS.gold, PLAYS.gold))
+    return warehouse.table(matchups.MATCHUP_REPORT).replace(matchups.all_matchups(*star))
 
 
 def refresh_star_schema(
     warehouse: Warehouse, bronze: DataFrame, catalogs: Mapping[str, DataFrame], settings: Settings
 ) -> list[Table]:
-    """Rebuild all thirteen tables. Those that do not depend on each other run side by side."""
+    """Rebuild all thirteen tables, split for later merges. Independent ones run side by side."""
 
     def side_by_side(*jobs: Callable) -> list:
         return concurrently(warehouse.spark, lambda job: job(), jobs)
 
     def tracking_tables() -> list[Table]:
-        stored = refresh_silver(warehouse, bronze)
+        stored = refresh_silver(warehouse, bronze, split=True)
         tracking = stored.read()
         derived = side_by_side(
-            partial(refresh_player_features, warehouse, tracking),
-            partial(refresh_trajectories, warehouse, tracking),
-            partial(refresh_facts, warehouse, tracking, settings),
+            partial(refresh_player_features, warehouse, tracking, split=True),
+            partial(refresh_trajectories, warehouse, tracking, split=True),
+            partial(refresh_facts, warehouse, tracking, settings, split=True),
         )
         return [stored, *derived]
 

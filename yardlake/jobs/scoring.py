@@ -5,30 +5,86 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from yardlake.ml import features, validation, win
+from yardlake.ml import features, labels, validation, win
 from yardlake.ml.forest import Forest
 from yardlake.plans.gold import PLAY_TRAJECTORY
+from yardlake.plans.silver import SILVER_TRACKING
+from yardlake.schema import PLAY
+from yardlake.session import literal_rows
 from yardlake.storage.scratch import checkpoint
-from yardlake.storage.tables import Table
+from yardlake.storage.tables import Table, TableSpec
 from yardlake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MODEL_TRIALS = TableSpec("play_win_model_trials", "gold", "How each candidate win model has fared.")
+
+_TRIAL = {
+    "candidate_folder": "string",
+    "current_plays": "bigint",
+    "candidate_plays": "bigint",
+    "held_out_plays": "bigint",
+    "current_error": "double",
+    "candidate_error": "double",
+    "promoted": "boolean",
+}
+
 
 def score_plays(warehouse: Warehouse, verdicts: DataFrame | None = None) -> Table:
     """Score every row of the trajectory table, training a model first if none is stored."""
-    plays = checkpoint(_stored_features(warehouse))
+    plays = checkpoint(features.from_trajectories(warehouse.read(PLAY_TRAJECTORY)))
     model = win.stored_or_trained(warehouse, plays, verdicts)
     return warehouse.table(win.WIN_SCORES).replace(win.score(model, plays))
 
 
 def retrain(warehouse: Warehouse, verdicts: DataFrame) -> None:
-    """Store a model of all plays judged so far, which from then on does the scoring."""
-    model = win.train(_stored_features(warehouse), verdicts)
+    """Store a model of all plays judged so far, which from then on does the scoring.
+
+    It learns from flat silver, so that no play is too long for it.
+    """
+    model = win.train(features.from_silver(warehouse.read(SILVER_TRACKING)), verdicts)
     if model is None:
         raise ValueError("none of the stored plays has a verdict to learn from")
-    win.store(warehouse, model)
+    win.serve(warehouse, win.shelve(warehouse, model))
+
+
+def challenge(
+    warehouse: Warehouse, history: DataFrame, live: DataFrame, verdicts: DataFrame
+) -> DataFrame:
+    """Train a candidate on the features of old and new plays, and serve it only if it is better.
+
+    Better is a lower mean squared error on the held-out ``live`` plays. The decision is added to
+    ``MODEL_TRIALS``. Returns the live plays as judged by both models and by the one in service.
+    """
+    history = checkpoint(history.select(*PLAY, *features.FEATURES))
+    live = checkpoint(
+        live.join(verdicts.select(*PLAY, "won").distinct(), list(PLAY), "left").withColumn(
+            "held_out", F.col("won").isNotNull() & labels.held_out()
+        )
+    )
+    seen = history.unionByName(live.filter("NOT held_out").select(*history.columns))
+    # A model of stand-in labels is not stored, and so cannot be loaded.
+    stand_in = win.stored_or_trained(warehouse, history, verdicts)
+    current = win.load(warehouse) or stand_in
+    candidate = win.train(seen, verdicts)
+    folder = win.shelve(warehouse, candidate) if candidate else None
+
+    judged = win.with_chance(current, live, "current_probability")
+    judged = checkpoint(win.with_chance(candidate or current, judged, "candidate_probability"))
+    errors = [F.expr(f"avg(pow({name}_probability - won, 2))") for name in ("current", "candidate")]
+    tested, old_error, new_error = judged.filter("held_out").agg(F.count("*"), *errors).first()
+    promoted = bool(tested) and new_error < old_error
+    if promoted:
+        win.serve(warehouse, folder)
+    learnt = (labels.with_outcomes(plays, verdicts).count() for plays in (history, seen))
+    trial = (folder, *learnt, tested, old_error, new_error, promoted)
+    _record_trial(warehouse, literal_rows(warehouse.spark, [trial], _TRIAL))
+
+    decided = judged.withColumn("promoted", F.lit(promoted))
+    served = win.with_chance(win.load(warehouse) or stand_in, decided, "served_probability")
+    return served.drop(*features.FEATURES, "samples")
 
 
 def stored_model(warehouse: Warehouse) -> Forest:
@@ -45,5 +101,6 @@ def record_quality(warehouse: Warehouse, predictions: DataFrame) -> Table:
     return table
 
 
-def _stored_features(warehouse: Warehouse) -> DataFrame:
-    return features.from_trajectories(warehouse.read(PLAY_TRAJECTORY))
+def _record_trial(warehouse: Warehouse, trial: DataFrame) -> None:
+    table, trial = warehouse.table(MODEL_TRIALS), trial.withColumn("decided_at", F.now())
+    table.replace(table.read().unionByName(trial) if table.exists() else trial)

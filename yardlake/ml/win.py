@@ -35,7 +35,7 @@ def train(features: DataFrame, verdicts: DataFrame) -> forest.Forest | None:
 
 
 def load(warehouse: Warehouse) -> forest.Forest | None:
-    """The model that was stored last, if any."""
+    """The model in service, if any."""
     shelf = _shelf(warehouse)
     notes = shelf.names("*.json")
     if not notes:
@@ -43,10 +43,16 @@ def load(warehouse: Warehouse) -> forest.Forest | None:
     return forest.Forest.load(f"{shelf.path}/{shelf.read_json(notes[-1])['folder']}")
 
 
-def store(warehouse: Warehouse, model: forest.Forest) -> None:
-    """Save a model beside the earlier ones. It takes over only once it is completely written."""
-    shelf, folder = _shelf(warehouse), uuid4().hex
-    model.save(f"{shelf.path}/{folder}")
+def shelve(warehouse: Warehouse, model: forest.Forest) -> str:
+    """Save a model beside the earlier ones, and return the name of its folder."""
+    folder = uuid4().hex
+    model.save(f"{_shelf(warehouse).path}/{folder}")
+    return folder
+
+
+def serve(warehouse: Warehouse, folder: str) -> None:
+    """Put a shelved model into service. The earlier ones stay, and can be served again."""
+    shelf = _shelf(warehouse)
     shelf.publish_json(f"{len(shelf.names('*.json')) + 1:06d}.json", {"folder": folder})
 
 
@@ -63,18 +69,23 @@ def stored_or_trained(
         return model
     model = None if verdicts is None else train(features, verdicts)
     if model is not None:
-        store(warehouse, model)
+        serve(warehouse, shelve(warehouse, model))
         return model
     log.warning("no play has a verdict: training on random labels, so scores mean nothing")
     return _fit(labels.with_stand_ins(features))
 
 
-def score(model: forest.Forest | None, features: DataFrame, *keep: str) -> DataFrame:
-    """Every play's win probability in percent and its tier; even odds if there is no model."""
+def with_chance(model: forest.Forest | None, features: DataFrame, name: str) -> DataFrame:
+    """Add each play's win probability from 0 to 1; even odds if there is no model."""
     chance = F.coalesce(F.get("probabilities", 1), F.lit(_EVEN_ODDS))
+    return forest.with_probabilities(model, features).select(*features.columns, chance.alias(name))
+
+
+def score(model: forest.Forest | None, features: DataFrame, *keep: str) -> DataFrame:
+    """Every play's win probability in percent and its tier."""
     return (
-        forest.with_probabilities(model, features)
-        .select(*PLAY, *keep, F.round(100 * chance, 2).alias(PERCENT))
+        with_chance(model, features, "chance")
+        .select(*PLAY, *keep, F.round(100 * F.col("chance"), 2).alias(PERCENT))
         .withColumn(TIER, tier(F.col(PERCENT)))
     )
 

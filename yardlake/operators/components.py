@@ -29,14 +29,14 @@ def touching_clusters(
     points: DataFrame,
     frame: Sequence[str],
     reach: float,
-    census: DataFrame | None = None,
+    at_most: int | None = None,
     max_packed: int = MAX_PACKED_FRAME,
 ) -> DataFrame:
     """The points within ``reach`` of another of their frame, labelled with their ``cluster``.
 
     A cluster is everything connected by a chain of touches, and is named by its smallest id.
     Points have the frame columns, an ``id`` unique in the frame, ``x`` and ``y``, none of them
-    null, and a ``tag`` that is carried along. ``census`` is passed to ``by_group_size``.
+    null, and a ``tag`` that is carried along. ``at_most`` is passed to ``by_group_size``.
     """
     return by_group_size(
         points.select(*frame, "id", "x", "y", "tag"),
@@ -44,7 +44,7 @@ def touching_clusters(
         min(max_packed, MAX_PACKED_FRAME),
         small=lambda rows: _merge_bit_sets(rows, frame, reach),
         large=lambda rows: _link_grid_squares(rows, frame, reach),
-        census=census,
+        at_most=at_most,
     )
 
 

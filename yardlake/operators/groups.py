@@ -8,7 +8,7 @@ key columns and shuffles only counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,29 +25,42 @@ ALWAYS_HOT_ROWS = 2_000_000
 _GROUPS_PER_CORE = 4
 
 _SALTED_PARTS = 32
+_COUNTED_VALUES = 4096
 
 
-def colocated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def colocated(
+    rows: DataFrame, key: Sequence[str], sizes: tuple[int, int] | None = None
+) -> DataFrame:
     """The same rows, partitioned by ``key`` unless one of its groups is hot.
 
     Spark then runs every later window and aggregation within the key without another shuffle.
-    With a hot group the rows stay as they are, and each step shuffles on its own, finer key.
+    With a hot group the rows stay as they are, and each step shuffles on its own, finer key. The
+    ``sizes`` of the largest group and of all are counted unless they are given.
     """
-    largest, total = _group_sizes(rows, key)
+    largest, total = sizes or _group_sizes(rows, key)
     fair_share = total / (cores(rows.sparkSession) * _GROUPS_PER_CORE)
     if largest > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS):
         return rows
     return rows.repartition(*key)
 
 
-def salt(census: DataFrame, column: str, row_key: Sequence[str]) -> Column:
+def value_sizes(rows: DataFrame, column: str) -> dict:
+    """The number of rows of each of the most frequent values of a column, from one pass."""
+    counts = rows.groupBy(column).count().orderBy(F.desc("count"), column)
+    return dict(counts.limit(_COUNTED_VALUES).collect())
+
+
+def salt(sizes: Mapping, column: str, row_key: Sequence[str]) -> Column:
     """A number that deals each hot value of ``column`` into parts, and is 0 for all other values.
 
-    Here a value is hot if it holds over a thirty-second of the ``census``, so few can be.
+    Here a value is hot if it holds over a thirty-second of the ``value_sizes``, so few can be.
     """
-    part_size = max(census.count() / _SALTED_PARTS, NEVER_HOT_ROWS)
-    hot = census.groupBy(column).count().filter(F.col("count") > part_size).collect()
-    parts = (F.when(F.col(column).eqNullSafe(value), math.ceil(n / part_size)) for value, n in hot)
+    part_size = max(sum(sizes.values()) / _SALTED_PARTS, NEVER_HOT_ROWS)
+    parts = (
+        F.when(F.col(column).eqNullSafe(value), math.ceil(size / part_size))
+        for value, size in sizes.items()
+        if size > part_size
+    )
     return F.pmod(F.xxhash64(*row_key), F.coalesce(*parts, F.lit(1)))
 
 
@@ -57,17 +70,17 @@ def by_group_size(
     limit: int,
     small: GroupJob,
     large: GroupJob,
-    census: DataFrame | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Run ``small`` on the groups of at most ``limit`` rows and ``large`` on the others.
 
     Without large groups the plan holds no trace of the second way. If ``rows`` are costly to
-    compute, pass a ``census`` to be counted first: cheaper rows whose groups are at least as large.
+    compute, pass ``at_most``, a known bound on a group's rows. Then they are stored and counted
+    only if that bound is too high.
     """
-    largest, _ = _group_sizes(rows if census is None else census, key)
-    if largest <= limit:
+    if (_group_sizes(rows, key)[0] if at_most is None else at_most) <= limit:
         return small(rows)
-    if census is not None:
+    if at_most is not None:
         return by_group_size(checkpoint(rows), key, limit, small, large)
     too_large = rows.groupBy(*key).count().filter(F.col("count") > limit).drop("count")
     hot = broadcast_if_small(checkpoint(too_large))

@@ -24,7 +24,7 @@ def nearest_opponents(
     frame: Sequence[str],
     seeks: Column,
     sought: Column,
-    census: DataFrame | None = None,
+    at_most: int | None = None,
     max_packed: int = MAX_PACKED_FRAME,
 ) -> DataFrame:
     """For every point that ``seeks``, the nearest ``sought`` point of another side in its frame.
@@ -36,7 +36,7 @@ def nearest_opponents(
     opponent id.
 
     Frames of up to ``max_packed`` points are searched inside one array, larger ones by a
-    distributed box search. ``by_group_size`` tells them apart, with the help of any ``census``.
+    distributed box search. ``by_group_size`` tells them apart, helped by any ``at_most``.
     """
     roles = points.select(*frame, *_POINT, seeks.alias("seeks"), sought.alias("sought"))
     return by_group_size(
@@ -45,7 +45,7 @@ def nearest_opponents(
         max_packed,
         small=lambda rows: _compare_in_arrays(rows, frame),
         large=lambda rows: _search_boxes(rows, frame, min(max_packed, CELL_SIZE)),
-        census=census,
+        at_most=at_most,
     )
 
 

@@ -3,19 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardlake.functions.evaluation import pinned
-from yardlake.functions.json_members import last_per_name, members, most_members, parse_fields
-from yardlake.schema import MESSAGE, RAW_SAMPLE, TELEMETRY_TYPES
+from yardlake.functions.clock import period_sql
+from yardlake.functions.evaluation import let, pinned
+from yardlake.functions.json_members import (
+    filled_fields,
+    last_per_name,
+    members,
+    most_members,
+    parse_fields,
+)
+from yardlake.functions.quoting import sql_name, sql_text
+from yardlake.schema import MESSAGE, MS_PER_DAY, RAW_SAMPLE, TELEMETRY_TYPES
 from yardlake.storage.tables import TableSpec
 
-TOPIC_BRONZE = TableSpec("bronze_topic_telemetry", "bronze", "Every broker message, decoded.")
+# All copies of a sample lie in one week's folders, however far apart they arrived.
+BY_WEEK = period_sql("timestamp", 7 * MS_PER_DAY)
+
+TOPIC_BRONZE = TableSpec(
+    "bronze_topic_telemetry", "bronze", "Every broker message, decoded.", split_by=BY_WEEK
+)
 LANDED_BRONZE = TableSpec(
-    "bronze_landed_telemetry", "bronze", "Every landed line, decoded, with what did not fit."
+    "bronze_landed_telemetry",
+    "bronze",
+    "Every landed line, decoded, with what did not fit.",
+    split_by=BY_WEEK,
 )
+# The landed lines once more, for when they are read in one stream with the topic.
+BACKUP_BRONZE = replace(LANDED_BRONZE, name="bronze_backup_telemetry")
 DEAD_LETTERS = TableSpec(
     "topic_dead_letters", "bronze", "Raw messages that name no sample, for repair and replay."
 )
@@ -30,6 +49,9 @@ LINE_COLUMNS = (
     "ingested_at",
 )
 
+_NUMBER_FIELDS = [name for name, kind in TELEMETRY_TYPES.items() if kind != "string"]
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """One row per broker record, batch or stream. What cannot be decoded is null."""
@@ -88,9 +110,9 @@ def decode_lines(lines: DataFrame, types: Mapping[str, str] = TELEMETRY_TYPES) -
 def with_rescued_members(lines: DataFrame, types: Mapping[str, str] = TELEMETRY_TYPES) -> DataFrame:
     """Add the typed ``payload`` and, in ``rescued``, the non-null members that it left out."""
     line = F.col("line")
-    names = ", ".join(f"nvl2(payload.`{name}`, '{name}', NULL)" for name in types)
+    names = ", ".join(f"nvl2(payload.{sql_name(name)}, {sql_text(name)}, NULL)" for name in types)
     decoded_names = F.expr(f"array_compact(array({names}))")
-    decoded_count = F.expr(" + ".join(f"nvl2(payload.`{name}`, 1, 0)" for name in types))
+    decoded_count = filled_fields(F.col("payload"), types)
     left_out = F.filter(
         last_per_name(members(line, decoded_names)), lambda item: item["json"].isNotNull()
     )
@@ -101,6 +123,27 @@ def with_rescued_members(lines: DataFrame, types: Mapping[str, str] = TELEMETRY_
     )
 
 
+def repaired(landed: DataFrame) -> DataFrame:
+    """Landed bronze rows as they would be had their quoted numbers come without quotes."""
+    return landed.withColumns({name: F.coalesce(name, _unquoted(name)) for name in _NUMBER_FIELDS})
+
+
+def is_repairable() -> Column:
+    """Whether ``repaired`` changes a landed bronze row."""
+    return F.greatest(*(_unquoted(name).isNotNull() for name in _NUMBER_FIELDS))
+
+
+def _unquoted(name: str) -> Column:
+    """A field's rescued text as a number, if as it stands it is a finite JSON number that fits."""
+
+    def number(text: Column) -> Column:
+        value = text.try_cast(TELEMETRY_TYPES[name])
+        return F.when(text.rlike(_JSON_NUMBER) & ~value.isin(float("inf"), float("-inf")), value)
+
+    rescued = F.from_json("_rescued_data", f"`{name}` string")[name]
+    return F.when(F.col("rescued_fields").isNotNull(), let(rescued, number))
+
+
 def _record_text() -> Column:
     return F.try_validate_utf8(F.col("value").cast("string"))
 

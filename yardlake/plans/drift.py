@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from yardlake.functions.clock import utc_date
 from yardlake.functions.json_members import KINDS, last_per_name, member_kinds
+from yardlake.functions.quoting import sql_name, sql_text
 from yardlake.plans.bronze import LINE_COLUMNS, with_rescued_members
 from yardlake.plans.silver import LINEAGE
 from yardlake.schema import SAMPLE, TELEMETRY_FIELDS
-from yardlake.storage.tables import TableSpec
+from yardlake.storage.partitions import WIDENED
+from yardlake.storage.tables import RESERVED_COLUMNS, TableSpec
 
 LANDED_SCHEMA = TableSpec(
     "landed_schema", "bronze", "The fields seen in landed files, with the evidence for each type."
 )
 
-MAX_PAYLOAD_COLUMNS = 256
-_COLUMN_NAME = r"^[A-Za-z][A-Za-z0-9_]{0,127}\z"
+_OWN_COLUMNS = (*LINE_COLUMNS, *LINEAGE, *SAMPLE, *RESERVED_COLUMNS)
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -48,23 +49,24 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 
 def widened(types: Mapping[str, str], fields: DataFrame) -> dict[str, str]:
-    """``types`` plus the inferred ``fields`` that can become columns, the most frequent first.
+    """``types`` plus all inferred ``fields`` that can become columns, the most frequent first.
 
-    A column keeps its type for good. Values that contradict it, names unfit for a column and
-    fields beyond the table's width go on being rescued, so none of them is lost.
+    An added integer column turns into a double once a fraction arrives. Otherwise a column keeps
+    its type, and values that contradict it are rescued. So are fields whose name is empty, is one
+    of the library's own or differs from a column's only in case.
     """
-    taken = [name.lower() for name in (*types, *LINE_COLUMNS, *LINEAGE, *SAMPLE)]
     values = F.expr(" + ".join(f"{kind}_values" for kind in KINDS if kind != "null"))
-    name = F.col("field_name")
-    newcomers = (
-        fields.filter((values > 0) & name.rlike(_COLUMN_NAME) & ~F.lower(name).isin(taken))
-        .orderBy(values.desc(), name)
-        .limit(max(MAX_PAYLOAD_COLUMNS - len(types), 0))
-    )
-    by_column = {}
-    for row in newcomers.collect():
-        by_column.setdefault(row.field_name.lower(), (row.field_name, row.inferred_type))
-    return {**types, **dict(by_column.values())}
+    taken = {name.casefold() for name in ("", *types, *_OWN_COLUMNS)}
+    types = dict(types)
+    for field in fields.filter(values > 0).orderBy(values.desc(), "field_name").collect():
+        name = field.field_name
+        if types.get(name) == "bigint" and field.fraction_values and name not in TELEMETRY_FIELDS:
+            types[name] = "double"
+        # Spark would replace what looks like a variable, even inside a quoted name.
+        elif name.casefold() not in taken and not name.endswith(WIDENED) and "${" not in name:
+            taken.add(name.casefold())
+            types[name] = field.inferred_type
+    return types
 
 
 def rescued_fields_by_day(lines: DataFrame) -> DataFrame:
@@ -83,16 +85,20 @@ def rescued_fields_by_day(lines: DataFrame) -> DataFrame:
 
 
 def column_usage(landed_bronze: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Per column of ``types``: the rows that fill it, and those whose value had to be rescued."""
-    usage = [
-        F.expr(
-            f"""struct(
-                '{name}' AS field_name,
-                '{kind}' AS data_type,
-                count(`{name}`) AS filled_rows,
-                count_if(find_in_set('{name}', rescued_fields) > 0) AS rescued_rows
-            )"""
-        )
+    """Per field: the rows that fill its column, and those whose value had to be rescued.
+
+    A field that is not among ``types`` has no column, and so no ``data_type``.
+    """
+    usage = ", ".join(
+        f"""struct({sql_text(name)} AS field_name, '{kind}' AS data_type,
+            count({sql_name(name)}) AS filled_rows)"""
         for name, kind in types.items()
-    ]
-    return landed_bronze.agg(F.array(*usage).alias("usage")).select(F.inline("usage"))
+    )
+    filled = landed_bronze.selectExpr(f"array({usage}) AS usage").select(F.inline("usage"))
+    rescued = (
+        landed_bronze.filter("rescued_fields IS NOT NULL")
+        .select(F.explode(F.json_object_keys("_rescued_data")).alias("field_name"))
+        .groupBy("field_name")
+        .agg(F.count("*").alias("rescued_rows"))
+    )
+    return filled.join(rescued, "field_name", "full").fillna(0)

@@ -1,9 +1,10 @@
 """Gold feature tables: silver summarised per player and nested per play.
 
-Histories are collected and sorted per time slice, in as many tasks as there are slices, and the
-finished pieces are then laid end to end. The two history tables still hold a whole history in one
-row by definition, and Spark allows a row 2 GB. ``trajectory_buckets`` holds the same samples in
-rows that do not grow with a play's length, and ``player_vitals`` gives the scalar features alone.
+Histories are collected and sorted per time slice, and the finished pieces are then laid end to end.
+Samples that are ``colocated`` need no further shuffle for this, and the slices of a hot group are
+sorted by many tasks. The two history tables still hold a whole history in one row by definition,
+and Spark allows a row 2 GB. ``trajectory_buckets`` holds the same samples in rows that do not grow
+with a play's length, and ``player_vitals`` gives the scalar features alone.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ PLAYER_FEATURES = TableSpec(
     "gold",
     "Speed, heart rate and acceleration history per player and game.",
     key=APPEARANCE,
+    split_by="xxhash64(game_id)",
     row_group_bytes=_NESTED_ROW_GROUP_BYTES,
 )
 PLAY_TRAJECTORY = TableSpec(
@@ -34,6 +36,8 @@ PLAY_TRAJECTORY = TableSpec(
     "gold",
     "Each play's whole telemetry history in one row.",
     key=PLAY,
+    # An ordinary game is one part, and one that goes on all year has a part per thousand plays.
+    split_by="xxhash64(game_id, nvl(regexp_extract(play_id, '([0-9]+)[0-9]{3}$'), ''))",
     row_group_bytes=_NESTED_ROW_GROUP_BYTES,
 )
 

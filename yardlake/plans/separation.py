@@ -1,7 +1,7 @@
 """Distances between opponents, and the separation fact at the centre of the star schema.
 
-Every function here first looks for crowded moments. If ``silver`` is not stored, pass the
-``census`` of the bronze rows behind it, so that looking does not deduplicate them a second time.
+Every function here first looks for crowded moments. If ``silver`` is not stored, pass ``at_most``,
+a bound on the samples of a moment, so that looking does not deduplicate them a second time.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardlake.functions.clock import at_grain
+from yardlake.functions.clock import at_grain, period_sql
 from yardlake.functions.geometry import comparable
 from yardlake.functions.keys import all_present, surrogate_key
 from yardlake.operators.dedup import first_per_key
 from yardlake.operators.nearest import nearest_opponents
-from yardlake.plans.silver import located
-from yardlake.schema import CORNER, PLAY, RECEIVER, SAMPLE, TICK
+from yardlake.plans.silver import located, sized_samples
+from yardlake.schema import CORNER, MS_PER_DAY, PLAY, RECEIVER, SAMPLE, TICK
 from yardlake.settings import ALL_GAMES
 from yardlake.storage.tables import TableSpec
 
@@ -26,27 +26,32 @@ SEPARATION_FACT = TableSpec(
     "gold",
     "Each receiver's distance to the nearest cornerback, moment by moment.",
     key=(*PLAY, "timestamp", "offensive_player_sk"),
+    split_by=f"xxhash64(game_id, {period_sql('unix_millis(timestamp)', MS_PER_DAY)})",
 )
 
+# Whole seconds, yet so short that ordinary matchups have far fewer samples than a crowded moment.
+_COUNTED_SPAN_MS = 10_000
+
+
+def matchup_samples(bronze: DataFrame) -> tuple[DataFrame, int]:
+    """The receivers' and cornerbacks' samples, and a bound on those of one second of a play."""
+    return sized_samples(bronze, MATCHUP_POSITIONS, _COUNTED_SPAN_MS)
+
 
 def separation_facts(
     silver: DataFrame,
     grain: str = "second",
     game: str = ALL_GAMES,
-    census: DataFrame | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Per receiver and moment, the smallest distance to a cornerback, with surrogate keys.
 
     At the grain "second" all samples of a second are compared with each other; at "millisecond"
     only those taken together. Naming a ``game`` reads just that partition of stored silver.
     """
-
-    def moments(rows: DataFrame) -> DataFrame:
-        wanted = rows if game == ALL_GAMES else rows.filter(F.col("game_id") == game)
-        return wanted.withColumn("event_ms", at_grain("event_ms", grain))
-
-    counted = None if census is None else moments(census)
-    matches = _nearest_corners(moments(silver), F.lit(0), counted)
+    wanted = silver if game == ALL_GAMES else silver.filter(F.col("game_id") == game)
+    moments = wanted.withColumn("event_ms", at_grain("event_ms", grain))
+    matches = _nearest_corners(moments, F.lit(0), at_most)
     if grain != "millisecond":
         closest_first = [comparable(F.col("distance")), "opponent_id", "distance"]
         matches = first_per_key(matches, ["event_ms", "id", *PLAY], closest_first)
@@ -61,9 +66,9 @@ def separation_facts(
     )
 
 
-def receiver_separations(silver: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def receiver_separations(silver: DataFrame, at_most: int | None = None) -> DataFrame:
     """Each receiver sample with its ``play_status`` and the nearest cornerback at that instant."""
-    return _nearest_corners(silver, F.col("play_status"), census).selectExpr(
+    return _nearest_corners(silver, F.col("play_status"), at_most).selectExpr(
         *TICK,
         "id AS receiver_id",
         "opponent_id AS defender_id",
@@ -73,12 +78,12 @@ def receiver_separations(silver: DataFrame, census: DataFrame | None = None) ->
 
 
 def nearest_of_other_team(
-    silver: DataFrame, position: str | None = None, census: DataFrame | None = None
+    silver: DataFrame, position: str | None = None, at_most: int | None = None
 ) -> DataFrame:
     """Each sample, or each of one ``position``, with the nearest player of another team."""
     seeks = F.lit(True) if position is None else F.col("tag") == position
     points = _points(silver, "team", F.col("position"))
-    return nearest_opponents(points, TICK, seeks, sought=F.lit(True), census=census).selectExpr(
+    return nearest_opponents(points, TICK, seeks, sought=F.lit(True), at_most=at_most).selectExpr(
         *PLAY,
         "id AS player_id",
         "event_ms",
@@ -89,10 +94,10 @@ def nearest_of_other_team(
     )
 
 
-def _nearest_corners(silver: DataFrame, tag: Column, census: DataFrame | None) -> DataFrame:
+def _nearest_corners(silver: DataFrame, tag: Column, at_most: int | None) -> DataFrame:
     side = F.col("side")
     points = _points(silver, "position", tag)
-    return nearest_opponents(points, TICK, side == RECEIVER, side == CORNER, census)
+    return nearest_opponents(points, TICK, side == RECEIVER, side == CORNER, at_most)
 
 
 def _points(silver: DataFrame, side: str, tag: Column) -> DataFrame:

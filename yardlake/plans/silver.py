@@ -11,17 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardlake.functions.clock import at_grain
+from yardlake.functions.clock import at_grain, floor_to, period_sql
 from yardlake.functions.keys import all_present
 from yardlake.functions.numeric import rounded
 from yardlake.operators.dedup import first_per_key, nulls_last
 from yardlake.operators.groups import colocated
-from yardlake.operators.joins import prune, union_all
+from yardlake.operators.joins import MAX_PRUNING_VALUES, union_all
 from yardlake.operators.quality import Rule, enforce
 from yardlake.schema import (
     IN_PLAY,
     MAX_SPEED_MPH,
     MESSAGE,
+    MS_PER_DAY,
     PLAY,
     RAW_SAMPLE,
     READINGS,
@@ -42,6 +43,7 @@ SILVER_TRACKING = TableSpec(
     partition_by="game_id",
     key=SAMPLE,
     rules=TRACKING_RULES,
+    split_by=period_sql("event_ms", MS_PER_DAY),
 )
 QUARANTINE = TableSpec("tracking_quarantine", "silver", "The samples that the rules dropped.")
 
@@ -102,19 +104,43 @@ def samples(bronze: DataFrame) -> DataFrame:
     return clean(bronze.filter(all_present(*RAW_SAMPLE)))
 
 
-def census(bronze: DataFrame) -> DataFrame:
-    """The tick of every copy: a cheap way to rule out crowded ticks among unstored ``samples``."""
-    return bronze.filter(all_present(*RAW_SAMPLE)).selectExpr(*PLAY, "timestamp AS event_ms")
-
-
-def samples_at(bronze: DataFrame, positions: Sequence[str]) -> DataFrame:
-    """The ``samples`` of some positions, without deduplicating everybody else's.
+def sized_samples(
+    bronze: DataFrame, positions: Sequence[str] = (), span_ms: int = 1
+) -> tuple[DataFrame, int]:
+    """The ``samples``, of some positions if given, and a bound on those of a play in ``span_ms``.
 
     Copies of a sample may disagree on the position, so it cannot be filtered on beforehand. They
-    share their player, though, and players who never held the position can be skipped.
+    share their player, though, and players who never held the position are skipped. One narrow
+    pass over bronze finds those players, any hot play and the bound.
     """
-    holds_position = F.col("position").isin(*positions)
-    return samples(prune(bronze, bronze.filter(holds_position), "player_id")).filter(holds_position)
+    copies = bronze.filter(all_present(*RAW_SAMPLE))
+    is_wanted = F.col("position").isin(*positions) if positions else F.lit(True)
+    tallies = copies.groupBy(
+        F.xxhash64(*PLAY).alias("play"),
+        F.when(is_wanted, F.xxhash64(*PLAY, floor_to("timestamp", span_ms))).alias("span"),
+        F.when(is_wanted & F.lit(bool(positions)), F.col("player_id")).alias("player"),
+    ).count()
+    measure = F.expr("CASE WHEN play IS NOT NULL THEN 'play' WHEN span IS NOT NULL THEN 'span' END")
+    found = (
+        tallies.groupingSets([["play"], ["span"], ["player"]], "play", "span", "player")
+        .agg(F.sum("count").alias("size"))
+        .groupBy(measure.alias("measure"), "player")
+        .agg(F.max("size").alias("largest"), F.sum("size").alias("total"))
+        .orderBy(F.asc_nulls_last("measure"))
+        .limit(MAX_PRUNING_VALUES)
+        .collect()
+    )
+    sizes = {row.measure: (row.largest, row.total) for row in found}
+    if positions and len(found) < MAX_PRUNING_VALUES:
+        players = sorted({row.player for row in found} - {None})
+        copies = copies.filter(F.col("player_id").isin(players))
+    rows = candidates(colocated(copies, PLAY, sizes.get("play", (0, 0))))
+    return enforce(rows, TRACKING_RULES).filter(is_wanted), sizes.get("span", (0, 0))[0]
+
+
+def samples_at(bronze: DataFrame, positions: Sequence[str]) -> DataFrame:
+    """The ``samples`` of some positions, without deduplicating everybody else's."""
+    return sized_samples(bronze, positions, MS_PER_DAY)[0]
 
 
 def unite_routes(topic_bronze: DataFrame, landed_bronze: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardlake.jobs import refresh
-from yardlake.jobs.medallion import LANDED_ROUTE, TOPIC_ROUTE
-from yardlake.plans import bronze, drift, gold
+from yardlake.jobs import medallion, merges, refresh
+from yardlake.jobs.medallion import FACT_ROUTE, LANDED_ROUTE, TOPIC_ROUTE
+from yardlake.plans import bronze, drift, gold, separation, silver
+from yardlake.plans.dimensions import PLAYERS, PLAYS
 from yardlake.queries.inputs import LINES, RUN_COLUMNS, TOPIC, Inputs
-from yardlake.schema import TELEMETRY_FIELDS
+from yardlake.schema import PLAY, TELEMETRY_FIELDS
 from yardlake.settings import Settings
 from yardlake.sources import broker, landing, replay
 from yardlake.storage.warehouse import Warehouse
@@ -22,23 +23,31 @@ log = logging.getLogger(__name__)
 
 def bronze_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived topic into the append-only bronze table: one row per message."""
-    return _ingested(Inputs(spark, data_dir).live_records())
+    warehouse = Warehouse.scratch(spark)
+    ingest.start_topic_ingest(Inputs(spark, data_dir).live_records(), warehouse).awaitTermination()
+    return warehouse.read(bronze.TOPIC_BRONZE).drop(*RUN_COLUMNS)
 
 
 def broker_live_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed bronze from the broker named in the settings, and report what each partition gave.
+    """Feed bronze from the broker named in the settings, and report what each partition has given.
 
-    Where no broker is set, the archived records of the topic take its place.
+    A first call subscribes at the latest offsets, and every later one resumes from the checkpoint
+    in the ``warehouse``. With the setting ``every`` it runs until its stream is stopped. Where no
+    broker is set, the archived records of the topic take its place.
     """
     settings = Settings.of(spark)
     if settings.broker_servers:
+        settings.require("warehouse")
         records = broker.subscribe(spark, settings)
     else:
         log.warning("no broker is set: reading the topic's archive instead")
         records = Inputs(spark, data_dir).live_records()
+    warehouse = Warehouse.of(spark, settings)
+    ingest.start_topic_ingest(records, warehouse, settings.every).awaitTermination()
+    table = warehouse.table(bronze.TOPIC_BRONZE)
+    messages = table.read() if table.exists() else spark.createDataFrame([], records.schema)
     return (
-        _ingested(records)
-        .groupBy("topic", "partition")
+        messages.groupBy("topic", "partition")
         .agg(
             F.count("*").alias("messages"),
             F.min("offset").alias("first_offset"),
@@ -50,10 +59,7 @@ def broker_live_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed JSON files into bronze, rescuing whatever does not fit the schema."""
-    warehouse = Warehouse.scratch(spark)
-    lines = _land(Inputs(spark, data_dir).table(LINES), warehouse)
-    ingest.start_landed_ingest(lines, warehouse).awaitTermination()
-    return warehouse.read(bronze.LANDED_BRONZE).drop(*RUN_COLUMNS)
+    return _landed_bronze(Inputs(spark, data_dir), Warehouse.scratch(spark)).drop(*RUN_COLUMNS)
 
 
 def landed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +69,10 @@ def landed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the files in two runs while new fields become columns, and list the final columns.
+    """Ingest the files in two runs while new fields become columns, and list every field.
 
     Each row gives a column's type, whether it was added on the way, and how many rows fill it or
-    had a value rescued because it did not fit that type.
+    had a value rescued. A field whose name cannot be a column's has no type, and is always rescued.
     """
     warehouse = Warehouse.scratch(spark)
     for delivery in replay.deliveries(Inputs(spark, data_dir).table(LINES), "landed_at"):
@@ -74,7 +80,8 @@ def landed_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest.start_landed_ingest(lines, warehouse, evolve=True).awaitTermination()
     types = ingest.payload_types(warehouse)
     usage = drift.column_usage(warehouse.read(bronze.LANDED_BRONZE), types)
-    return usage.withColumn("added", ~F.col("field_name").isin(*TELEMETRY_FIELDS))
+    is_added = F.col("data_type").isNotNull() & ~F.col("field_name").isin(*TELEMETRY_FIELDS)
+    return usage.withColumn("added", is_added)
 
 
 def topic_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +101,48 @@ def landed_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return LANDED_ROUTE.table(warehouse, gold.PLAY_TRAJECTORY).read().drop(*RUN_COLUMNS)
 
 
-def _ingested(records: DataFrame) -> DataFrame:
-    warehouse = Warehouse.scratch(records.sparkSession)
-    ingest.start_topic_ingest(records, warehouse).awaitTermination()
-    return warehouse.read(bronze.TOPIC_BRONZE).drop(*RUN_COLUMNS)
+def two_route_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both routes as one job, stopping halfway and resuming; returns the stored matchups.
+
+    The later half of the messages and files, and every other play, are known only after the stop.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    topic, files, plays = map(inputs.table, (TOPIC, LINES, PLAYS.source))
+    refresh.refresh_dimension(warehouse, PLAYERS, inputs.table(PLAYERS.source))
+    halves = zip(
+        replay.halves(topic, "timestamp"),
+        replay.halves(files, "landed_at"),
+        (plays.filter(F.hash(*PLAY) % 2 == 0), plays),
+    )
+    for messages, lines, listed in halves:
+        refresh.refresh_dimension(warehouse, PLAYS, listed)
+        records = replay.post_records(messages, warehouse.path("inbox"))
+        report = medallion.run_both_routes(records, _land(lines, warehouse), warehouse)
+    return report.read()
+
+
+def history_live_fact_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separation fact, built from history and then kept up with the topic across a stop."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    FACT_ROUTE.backfill(inputs.history(), warehouse)
+    for delivery in replay.deliveries(inputs.table(TOPIC), "timestamp"):
+        records = replay.post_records(delivery, warehouse.path("inbox"))
+        FACT_ROUTE.start(records, warehouse).awaitTermination()
+    return warehouse.read(separation.SEPARATION_FACT)
+
+
+def rescued_sample_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file route's silver once its quoted numbers are repaired, with each row's outcome."""
+    warehouse = Warehouse.scratch(spark)
+    landed = _landed_bronze(Inputs(spark, data_dir), warehouse)
+    table = LANDED_ROUTE.table(warehouse, silver.SILVER_TRACKING)
+    merges.merge_silver(table, landed, landed, silver.FILE_ORDER)
+    return merges.replay_repairs(table, landed).drop(*RUN_COLUMNS)
+
+
+def _landed_bronze(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    ingest.start_landed_ingest(_land(inputs.table(LINES), warehouse), warehouse).awaitTermination()
+    return warehouse.read(bronze.LANDED_BRONZE)
 
 
 def _land(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

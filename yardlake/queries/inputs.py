@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from yardlake.ml import features
 from yardlake.plans import bronze, player_versions, separation, silver
-from yardlake.plans.dimensions import GAMES, PLAYERS, PLAYS
+from yardlake.plans.dimensions import DIMENSIONS, GAMES, PLAYERS, PLAYS
 from yardlake.schema import MESSAGE
 from yardlake.session import cores
 from yardlake.sources.archive import Archive
@@ -33,17 +33,23 @@ class Inputs(Archive):
     def samples(self) -> DataFrame:
         return silver.samples(self.history())
 
-    def matchup_samples(self) -> DataFrame:
-        return silver.samples_at(self.history(), separation.MATCHUP_POSITIONS)
+    def sized_samples(self) -> tuple[DataFrame, int]:
+        """All samples, and a bound on those of one tick."""
+        return silver.sized_samples(self.history())
 
-    def census(self) -> DataFrame:
-        return silver.census(self.history())
+    def matchup_samples(self) -> tuple[DataFrame, int]:
+        return separation.matchup_samples(self.history())
 
     def facts(self) -> DataFrame:
-        return separation.separation_facts(self.matchup_samples(), census=self.census())
+        samples, at_most = self.matchup_samples()
+        return separation.separation_facts(samples, at_most=at_most)
 
     def separations(self) -> DataFrame:
-        return separation.receiver_separations(self.matchup_samples(), self.census())
+        return separation.receiver_separations(*self.matchup_samples())
+
+    def catalogs(self) -> dict[str, DataFrame]:
+        """The rows of the hand-kept lists, by the name of their dimension."""
+        return {dimension.name: self.table(dimension.source) for dimension in DIMENSIONS}
 
     def play_features(self) -> DataFrame:
         return features.from_silver(self.silver())

@@ -21,9 +21,8 @@ def stream_silver_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = _new_run(spark, data_dir)
     for delivery in replay.deliveries(inputs.history(), "ingested_at"):
         bronze = replay.post_records(delivery, warehouse.path("inbox"))
-        running = cleaning.start_live_silver(bronze, warehouse)
-        running.awaitTermination()
-        log.info("refused as too late: %d rows", cleaning.refused_as_late(running))
+        cleaning.start_live_silver(bronze, warehouse).awaitTermination()
+    log.info("refused as too late: %d rows", cleaning.refused_as_late(warehouse))
     return warehouse.read(cleaning.LIVE_SILVER).drop(*RUN_COLUMNS)
 
 
@@ -61,7 +60,8 @@ def stream_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heart_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named alert for every episode in which a heart rate stays at 180 or more."""
     inputs, warehouse = _new_run(spark, data_dir)
-    return _caught_up(views.heart_rate_alerts(warehouse, inputs.players()), inputs.live_messages())
+    view = views.heart_rate_alerts(warehouse, lambda: Inputs(spark, data_dir).players())
+    return _caught_up(view, inputs.live_messages())
 
 
 def stream_player_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,11 @@ def stream_player_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_matchup_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten widest matchups, kept current from raw messages."""
     inputs, warehouse = _new_run(spark, data_dir)
-    view = views.matchup_leaderboard(warehouse, inputs.players(), inputs.plays())
+    view = views.matchup_leaderboard(
+        warehouse,
+        players=lambda: Inputs(spark, data_dir).players(),
+        plays=lambda: Inputs(spark, data_dir).plays(),
+    )
     view.start(inputs.live_messages()).awaitTermination()
     return warehouse.read(views.LEADERBOARD)
 

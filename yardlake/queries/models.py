@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardlake.jobs import refresh, scoring
+from yardlake.functions.keys import all_present
+from yardlake.jobs import scoring
 from yardlake.ml import features, labels, play_types, scouting, validation
-from yardlake.plans import bronze, silver
+from yardlake.plans import bronze, gold, silver
 from yardlake.queries.inputs import VERDICTS, Inputs
-from yardlake.schema import RECEIVER
+from yardlake.schema import PLAY, RECEIVER
+from yardlake.settings import Settings
 from yardlake.storage.scratch import checkpoint
 from yardlake.storage.warehouse import Warehouse
 
 
 def play_motion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six speed and acceleration features of each play, from the stored trajectories."""
-    table = refresh.refresh_trajectories(Warehouse.scratch(spark), Inputs(spark, data_dir).silver())
-    return features.from_trajectories(table.read())
+    warehouse = _with_trajectories(Inputs(spark, data_dir))
+    return features.from_trajectories(warehouse.read(gold.PLAY_TRAJECTORY))
 
 
 def play_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +29,21 @@ def play_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_win_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play's win probability and confidence tier, from the stored trajectories."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    refresh.refresh_trajectories(warehouse, inputs.silver())
-    return scoring.score_plays(warehouse, inputs.table(VERDICTS)).read()
+    inputs = Inputs(spark, data_dir)
+    return scoring.score_plays(_with_trajectories(inputs), inputs.table(VERDICTS)).read()
+
+
+def win_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Challenge the win model of history with one that has also learnt from new live plays.
+
+    Each live play gets both probabilities, and that of the model in service afterwards. With the
+    ``warehouse`` setting, the model that is challenged and replaced is that warehouse's.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.of(spark, Settings.of(spark))
+    messages = bronze.decode_records(inputs.records()).filter(all_present(*PLAY))
+    live = features.from_silver(silver.clean(checkpoint(messages)))
+    new = live.join(inputs.history().select(*PLAY).distinct(), list(PLAY), "left_anti")
+    return scoring.challenge(warehouse, inputs.play_features(), new, inputs.table(VERDICTS))
 
 
 def play_win_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +91,12 @@ def similar_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return scouting.similar_plays(Inputs(spark, data_dir).play_features())
 
 
+def _with_trajectories(inputs: Inputs) -> Warehouse:
+    warehouse = Warehouse.scratch(inputs.spark)
+    warehouse.table(gold.PLAY_TRAJECTORY).replace(gold.play_trajectories(inputs.silver()))
+    return warehouse
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return labels.with_outcomes(inputs.play_features(), inputs.table(VERDICTS))

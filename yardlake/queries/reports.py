@@ -68,8 +68,7 @@ def adjusted_matchup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receiver_corner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cornerbacks of each tick ranked by distance to each receiver, to study double cover."""
-    inputs = Inputs(spark, data_dir)
-    return coverage.corners_by_closeness(inputs.matchup_samples(), inputs.census())
+    return coverage.corners_by_closeness(*Inputs(spark, data_dir).matchup_samples())
 
 
 def play_separation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +88,13 @@ def coverage_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_opponent_all_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's nearest opponent at every instant."""
-    inputs = Inputs(spark, data_dir)
-    return separation.nearest_of_other_team(inputs.samples(), census=inputs.census())
+    samples, at_most = Inputs(spark, data_dir).sized_samples()
+    return separation.nearest_of_other_team(samples, at_most=at_most)
 
 
 def quarterback_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon and for how long opponents come within two yards of the quarterback."""
-    inputs = Inputs(spark, data_dir)
-    return coverage.quarterback_pressure(inputs.samples(), inputs.census())
+    return coverage.quarterback_pressure(*Inputs(spark, data_dir).sized_samples())
 
 
 def player_game_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +145,7 @@ def formation_at_snap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_pileups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The knots of three or more players in contact at each instant."""
-    inputs = Inputs(spark, data_dir)
-    return field.pileups(inputs.samples(), inputs.census())
+    return field.pileups(*Inputs(spark, data_dir).sized_samples())
 
 
 def approx_tracking_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardlake.jobs import refresh
 from yardlake.plans import bronze, gold, separation, silver, wide
-from yardlake.plans.dimensions import DIMENSIONS, GAMES, PLAYERS, PLAYS, Dimension
+from yardlake.plans.dimensions import GAMES, PLAYERS, PLAYS, Dimension
 from yardlake.queries.inputs import RUN_COLUMNS, Inputs
 from yardlake.schema import SAMPLE
-from yardlake.settings import Settings
+from yardlake.settings import ALL_GAMES, Settings
 from yardlake.sources import catalogs, replay
 from yardlake.storage.scratch import checkpoint
 from yardlake.storage.warehouse import Warehouse
@@ -75,16 +75,26 @@ def fact_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_separation_one_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separation fact of the game in the settings, by default the practice game."""
-    settings = Settings.of(spark, game_id=PRACTICE_GAME)
-    return refresh.refresh_facts(*_with_stored_silver(spark, data_dir), settings).read()
+    """The separation fact of the game in the settings, by default the practice game.
+
+    It reads that game's share of the silver table in the ``warehouse`` setting. Without one, silver
+    is built for that game alone, which is exact because all copies of a sample share their game.
+    """
+    settings, scratch = Settings.of(spark, game_id=PRACTICE_GAME), Warehouse.scratch(spark)
+    tracking = Warehouse.of(spark, settings).table(silver.SILVER_TRACKING)
+    if not tracking.exists():
+        history = Inputs(spark, data_dir).history()
+        if settings.game_id != ALL_GAMES:
+            history = history.filter(history.game_id == settings.game_id)
+        tracking = refresh.refresh_silver(scratch, history)
+    return refresh.refresh_facts(scratch, tracking.read(), settings).read()
 
 
 def fact_separation_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separation fact at the full sampling rate, unless the settings name another grain."""
-    inputs, settings = Inputs(spark, data_dir), Settings.of(spark, grain="millisecond")
-    samples, census = inputs.matchup_samples(), inputs.census()
-    return refresh.refresh_facts(Warehouse.scratch(spark), samples, settings, census).read()
+    settings = Settings.of(spark, grain="millisecond")
+    samples, at_most = Inputs(spark, data_dir).matchup_samples()
+    return refresh.refresh_facts(Warehouse.scratch(spark), samples, settings, at_most).read()
 
 
 def play_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +108,13 @@ def play_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all thirteen batch tables and count their rows.
+    """Refresh all thirteen batch tables, publish them in the catalog and count their rows.
 
-    The ``source`` and ``warehouse`` settings, where given, say what is read and written.
+    The ``source``, ``warehouse`` and ``database`` settings say what is read and written.
     """
     settings = Settings.of(spark, source=data_dir)
-    root = settings.warehouse
-    warehouse = Warehouse(spark, root) if root else Warehouse.scratch(spark)
-    inputs = Inputs(spark, settings.source)
-    lists = {dimension.name: inputs.table(dimension.source) for dimension in DIMENSIONS}
-    tables = refresh.refresh_star_schema(warehouse, inputs.history(), lists, settings)
+    inputs, warehouse = Inputs(spark, settings.source), Warehouse.of(spark, settings)
+    tables = refresh.refresh_star_schema(warehouse, inputs.history(), inputs.catalogs(), settings)
     return refresh.inventory(tables)
 
 

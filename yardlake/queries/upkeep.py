@@ -6,13 +6,14 @@ import math
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlake.analytics import audits
 from yardlake.functions.clock import arrival_delay_ms
 from yardlake.jobs import maintenance, merges, refresh
+from yardlake.operators.groups import value_sizes
 from yardlake.operators.joins import join_null_safe
 from yardlake.plans import gold, separation, silver
 from yardlake.plans.dimensions import PLAYERS
@@ -61,9 +62,10 @@ def dim_player_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_compact_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver in small files, cluster it by player, and count each player's files."""
     history = Inputs(spark, data_dir).history()
-    rows, games = history.agg(F.count("*"), F.approx_count_distinct("game_id")).first()
-    small_file = math.ceil(rows / (max(games, 1) * _FILES_PER_GAME))
-    table = refresh.refresh_silver(Warehouse.scratch(spark), history, rows_per_file=small_file)
+    sizes = value_sizes(history, "game_id")
+    small_file = math.ceil(sum(sizes.values()) / (max(len(sizes), 1) * _FILES_PER_GAME))
+    table = Warehouse.scratch(spark).table(silver.SILVER_TRACKING)
+    table.replace(silver.candidates(history), sizes=sizes, rows_per_file=small_file)
     before = table.read("file")
     after = maintenance.compact(table, ["player_id"]).read("file")
 
@@ -116,9 +118,26 @@ def player_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register silver in a catalog database of its own, and record its row count and size."""
-    table = refresh.refresh_silver(Warehouse.scratch(spark), Inputs(spark, data_dir).history())
-    return maintenance.analyze(table, f"yardlake_{uuid4().hex}")
+    """Store silver as a catalog table, and record its row count and size."""
+    history = Inputs(spark, data_dir).history()
+    return maintenance.analyze(refresh.refresh_silver(Warehouse.scratch(spark), history))
+
+
+def star_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema of the prompt rows, merge the late ones, and sum up each game by SQL.
+
+    The thirteen tables are found under their names in the ``database`` of the settings.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.of(spark, Settings.of(spark))
+    history = inputs.history()
+    prompt, late = history.filter(_load_no() == 1), history.filter(_load_no() == 2)
+    refresh.refresh_star_schema(warehouse, prompt, inputs.catalogs(), Settings())
+    merges.merge_star_schema(warehouse, history, late)
+    return audits.game_overview(spark, warehouse.database)
+
+
+def _load_no() -> Column:
+    return F.when(arrival_delay_ms() <= PROMPT_MS, 1).otherwise(2)
 
 
 def _in_two_loads(
@@ -127,8 +146,7 @@ def _in_two_loads(
     spec: TableSpec,
     merge: Callable[[Table, DataFrame, DataFrame], Table],
 ) -> DataFrame:
-    load_no = F.when(arrival_delay_ms() <= PROMPT_MS, 1).otherwise(2)
-    history = Inputs(spark, data_dir).history().withColumn("load_no", load_no)
+    history = Inputs(spark, data_dir).history().withColumn("load_no", _load_no())
     prompt, late = history.filter("load_no = 1"), history.filter("load_no = 2")
     table = merge(Warehouse.scratch(spark).table(spec), prompt, prompt)
     return merge(table, history, late).read().drop(*RUN_COLUMNS)

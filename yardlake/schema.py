@@ -50,3 +50,4 @@ FIELD_WIDTH_YARDS = 53.3
 YARDS_PER_MILE = 1760
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
+MS_PER_DAY = 86_400_000

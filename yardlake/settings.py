@@ -29,6 +29,7 @@ class Settings:
     table: str = "silver_player_tracking"
     cluster_by: str = "player_id"
     database: str = "yardlake"
+    every: str | None = None
     broker_servers: str | None = None
     broker_topic: str | None = None
     broker_username: str | None = None

@@ -10,19 +10,27 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardlake.sources.archive import MAX_BATCH_BYTES
 from yardlake.sources.catalogs import CSV_DIALECT
 
-# Streams hold a whole delivery in their state at once.
+# A delivery becomes one micro-batch, which is redone as a whole after a failure.
 MAX_DELIVERY_ROWS = 500_000_000
 
 
 def deliveries(rows: DataFrame, arrival: str, at_least: int = 2) -> list[DataFrame]:
     """All rows in deliveries of similar size, in the order of a non-null timestamp column."""
-    count = max(at_least, math.ceil(rows.count() / MAX_DELIVERY_ROWS))
+    return _in_turn(rows, arrival, max(at_least, math.ceil(rows.count() / MAX_DELIVERY_ROWS)))
+
+
+def halves(rows: DataFrame, arrival: str) -> list[DataFrame]:
+    """The earlier and the later half of the rows, by a non-null timestamp."""
+    return _in_turn(rows, arrival, 2)
+
+
+def _in_turn(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     shares = [number / count for number in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 50 * count)).first()[0]
-    if ends is None:
-        return [rows]
+    quantiles = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 50 * count))
+    ends = quantiles.first()[0] or [0] * count
     up_to = [F.col(arrival) <= F.timestamp_micros(F.lit(end)) for end in ends[:-1]]
     bounds = zip([F.lit(False), *up_to], [*up_to, F.lit(True)])
     return [rows.filter(~earlier & so_far) for earlier, so_far in bounds]
@@ -31,7 +39,8 @@ def deliveries(rows: DataFrame, arrival: str, at_least: int = 2) -> list[DataFra
 def post_records(records: DataFrame, inbox: str) -> DataFrame:
     """Add records to an inbox folder and return the stream of everything posted there."""
     records.write.mode("append").parquet(inbox)
-    return records.sparkSession.readStream.schema(records.schema).parquet(inbox)
+    reader = records.sparkSession.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.schema(records.schema).parquet(inbox)
 
 
 def land_files(lines: DataFrame, folder: str) -> str:

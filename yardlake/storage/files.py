@@ -13,18 +13,25 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
         options = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(path).getFileSystem(options)
+        self._files = self._hadoop.fs.Path(path).getFileSystem(options)
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        found = self._files.globStatus(self._entry(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        """The sorted paths, relative to the folder, of the entries that match a glob pattern."""
+        found = self._files.globStatus(self._entry(pattern))
+        if not found:
+            return []
+        paths = self._hadoop.fs.FileUtil.stat2Paths(found)
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.toString().split("/")[-depth:]) for path in paths)
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
+    def add_folder(self, name: str) -> None:
+        self._files.mkdirs(self._entry(name))
+
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._entry(name))
         try:
@@ -47,4 +54,4 @@ class Folder:
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
     def _entry(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._hadoop.fs.Path(f"{self.path}/{name}")

@@ -20,14 +20,14 @@ def rebuild_touched(
 ) -> Table:
     """Make ``table`` equal ``build(source)``, recomputing only the keys found in ``changes``.
 
-    ``source`` and ``changes`` have the table's key columns, and ``build`` must treat each key on
-    its own. Touched keys are recomputed from the source rather than adjusted, so running this
-    twice, or again after a failure, gives the same table. The source's scan is pruned on the
-    ``prune_on`` columns, by default the first of the key.
+    ``source`` and ``changes`` have the table's key columns or the leading ones, and ``build`` must
+    treat each such key on its own. Touched keys are recomputed from the source rather than
+    adjusted, so running this twice, or again after a failure, gives the same table. The source's
+    scan is pruned on the ``prune_on`` columns, by default the first of the key.
     """
     if not table.exists():
-        return table.replace(build(source), layout=table.balanced(census=source))
-    key = table.spec.key
+        return table.replace(build(source), split=True)
+    key = [name for name in table.spec.key if name in changes.columns]
     touched = checkpoint(changes.select(*key).distinct())
     affected = restrict(source, touched, key[:1] if prune_on is None else prune_on)
     return table.upsert(build(affected), replacing=touched)

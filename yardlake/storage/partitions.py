@@ -1,7 +1,9 @@
-"""Partitioning by a text column without altering any of its values.
+"""How a table's columns are filed, and the query that shows them as they were given.
 
 Spark reads an empty partition value back as null, and fails on one too long to name a folder. Such
 a value is filed under its hash instead, and its rows keep the exact text in a column of their own.
+Spark cannot read stored integers as doubles either, so a column that widens goes on in a second
+one.
 """
 
 from __future__ import annotations
@@ -9,21 +11,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardlake.functions.quoting import sql_name
+
+# Below a table's own partition column, rows are filed by part and by micro-batch, or under WHOLE.
+PART = "_part"
+BATCH = "_batch"
+WHOLE = -1
+
 EXACT_VALUE = "_exact_value"
-HASHED = "~"
+WIDENED = "__double"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_HASHED = "~"
 _FOLDER_SAFE = r"^[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
+_PARTS = 1 << 24
 
 
-def with_folder_names(rows: DataFrame, partition: str) -> DataFrame:
-    value = F.col(partition)
+def filed(rows: DataFrame, partition_by: str | None, split_by: str | None) -> DataFrame:
+    """The rows with a name fit for a folder in their partition column, and with their part."""
+    if split_by:
+        rows = rows.withColumn(PART, F.expr(f"int(nvl(pmod({split_by}, {_PARTS}), {_PARTS}))"))
+    if not partition_by:
+        return rows
+    value = F.col(partition_by)
     return rows.withColumn(EXACT_VALUE, F.when(~value.rlike(_FOLDER_SAFE), value)).withColumn(
-        partition, F.coalesce(F.concat(F.lit(HASHED), F.md5(EXACT_VALUE)), value)
+        partition_by, F.coalesce(F.concat(F.lit(_HASHED), F.md5(EXACT_VALUE)), value)
     )
 
 
-def with_exact_values(rows: DataFrame, partition: str) -> DataFrame:
-    """Undo the hashing. Two branches, so that a filter on the column still prunes folders."""
-    hashed = F.coalesce(F.col(partition).startswith(HASHED), F.lit(False))
-    restored = rows.filter(hashed).withColumn(partition, F.col(EXACT_VALUE))
-    return rows.filter(~hashed).unionByName(restored)
+def as_given(
+    table: str, stored: list[str], partition_by: str | None, where: str, file_column: str | None
+) -> str:
+    """The query over the ``stored`` columns of a catalog table, optionally with each row's file.
+
+    Hashed values are a branch of their own, so that a filter on the column still prunes folders.
+    """
+    columns = {name: sql_name(name) for name in stored if name not in (PART, BATCH, EXACT_VALUE)}
+    for name in [name for name in columns if name + WIDENED in columns]:
+        columns[name] = f"coalesce({columns.pop(name + WIDENED)}, {columns[name]})"
+    if file_column:
+        columns[file_column] = "_metadata.file_path"
+
+    def select(values: dict[str, str], condition: str) -> str:
+        listed = ", ".join(f"{value} AS {sql_name(name)}" for name, value in values.items())
+        return f"SELECT {listed} FROM {table} WHERE {condition}"
+
+    if not partition_by:
+        return select(columns, where)
+    is_hashed = f"({where}) AND startswith({partition_by}, '{_HASHED}')"
+    restored = select({**columns, partition_by: EXACT_VALUE}, is_hashed)
+    return f"{select(columns, f'{is_hashed} IS NOT TRUE')} UNION ALL {restored}"

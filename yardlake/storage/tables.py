@@ -1,47 +1,59 @@
-"""Declared Parquet tables that can be replaced, appended to and upserted without losing rows.
+"""Declared tables, kept as partitioned external Parquet tables in Spark's catalog.
 
-Overwriting a Parquet folder in place destroys the old rows before the new ones exist, and changing
-one late sample would rewrite its whole game. So Spark writes every load to a folder of its own, and
-a small JSON note, written last, lists the folders that now make up the table::
+Overwriting a folder in place destroys the old rows before the new ones exist. So Spark writes to a
+new folder each time, and the catalog is pointed at it afterwards:
 
-    <table>/_load=<stamp>/[game_id=<id>/]part-*.parquet
-    <table>/_notes/<version>.json
+- ``replace`` points the whole table at the new folder,
+- ``append`` adds one micro-batch as partitions of its own, and
+- ``upsert`` rewrites the partitions that hold the changed keys, and points just these at it.
 
-A write that fails leaves no note and is never read. An upsert stores only the changed keys, and
-readers let the latest load of each key win until compaction folds the loads into one. A table has
-one writer at a time, and nothing here deletes a file.
+Reading is always a plain, pruned scan. A table has one writer at a time, and no file is deleted.
+Each write leaves a receipt beside its folder, with what the rules found. A session whose catalog
+does not outlive it registers the folders again from these.
 """
 
 from __future__ import annotations
 
+import hashlib
+import threading
 import time
-from bisect import bisect_left
-from collections.abc import Callable, Iterator
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
+from yardlake.functions.quoting import sql_name, sql_text
 from yardlake.operators import quality
 from yardlake.operators.groups import salt
-from yardlake.operators.joins import join_null_safe
+from yardlake.operators.joins import broadcast_if_small, join_null_safe
 from yardlake.session import cores
-from yardlake.storage import partitions
+from yardlake.storage import catalog, partitions
+from yardlake.storage.catalog import ExternalTable
 from yardlake.storage.files import Folder
+from yardlake.storage.partitions import BATCH, PART, WHOLE, WIDENED
+from yardlake.storage.scratch import checkpoint
 
-LOAD = "_load"
-NOTES = "_notes"
-_REMOVED = "_removed"
+_SALT, _IS_OLD = "_salt", "_is_old"
+RESERVED_COLUMNS = (PART, BATCH, partitions.EXACT_VALUE, _SALT, _IS_OLD, "_metadata")
+
+# With any filter on a partition column, Spark plans with the true size of the files.
+_EVERYTHING = f"{BATCH} >= {WHOLE}"
 # Adaptive execution packs small bundles of partitions into more even tasks than large ones.
 _BUNDLES_PER_CORE = 8
+_registering = threading.Lock()
 
 Layout = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. ``key`` is what upserts match on; ``rules`` guard every write."""
+    """A table's declaration. ``key`` is what upserts match on; ``rules`` guard every write.
+
+    ``partition_by`` names a text column. ``split_by`` is an integer SQL expression of the key, such
+    as the day, that cuts the table or its partitions into the parts which an upsert rewrites.
+    """
 
     name: str
     layer: str
@@ -49,6 +61,7 @@ class TableSpec:
     partition_by: str | None = None
     key: tuple[str, ...] = ()
     rules: tuple[quality.Rule, ...] = ()
+    split_by: str | None = None
     row_group_bytes: int = 128 << 20
 
     @classmethod
@@ -57,217 +70,235 @@ class TableSpec:
         return cls(**{**fields, "key": tuple(fields["key"]), "rules": rules})
 
 
-@dataclass(frozen=True)
-class Version:
-    """The note left by one write: what the table consists of since, and what the rules found."""
-
-    number: int = 0
-    spec: dict | None = None
-    schema: dict | None = None
-    loads: list[int] = field(default_factory=list)
-    upserts: list[int] = field(default_factory=list)
-    hashed_partitions: bool = False
-    batch_id: int | None = None
-    batch_load: int | None = None
-    rule_counts: list[dict] = field(default_factory=list)
-
-
 class Table:
-    """A declared table at a path. One that exists can be opened without its declaration."""
+    """A declared table at a path. Given a ``database``, SQL users find it there by its name."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
-        self.spark = spark
-        self.path = path
-        self._notes = Folder(spark, f"{path}/{NOTES}")
-        self.spec = spec or TableSpec.from_json(self._written_version().spec)
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, database: str | None = None
+    ):
+        self.spark, self.path, self.spec, self.database = spark, path, spec, database
+        self._stem = f"{spec.name}_{hashlib.md5(path.encode()).hexdigest()[:12]}"
+        self._levels = [*filter(None, [spec.partition_by]), PART, BATCH]
 
     def exists(self) -> bool:
-        return self._notes.holds(_note_name(1))
-
-    def version(self) -> Version:
-        """The latest note; version 0 stands for a table that was never written."""
-        return next(self.versions(), Version())
-
-    def versions(self) -> Iterator[Version]:
-        """All notes, the latest first. It is found by bisection, as a stream leaves very many."""
-
-        def is_missing(number: int) -> bool:
-            return not self._notes.holds(_note_name(number))
+        return self._find() is not None
 
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        for number in range(bisect_left(range(1, beyond), True, key=is_missing), 0, -1):
-            yield Version(**self._notes.read_json(_note_name(number)))
-
-    def schema(self) -> StructType:
-        return StructType.fromJson(self._written_version().schema)
-
-    def folder(self, load: int) -> str:
-        return f"{self.path}/{LOAD}={load}"
+    def files(self) -> ExternalTable:
+        """The catalog table of the current files, with the columns by which they are filed."""
+        if (files := self._find()) is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return files
 
     def read(self, file_column: str | None = None) -> DataFrame:
-        """The rows as of now, whatever is written later; optionally with each row's file path."""
-        return self._read(self._written_version(), file_column)
-
-    def last_batch(self) -> DataFrame:
-        """The stored rows of the micro-batch that was appended last."""
-        version = self._written_version()
-        return self._read(replace(version, loads=[version.batch_load], upserts=[]))
+        """All rows, optionally with the path of each one's file."""
+        return self.spark.sql(self._query(_EVERYTHING, file_column))
 
-    def balanced(self, census: DataFrame | None = None) -> Layout:
-        """The usual layout: few files per partition, but many tasks for a hot partition.
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one micro-batch, or with ``WHOLE`` those that the table was filled with."""
+        return self.spark.sql(self._query(f"{BATCH} = {batch_id}"))
 
-        Adaptive execution splits any partition too large for one task. Given a ``census``, stored
-        rows with about as many per partition, those that merely outweigh the rest are split too.
-        """
-        partition, bundles = self.spec.partition_by, _BUNDLES_PER_CORE * cores(self.spark)
-        if not partition:
-            return lambda rows: rows
-        part = F.lit(0) if census is None else salt(census, partition, self.spec.key)
-        return lambda rows: (
-            rows.withColumn("_part", part)
-            .hint("rebalance", bundles, partition, "_part")
-            .drop("_part")
-        )
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that can hold a key of ``rows``."""
+        return self._read_places(self._places(rows))
 
     def replace(
         self,
         rows: DataFrame,
         *,
+        split: bool = False,
+        sizes: Mapping[str | None, int] | None = None,
         layout: Layout | None = None,
         rows_per_file: int = 0,
         audited: DataFrame | None = None,
     ) -> Table:
         """Make ``rows`` the table's whole content.
 
-        ``layout`` and ``rows_per_file`` decide how rows are spread over files. The rules are
-        counted on ``audited`` if the rows have been thinned out since they were typed.
+        A table that upserts will follow should be ``split`` into its parts now, or the first one
+        does it. The ``sizes`` of the largest partitions let many tasks write those, unless a
+        ``layout`` spreads the rows. The rules are counted on ``audited`` if the rows have been
+        thinned out since they were typed.
         """
-        after = self._write(_emptied(self.version()), rows, None, layout, rows_per_file)
-        if audited is not None:
-            after = replace(after, rule_counts=quality.count_outcomes(audited, self.spec.rules))
-        return self._publish(after)
+        counts = None if audited is None else quality.count_outcomes(audited, self.spec.rules)
+        options = {"sizes": sizes, "layout": layout, "rows_per_file": rows_per_file}
+        return self._register([self._write("all", rows, split, rule_counts=counts, **options)])
 
     def rewrite(self, layout: Layout) -> Table:
-        """Store the same rows anew as one load. Fails if another write gets in between."""
-        before = self._written_version()
-        after = self._write(_emptied(before), self._read(before), layout=layout)
-        return self._publish(replace(after, rule_counts=[]))
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
-        """Add rows, which may bring new columns. A replay of the last micro-batch adds nothing."""
-        before = self.version()
-        if batch_id is not None and before.batch_id is not None:
-            if batch_id == before.batch_id:
-                return self
-            if batch_id < before.batch_id:
-                raise ValueError(f"{self.path} is ahead of the stream's checkpoint")
-        after = self._write(before, rows)
-        if batch_id is not None:
-            after = replace(after, batch_id=batch_id, batch_load=after.loads[-1])
-        return self._publish(after)
+        """Store the same rows anew, unsplit. They all count as the last micro-batch's."""
+        batch_id = int(self.files().properties()["last_batch"])
+        written = self._write("all", self.read(), False, batch_id, layout=layout, rule_counts=[])
+        return self._register([written])
+
+    def append(self, rows: DataFrame, batch_id: int) -> Table:
+        """Add a micro-batch, unless it is the last one again.
+
+        It may bring new columns, and doubles in a column that has held integers.
+        """
+        if (files := self._find()) is None:
+            return self._register([self._write("all", rows, True, batch_id)])
+        last_batch = int(files.properties()["last_batch"])
+        if batch_id < last_batch:
+            raise ValueError(f"{self.path} is ahead of the stream's checkpoint")
+        if batch_id > last_batch:
+            integers = {one.name for one in files.schema() if one.dataType == LongType()}
+            doubles = {one.name for one in rows.schema if one.dataType == DoubleType()}
+            rows = rows.withColumnsRenamed({name: name + WIDENED for name in integers & doubles})
+            self._point_at(files, [self._write("some", rows, True, batch_id)])
+        return self
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> Table:
         """Put ``rows`` in the place of all stored rows that share a key with them.
 
-        The keys in ``replacing`` lose their stored rows too, even if ``rows`` has none for them.
+        ``replacing`` are stored keys, or leading parts of keys, that include those of ``rows``. All
+        of them lose their rows. An upsert that was interrupted can be run again.
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} declares no key to upsert on")
-        before = self.version()
-        if not before.number:
-            return self.replace(rows)
-        after = self._write(before, rows, removed=replacing)
-        return self._publish(replace(after, upserts=[*before.upserts, after.loads[-1]]))
-
-    def _written_version(self) -> Version:
-        version = self.version()
-        if not version.number:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return version
+        if (files := self._find()) is None:
+            return self.replace(rows, split=True)
+        if replacing is None:
+            rows = replacing = checkpoint(rows)
+        keys = replacing.select(*(name for name in self.spec.key if name in replacing.columns))
+        if places := self._places(replacing):
+            nearby = self._read_places(places).withColumn(_IS_OLD, F.lit(True))
+            kept = join_null_safe(nearby, broadcast_if_small(keys), keys.columns, "left_anti")
+            stored = {one.rpartition("/")[0] for one in files.partitions(f"{BATCH}={WHOLE}")}
+            merged = rows.withColumn(_IS_OLD, F.lit(False)).unionByName(kept)
+            self._point_at(files, [self._write("some", merged, True, vacated=places & stored)])
+        return self
+
+    def publish(self) -> str:
+        """Show the table in the database as a view of its files, and return that name."""
+        name = f"{sql_name(self.database)}.{sql_name(self.spec.name)}"
+        catalog.create_database(self.spark, self.database)
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {name} COMMENT {sql_text(self.spec.comment)}
+            TBLPROPERTIES (quality = {sql_text(self.spec.layer)}) AS {self._query(_EVERYTHING)}"""
+        )
+        return name
+
+    def _find(self) -> ExternalTable | None:
+        if not (known := self._generations()):
+            folder = Folder(self.spark, self.path)
+            names = folder.names("*.json")
+            if since := max((name for name in names if name.endswith("-all.json")), default=None):
+                with _registering:
+                    if not self._generations():
+                        self._register([folder.read_json(name) for name in names if name >= since])
+                known = self._generations()
+        return known[-1] if known else None
+
+    def _generations(self) -> list[ExternalTable]:
+        return ExternalTable.named_like(self.spark, f"{self._stem}_*")
+
+    def _query(self, where: str, file_column: str | None = None) -> str:
+        files, partition = self.files(), self.spec.partition_by
+        columns = [name for name in files.schema().names if name != partition]
+        if partition:
+            columns.insert(int(files.properties()["partition_position"]), partition)
+        return partitions.as_given(files.name, columns, partition, where, file_column)
+
+    def _place(self) -> str:
+        """SQL for the name of a filed row's partition, without the micro-batch."""
+        null = partitions.NULL_FOLDER
+        levels = (f"'{name}=' || nvl(string({name}), '{null}')" for name in self._levels[:-1])
+        return " || '/' || ".join(levels)
+
+    def _places(self, rows: DataFrame) -> set[str]:
+        """Where the rows would be filed, split or not."""
+        filed = partitions.filed(
+            rows.withColumn(PART, F.lit(WHOLE)), self.spec.partition_by, self.spec.split_by
+        )
+        split = {place for (place,) in filed.selectExpr(self._place()).distinct().collect()}
+        return split | {f"{place.rpartition('=')[0]}={WHOLE}" for place in split}
+
+    def _read_places(self, places: Collection[str]) -> DataFrame:
+        listed = ", ".join(map(sql_text, ["", *sorted(places)]))
+        return self.spark.sql(self._query(f"{self._place()} IN ({listed})"))
 
     def _write(
         self,
-        before: Version,
+        extent: str,
         rows: DataFrame,
-        removed: DataFrame | None = None,
+        split: bool,
+        batch_id: int = WHOLE,
+        *,
+        sizes: Mapping[str | None, int] | None = None,
         layout: Layout | None = None,
         rows_per_file: int = 0,
-    ) -> Version:
-        schema, partition, rules = rows.schema, self.spec.partition_by, self.spec.rules
-        is_data = F.lit(True)
-        if removed is not None:
-            markers = removed.select(*self.spec.key, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-            is_data = F.col(_REMOVED).isNull()
-        if partition and schema[partition].dataType == StringType():
-            rows = partitions.with_folder_names(rows, partition)
-        rows = (layout or self.balanced())(rows)
+        rule_counts: list[dict] | None = None,
+        vacated: Collection[str] = (),
+    ) -> dict:
+        """Write "all" or "some" partitions to a new folder, and return the receipt."""
+        spec, split_by = self.spec, self.spec.split_by if split else None
+        levels = [*filter(None, [spec.partition_by, split_by and PART])]
+        rows = partitions.filed(rows, spec.partition_by, split_by)
+        if layout:
+            rows = layout(rows)
+        elif levels:
+            # Few files per partition, but adaptive execution splits one too large for a task.
+            part = salt(sizes, spec.partition_by, spec.key) if sizes else F.lit(0)
+            bundles = _BUNDLES_PER_CORE * cores(self.spark)
+            rows = rows.withColumn(_SALT, part).hint("rebalance", bundles, *levels, _SALT)
         seen = Observation()
-        if rules:
+        if spec.rules and rule_counts is None:
             # Counted after the last shuffle, where Spark counts a retried task only once.
-            rows = rows.observe(seen, *quality.counters(rules, among=is_data))
-            rows = rows.filter(quality.admitted(rules) | ~is_data)
-
-        load = max([time.time_ns() // 1000, *(stamp + 1 for stamp in before.loads)])
+            is_new = ~F.col(_IS_OLD) if _IS_OLD in rows.columns else None
+            rows = rows.observe(seen, *quality.counters(spec.rules, among=is_new))
+        rows = quality.enforce(rows, spec.rules).drop(_SALT, _IS_OLD)
+
+        home, name = Folder(self.spark, self.path), f"{time.time_ns()}-{extent}"
+        # A partition that has lost all its rows is pointed at an empty folder.
+        for place in vacated:
+            home.add_folder("/".join([name, *place.split("/")[: len(levels)]]))
         (
             rows.write.option("maxRecordsPerFile", rows_per_file)
-            .option("parquet.block.size", self.spec.row_group_bytes)
-            .parquet(self.folder(load), partitionBy=partition)
-        )
-        hashed = Folder(self.spark, self.folder(load)).names(f"*={partitions.HASHED}*")
-        return replace(
-            before,
-            number=before.number + 1,
-            spec=asdict(self.spec),
-            schema=schema.jsonValue(),
-            loads=[*before.loads, load],
-            hashed_partitions=before.hashed_partitions or bool(hashed),
-            rule_counts=quality.outcomes(seen.get, rules) if rules else [],
+            .option("parquet.block.size", spec.row_group_bytes)
+            .parquet(f"{self.path}/{name}", mode="append", partitionBy=levels)
         )
-
-    def _publish(self, version: Version) -> Table:
-        self._notes.publish_json(_note_name(version.number), asdict(version))
+        if rule_counts is None:
+            rule_counts = quality.outcomes(seen.get, spec.rules) if spec.rules else []
+        receipt = {"folder": name, "levels": levels, "batch_id": batch_id, "spec": asdict(spec)}
+        receipt |= {"schema": rows.schema.jsonValue(), "rule_counts": rule_counts}
+        home.publish_json(f"{name}.json", receipt)
+        return receipt
+
+    def _register(self, receipts: list[dict]) -> Table:
+        """Make a catalog table of a full write and the later ones. It takes over when complete."""
+        schema, name = StructType.fromJson(receipts[0]["schema"]), f"{self._stem}_{time.time_ns()}"
+        columns = StructType([one for one in schema if one.name != PART])
+        columns.add(PART, "integer").add(BATCH, "integer")
+        home = f"{self.path}/{receipts[0]['folder']}"
+        draft = ExternalTable.create(self.spark, f"draft_{name}", home, columns, self._levels)
+        if self.spec.partition_by:
+            draft.set_properties(partition_position=schema.names.index(self.spec.partition_by))
+        self._point_at(draft, receipts, is_draft=True)
+        draft.renamed(name)
+        if self.database:
+            self.publish()
+        # The table before this one stays, for those who are reading it.
+        for outdated in self._generations()[:-2]:
+            outdated.drop()
         return self
 
-    def _read(self, version: Version, file_column: str | None = None) -> DataFrame:
-        columns = StructType.fromJson(version.schema).fieldNames()
-        rows = self._scan(version, version.loads, file_column)
-        if version.upserts:
-            # A scan of their own tells Spark how small the upserts are, and so spares the rest
-            # of the table a shuffle.
-            changed = self._scan(version, version.upserts).groupBy(*self.spec.key)
-            rows = join_null_safe(
-                rows.filter(F.col(_REMOVED).isNull()),
-                changed.agg(F.max(LOAD).alias("_latest")),
-                self.spec.key,
-                "left_anti",
-                where=F.col(LOAD) < F.col("_latest"),
-            )
-        return rows.select(*columns, *([file_column] if file_column else []))
-
-    def _scan(
-        self, version: Version, loads: list[int], file_column: str | None = None
-    ) -> DataFrame:
-        stored = (
-            StructType.fromJson(version.schema)
-            .add(partitions.EXACT_VALUE, "string")
-            .add(_REMOVED, "boolean")
-            .add(LOAD, "long")
-        )
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        rows = reader.parquet(*map(self.folder, loads))
-        if file_column:
-            rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
-        if version.hashed_partitions:
-            rows = partitions.with_exact_values(rows, self.spec.partition_by)
-        return rows
-
-
-def _note_name(number: int) -> str:
-    return f"{number:012d}.json"
-
-
-def _emptied(version: Version) -> Version:
-    return replace(version, loads=[], upserts=[], hashed_partitions=False)
+    def _point_at(self, files: ExternalTable, receipts: list[dict], is_draft: bool = False) -> None:
+        """Give the catalog table the columns and the partitions of these writes."""
+        home, folders, fields = Folder(self.spark, self.path), {}, {}
+        for receipt in receipts:
+            fields |= {one.name: one for one in StructType.fromJson(receipt["schema"])}
+            pattern = "/".join([receipt["folder"], *(f"{name}=*" for name in receipt["levels"])])
+            for folder in home.names(pattern):
+                values = {PART: WHOLE, BATCH: receipt["batch_id"]}
+                values |= (level.split("=") for level in folder.split("/")[1:])
+                partition = "/".join(f"{name}={values[name]}" for name in self._levels)
+                folders[partition] = f"{self.path}/{folder}"
+
+        known = files.schema().names
+        if added := [field for name, field in fields.items() if name not in known]:
+            files.add_columns(added)
+            if self.database and not is_draft:
+                self.publish()
+        batch_id = receipts[-1]["batch_id"]
+        present = set() if is_draft else files.partitions(f"{BATCH}={batch_id}")
+        files.add_partitions({one: to for one, to in folders.items() if one not in present})
+        files.repoint({one: to for one, to in folders.items() if one in present})
+        files.set_properties(last_batch=batch_id)

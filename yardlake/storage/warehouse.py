@@ -4,51 +4,66 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yardlake.settings import Settings
 from yardlake.storage.files import Folder
 from yardlake.storage.scratch import new_folder
-from yardlake.storage.tables import NOTES, Table, TableSpec
+from yardlake.storage.tables import Table, TableSpec
 
-LAYERS = ("bronze", "silver", "gold")
-
-_RULE_NOTES = (
-    "number int, rule_counts array<struct<rule_name:string,action:string,passed:long,failed:long>>"
-)
+_LAYERS = "{bronze,silver,gold}"
+_RECEIPT = """folder string, spec struct<name: string>,
+    rule_counts array<struct<rule_name: string, action: string, passed: long, failed: long>>"""
 
 
 @dataclass(frozen=True)
 class Warehouse:
+    """With a ``database``, every table that is written can be queried there by its name."""
+
     spark: SparkSession
     root: str
+    database: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse for one run, in the cluster's shared checkpoint folder."""
         return cls(spark, new_folder(spark))
 
+    @classmethod
+    def of(cls, spark: SparkSession, settings: Settings) -> Warehouse:
+        """The warehouse that the settings name, or else an empty one, in their database."""
+        return cls(spark, settings.warehouse or new_folder(spark), settings.database)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.path(spec.layer, spec.name), spec)
+        return Table(self.spark, self.path(spec.layer, spec.name), spec, self.database)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def tables(self, pattern: str = "*") -> list[Table]:
+        """The tables that have been written, each under the declaration of its last write."""
+        root = Folder(self.spark, self.path())
+        receipts = root.names(f"{_LAYERS}/{pattern}/*-all.json")
+        latest = {receipt.rpartition("/")[0]: receipt for receipt in receipts}.values()
+        return [self.table(TableSpec.from_json(root.read_json(one)["spec"])) for one in latest]
+
     def stored(self, name: str) -> Table:
         """A table that has been written, for jobs that get its name from a setting."""
-        for layer in LAYERS:
-            if Folder(self.spark, self.path(layer, name)).holds(NOTES):
-                return Table(self.spark, self.path(layer, name))
-        raise FileNotFoundError(f"{self.root} holds no table called {name!r}")
+        if not (found := self.tables(name)):
+            raise FileNotFoundError(f"{self.root} holds no table called {name!r}")
+        return found[0]
+
+    def publish(self) -> list[str]:
+        """Show all tables in the database, as a session must that has a catalog of its own."""
+        return [table.publish() for table in self.tables()]
 
     def rule_history(self) -> DataFrame:
-        """Passes and failures of every rule in every write so far, per table and version."""
-        notes = self.spark.read.schema(_RULE_NOTES).json(self.path("*", "*", NOTES, "*.json"))
-        return notes.select(
-            F.element_at(F.split("_metadata.file_path", "/"), -3).alias("table_name"),
-            F.col("number").alias("version"),
-            F.inline("rule_counts"),
-        )
+        """Passes and failures of every rule in every write so far, numbered per table."""
+        receipts = self.spark.read.schema(_RECEIPT).json(self.path(_LAYERS, "*", "*.json"))
+        number = F.row_number().over(Window.partitionBy("spec.name").orderBy("folder"))
+        numbered = receipts.withColumns({"table_name": F.col("spec.name"), "version": number})
+        return numbered.select("table_name", "version", F.inline("rule_counts"))

@@ -1,4 +1,8 @@
-"""Append-only silver straight from the stream, with state bounded by an allowed lateness."""
+"""Append-only silver straight from the stream, for samples that arrive within an allowed lateness.
+
+The stream keeps no state of its own. All copies of a sample carry its timestamp, so the keys to
+remember are those stored for the hours that a batch speaks of, and the lateness bounds these.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardlake.functions.clock import arrival_delay_ms
+from yardlake.functions.clock import arrival_delay_ms, period_sql
 from yardlake.functions.keys import all_present
 from yardlake.operators import quality
-from yardlake.operators.joins import prune
 from yardlake.plans import silver
-from yardlake.schema import MS_PER_HOUR, MS_PER_MINUTE, RAW_SAMPLE, SAMPLE
-from yardlake.session import moved_to
+from yardlake.schema import MS_PER_DAY, MS_PER_HOUR, RAW_SAMPLE, SAMPLE
 from yardlake.storage.scratch import checkpoint
 from yardlake.storage.tables import TableSpec
 from yardlake.storage.warehouse import Warehouse
@@ -23,11 +25,13 @@ LIVE_SILVER = TableSpec(
     "silver",
     "Each valid sample that arrived in time, appended once.",
     partition_by="game_id",
+    split_by=period_sql("event_ms", MS_PER_DAY),
+)
+ADMISSIONS = TableSpec(
+    "live_silver_admissions", "silver", "The rows that each batch of live silver got and refused."
 )
 
 ALLOWED_LATENESS_MS = MS_PER_HOUR
-ADMISSION_METRICS = "admission"
-_USUAL_INGEST_LAG_MS = 10 * MS_PER_MINUTE
 
 
 def start_live_silver(
@@ -38,47 +42,37 @@ def start_live_silver(
 ) -> StreamingQuery:
     """Append each valid sample that reached the broker within ``lateness_ms`` of being taken.
 
-    ``bronze`` must come in the order of ``ingested_at``, as it does from the bronze table. The
-    watermark follows that column, so a wrong sensor clock cannot push it forward. Rules come before
-    deduplication here, because an appended row cannot be taken back. Each batch's progress report
-    counts the rule failures and the rows refused as ``too_late`` or ``too_early``.
+    Rules come before deduplication here, because an appended row cannot be taken back. A sample
+    that is resent without end is thinned out in each task before the shuffle. ``ADMISSIONS`` gets
+    each batch's rule failures, and the rows that it refused as ``too_late`` or ``too_early``.
     """
-    table = warehouse.table(LIVE_SILVER)
-    delay = arrival_delay_ms()
-    watched = bronze.observe(
-        ADMISSION_METRICS,
-        F.count_if(delay > lateness_ms).alias("too_late"),
-        F.count_if(delay < -lateness_ms).alias("too_early"),
-        *quality.counters(silver.TRACKING_RULES),
-    )
-    # Two accepted copies of a sample reach the broker at most twice the lateness apart.
-    remembered_ms = 2 * lateness_ms + _USUAL_INGEST_LAG_MS
-    unique = (
-        quality.enforce(watched, silver.TRACKING_RULES)
-        .filter(all_present(*RAW_SAMPLE) & (F.abs(delay) <= lateness_ms))
-        .transform(silver.conform)
-        .withWatermark("ingested_at", f"{remembered_ms} milliseconds")
-        .dropDuplicatesWithinWatermark(list(SAMPLE))
-    )
+    table, delay = warehouse.table(LIVE_SILVER), arrival_delay_ms()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.agg(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.count_if(delay > lateness_ms).alias("too_late"),
+            F.count_if(delay < -lateness_ms).alias("too_early"),
+            *quality.counters(silver.TRACKING_RULES),
+        )
+        warehouse.table(ADMISSIONS).append(counts, batch_id)
+        rows = timely_samples(batch, lateness_ms)
+        if table.exists():
+            rows = checkpoint(rows)
+            earliest, latest = rows.agg(F.min("event_ms"), F.max("event_ms")).first()
+            seen = table.read_near(rows).filter(F.col("event_ms").between(earliest, latest))
+            rows = rows.join(seen, list(SAMPLE), "left_anti").select(*rows.columns)
+        table.append(rows, batch_id)
+
+    return runner.start(bronze, table, append, every)
 
-    def append(batch: DataFrame, _: int) -> None:
-        # A stateful stream's own session has adaptive execution off, and with it skew handling.
-        rows = moved_to(warehouse.spark, checkpoint(batch))
-        if not table.exists():
-            table.append(rows)
-            return
-        earliest, latest = rows.agg(F.min("event_ms"), F.max("event_ms")).first()
-        if earliest is not None:
-            # The stored rows of the same hours catch what state cannot: a replayed batch, or a
-            # copy that an ingestion outage held back until its key had expired.
-            nearby = table.read().filter(F.col("event_ms").between(earliest, latest))
-            unseen = rows.join(prune(nearby, rows, "game_id"), list(SAMPLE), "left_anti")
-            table.append(unseen.select(*rows.columns))
 
-    return runner.start(unique, table, append, every)
+def timely_samples(batch: DataFrame, lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
+    """One accepted copy of each sample of a batch, in silver's shape."""
+    timely = batch.filter(all_present(*RAW_SAMPLE) & (F.abs(arrival_delay_ms()) <= lateness_ms))
+    return silver.candidates(quality.enforce(timely, silver.TRACKING_RULES))
 
 
-def refused_as_late(running: StreamingQuery) -> int:
-    """How many rows of the stream's recent batches came too late."""
-    counts = (batch.observedMetrics.get(ADMISSION_METRICS) for batch in running.recentProgress)
-    return sum(batch["too_late"] for batch in counts if batch)
+def refused_as_late(warehouse: Warehouse) -> int:
+    """How many rows have come too late, over all batches and restarts."""
+    return warehouse.read(ADMISSIONS).agg(F.sum("too_late")).first()[0]

@@ -5,10 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardlake.plans import bronze, drift
-from yardlake.schema import TELEMETRY_TYPES
+from yardlake.schema import MESSAGE, TELEMETRY_TYPES
+from yardlake.storage.partitions import WHOLE
 from yardlake.storage.tables import Table
 from yardlake.storage.warehouse import Warehouse
 from yardlake.streaming import runner
@@ -29,8 +31,16 @@ def start_landed_ingest(
 
 
 def append_records(warehouse: Warehouse, records: DataFrame, batch_id: int) -> Table:
-    """Decode a micro-batch of broker records under the fixed schema and append it."""
-    return warehouse.table(bronze.TOPIC_BRONZE).append(bronze.decode_records(records), batch_id)
+    """Decode a micro-batch of broker records under the fixed schema and append it.
+
+    Messages that the table was backfilled with are skipped.
+    """
+    table = warehouse.table(bronze.TOPIC_BRONZE)
+    if table.exists() and not (backfilled := table.read_batch(WHOLE)).isEmpty():
+        lowest, highest = records.agg(F.min("offset"), F.max("offset")).first()
+        known = backfilled.filter(F.col("offset").between(lowest, highest))
+        records = records.join(known, list(MESSAGE), "left_anti")
+    return table.append(bronze.decode_records(records), batch_id)
 
 
 def append_lines(
@@ -54,6 +64,5 @@ def payload_types(warehouse: Warehouse) -> dict[str, str]:
     """
     table, inferred = map(warehouse.table, (bronze.LANDED_BRONZE, drift.LANDED_SCHEMA))
     if table.exists():
-        fields = (field for field in table.schema() if field.name not in bronze.LINE_COLUMNS)
-        return {field.name: field.dataType.simpleString() for field in fields}
+        return dict(table.read().drop(*bronze.LINE_COLUMNS).dtypes)
     return drift.widened(TELEMETRY_TYPES, inferred.read()) if inferred.exists() else TELEMETRY_TYPES

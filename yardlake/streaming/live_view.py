@@ -5,7 +5,7 @@ displace the copy that was counted before, which no running aggregate can undo.
 no stream state at all. It logs what arrives and relies on one fact: all copies of a sample carry
 the same timestamp, so they fall in the same five-minute slice of their game. Each micro-batch
 
-1. is appended to the log,
+1. is appended to the log, which views that are started together share,
 2. has the slices that it touches summarised again, with the same code as the batch jobs, and
 3. has the summaries of the keys that it touches combined again.
 
@@ -14,19 +14,21 @@ Samples are thus read again only for the touched slices, not for the whole game.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from yardlake.functions.clock import period_number
+from yardlake.functions.clock import period_sql
 from yardlake.functions.keys import all_present
-from yardlake.operators.joins import prune
 from yardlake.operators.quality import enforce
 from yardlake.operators.sequences import SLICE, SLICE_LENGTH, sliced
 from yardlake.plans import silver
-from yardlake.schema import MESSAGE, MS_PER_HOUR, RAW_SAMPLE
+from yardlake.plans.bronze import BY_WEEK
+from yardlake.schema import MESSAGE, MS_PER_DAY, RAW_SAMPLE
+from yardlake.session import concurrently
 from yardlake.storage.incremental import rebuild_touched
 from yardlake.storage.tables import Table, TableSpec
 from yardlake.storage.warehouse import Warehouse
@@ -34,9 +36,9 @@ from yardlake.streaming import runner
 
 Step = Callable[[DataFrame], DataFrame]
 
-_WEEK = "event_week"
-_SLICES_PER_WEEK = 7 * 24 * MS_PER_HOUR // SLICE_LENGTH
 _ALWAYS_LOGGED = (*RAW_SAMPLE, *MESSAGE, "speed_mph", "heart_rate_bpm")
+_BY_GAME = "xxhash64(game_id)"
+_BY_GAME_AND_DAY = f"xxhash64(game_id, {period_sql(SLICE, MS_PER_DAY // SLICE_LENGTH)})"
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,9 @@ class LiveView:
 
     ``summarise`` turns the samples of whole slices, with the listed ``readings``, into rows that
     keep ``game_id`` and the slice. ``combine`` turns summaries into results. With a ``key`` the
-    results are stored and upserted per key; without one they are combined when read. ``publish``
-    is given the results after every batch.
+    results are stored and upserted per key; without one they are combined when read. ``present``
+    is applied at every read, and so sees the dimensions as they are then. What it gives replaces
+    the table ``publish`` after every batch.
     """
 
     warehouse: Warehouse
@@ -56,49 +59,65 @@ class LiveView:
     combine: Step
     readings: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
-    publish: Callable[[DataFrame], object] | None = None
+    present: Step | None = None
+    publish: TableSpec | None = None
 
     def start(self, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
-        return runner.start(self._copies(bronze), self.log, self._update, every)
+        return start_views([self], bronze, every)
 
     def read(self) -> DataFrame:
-        return self.results.read() if self.key else self.combine(self.summaries.read())
-
-    @property
-    def log(self) -> Table:
-        comment = f"The copies of samples that {self.name} has seen."
-        return self.warehouse.table(TableSpec(f"{self.name}_log", "bronze", comment, _WEEK))
+        rows = self.results.read() if self.key else self.combine(self.summaries.read())
+        return self.present(rows) if self.present else rows
 
     @property
     def summaries(self) -> Table:
         comment = f"The summaries behind {self.name}, per game and time slice."
-        spec = TableSpec(f"{self.name}_slices", "silver", comment, key=("game_id", SLICE))
-        return self.warehouse.table(spec)
+        parts = _BY_GAME if "game_id" in self.key else _BY_GAME_AND_DAY
+        name, key = f"{self.name}_slices", ("game_id", SLICE)
+        return self.warehouse.table(TableSpec(name, "silver", comment, key=key, split_by=parts))
 
     @property
     def results(self) -> Table:
-        return self.warehouse.table(TableSpec(self.name, "gold", self.comment, key=self.key))
+        parts = _BY_GAME if "game_id" in self.key else None
+        spec = TableSpec(self.name, "gold", self.comment, key=self.key, split_by=parts)
+        return self.warehouse.table(spec)
 
-    def _copies(self, bronze: DataFrame) -> DataFrame:
-        return (
-            bronze.filter(all_present(*RAW_SAMPLE))
-            .select(*_ALWAYS_LOGGED, *self.readings)
-            .transform(sliced, "timestamp")
-            .withColumn(_WEEK, period_number(SLICE, _SLICES_PER_WEEK))
-        )
+    def update(self, log: Table, arrived: DataFrame) -> None:
+        """Catch up with the rows that have just been added to the log."""
+        summaries, results = self.summaries, self.results
+        if summaries.exists():
+            rebuild_touched(summaries, self._summarised, log.read_near(arrived), arrived, [SLICE])
+        else:
+            summaries.replace(self._summarised(log.read()))
+        if self.key and results.exists():
+            source = summaries.read_near(arrived) if "game_id" in self.key else summaries.read()
+            rebuild_touched(results, self.combine, source, arrived)
+        elif self.key:
+            results.replace(self.combine(summaries.read()))
+        if self.publish:
+            self.warehouse.table(self.publish).replace(self.read())
 
-    def _summarise_copies(self, copies: DataFrame) -> DataFrame:
+    def _summarised(self, copies: DataFrame) -> DataFrame:
         rows = silver.conform(silver.first_copies(copies), keep=(SLICE, *MESSAGE))
         return self.summarise(enforce(rows, silver.TRACKING_RULES))
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        log = self.log.append(batch, batch_id)
-        arrived = log.last_batch()
-        same_weeks = prune(log.read(), arrived, _WEEK) if batch_id else arrived
-        summaries = rebuild_touched(
-            self.summaries, self._summarise_copies, same_weeks, arrived, prune_on=[SLICE]
-        )
-        if self.key:
-            rebuild_touched(self.results, self.combine, summaries.read(), arrived)
-        if self.publish:
-            self.publish(self.read())
+
+def start_views(
+    views: Sequence[LiveView], bronze: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep views of one warehouse current from one stream and log. Resume with the same views."""
+    log = log_of(views)
+    readings = sorted({name for view in views for name in view.readings})
+    copies = bronze.filter(all_present(*RAW_SAMPLE)).select(*_ALWAYS_LOGGED, *readings)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = log.append(batch, batch_id).read_batch(batch_id)
+        concurrently(log.spark, lambda view: view.update(log, arrived), views)
+
+    return runner.start(sliced(copies, "timestamp"), log, update, every)
+
+
+def log_of(views: Sequence[LiveView]) -> Table:
+    names = ", ".join(sorted(view.name for view in views))
+    name, comment = f"live_log_{zlib.crc32(names.encode()):08x}", f"The copies seen by {names}."
+    return views[0].warehouse.table(TableSpec(name, "bronze", comment, split_by=BY_WEEK))

@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardlake.functions.clock import floor_to
+from yardlake.functions.clock import floor_to, period_sql
 from yardlake.operators.quality import admitted
 from yardlake.plans.silver import TRACKING_RULES, VALID_HEART_RATE, VALID_SPEED
-from yardlake.schema import MS_PER_MINUTE, TELEMETRY_FIELDS
+from yardlake.schema import MS_PER_DAY, MS_PER_MINUTE, TELEMETRY_FIELDS
 from yardlake.storage.tables import TableSpec
 from yardlake.storage.warehouse import Warehouse
 from yardlake.streaming import runner
 
 FEED_HEALTH = TableSpec(
-    "feed_health", "gold", "Messages and rule failures per minute.", key=("minute_start",)
+    "feed_health",
+    "gold",
+    "Messages and rule failures per minute.",
+    key=("minute_start",),
+    split_by=period_sql("unix_millis(minute_start)", MS_PER_DAY),
 )
 
 RULE_METRICS = "rules"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ ALERT_BPM = 180
 SESSION_GAP_MS = 5000
 _WHEREABOUTS = ("position", "x_coord", "y_coord")
 
+# Catalogs grow while a stream runs, so a view is given the way to read a dimension, not its rows.
+Dimension = Callable[[], DataFrame]
+
 
 def player_features(warehouse: Warehouse) -> LiveView:
     return LiveView(
@@ -102,7 +107,7 @@ def activity_sessions(warehouse: Warehouse, gap_ms: int = SESSION_GAP_MS) -> Liv
 
 
 def heart_rate_alerts(
-    warehouse: Warehouse, players: DataFrame, bpm: int = ALERT_BPM, min_samples: int = 3
+    warehouse: Warehouse, players: Dimension, bpm: int = ALERT_BPM, min_samples: int = 3
 ) -> LiveView:
     episodes = Runs(
         TRACK,
@@ -112,17 +117,21 @@ def heart_rate_alerts(
         maxima={"peak_bpm": "heart_rate_bpm"},
     )
 
-    def named(fragments: DataFrame) -> DataFrame:
+    def named(alerts: DataFrame) -> DataFrame:
         return (
-            episodes.stitch(fragments)
-            .withColumn("player_sk", surrogate_key("player_id"))
-            .join(players, "player_sk", "left")
+            alerts.withColumn("player_sk", surrogate_key("player_id"))
+            .join(players(), "player_sk", "left")
             .select(*TRACK, "full_name", "start_ms", "end_ms", "samples", "peak_bpm")
         )
 
-    comment = "Episodes of a dangerously high heart rate, with the player's name."
     return LiveView(
-        warehouse, "live_heart_rate_alerts", comment, episodes.fragments, named, key=TRACK
+        warehouse,
+        "live_heart_rate_alerts",
+        "Episodes of a dangerously high heart rate, with the player's name at the time.",
+        summarise=episodes.fragments,
+        combine=lambda fragments: named(episodes.stitch(fragments)),
+        key=TRACK,
+        present=lambda alerts: named(alerts.drop("full_name")),
     )
 
 
@@ -137,8 +146,8 @@ def receiver_separation(warehouse: Warehouse) -> LiveView:
     )
 
 
-def matchup_leaderboard(warehouse: Warehouse, players: DataFrame, plays: DataFrame) -> LiveView:
-    """Keeps matchup totals per game, and rewrites the ``LEADERBOARD`` table from them."""
+def matchup_leaderboard(warehouse: Warehouse, players: Dimension, plays: Dimension) -> LiveView:
+    """Keeps totals by surrogate key, and names them anew for each ``LEADERBOARD``."""
 
     def duels(samples: DataFrame) -> DataFrame:
         facts = separation.separation_facts(_opponents(samples))
@@ -148,12 +157,12 @@ def matchup_leaderboard(warehouse: Warehouse, players: DataFrame, plays: DataFra
     return LiveView(
         warehouse,
         "live_matchup_totals",
-        "Summed separation per game and named matchup.",
+        "Summed separation per play, receiver and cornerback.",
         summarise=duels,
-        combine=lambda rows: matchups.matchup_totals(rows, players, plays, by=["game_id"]),
+        combine=lambda rows: matchups.matchup_totals(rows, players(), plays()),
         readings=_WHEREABOUTS,
-        key=("game_id",),
-        publish=lambda totals: warehouse.table(LEADERBOARD).replace(matchups.leaderboard(totals)),
+        present=matchups.leaderboard,
+        publish=LEADERBOARD,
     )
 
 
