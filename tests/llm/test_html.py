@@ -80,7 +80,8 @@ def test_markup_becomes_blocks(markup, text):
 
 def test_any_tag_soup_is_accepted():
     tags = ["div", "p", "li", "td", "h1", "article", "nav", "form", "svg", "script", "a href"]
-    soup = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), *"<>\"'=&x ", "<!--", "<b "]
+    soup = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    soup += [*"<>\"'=&x ", "<!--", "<b "]
     for seed in range(40):
         assert len(main_texts(scraps(soup, 20, 40, seed))) == 20
 

@@ -34,7 +34,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert_packs(records(pack(spark, docs, "")), final)
 
 
-@pytest.mark.parametrize(("texts", "kept"), [([], []), (ODD_TEXTS, [4, 6, 7])], ids=["empty", "odd"])
+@pytest.mark.parametrize(("texts", "kept"), [([], []), (ODD_TEXTS, [4, 6, 7])])
 def test_a_run_without_labels_packs_what_has_a_letter_once(spark, tmp_path, texts, kept):
     pieces = records(corpus_pipeline.run(spark, write_documents(tmp_path, texts)))
     assert_packs(pieces, {number: texts[number] for number in kept})

@@ -44,7 +44,8 @@ def test_counts_and_base_scores_equal_their_statement(spark, corpus):
 
 
 def test_the_tree_predicts_held_out_documents_better_than_its_root(spark):
-    held_out = records(queries.document_likelihoods(spark, data_folder("sf0.01")).filter("held_out"))
+    scored = queries.document_likelihoods(spark, data_folder("sf0.01"))
+    held_out = records(scored.filter("held_out"))
     gain = sum(row["score"] - row["base_score"] for row in held_out)
     assert gain > 0.1 * sum(row["n_tokens"] for row in held_out)
 

@@ -50,7 +50,8 @@ def test_decoding_mends_broken_characters_and_skips_what_is_no_id(spark, byte_fi
     cut = library.encode("a😀").ids[:-1]
     lists = pa.table({"n": range(3), "ids": [cut, None, [64, None, -1, 10**6, 50256]]})
     decoded = bpe.decode(spark.createDataFrame(lists), byte_file)
-    assert tuples(decoded, "n", "text") == [(0, library.decode(cut)), (1, ""), (2, "a<|endoftext|>")]
+    expected = [library.decode(cut), "", "a<|endoftext|>"]
+    assert tuples(decoded, "n", "text") == list(enumerate(expected))
 
 
 def test_scraps_and_long_pieces_are_counted_as_the_library_does(piece_file):
