@@ -43,7 +43,7 @@ class RepeatRemover:
     """
 
     min_bytes: int = 400
-    shard_bytes: int = 8 << 20
+    shard_bytes: int = 3 << 20
     memory_bytes: int = 16 << 20
     anchor_segments: int = 2048
 

@@ -41,7 +41,8 @@ class Workspace:
             self._files, self._folder = FileSystem.from_uri(self._uri)
             self._files.create_dir(self._folder)
         self.files_written += 1
-        path = f"{self._folder}/{self.files_written}.arrows"
+        # The suffix makes the streams compress.
+        path = f"{self._folder}/{self.files_written}.arrows.zst"
         with self._files.open_output_stream(path) as file, pa.ipc.new_stream(file, schema) as out:
             for page in pages:
                 out.write(page)
