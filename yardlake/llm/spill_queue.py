@@ -157,6 +157,7 @@ class _Run:
             if place >= len(self.keys):
                 self._read(2 * place)
             yield self.keys[place]
+        self._read(self.n_rows)
 
     def take(self, through) -> pa.RecordBatch:
         count = len(self.keys) if through is None else self._count_through(through)
