@@ -17,11 +17,11 @@ from yardlake.llm.language import has_letter
 from yardlake.llm.repeats import RepeatRemover
 from yardlake.storage.scratch import stored
 
-MIN_LANGUAGE_SCORE = 0.35
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no learned language prevails.
+    """Drop the documents without a letter, and those in which no language has a majority.
 
     If no document is labelled there is nothing to judge by, and only those without a letter go.
     """
