@@ -113,7 +113,8 @@ def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``source``, ``warehouse`` and ``database`` settings say what is read and written.
     """
     settings = Settings.of(spark, source=data_dir)
-    inputs, warehouse = Inputs(spark, settings.source), Warehouse.of(spark, settings)
+    inputs = Inputs(spark, settings.source)
+    warehouse = Warehouse.of(spark, settings).published_in(settings.database)
     tables = refresh.refresh_star_schema(warehouse, inputs.history(), inputs.catalogs(), settings)
     return refresh.inventory(tables)
 

@@ -128,7 +128,8 @@ def star_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The thirteen tables are found under their names in the ``database`` of the settings.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.of(spark, Settings.of(spark))
+    inputs, settings = Inputs(spark, data_dir), Settings.of(spark)
+    warehouse = Warehouse.of(spark, settings).published_in(settings.database)
     history = inputs.history()
     prompt, late = history.filter(_load_no() == 1), history.filter(_load_no() == 2)
     refresh.refresh_star_schema(warehouse, prompt, inputs.catalogs(), Settings())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +32,12 @@ class Warehouse:
 
     @classmethod
     def of(cls, spark: SparkSession, settings: Settings) -> Warehouse:
-        """The warehouse that the settings name, or else an empty one, in their database."""
-        return cls(spark, settings.warehouse or new_folder(spark), settings.database)
+        """The warehouse that the settings name, or else an empty one that publishes nothing."""
+        root = settings.warehouse
+        return cls(spark, root, settings.database) if root else cls.scratch(spark)
+
+    def published_in(self, database: str) -> Warehouse:
+        return replace(self, database=database)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
