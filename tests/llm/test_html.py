@@ -44,6 +44,18 @@ def test_the_template_is_learnt_from_the_other_pages():
     assert main_texts(pages[:1]) != ["\n".join(article(0))]
 
 
+def test_unmarked_comments_and_teasers_lose_to_a_shorter_article_in_sections():
+    def page(seed):
+        title, first, *others = article(seed)
+        said = (prose(200, 1000 * seed + n) for n in range(seed))
+        comments = (f"<div class=c7><b>{text[:9]}</b><p>{text}</div>" for text in said)
+        return f"""<div class=c1><h1>{title}</h1><div class=c2><h2>{first}</h2></div>
+            <div class=c2><p>{"<p>".join(others)}</div><div class=c3>{"".join(comments)}</div></div>
+            <div class=c4><article><p>{prose(30, 99 + seed)}</article></div>"""
+
+    assert main_texts([page(n) for n in range(5)]) == ["\n".join(article(n)) for n in range(5)]
+
+
 def test_copies_and_near_copies_of_an_article_are_not_a_template():
     versions = [[*article(2), f"Edit {number // 2}"] for number in range(12)]
     pages = [f"<article><p>{'<p>'.join(blocks)}</article>" for blocks in versions]
@@ -70,7 +82,7 @@ def test_varying_furniture_is_left_out():
         ("<p>a <button>no <b>no</b></button><svg/>b</i></div>", "a b"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>again" * 20_000, "\n".join(["again"] * 20_000)),
-        ("bare text", "bare text"),
+        (f"bare &#{'9' * 5000};", "bare \ufffd"),
     ],
     ids=["references", "breaks", "raw", "silent", "deep", "long", "bare"],
 )

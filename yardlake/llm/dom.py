@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Such a reference names no character, and Python refuses to read a number of that many digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 _MAX_DEPTH = 100
 
@@ -147,7 +149,8 @@ class Page:
     def _add_text(self, text: str) -> None:
         if self._open[-1].is_silent:
             return
-        text = unescape(text)
+        if "&" in text:
+            text = unescape(_ENDLESS_NUMBER.sub("\ufffd", text))
         if not text.isspace():
             self._pending.append(text)
             self._linked_chars += len(text) if self._link_depth else 0
@@ -174,9 +177,9 @@ def _is_hidden(tag: str, attributes: str) -> bool:
 
 @lru_cache(maxsize=4096)
 def _label_and_names(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
-    """A label is the tag and the first class or the id, without the digits that vary by page."""
+    """A label is the tag and the first class or the id, less a number that may vary by page."""
     values = _values(attributes)
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    first = re.sub(r"\d+", "", "".join(naming.split()[:1]))
+    first = re.sub(r"[-_]\d+$", "", "".join(naming.split()[:1]))
     words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.sub(r"\w*\d[a-z]\w*", "", naming))
     return f"{tag}.{first}", frozenset(map(str.lower, words))

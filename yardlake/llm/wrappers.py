@@ -3,7 +3,7 @@
 The pages' trees are aligned one after another with a growing wrapper, by simple tree matching
 (Yang 1991). Text that a slot of the wrapper holds on nearly all pages is template, and the varying
 slots are content. Adverts, menus and comments vary too, so of the content only the article is kept:
-the region around the slot with the most text, less what links or markup show to be something else.
+the region around the slot with the most text, less links, series of records and marked furniture.
 
 A host's pages are dealt into cohorts of bounded size, and each cohort induces its own wrapper. So
 every page takes part, pages are shuffled once, and a hot host is just many cohorts.
@@ -21,23 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yardlake.llm import tasks
-from yardlake.llm.dom import Element, Page, Shape, TextBlock
+from yardlake.llm import landmarks, tasks
+from yardlake.llm.dom import Page, Shape, TextBlock
 from yardlake.operators.joins import broadcast_if_small
 from yardlake.storage.scratch import stored
 
-# The tags, and the words in a class, id or role, that mark the parts of a page around its article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
-)
-
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
 _CONSTANT_SHARE = 0.8
 _MENU_LINK_SHARE = 0.7
+_HEADED_WEIGHT = 3
 
 
 def extract_text(
@@ -102,6 +94,14 @@ class Slot:
     pages_by_text: Counter = field(default_factory=Counter)
     chars: int = 0
     linked_chars: int = 0
+    varying_chars: int = 0
+    is_record: bool = False
+
+    def mark_as_record(self) -> None:
+        """A slot that holds a series on one page holds a record on all, even a single one."""
+        self.is_record = True
+        for child in self.children:
+            child.mark_as_record()
 
     def is_constant(self, text: str, in_article: bool) -> bool:
         """It takes more pages to prove it inside an article, and more still beside varying text."""
@@ -151,25 +151,17 @@ def _absorb(shape: Shape, matching: Matching) -> Matching:
 
 
 class _AlignedPage:
-    """A page's blocks outside its furniture, with their slots; only a marked article's, if any."""
+    """The blocks of a page that its markup does not rule out, with their slots."""
 
     def __init__(self, page: Page, alignment: Matching):
         matchings = {page.elements[0]: alignment}
-        furniture, article, frame = set(), set(), _frame(page)
         for element in page.elements[1:]:
             matchings[element] = matchings[element.parent].children[element.shape]
-            in_article = element.parent in article
-            if element.parent in furniture or (
-                _is_furniture(element, in_article) and element not in frame
-            ):
-                furniture.add(element)
-            elif in_article or element.tag == "article":
-                article.add(element)
         self._slots = {element: matching.slot for element, matching in matchings.items()}
-        marked = [block for block in page.blocks if block.element in article]
-        self._blocks = marked or [block for block in page.blocks if block.element not in furniture]
-        self._is_marked, self._title = bool(marked), page.title
-        self._texts = {block.text for block in self._blocks}
+        for element in landmarks.records(page):
+            self._slots[element].mark_as_record()
+        self._blocks, self._is_marked = landmarks.candidates(page)
+        self._title, self._texts = page.title, {block.text for block in self._blocks}
         self._chars = sum(map(len, self._texts))
 
     def is_version_of(self, other: _AlignedPage) -> bool:
@@ -186,10 +178,14 @@ class _AlignedPage:
             texts.setdefault(slot, set()).add(text)
         for slot, held in texts.items():
             slot.n_pages += 1
+            slot.varying_chars += sum(len(text) for text in held if text not in slot.pages_by_text)
             slot.pages_by_text.update(held)
 
     def main_text(self) -> str:
         content = [block for block in self._blocks if self._is_content(block)]
+        running = [block for block in content if not self._slots[block.element].is_record]
+        if any(block.element.tag == "p" for block in running):
+            content = running
         if content and not self._is_marked:
             content = self._around_fullest_slot(content)
         return "\n".join(block.text for block in content)
@@ -201,42 +197,17 @@ class _AlignedPage:
         return not is_menu and not (is_common and slot.is_constant(block.text, self._is_marked))
 
     def _around_fullest_slot(self, content: list[TextBlock]) -> list[TextBlock]:
-        """The container of the slot with the most text on all pages, and the headline before it."""
-        weights = Counter({slot: 0 for slot in (self._slots[block.element] for block in content)})
-        for slot in weights:
-            weights[slot] = sum(map(len, slot.pages_by_text))
-        for block in content:
-            weights[self._slots[block.element]] += len(block.text)
-        body = max(content, key=lambda block: weights[self._slots[block.element]])
-        container = next(filter(_is_container, body.element.lineage()))
-        region = [block for block in content if container in block.element.lineage()]
+        """The box of the slot with the most varying text, and the headline before it."""
+        headlines = [block for block in content if block.element.tag == "h1"]
+        headed = {landmarks.box_of(block.element) for block in headlines[:1]}
+
+        def weight(block: TextBlock) -> int:
+            chars = self._slots[block.element].varying_chars + len(block.text)
+            return chars if headed.isdisjoint(block.element.lineage()) else chars * _HEADED_WEIGHT
+
+        box = landmarks.box_of(max(content, key=weight).element)
+        region = [block for block in content if box in block.element.lineage()]
         if all(block.element.tag != "h1" for block in region):
             before = content[: content.index(region[0])]
             region[:0] = [block for block in before if block.element.tag == "h1"][-1:]
         return region
-
-
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    """An article's own header holds its headline."""
-    marks = (element.names & FURNITURE_NAMES) | ({element.tag} & FURNITURE_TAGS)
-    return bool(marks - {"header"} if in_article else marks)
-
-
-def _frame(page: Page) -> set[Element]:
-    """The elements with a headline and most of the text. They are layout, whatever their names."""
-    headlines = [element for element in page.elements if element.tag in ("h1", "main")]
-    above = {element for headline in headlines for element in headline.lineage()}
-    chars = {element: 0 for element in above if _is_furniture(element, in_article=True)}
-    for block in page.blocks if chars else ():
-        for element in chars.keys() & block.element.lineage():
-            chars[element] += len(block.text)
-    half = sum(len(block.text) for block in page.blocks) / 2
-    return {element for element, held in chars.items() if held > half}
-
-
-def _is_container(element: Element) -> bool:
-    """Whether it can hold a whole article: a general box that is not one of a series."""
-    if element.parent is None:
-        return True
-    alike = sum(sibling.shape == element.shape for sibling in element.parent.children)
-    return element.tag in ("div", "main", "td") and alike == 1
