@@ -11,7 +11,7 @@ Neither direction shuffles. A task encodes each distinct piece of a block of tex
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -146,10 +146,10 @@ class BacktrackingEncoder:
     def _backtrack_alone(self, longest: list[int]) -> list[int]:
         length, shorter = memoryview(self._length), memoryview(self._shorter)
         chosen, dead_end = [-1] * (len(longest) - 1), bytearray(len(longest))
-        at, token = 0, longest[0]
+        at, token, is_compatible = 0, longest[0], cache(self._is_compatible)
         while at < len(chosen):
             beyond = at + length[token]
-            if not dead_end[beyond] and (at == 0 or self._is_compatible(chosen[at - 1], token)):
+            if not dead_end[beyond] and (at == 0 or is_compatible(chosen[at - 1], token)):
                 chosen[beyond - 1] = token
                 at, token = beyond, longest[beyond]
             elif (token := shorter[token]) < 0:

@@ -79,7 +79,7 @@ def top_k(
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
         return entries.withColumn("rank", rank).filter(F.col("rank") <= k)
 
-    cutoffs = (
+    cutoffs = stored(
         ranked(asked, lambda lists: lists.heads(k))
         .filter(F.col("rank") == k)
         .selectExpr("query", "score AS cutoff", "id AS cutoff_id")
