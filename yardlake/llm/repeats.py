@@ -45,7 +45,7 @@ class RepeatRemover:
     min_bytes: int = 400
     shard_bytes: int = 3 << 20
     memory_bytes: int = 16 << 20
-    anchor_segments: int = 2048
+    anchor_segments: int = 192
 
     def remove(
         self,
@@ -95,28 +95,28 @@ class RepeatRemover:
         found = distinct.filter("copies > 1").selectExpr("digest", "0L", "`end` - start")
         tally = F.expr("count(*) AS size"), F.expr("min(copies) AS fewest")
         groups = distinct.groupBy("anchor").agg(*tally).filter("fewest = 1")
-        undecided = stored(salted_lookup(distinct, groups, "anchor", ["digest"]))
+        undecided = stored(_fetched(texts, salted_lookup(distinct, groups, "anchor", ["digest"])))
         is_crowded = F.col("size") > self.anchor_segments
         if slack and not undecided.filter(is_crowded).isEmpty():
-            crowd = _fetched(texts, undecided.filter(is_crowded)).selectExpr("digest owner", "data")
-            found = found.union(self._repeated_spans(stored(crowd), slack // 16))
+            crowd = undecided.filter(is_crowded).selectExpr("digest AS owner", "data")
+            found = found.union(self._repeated_spans(crowd, slack // 16))
             undecided = undecided.filter(~is_crowded)
-        found = found.union(self._search_shards(texts, undecided))
+        found = found.union(self._search_shards(undecided))
         inner = stored(found.toDF("digest", "inner_start", "inner_end").distinct())
         return salted_lookup(suspects, inner, "digest", ["owner"]).selectExpr(
             "owner", "start + inner_start AS start", "start + inner_end AS `end`"
         )
 
-    def _search_shards(self, texts: DataFrame, segments: DataFrame) -> DataFrame:
-        spark = texts.sparkSession
-        size = segments.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    def _search_shards(self, segments: DataFrame) -> DataFrame:
+        spark = segments.sparkSession
+        size = segments.agg(F.sum(F.octet_length("data"))).first()[0] or 0
         n_shards, folder = tasks.parts_for(spark, size, self.shard_bytes), shared_folder(spark)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with Workspace(folder, self.memory_bytes) as space:
                 yield from _repeats_in_shard(batches, self.min_bytes, space)
 
-        shards = _fetched(texts, segments).repartition(n_shards, "anchor")
+        shards = segments.repartition(n_shards, "anchor").select("digest", "data")
         return tasks.map_partitions(shards, search, "digest binary, start long, end long")
 
 
@@ -179,10 +179,11 @@ def _fetched(texts: DataFrame, segments: DataFrame) -> DataFrame:
             content = pa.array([data[start:end].tobytes() for start, end in spans], pa.binary())
             yield wanted.drop_columns(["start", "end"]).append_column("data", content)
 
-    fields = F.struct("anchor", "digest", "start", "end")
+    fields = F.struct("anchor", "size", "digest", "start", "end")
     wanted = stored(segments.groupBy("owner").agg(F.collect_list(fields).alias("wanted")))
     holders = texts.join(broadcast_if_small(wanted), "owner").drop("owner")
-    return tasks.map_partitions(holders, sliced, "anchor long, digest binary, data binary")
+    schema = "anchor long, size long, digest binary, data binary"
+    return tasks.map_partitions(holders, sliced, schema)
 
 
 def _repeats_in_shard(
