@@ -116,8 +116,13 @@ class RepeatRemover:
             with Workspace(folder, self.memory_bytes) as space:
                 yield from _repeats_in_shard(batches, self.min_bytes, space)
 
-        shards = segments.repartition(n_shards, "anchor").select("digest", "data")
-        return tasks.map_partitions(shards, search, "digest binary, start long, end long")
+        n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return (
+            segments.selectExpr(f"pmod(hash(anchor), {n_shards}) AS shard", "digest", "data")
+            .repartitionById(n_tasks, "shard")
+            .groupBy("shard")
+            .applyInArrow(search, "digest binary, start long, end long")
+        )
 
 
 def _segments(texts: pa.Array, window: int, slack: int) -> pa.Array:
