@@ -44,7 +44,7 @@ class RepeatRemover:
 
     min_bytes: int = 400
     shard_bytes: int = 3 << 20
-    memory_bytes: int = 16 << 20
+    memory_bytes: int = 12 << 20
     anchor_segments: int = 192
 
     def remove(
@@ -102,9 +102,12 @@ class RepeatRemover:
             found = found.union(self._repeated_spans(crowd, slack // 16))
             undecided = undecided.filter(~is_crowded)
         found = found.union(self._search_shards(undecided))
-        inner = stored(found.toDF("digest", "inner_start", "inner_end").distinct())
-        return salted_lookup(suspects, inner, "digest", ["owner"]).selectExpr(
-            "owner", "start + inner_start AS start", "start + inner_end AS `end`"
+        # All windows of a segment overlap, so what they cover is one span.
+        pieces = found.toDF("digest", "low", "high").groupBy("digest")
+        covered = stored(pieces.agg(F.min("low").alias("low"), F.max("high").alias("high")))
+        # Both sides are plain scans, so adaptive execution splits the copies of a hot segment.
+        return suspects.join(covered, "digest").selectExpr(
+            "owner", "start + low AS start", "start + high AS `end`"
         )
 
     def _search_shards(self, segments: DataFrame) -> DataFrame:
@@ -136,7 +139,7 @@ def _segments(texts: pa.Array, window: int, slack: int) -> pa.Array:
     firsts, beyond, anchors, sightings = np.hstack(runs)
 
     # A periodic text keeps one anchor throughout. Cut short, its segments are mostly equal.
-    longest = 2 * (slack + 1)
+    longest = min(2 * (slack + 1), window)
     n_cuts = -((firsts - beyond) // longest)
     run, starts = np.repeat(np.arange(len(firsts)), n_cuts), ragged.ranges(firsts, n_cuts, longest)
     ends = np.minimum(starts + longest, beyond[run]) + window - 1
