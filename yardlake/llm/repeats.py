@@ -44,7 +44,7 @@ class RepeatRemover:
 
     min_bytes: int = 400
     shard_bytes: int = 3 << 20
-    memory_bytes: int = 12 << 20
+    memory_bytes: int = 16 << 20
     anchor_segments: int = 192
 
     def remove(
@@ -101,7 +101,7 @@ class RepeatRemover:
             crowd = undecided.filter(is_crowded).selectExpr("digest AS owner", "data")
             found = found.union(self._repeated_spans(crowd, slack // 16))
             undecided = undecided.filter(~is_crowded)
-        found = found.union(self._search_shards(undecided))
+        found = found.union(stored(self._search_shards(undecided)))
         # All windows of a segment overlap, so what they cover is one span.
         pieces = found.toDF("digest", "low", "high").groupBy("digest")
         covered = stored(pieces.agg(F.min("low").alias("low"), F.max("high").alias("high")))
