@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, given_texts, sha256
-from tests.support import records, tuples
+from tests.support import physical_plan, records, tuples
 from yardlake.llm import queries
 from yardlake.llm.fingerprints import MinHash
-from yardlake.llm.successors import with_successors
+from yardlake.llm.successors import with_successor
 
 
 def estimates(minhash, left, right):
@@ -49,20 +49,26 @@ def test_each_document_is_compared_with_its_edit_and_with_the_next(spark, corpus
 
 
 def test_nulls_repeated_rows_and_clashing_columns_have_their_results(spark):
-    docs = documents(spark, [None, "a b", "a b"], ids=[None, 1, 1]).withColumn("copy", F.upper("text"))
-    docs = MinHash().with_fingerprint(docs.withColumn("fingerprint", F.lit(0)))
-    docs = MinHash().with_fingerprint(docs, "copy", "copy").withColumn("none", F.expr("binary(NULL)"))
-    for other in ("copy", "none"):
-        docs = MinHash().with_similarity(docs, "fingerprint", other, other)
+    docs = documents(spark, [None, "a b", "a b"], ids=[None, 1, 1])
+    docs = docs.withColumns({"fingerprint": F.lit(0), "none": F.expr("binary(NULL)")})
+    docs = MinHash().with_fingerprints(docs, fingerprint="text", copy=F.upper("text"))
+    docs = MinHash().with_similarities(docs, copy=("fingerprint", "copy"), none=("copy", "none"))
     assert tuples(docs, "copy", "none") == [(1.0, None)] * 3
 
 
 @pytest.mark.parametrize("ids", [[7], [None, 1, 1, 1, None, 2]])
 def test_successors_form_one_cycle_even_among_equal_and_null_keys(spark, ids):
     docs = documents(spark, list("abcdef")[: len(ids)], ids=ids)
-    linked = with_successors(docs, "doc_id", lambda rows, then: rows.withColumn("to", then("text")))
+    linked = with_successor(docs, "doc_id", "text", "to")
     following = {row["text"]: row["to"] for row in records(linked)}
     tour = ["a"]
     for _ in ids:
         tour.append(following[tour[-1]])
     assert tour[-1] == "a" and len(set(tour)) == len(ids)
+
+
+def test_successors_take_one_shuffle_into_even_ranges(spark):
+    linked = with_successor(spark.range(100_000).selectExpr("id * id AS id"), "id", "id", "to")
+    assert physical_plan(linked).count("Exchange") == 1
+    sizes = [size for _, size in tuples(linked.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 100_000 and max(sizes) < 100_000 / 5

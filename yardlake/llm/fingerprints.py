@@ -8,11 +8,12 @@ of the Jaccard similarity is corrected for the matches that they make by chance
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.llm import ragged, tasks
@@ -34,21 +35,24 @@ class MinHash:
         if not 1 <= self.bits <= 8 or self.bins < 1 or self.bins * self.bits % 8:
             raise ValueError("a fingerprint keeps 1 to 8 bits per bin, and whole bytes in all")
 
-    def with_fingerprint(
-        self, docs: DataFrame, text_column: str = "text", output: str = "fingerprint"
-    ) -> DataFrame:
-        """Add each whole text's fingerprint of ``bins * bits / 8`` bytes, without a shuffle.
+    def with_fingerprints(self, docs: DataFrame, **texts: Column | str) -> DataFrame:
+        """Add a column of fingerprints for each named text, such as ``fingerprint="text"``.
 
-        A text shorter than a shingle is one shingle. Null texts and those without words have all
-        bits set. Every row stays, and an existing ``output`` column is replaced.
+        A fingerprint has ``bins * bits / 8`` bytes and covers its whole text. A text shorter than
+        a shingle is one shingle. Null texts and those without words have all bits set. Every row
+        stays, columns of these names are replaced, and nothing shuffles.
         """
-        sketch = tasks.blockwise(docs.sparkSession, self.sketch, "binary")
-        return docs.withColumn(output, sketch(text_column))
 
-    def with_similarity(self, rows: DataFrame, left: str, right: str, output: str) -> DataFrame:
-        """Add the estimated Jaccard similarity of two fingerprints; null if either is null."""
-        estimate = tasks.blockwise(rows.sparkSession, self.estimate, "double")
-        return rows.withColumn(output, estimate(F.concat(left, right)))
+        def sketch_distinct(values: pa.Array) -> pa.Array:
+            coded = values.dictionary_encode(null_encoding="encode")
+            return self.sketch(coded.dictionary).take(coded.indices)
+
+        return _with_each(docs, sketch_distinct, texts, "binary")
+
+    def with_similarities(self, rows: DataFrame, **pairs: tuple[str, str]) -> DataFrame:
+        """Add the estimated Jaccard similarity of each named pair of fingerprints, or null."""
+        joined = {name: F.concat(*pair) for name, pair in pairs.items()}
+        return _with_each(rows, self.estimate, joined, "double")
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         hashes, offsets = shingle_hashes(texts, self.shingle_words)
@@ -86,6 +90,19 @@ class MinHash:
         return (hashes >> np.uint64(32)).astype(np.int64) * self.bins >> 32
 
 
+def _with_each(rows: DataFrame, function: Callable, inputs: dict, result_type: str) -> DataFrame:
+    """Apply an array function to several columns in one trip to the Python worker."""
+
+    def apply(lists: pa.Array) -> pa.Array:
+        offsets = ragged.offsets_of(lists.value_lengths().to_numpy())
+        return ragged.from_values(function(lists.flatten()), offsets)
+
+    first = next(iter(inputs))
+    results = tasks.blockwise(rows.sparkSession, apply, f"array<{result_type}>")
+    listed = rows.withColumn(first, results(F.array(*inputs.values())))
+    return listed.withColumns({name: F.col(first)[place] for place, name in enumerate(inputs)})
+
+
 def _mixed(numbers: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash of each number."""
     mixed = numbers.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

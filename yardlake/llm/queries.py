@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yardlake.llm import bpe, language, packing, simhash, suffix_tree, tasks, token_counts, topk
 from yardlake.llm.fingerprints import MinHash
 from yardlake.llm.repeats import RepeatRemover
-from yardlake.llm.successors import with_successors
+from yardlake.llm.successors import with_successor
 from yardlake.llm.wrappers import extract_text
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -61,20 +61,21 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
 
     In the copy, the beginning of the next document takes the place of the last quarter.
     """
-    minhash = MinHash()
-
-    def compare(docs: DataFrame, following) -> DataFrame:
-        quarter = F.expr("int(n_chars div 4)")
-        edited = F.concat(F.left("text", F.col("n_chars") - quarter), F.left("next", quarter))
-        docs = docs.withColumn("next", following("text")).withColumn("edited", edited)
-        docs = minhash.with_fingerprint(docs.withColumn("edited_sha256", _sha256("edited")))
-        docs = minhash.with_fingerprint(docs, "edited", "edited_fingerprint")
-        return docs.withColumn("next", following("fingerprint"))
-
     texts = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_successors(texts.withColumn("n_chars", F.length("text")), "doc_id", compare)
-    rows = minhash.with_similarity(rows, "fingerprint", "edited_fingerprint", "near_edited")
-    return minhash.with_similarity(rows, "fingerprint", "next", "near_next").select(
+    docs = with_successor(texts, "doc_id", "text", "next").withColumn("n_chars", F.length("text"))
+    quarter = F.expr("int(n_chars div 4)")
+    edited = F.concat(F.left("text", F.col("n_chars") - quarter), F.left("next", quarter))
+    minhash = MinHash()
+    docs = minhash.with_fingerprints(
+        docs.withColumn("edited_sha256", _sha256(edited)),
+        fingerprint="text",
+        edited_fingerprint=edited,
+        next="next",
+    )
+    docs = minhash.with_similarities(
+        docs, near_edited=("fingerprint", "edited_fingerprint"), near_next=("fingerprint", "next")
+    )
+    return docs.select(
         "doc_id",
         F.col("n_chars").cast("long"),
         "edited_sha256",

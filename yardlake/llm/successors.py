@@ -2,52 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardlake.llm import tasks
 
-_RANGES_PER_PARTITION = 8
+_DRAWS_PER_RANGE = 64
+_MIN_ROWS_PER_DRAW = 4
 _SMALLEST = -(2**63)
 
 
-def with_successors(
-    rows: DataFrame, key: str, derive: Callable[[DataFrame, Callable[[str], Column]], DataFrame]
-) -> DataFrame:
-    """Call ``derive(rows, following)``, where ``following(name)`` is a column of the next row.
+def with_successor(rows: DataFrame, key: str, column: str, output: str) -> DataFrame:
+    """Add the next row's ``column``. The first row follows the last.
 
-    Rows ascend by the integer ``key``, nulls first and ties by a hash of the row, and the first row
-    follows the last. They are shuffled once, into ranges that start at keys which do occur. Each
-    range borrows the first row of the next while ``derive`` runs.
+    Rows ascend by the integer ``key``, nulls first and ties by that column. They are shuffled once,
+    into even ranges that start at keys which do occur. Each range borrows the first row of the
+    next.
     """
     place = F.coalesce(F.col(key).cast("long"), F.lit(_SMALLEST))
     starts = _range_starts(rows.select(place.alias("place")))
+    n_ranges = max(len(starts), 1)
     range_of = tasks.blockwise(
         rows.sparkSession,
-        lambda keys: pa.array(starts.searchsorted(keys.to_numpy(), "right") - 1),
-        "long",
+        lambda keys: pa.array(starts.searchsorted(keys.to_numpy(), "right") - 1, pa.int32()),
+        "int",
     )
     roles = F.when(place.isin(starts.tolist()), F.lit([False, True])).otherwise(F.lit([False]))
-    ranged = (
+    in_order = Window.partitionBy("_range").orderBy("_borrowed", key, column)
+    return (
         rows.withColumn("_range", range_of(place))
         .withColumn("_borrowed", F.explode(roles))
-        .withColumn("_range", F.pmod(F.expr("_range - int(_borrowed)"), F.lit(max(len(starts), 1))))
-        .withColumns({"_place": place, "_tie": F.xxhash64(*rows.columns)})
+        .withColumn("_range", F.expr(f"pmod(_range - int(_borrowed), {n_ranges})"))
+        .repartitionById(n_ranges, "_range")
+        .withColumn(output, F.lead(column).over(in_order))
+        .filter("NOT _borrowed")
+        .drop("_range", "_borrowed")
     )
-    in_order = Window.partitionBy("_range").orderBy("_borrowed", "_place", "_tie")
-    derived = derive(ranged, lambda name: F.lead(name).over(in_order))
-    return derived.filter("NOT _borrowed").drop("_range", "_borrowed", "_place", "_tie")
 
 
 def _range_starts(places: DataFrame) -> np.ndarray:
-    """The smallest key, and a uniform draw of the others: a few for each shuffle partition."""
+    """The smallest key and quantiles of a uniform draw of keys, about one per shuffle partition."""
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = _RANGES_PER_PARTITION * partitions
+    wanted = _DRAWS_PER_RANGE * partitions
     smallest, total = places.agg(F.min("place"), F.count("*")).first()
-    drawn = places.filter(F.pmod(F.xxhash64("place"), F.lit(max(total // wanted, 16))) == 0)
-    starts = [row.place for row in drawn.distinct().limit(4 * wanted).collect()]
-    return np.unique(np.array([smallest, *starts] if total else [], np.int64))
+    drawn = places.filter(F.xxhash64("place") % max(total // wanted, _MIN_ROWS_PER_DRAW) == 0)
+    keys = drawn.distinct().limit(4 * wanted).toArrow()["place"].to_numpy()
+    return np.union1d(keys, [smallest])[::_DRAWS_PER_RANGE] if total else keys
