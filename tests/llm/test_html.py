@@ -13,7 +13,7 @@ from tests.rows import frame
 from tests.support import ask_duckdb, data_folder, tuples
 from yardlake.llm import queries
 from yardlake.llm.dom import Shape
-from yardlake.llm.wrappers import Slot, extract_text, main_texts, simple_tree_matching
+from yardlake.llm.wrappers import Slot, extract_text, main_texts, simple_tree_matching, with_cohorts
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -73,6 +73,27 @@ def test_varying_furniture_is_left_out():
     assert main_texts([page]) == [f"Head\xadline\n{paragraph}\nfirst\nsecond"]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><header><h1>{title}</h1></header><div class=a>{body}</div></main>",
+        "<div class=a><div class=entry-header><h1>{title}</h1></div><div class=b>{body}</div></div>",
+        "<h1>{title}</h1><div class='text no-ads has-comments tag-social'>{body}</div>",
+        "<table><tr><td><a href=/>{title} too</a><td><h1>{title}</h1>{body}</table>",
+    ],
+    ids=["main", "entry", "qualifiers", "table"],
+)
+@pytest.mark.parametrize("n_pages", [1, 6])
+def test_common_layouts_keep_the_headline_and_the_body(layout, n_pages):
+    def page(seed):
+        title, *paragraphs = article(seed)
+        content = layout.format(title=title, body="".join(f"<p>{text}</p>" for text in paragraphs))
+        return f"<header><h1>Site</h1></header>{content}<footer>Page {seed}</footer>"
+
+    seeds = range(n_pages)
+    assert main_texts([page(n) for n in seeds]) == ["\n".join(article(n)) for n in seeds]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -111,8 +132,18 @@ def test_the_query_gives_each_pages_article(spark):
 def test_a_hot_host_is_split_and_odd_rows_stay(spark):
     hot = [(n, f"https://{'Hh'[n % 2]}ot.example:80/{n}", unmarked_page(n)) for n in range(90)]
     odd = [(None, None, "<p>alone"), (None, None, "<p>alone"), (-2, "::", None), (-1, "", "")]
-    pages = frame(spark, hot + odd, PAGES).withColumns({"text": F.lit(0), "host": F.lit(0)})
+    clashes = dict.fromkeys(["text", "host", "cohort", "a.`b"], F.lit(0))
+    pages = frame(spark, hot + odd, PAGES).withColumns(clashes)
     expected = [(None, "alone"), (None, "alone"), (-2, ""), (-1, "")]
     expected += [(n, "\n".join(article(n))) for n in range(90)]
     assert tuples(extract_text(pages, cohort_pages=20), "page_id", "text") == expected
     assert extract_text(pages.limit(0)).isEmpty()
+
+
+def test_copies_of_one_row_do_not_meet_in_one_cohort(spark):
+    copies = spark.range(0, 4000, numPartitions=8).select(
+        F.lit("https://hot.example/").alias("url"), F.lit("<p>again").alias("html")
+    )
+    dealt = with_cohorts(copies.selectExpr("'hot.example' AS host", "url AS address", "html"), 20)
+    assert max(size for _, size in tuples(dealt.groupBy("cohort").count())) <= 1000
+    assert tuples(extract_text(copies).groupBy("text").count()) == [("again", 4000)]

@@ -42,6 +42,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# A class such as "has-sidebar" or "tag-social" says what goes with an element, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+_GENERATED_NAME = re.compile(r"\w*\d[a-z]\w*")
 # Such a reference names no character, and Python refuses to read a number of that many digits.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
@@ -181,5 +184,6 @@ def _label_and_names(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     values = _values(attributes)
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     first = re.sub(r"[-_]\d+$", "", "".join(naming.split()[:1]))
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.sub(r"\w*\d[a-z]\w*", "", naming))
+    telling = _GENERATED_NAME.sub("", _QUALIFIER.sub("", naming))
+    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", telling)
     return f"{tag}.{first}", frozenset(map(str.lower, words))

@@ -15,6 +15,8 @@ FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# The words that tell an article's own header from the site's, as in "entry-header".
+ARTICLE_NAMES = frozenset("article entry post story".split())
 
 
 def candidates(page: Page) -> tuple[list[TextBlock], bool]:
@@ -72,7 +74,10 @@ def _kind(element: Element) -> object:
 def _is_furniture(element: Element, in_article: bool) -> bool:
     """An article's own header holds its headline, and an article inside it is a comment."""
     marks = (element.names & FURNITURE_NAMES) | ({element.tag} & FURNITURE_TAGS)
-    return bool(marks - {"header"} or element.tag == "article" if in_article else marks)
+    if marks == {"header"}:
+        in_main = any(above.tag == "main" for above in element.lineage())
+        return not (in_article or in_main or element.names & ARTICLE_NAMES)
+    return bool(marks) or (in_article and element.tag == "article")
 
 
 def _frame(page: Page) -> set[Element]:

@@ -6,13 +6,15 @@ slots are content. Adverts, menus and comments vary too, so of the content only
 the region around the slot with the most text, less links, series of records and marked furniture.
 
 A host's pages are dealt into cohorts of bounded size, and each cohort induces its own wrapper. So
-every page takes part, pages are shuffled once, and a hot host is just many cohorts.
+every page takes part, pages are shuffled once, and a hot host is just many cohorts. No hash of a
+row parts it from its copies, so a host that repeats an address a lot is dealt by input partition
+too.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yardlake.functions.quoting import sql_name
 from yardlake.llm import landmarks, tasks
 from yardlake.llm.dom import Page, Shape, TextBlock
 from yardlake.operators.joins import broadcast_if_small
@@ -44,26 +47,49 @@ def extract_text(
     others = pages.drop(html_column, "text").columns
     carried = {f"carried_{number}": name for number, name in enumerate(others)}
     hosted = pages.select(
-        *(pages[f"`{name}`"].alias(alias) for alias, name in carried.items()),
+        *(pages[sql_name(name)].alias(alias) for alias, name in carried.items()),
         F.coalesce(F.lower(F.regexp_extract(url_column, _HOST, 1)), F.lit("")).alias("host"),
-        F.make_valid_utf8(html_column).alias("html"),
+        F.xxhash64(url_column).alias("address"),
+        F.coalesce(F.make_valid_utf8(html_column), F.lit("")).alias("html"),
     )
-    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    large = broadcast_if_small(stored(sizes.filter("cohorts > 1")))
-    row_hash = F.xxhash64("html", F.to_json(F.struct("host", *carried)))
-    dealt = hosted.join(large, "host", "left").withColumn(
-        "cohort", F.pmod(row_hash, F.coalesce("cohorts", F.lit(1)))
+    tasks.prepare(pages.sparkSession)
+    schema = StructType([*hosted.select(*carried).schema]).add("text", "string")
+    cohorts = with_cohorts(hosted, cohort_pages).groupBy("host", "cohort")
+    return cohorts.applyInArrow(_extract_cohort, schema).toDF(*others, "text")
+
+
+def with_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
+    """Put a ``cohort``, numbered within its ``host``, in the place of each page's ``address``."""
+    addresses = pages.groupBy("host", "address").count()
+    hosts = addresses.groupBy("host").agg(
+        F.ceil(F.sum("count") / cohort_pages).alias("cohorts"),
+        (F.max("count") > cohort_pages).alias("has_copies"),
+    )
+    large = broadcast_if_small(stored(hosts.filter("cohorts > 1")))
+    others = F.to_json(F.struct(*pages.drop("html").columns))
+    lot = F.xxhash64("html", others, F.when(F.col("has_copies"), F.col("origin")))
+    return (
+        pages.withColumn("origin", F.spark_partition_id())
+        .join(large, "host", "left")
+        .withColumn("cohort", F.pmod(lot, F.coalesce("cohorts", F.lit(1))))
+        .drop("address", "origin", "cohorts", "has_copies")
     )
 
-    def extract(cohort: pa.Table) -> pa.Table:
-        htmls = cohort["html"].fill_null("").to_pylist()
-        groups = [htmls] if cohort["host"][0].as_py() else [[html] for html in htmls]
-        texts = [text for group in groups for text in main_texts(group)]
-        return cohort.select(list(carried)).append_column("text", pa.array(texts, pa.string()))
 
-    tasks.prepare(pages.sparkSession)
-    schema = StructType([*hosted.select(*carried).schema]).add("text", "string")
-    return dealt.groupBy("host", "cohort").applyInArrow(extract, schema).toDF(*others, "text")
+def _extract_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct page is held once, however many rows bring it."""
+    numbers: dict[str, int] = {}
+    waiting = []
+    for batch in batches:
+        host = batch["host"][0].as_py()
+        pages = [numbers.setdefault(html.as_py(), len(numbers)) for html in batch["html"]]
+        # Taking the rows copies them out of the batch's buffer, which also holds the HTML.
+        rows = batch.drop_columns(["host", "html"]).take(list(range(len(batch))))
+        waiting.append((rows, pages))
+    groups = [list(numbers)] if host else [[html] for html in numbers]
+    texts = pa.array([text for group in groups for text in main_texts(group)], pa.string())
+    for rows, pages in waiting:
+        yield rows.append_column("text", texts.take(pages)).drop_columns("cohort")
 
 
 def main_texts(htmls: Sequence[str]) -> list[str]:
