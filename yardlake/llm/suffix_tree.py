@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardlake.functions.quoting import sql_name
 from yardlake.llm import ragged, tasks
 from yardlake.llm.words import split_words
 from yardlake.storage.scratch import stored
@@ -191,7 +192,7 @@ class Scorer:
         others = docs.drop(text_column, "n_tokens", "n_known", "base_score", "score").columns
         carried = {f"carried_{number}": name for number, name in enumerate(others)}
         scored = docs.select(
-            *(docs[f"`{name}`"].alias(alias) for alias, name in carried.items()),
+            *(docs[sql_name(name)].alias(alias) for alias, name in carried.items()),
             F.monotonically_increasing_id().alias("row"),
             score(F.make_valid_utf8(text_column)).alias("scores"),
         )
