@@ -65,3 +65,17 @@ def test_repeated_rows_null_ids_clashing_columns_and_split_characters(spark):
     docs = docs.withColumns(dict.fromkeys(["kept", "owner", "row", "spans", "a.b"], F.lit("mine")))
     cleaned = RepeatRemover(10).remove(docs, whole_characters=True)
     assert tuples(cleaned, "kept", "row") == [(kept, "mine") for kept in (b"", b"", b"12", b"34")]
+
+
+def test_a_much_repeated_row_reaches_the_shards_once_per_task(spark, monkeypatch):
+    text, sorted_copies, search = prose(120), [], RepeatRemover._search_shards
+
+    def counting_search(remover, segments):
+        sorted_copies.extend(copies for _, copies in tuples(segments.groupBy("digest").count()))
+        return search(remover, segments)
+
+    monkeypatch.setattr(RepeatRemover, "_search_shards", counting_search)
+    texts = [text] * 300 + [f"A{text[50:650]}B"]
+    cleaned = RepeatRemover().remove(documents(spark, texts, ids=[1] * 300 + [2]))
+    assert removals(cleaned) == list(brute_force(texts, 400))
+    assert max(sorted_copies) <= 2

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -179,7 +180,7 @@ def _fetched(texts: DataFrame, segments: DataFrame) -> DataFrame:
     """The segments with their bytes. Each text is joined once, however many it holds."""
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _without_repeated_rows(batches):
             data, offsets = ragged.to_bytes(batch["data"])
             wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
             base = np.repeat(offsets[:-1], batch["wanted"].value_lengths())
@@ -194,6 +195,17 @@ def _fetched(texts: DataFrame, segments: DataFrame) -> DataFrame:
     return tasks.map_partitions(holders, sliced, schema)
 
 
+def _without_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A segment is wanted from one owner, so rows that are asked for the same one are copies."""
+    seen = set()
+    for batch in batches:
+        digests = pc.list_element(batch["wanted"], 0).field("digest").to_pylist()
+        new = {digest: row for row, digest in enumerate(digests) if digest not in seen}
+        seen.update(new)
+        if new:
+            yield batch.take(list(new.values()))
+
+
 def _repeats_in_shard(
     batches: Iterator[pa.RecordBatch], window: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
