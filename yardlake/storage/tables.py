@@ -131,10 +131,12 @@ class Table:
     def append(self, rows: DataFrame, batch_id: int) -> Table:
         """Add a micro-batch, unless it is the last one again.
 
-        It may bring new columns, and doubles in a column that has held integers.
+        It may bring new columns, and doubles in a column that has held integers. Rows that arrive
+        together fall in few parts, so only a table with a partition column shuffles them.
         """
+        layout = None if self.spec.partition_by else lambda filed: filed
         if (files := self._find()) is None:
-            return self._register([self._write("all", rows, True, batch_id)])
+            return self._register([self._write("all", rows, True, batch_id, layout=layout)])
         last_batch = int(files.properties()["last_batch"])
         if batch_id < last_batch:
             raise ValueError(f"{self.path} is ahead of the stream's checkpoint")
@@ -142,7 +144,7 @@ class Table:
             integers = {one.name for one in files.schema() if one.dataType == LongType()}
             doubles = {one.name for one in rows.schema if one.dataType == DoubleType()}
             rows = rows.withColumnsRenamed({name: name + WIDENED for name in integers & doubles})
-            self._point_at(files, [self._write("some", rows, True, batch_id)])
+            self._point_at(files, [self._write("some", rows, True, batch_id, layout=layout)])
         return self
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> Table:
