@@ -128,6 +128,22 @@ def test_a_view_keeps_up_while_it_runs(warehouse):
     assert tuples(view.read(), "player_id", "x_coord") == [("11_Arlo", 0.0), ("other", 1.0)]
 
 
+def test_the_latest_state_reads_no_history_until_a_resend_displaces_it(spark, warehouse):
+    view = views.latest_state(warehouse)
+
+    def rows_read_for(week, offset, **fields):
+        seen = sample(game_id=f"game_{week}", at=7 * week * MS_PER_DAY, **fields)
+        stream = post(warehouse, seen, first_offset=offset)
+        return rows_read(spark, lambda: view.start(stream).awaitTermination())
+
+    # The first batch builds the summaries, and the second cuts them into parts.
+    _, _, *following = (rows_read_for(week, offset=10 + week) for week in (1, 2, 3, 4, 0))
+    assert len(set(following)) == 1
+    assert tuples(view.read(), "game_id") == [("game_4",)]
+    rows_read_for(4, offset=0, speed_mph=-1.0)
+    assert tuples(view.read(), "game_id") == [("game_3",)]
+
+
 def test_live_silver_counts_refusals_over_restarts_and_repeats_nothing_without_state(warehouse):
     too_late = sample(at=200, kafka_timestamp=instant(KICKOFF_MS + 201 + MS_PER_HOUR))
     batches = [

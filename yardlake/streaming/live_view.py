@@ -19,10 +19,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardlake.functions.clock import period_sql
 from yardlake.functions.keys import all_present
+from yardlake.operators.joins import restrict
 from yardlake.operators.quality import enforce
 from yardlake.operators.sequences import SLICE, SLICE_LENGTH, sliced
 from yardlake.plans import silver
@@ -50,6 +52,9 @@ class LiveView:
     results are stored and upserted per key; without one they are combined when read. ``present``
     is applied at every read, and so sees the dimensions as they are then. What it gives replaces
     the table ``publish`` after every batch.
+
+    A key without the game has summaries all over history. If its result is just the summary that is
+    greatest in the columns ``ranked_by``, a batch rarely needs to read those.
     """
 
     warehouse: Warehouse
@@ -59,6 +64,7 @@ class LiveView:
     combine: Step
     readings: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    ranked_by: tuple[str, ...] = ()
     present: Step | None = None
     publish: TableSpec | None = None
 
@@ -90,13 +96,29 @@ class LiveView:
         else:
             summaries.replace(self._summarised(log.read()))
         if self.key and results.exists():
-            source = summaries.read_near(arrived) if "game_id" in self.key else summaries.read()
-            rebuild_touched(results, self.combine, source, arrived)
+            rebuild_touched(results, self.combine, self._deciding(arrived), arrived)
         elif self.key:
             results.replace(self.combine(summaries.read()))
         if self.publish:
             self.warehouse.table(self.publish).replace(self.read())
 
+    def _deciding(self, arrived: DataFrame) -> DataFrame:
+        """The summaries that can decide the results for the keys of the arrived rows."""
+        near = self.summaries.read_near(arrived)
+        if "game_id" in self.key:
+            return near
+        if not self.ranked_by:
+            return self.summaries.read()
+        leaders = restrict(self.results.read(), arrived.select(*self.key).distinct())
+        touched = arrived.select("game_id", SLICE).distinct()
+        contenders = near.unionByName(leaders.join(touched, touched.columns, "left_anti"))
+        rank = F.struct(*self.ranked_by)
+        best = contenders.groupBy(*self.key).agg(F.max(rank).alias("best"))
+        # Only where a resend has displaced the leader can any older summary be next in line.
+        is_displaced = F.coalesce(F.col("best") < rank, F.lit(True))
+        displaced = leaders.join(best, list(self.key), "left").filter(is_displaced)
+        return contenders if displaced.isEmpty() else self.summaries.read()
+
     def _summarised(self, copies: DataFrame) -> DataFrame:
         rows = silver.conform(silver.first_copies(copies), keep=(SLICE, *MESSAGE))
         return self.summarise(enforce(rows, silver.TRACKING_RULES))

@@ -44,19 +44,21 @@ def player_features(warehouse: Warehouse) -> LiveView:
 
 def latest_state(warehouse: Warehouse) -> LiveView:
     shown = ("play_status", "x_coord", "y_coord", "speed_mph", "heart_rate_bpm", "stamina_pct")
-    columns = ("player_id", "event_ms", *PLAY, *shown)
+    columns, recency = ("player_id", "event_ms", *PLAY, *shown), ("event_ms", *MESSAGE)
 
     def newest(rows: DataFrame, *key: str) -> DataFrame:
-        return first_per_key(rows, key, [F.desc(name) for name in ("event_ms", *MESSAGE)])
+        return first_per_key(rows, key, [F.desc(name) for name in recency])
 
     return LiveView(
         warehouse,
         "live_player_state",
         "Each player's last known position and vital signs.",
-        summarise=lambda rows: newest(rows.select(SLICE, *MESSAGE, *columns), SLICE, *APPEARANCE),
-        combine=lambda summaries: newest(summaries, "player_id").select(*columns),
+        summarise=lambda rows: newest(rows.select(*columns, SLICE, *MESSAGE), SLICE, *APPEARANCE),
+        combine=lambda summaries: newest(summaries, "player_id"),
         readings=("play_status", "x_coord", "y_coord", "stamina_pct"),
         key=("player_id",),
+        ranked_by=recency,
+        present=lambda states: states.select(*columns),
     )
 
 
