@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame
 from tests.support import assert_same, physical_plan, rows_read, stated, tuples
+from yardlake.analytics.coverage import corners_by_closeness
 from yardlake.jobs import refresh
 from yardlake.operators import groups, joins
 from yardlake.plans import gold, separation
@@ -176,3 +177,20 @@ def test_pruning_never_loses_a_wanted_row(spark):
     assert tuples(joins.prune(rows, wanted, "k", limit=1)) == tuples(rows)
     assert tuples(joins.prune_periods(rows, wanted, "k", 2)) == [(None,), (2,), (3,)]
     assert tuples(joins.restrict(rows, wanted)) == [(None,), (2,)]
+
+
+def test_the_pairs_of_a_crowded_tick_come_from_many_tasks(spark):
+    tick = spark.range(600).selectExpr(
+        "'g1' AS game_id",
+        "'play_1' AS play_id",
+        "0L AS event_ms",
+        "string(id) AS player_id",
+        "if(id % 2 = 0, 'WR', 'CB') AS position",
+        "id / 5 AS x_coord",
+        "0D AS y_coord",
+    )
+    pairs = corners_by_closeness(tick, max_packed=100)
+    by_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("closeness"))
+    _, sizes, ranks = zip(*tuples(by_task))
+    assert sum(sizes) == 300 * 300 and sum(ranks) == 300 * sum(range(301))
+    assert max(sizes) < sum(sizes) / 3

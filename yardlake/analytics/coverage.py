@@ -116,7 +116,10 @@ def corners_by_closeness(
         corners = dealt.filter(~is_receiver).selectExpr(
             *TICK, "explode(sequence(0L, lanes - 1)) AS lane", "player AS corner"
         )
-        return receivers.join(corners.hint("merge"), [*TICK, "lane"])
+        # Lanes are small until they are paired, so adaptive execution must not merge their tasks.
+        lane, n_tasks = [*TICK, "lane"], rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        receivers, corners = (one.repartition(int(n_tasks), *lane) for one in (receivers, corners))
+        return receivers.join(corners.hint("merge"), lane)
 
     def ranked(rows: DataFrame) -> DataFrame:
         nearest_first = Window.partitionBy(*TICK[::-1], "lane", "receiver_id").orderBy(
