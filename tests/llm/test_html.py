@@ -77,7 +77,7 @@ def test_varying_furniture_is_left_out():
     "layout",
     [
         "<main><header><h1>{title}</h1></header><div class=a>{body}</div></main>",
-        "<div class=a><div class=entry-header><h1>{title}</h1></div><div class=b>{body}</div></div>",
+        "<div><div class=entry-header><h1>{title}</h1></div><div class=b>{body}</div></div>",
         "<h1>{title}</h1><div class='text no-ads has-comments tag-social'>{body}</div>",
         "<table><tr><td><a href=/>{title} too</a><td><h1>{title}</h1>{body}</table>",
     ],
