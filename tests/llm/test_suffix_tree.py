@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, given_texts
 from tests.rows import arrow_table
 from tests.support import assert_same, data_folder, records, tuples
-from yardlake.llm import queries, sql, suffix_tree
+from yardlake.llm import grams, queries, sql, suffix_tree
 
 
 @pytest.fixture(scope="module")
@@ -25,11 +27,58 @@ def scorer(spark):
     return suffix_tree.train(documents(spark, texts))
 
 
+@cache
+def collected(tree):
+    symbols = {row.word: row.symbol for row in tree.vocabulary.collect()}
+    symbols = {word: n for word, n in symbols.items() if n != suffix_tree.RARE_SYMBOL}
+    escapes = {tuple(row.gram): row.escape for row in tree.contexts.collect()}
+    listed = {tuple(row.gram): row.probability for row in tree.continuations.collect()}
+    return symbols | {None: suffix_tree.RARE_SYMBOL}, escapes, listed
+
+
 def next_symbols(tree, history):
-    symbols, _, _ = tree.encode(pa.array([history]))
-    states = [np.full(tree.n_symbols, state[-1]) for state in tree.states(symbols)]
-    probabilities = tree.probability(states, np.arange(tree.n_symbols))
-    return dict(zip([*tree.words.to_pylist(), None], probabilities))
+    symbols, escapes, listed = collected(tree)
+    before = tuple(symbols.get(word, symbols[None]) for word in [suffix_tree.END, *history.split()])
+
+    def probability(gram):
+        return listed.get(gram) or escapes.get(gram[:-1], 1) * probability(gram[1:])
+
+    return {word: probability((*before, symbol)) for word, symbol in symbols.items()}
+
+
+def scores_by_definition(training, texts):
+    words = Counter(word for text in training for word in [*text.split(), ""])
+    weights, after = Counter({None: 1}), defaultdict(Counter)
+    for word, count in words.items():
+        weights[word if count >= 4 else None] += count + 1
+
+    def steps(text):
+        symbols = [word if words[word] >= 4 else None for word in ["", *text.split(), ""]]
+        return [(tuple(symbols[max(n - 3, 0) : n]), symbols[n]) for n in range(1, len(symbols))]
+
+    for context, symbol in (step for text in training for step in steps(text)):
+        for start in range(len(context)):
+            after[context[start:]][symbol] += 1
+
+    @cache
+    def distribution(context):
+        if not context:
+            return {symbol: weight / weights.total() for symbol, weight in weights.items()}
+        below, total = distribution(context[1:]), after[context].total()
+        listed = {symbol: count for symbol, count in after[context].items() if count >= 4}
+        unlisted, rest = total - sum(listed.values()), 1 - sum(map(below.get, listed))
+        cases = [*((count, below[symbol]) for symbol, count in listed.items()), (unlisted, rest)]
+        divergence = sum(count * np.log(count / total / p) for count, p in cases if count)
+        if divergence <= len(listed) * np.log(words.total()) / 2:
+            return below
+        own = {s: listed[s] - 0.75 if s in listed else unlisted * below[s] / rest for s in below}
+        return {s: (own[s] + (10 + 0.75 * len(listed)) * below[s]) / (total + 10) for s in below}
+
+    def score(word, step):
+        context, symbol = step
+        return np.log10(distribution(context)[symbol] * (words[word] + 1) / weights[symbol])
+
+    return [sum(map(score, [*text.split(), ""], steps(text))) for text in texts]
 
 
 def test_counts_and_base_scores_equal_their_statement(spark, corpus):
@@ -71,3 +120,26 @@ def test_a_score_is_the_product_of_its_tokens_probabilities(spark, scorer):
     docs = documents(spark, ["X m a rare7"] * 2, ids=[None, None])
     scored = scorer.score(docs.withColumns(dict.fromkeys(["score", "row", "gain"], F.lit("mine"))))
     assert_same(tuples(scored, "row", "n_known", "score"), [("mine", 5, expected.sum().item())] * 2)
+
+
+def test_a_seldom_context_is_learnt_however_large_the_corpus(spark):
+    long_word = "q" * 100
+    texts = ["a b " * 5000] * 60 + ["seldom follower", f"{long_word} other"] * 4
+    scorer = suffix_tree.train(documents(spark, texts))
+    asked = ["seldom follower", "seldom other", f"{long_word} other", f"{long_word} follower"]
+    scores = dict(tuples(scorer.score(documents(spark, asked)), "doc_id", "score"))
+    assert scores[0] > scores[1] + 3 and scores[2] > scores[3] + 3
+
+
+@pytest.mark.parametrize("outgrown", [False, True], ids=["shortcuts", "outgrown"])
+def test_scores_equal_the_definition_over_many_blocks(spark, configure, monkeypatch, outgrown):
+    if outgrown:
+        monkeypatch.setattr(suffix_tree, "_HEAD_WORDS", 5)
+        monkeypatch.setattr(grams, "_LARGEST_SIEVE_BYTES", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    rng = random.Random(1)
+    phrases = ["x k m a", "y k m b", "z m c"] * 20 + [f"w{n}" for n in range(600)]
+    texts = [" ".join(rng.choices(phrases, k=rng.randint(0, 30))) for _ in range(400)]
+    scored = suffix_tree.train(documents(spark, texts[:300])).score(documents(spark, texts))
+    scores = [score for _, score in sorted(tuples(scored, "doc_id", "score"))]
+    assert scores == pytest.approx(scores_by_definition(texts[:300], texts), rel=1e-9)

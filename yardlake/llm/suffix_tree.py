@@ -5,180 +5,84 @@ training tokens. Deeper states are the contexts that are frequent enough to test
 symbols diverge from what their suffix predicts. A token is scored in the longest state that its
 history ends in, whose distribution is smoothed towards its suffix's.
 
-All counts are exact and grow with the corpus. The tree keeps what reaches a share of the tokens, so
-it has at most 1 / share entries per depth and can be broadcast. Rarer words are one symbol to it,
-and get their part of that symbol's probability from the whole vocabulary, by a join.
+All counts are exact, and the tree is a set of stored tables that grow with the corpus. What it adds
+to the root's log probability of a text is a sum over the text's n-grams, which are looked up in
+shards. Rare words are one symbol to it, and share that symbol's probability as they do at the root.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yardlake.functions.quoting import sql_name
-from yardlake.llm import ragged, tasks
+from yardlake.llm import grams, ragged, tasks
 from yardlake.llm.words import split_words
+from yardlake.operators.joins import union_all
 from yardlake.storage.scratch import stored
 
 # The empty word ends each text, and as a context it stands for the start of one.
 END = ""
-_END_SYMBOL = 0
-_LONGEST_SYMBOL_BYTES = 64
-_KEYS_AT_ONCE = 2_000_000
-_KEYS_PER_SHARD = 4_000_000
-_SCORES = "struct<n_tokens: long, n_known: long, base_score: double, gain: double, rare: string>"
+RARE_SYMBOL = 1
+_HEAD_WORDS = 500_000
+_LONGEST_HEAD_BYTES = 64
+_BLOCKS = "words array<string>, n_tokens long, tokens binary, offsets binary, carried binary"
+_SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
 @dataclass(frozen=True)
 class Growth:
     """How a tree is grown.
 
-    A word is a symbol, and a symbol is listed after a context, from ``min_share`` of the tokens. A
-    context is tested from ``context_share``. Both need ``min_count`` too. Smoothing takes
-    ``discount`` from each count and gives the suffix the weight of ``strength`` observations.
+    From ``min_count`` occurrences a word is a symbol, a context is tested, and a symbol is listed
+    after a context. Smoothing takes ``discount`` from each count and gives the suffix the weight of
+    ``strength`` observations.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
-    context_share: float = 1e-5
     min_count: int = 4
     discount: float = 0.75
     strength: float = 10.0
 
 
-class _Level(NamedTuple):
-    """The tested contexts of one length. One that was not retained lists nothing and escapes fully.
-
-    A key is ``number * n_symbols + symbol``, with the number of the context before the symbol.
-    """
-
-    contexts: pd.Index
-    suffixes: np.ndarray
-    listed: pd.Index
-    probabilities: np.ndarray
-    escapes: np.ndarray
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """``counts`` are those of the ``words``. The symbol after theirs stands for all other words."""
+    """The stored tables of a tree, in which a ``gram`` is an array of symbols.
 
-    words: pa.Array
-    counts: np.ndarray
+    ``vocabulary`` has every training ``word`` with its ``count`` and ``symbol``. ``contexts`` has
+    each retained ``gram`` with its ``escape``, the factor on the suffix's probability of a symbol
+    that is not listed. ``continuations`` has each listed ``gram`` with the ``probability`` of its
+    last symbol, and the ``lift`` of that over escaping. The root lists all symbols.
+    """
+
+    vocabulary: DataFrame
+    contexts: DataFrame
+    continuations: DataFrame
     n_tokens: int
     n_distinct: int
-    levels: tuple[_Level, ...] = ()
-
-    @property
-    def n_symbols(self) -> int:
-        return len(self.words) + 1
-
-    @property
-    def denominator(self) -> int:
-        return self.n_tokens + self.n_distinct + 1
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The texts' symbols, their offsets, and each text's rare words joined by spaces."""
-        tokens, offsets = _tokens(texts)
-        known = pc.index_in(tokens.dictionary, self.words).fill_null(len(self.words)).to_numpy()
-        symbols = known[tokens.indices.to_numpy()]
-        places = np.flatnonzero(symbols == len(self.words))
-        words = tokens.take(places).dictionary_decode()
-        rare = ragged.from_values(words, places.searchsorted(offsets))
-        return symbols, offsets, pc.binary_join(rare, " ")
-
-    def states(self, symbols: np.ndarray) -> list[np.ndarray]:
-        """Per level, the number of the context before each symbol of whole texts, or -1."""
-        states = [np.zeros(len(symbols), np.int64)]
-        for level in self.levels:
-            states.append(np.roll(self._find(level.contexts, states[-1], symbols), 1))
-        return states[1:]
-
-    def probability(self, states: Iterable[np.ndarray], symbols: np.ndarray) -> np.ndarray:
-        """Of each symbol, after its contexts of increasing length."""
-        weights = self.counts + 1
-        weights = np.append(weights, max(self.denominator - weights.sum(), 1))
-        probability = weights[symbols] / self.denominator
-        for level, state in zip(self.levels, states):
-            entry = self._find(level.listed, state, symbols)
-            probability *= np.append(level.escapes, 1.0)[state]
-            probability[entry >= 0] = level.probabilities[entry[entry >= 0]]
-        return probability
-
-    def with_contexts(self, keys: np.ndarray) -> SuffixTree:
-        """Add a level of contexts that are yet to be tested."""
-        suffixes = np.zeros(len(keys), np.int64)
-        if self.levels:
-            (prefix, symbol), last = np.divmod(keys, self.n_symbols), self.levels[-1]
-            suffixes = self._find(last.contexts, last.suffixes[prefix], symbol)
-        contexts = pd.Index(keys)
-        level = _Level(contexts, suffixes, contexts[:0], np.zeros(0), np.ones(len(keys)))
-        return replace(self, levels=(*self.levels, level))
-
-    def tested(
-        self, totals: np.ndarray, keys: np.ndarray, counts: np.ndarray, growth: Growth
-    ) -> SuffixTree:
-        """Retain the deepest contexts that diverge, given their counts and their next symbols'.
-
-        The Kullback-Leibler divergence from the suffix, times the context's count, must outweigh
-        the Bayesian information criterion's price of the listed symbols.
-        """
-        context, symbols = np.divmod(keys, self.n_symbols)
-        states = [context]
-        for level in self.levels[:0:-1]:
-            states.insert(0, level.suffixes[states[0]])
-        expected = self.probability(states, symbols)
-
-        def by_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(context, values, len(totals))
-
-        n_listed, unlisted = by_context(None), totals - by_context(counts)
-        expected_rest = np.maximum(1 - by_context(expected), 1e-12)
-        divergence = by_context(counts * np.log(counts / totals[context] / expected))
-        divergence = divergence + unlisted * np.log(unlisted.clip(1) / totals / expected_rest)
-        retained = (n_listed > 0) & (divergence > n_listed * math.log(self.n_tokens) / 2)
-
-        prior, weight = growth.strength + growth.discount * n_listed, totals + growth.strength
-        smoothed = (counts - growth.discount + prior[context] * expected) / weight[context]
-        level = self.levels[-1]._replace(
-            listed=pd.Index(keys[retained[context]]),
-            probabilities=smoothed[retained[context]],
-            escapes=np.where(retained, (unlisted / expected_rest + prior) / weight, 1.0),
-        )
-        return replace(self, levels=(*self.levels[:-1], level))
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """Scores as if no rare word were known, and the ``gain`` of the tree over its root."""
-        symbols, offsets, rare = self.encode(texts)
-        counts = np.append(self.counts, 0)[symbols]
-        ratio = self.probability(self.states(symbols), symbols) / self.probability([], symbols)
-        sums = (counts > 0, np.log10((counts + 1) / self.denominator), np.log10(ratio))
-        return pa.StructArray.from_arrays(
-            [np.diff(offsets), *(ragged.row_sums(values, offsets) for values in sums), rare],
-            ["n_tokens", "n_known", "base_score", "gain", "rare"],
-        )
-
-    def _find(self, keys: pd.Index, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        found, asked = np.full(len(symbols), -1), np.flatnonzero(contexts >= 0)
-        found[asked] = keys.get_indexer(contexts[asked] * self.n_symbols + symbols[asked])
-        return found
+    depth: int
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """A tree, and the stored ``word`` and ``count`` of every training token."""
+    """A tree, and two shortcuts of bounded size that change no score.
+
+    The ``head`` of the vocabulary spares the commonest words the join that all others take, and the
+    ``sieves`` spare the lookup of n-grams that the tree cannot hold.
+    """
 
     tree: SuffixTree
-    vocabulary: DataFrame
+    head: Broadcast[pa.Table]
+    sieves: Broadcast[dict[int, np.ndarray]]
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Put ``n_tokens``, ``n_known``, ``base_score`` and ``score`` in the place of the text.
@@ -187,68 +91,77 @@ class Scorer:
         null or empty text is just its end. Every row stays, and columns of these names are
         replaced.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self.tree)
-        score = tasks.blockwise(docs.sparkSession, lambda texts: shared.value.score(texts), _SCORES)
-        others = docs.drop(text_column, "n_tokens", "n_known", "base_score", "score").columns
-        carried = {f"carried_{number}": name for number, name in enumerate(others)}
-        scored = docs.select(
-            *(docs[sql_name(name)].alias(alias) for alias, name in carried.items()),
-            F.monotonically_increasing_id().alias("row"),
-            score(F.make_valid_utf8(text_column)).alias("scores"),
+        tree, others = self.tree, docs.drop(text_column, *_SCORES).columns
+        rows = docs.select(
+            *(docs[sql_name(name)].alias(f"carried_{n}") for n, name in enumerate(others)),
+            F.make_valid_utf8(text_column).alias("text"),
         )
-        scored = stored(scored.select(*carried, "row", "scores.*"))
-        rare = (
-            scored.filter("rare != ''")
-            .select("row", F.explode(F.split("rare", " ")).alias("word"))
-            .join(self.vocabulary, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("credit"))
-        )
-        base_score = F.col("base_score") + F.zeroifnull("credit")
-        return scored.join(rare, "row", "left").select(
-            *(F.col(alias).alias(name) for alias, name in carried.items()),
-            "n_tokens",
-            (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+        head, sieves = self.head, self.sieves
+        blocks = _with_entries(_blocks(rows, head), tree.vocabulary)
+        (n_asked,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+        n_shards = grams.shards_for(n_asked + tree.continuations.count() + tree.contexts.count())
+        longest, denominator = tree.depth + 1, tree.n_tokens + tree.n_distinct + 1
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _singly(batches):
+                symbols = _by_token(block, head, "symbol", RARE_SYMBOL)
+                for found, _ in grams.distinct(symbols, longest, sieves.value):
+                    yield from grams.parcels(block["block"][0].as_py(), found, n_shards)
+
+        def add_up(block: pa.Table, answered: pa.Table) -> pa.Table:
+            symbols = _by_token(block, head, "symbol", RARE_SYMBOL)
+            counts = _by_token(block, head, "count", 0)
+            score = base_score = np.log10((counts + 1) / denominator)
+            for found, numbers in grams.distinct(symbols, longest, sieves.value):
+                score = score + np.append(grams.values_of(found, answered, n_shards), 0)[numbers]
+            offsets = grams.expanded(block["offsets"][0].as_py(), np.int64)
+            sums = (ragged.row_sums(values, offsets) for values in (counts > 0, base_score, score))
+            carried = pa.ipc.open_stream(block["carried"][0].as_py()).read_all()
+            names = [*carried.column_names, *_SCORES]
+            return pa.table([*carried.columns, np.diff(offsets), *sums], names)
+
+        gains = tree.contexts.select("gram", F.log10("escape").alias("value")).union(
+            tree.continuations.filter("lift != 1").select("gram", F.log10("lift"))
         )
+        asked = tasks.map_partitions(blocks.drop("carried", "offsets"), ask, grams.PARCELS)
+        answers = grams.answers(asked, gains, n_shards)
+        schema = StructType([*rows.drop("text").schema])
+        for name, kind in _SCORES.items():
+            schema.add(name, kind)
+        paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return paired.applyInArrow(add_up, schema).toDF(*others, *_SCORES)
 
 
 def train(docs: DataFrame, text_column: str = "text", growth: Growth = Growth()) -> Scorer:
     """Learn from every whole text, null as empty. Without rows, every text has probability 1."""
     spark, texts = docs.sparkSession, docs.select(F.make_valid_utf8(text_column).alias("text"))
     counted = tasks.map_partitions(texts, _word_counts, "word string, count long")
-    vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    listed_from = max(growth.min_count, growth.min_share * n_tokens)
-    tested_from = max(listed_from, growth.context_share * n_tokens)
-
-    is_symbol = (F.col("count") >= listed_from) & (F.octet_length("word") <= _LONGEST_SYMBOL_BYTES)
-    alphabet = vocabulary.filter(is_symbol | (F.col("word") == END)).toArrow().sort_by("word")
-    if not n_tokens:
-        alphabet = pa.table({"word": [END], "count": [0]})
-    words, counts = alphabet["word"].combine_chunks(), alphabet["count"].to_numpy()
-    tree = SuffixTree(words, counts, n_tokens, n_distinct)
-
-    root = spark.sparkContext.broadcast(tree)
-    encode = tasks.blockwise(spark, lambda block: _packed_symbols(root.value, block), "binary")
-    encoded = stored(texts.select(encode("text").alias("symbols")))
-    keys, is_context = np.arange(len(counts)), counts >= tested_from
-    while len(tree.levels) < growth.max_depth and is_context.any():
-        tree, totals = tree.with_contexts(keys[is_context]), counts[is_context]
-        keys, counts = _next_symbols(encoded, tree, totals.sum(), listed_from)
-        tree = tree.tested(totals, keys, counts, growth)
-        is_context = (counts >= tested_from) & (keys % tree.n_symbols != _END_SYMBOL)
-    return Scorer(tree, vocabulary)
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The tokens of the texts, ends included, and the texts' offsets among them."""
-    data, bounds, offsets = split_words(texts)
-    bounds = np.insert(bounds, offsets[1:], bounds[offsets[1:]])
-    tokens = ragged.from_bytes(data, bounds).dictionary_encode()
-    words = pc.ascii_rtrim(tokens.dictionary.view(pa.string()), " ")
-    return pa.DictionaryArray.from_arrays(tokens.indices, words), offsets + np.arange(len(offsets))
+    words = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    vocabulary, n_shards = _with_symbols(words, growth.min_count), grams.shards_for(n_tokens)
+    head = spark.sparkContext.broadcast(_head(vocabulary))
+    blocks = _with_entries(_blocks(texts, head), vocabulary)
+
+    unseen = spark.range(1, numPartitions=1).select(F.lit(RARE_SYMBOL), F.lit(0))
+    seen = vocabulary.select("symbol", "count")
+    root = seen.union(unseen).groupBy(F.array("symbol").alias("gram"))
+    share = F.sum(F.col("count") + 1) / (n_tokens + n_distinct + 1)
+    root = root.agg(F.sum("count").alias("count"), share.alias("probability"))
+    levels = [stored(root.withColumn("lift", F.lit(1.0)))]
+    contexts = [levels[0].select("gram", F.lit(1.0).alias("escape")).limit(0)]
+    sieves = spark.sparkContext.broadcast({})
+    for depth in range(1, growth.max_depth + 1):
+        sent = _gram_counts(blocks, head, sieves, depth + 1, n_shards)
+        longer = stored(grams.summed(sent, growth.min_count).drop("length"))
+        if depth < growth.max_depth:
+            sieve = grams.sieve(longer, depth + 1)
+            sieves = spark.sparkContext.broadcast(sieves.value | {depth + 1: sieve})
+        retained, level = _tested(longer, levels[-1], depth, n_tokens, growth)
+        contexts.append(retained)
+        levels.append(level)
+    listed = union_all(levels).filter("lift IS NOT NULL").drop("count")
+    tables = vocabulary, union_all(contexts), listed
+    return Scorer(SuffixTree(*tables, n_tokens, n_distinct, growth.max_depth), head, sieves)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,58 +170,146 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": tokens.dictionary, "count": np.bincount(tokens.indices)})
 
 
-def _packed_symbols(tree: SuffixTree, texts: pa.Array) -> pa.Array:
-    symbols, offsets, _ = tree.encode(texts)
-    return ragged.from_bytes(symbols, offsets * symbols.itemsize)
+def _gram_counts(
+    blocks: DataFrame, head: Broadcast, sieves: Broadcast, length: int, n_shards: int
+) -> DataFrame:
+    """Parcels of each block's counts of the n-grams of one length that may be frequent."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _singly(batches):
+            symbols = _by_token(block, head, "symbol", RARE_SYMBOL)
+            *_, (found, numbers) = grams.distinct(symbols, length, sieves.value)
+            yield from grams.parcels(0, found, n_shards, np.bincount(numbers[numbers >= 0]))
+
+    return tasks.map_partitions(blocks.select("tokens", "entries"), count, grams.PARCELS)
 
 
-def _next_symbols(
-    encoded: DataFrame, tree: SuffixTree, n_cases: int, at_least: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Count every symbol after every deepest context, and return the keys counted often enough.
+def _tested(
+    longer: DataFrame, shorter: DataFrame, depth: int, n_tokens: int, growth: Growth
+) -> tuple[DataFrame, DataFrame]:
+    """The retained contexts among the ``shorter`` n-grams, and the ``longer`` ones' probabilities.
 
-    A task sums its own counts first and sends each shard one array of them. Shards go by the whole
-    key, so a hot context is spread over all of them.
+    The Kullback-Leibler divergence from the suffix, times the context's count, must outweigh the
+    Bayesian information criterion's price of the listed symbols. After any other context a symbol
+    is as likely as after the suffix, and has no ``lift``.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(tree)
-    n_shards = tasks.parts_for(encoded.sparkSession, n_cases, _KEYS_PER_SHARD)
-    n_bundles = 64 * n_shards
-
-    def cases(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        symbols, _ = ragged.from_packed(batch["symbols"])
-        state = shared.value.states(symbols)[-1]
-        return np.unique((state * shared.value.n_symbols + symbols)[state >= 0], return_counts=True)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _summed(map(cases, batches), _KEYS_AT_ONCE):
-            bundles = (pd.util.hash_array(keys) % np.uint64(n_bundles)).astype(np.int64)
-            order = np.sort(bundles << 32 | np.arange(len(keys))) & 0xFFFFFFFF
-            offsets = np.append(np.flatnonzero(ragged.run_starts(bundles[order])), len(keys))
-            lists = (ragged.from_values(values[order], offsets) for values in (keys, counts))
-            present = bundles[order[offsets[:-1]]]
-            yield pa.record_batch([present, *lists], ["bundle", "key", "count"])
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((batch["key"].flatten(), batch["count"].flatten()) for batch in batches)
-        for keys, counts in _summed(parts, math.inf):
-            yield pa.record_batch({"key": keys, "count": counts}).filter(counts >= at_least)
-
-    sent = tasks.map_partitions(encoded, send, "bundle long, key array<long>, count array<long>")
-    shards = sent.repartition(n_shards, "bundle")
-    frequent = tasks.map_partitions(shards, receive, "key long, count long")
-    frequent = frequent.toArrow().sort_by("key")
-    return frequent["key"].to_numpy(), frequent["count"].to_numpy()
-
-
-def _summed(parts: Iterator[tuple], limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Add up the counts of equal keys, over about ``limit`` entries at a time."""
-    while True:
-        pending = []
-        while sum(len(keys) for keys, _ in pending) < limit and (part := next(parts, None)):
-            pending.append(part)
-        if not pending:
-            return
-        keys, counts = map(np.concatenate, zip(*pending))
-        order = keys.argsort(stable=True)
-        firsts = np.flatnonzero(ragged.run_starts(keys := keys[order]))
-        yield keys[firsts], np.add.reduceat(counts[order], firsts)
+    count, total, expected, n_listed = map(F.col, ["count", "total", "expected", "n_listed"])
+    context, suffix = F.slice("gram", 1, depth), F.slice("gram", 2, depth)
+    suffixes = shorter.selectExpr("gram AS suffix", "probability AS expected")
+    cases = stored(longer.join(suffixes.hint("merge"), suffix == F.col("suffix")).drop("suffix"))
+    sums = cases.groupBy(context.alias("context")).agg(
+        F.count("*").alias("n_listed"),
+        F.sum(count).alias("listed"),
+        F.greatest(1 - F.sum(expected), F.lit(1e-12)).alias("expected_rest"),
+        F.sum(count * F.log(count / expected)).alias("surprise"),
+    )
+    totals = shorter.selectExpr("gram AS context", "count AS total")
+
+    unlisted, expected_rest = total - F.col("listed"), F.col("expected_rest")
+    divergence = F.col("surprise") - F.col("listed") * F.log(total)
+    divergence += unlisted * F.log(F.greatest(unlisted, F.lit(1)) / total / expected_rest)
+    prior, weight = growth.strength + growth.discount * n_listed, total + growth.strength
+    escape = (unlisted / expected_rest + prior) / weight
+    retained = stored(
+        sums.join(totals.hint("merge"), "context")
+        .filter(divergence > n_listed * math.log(max(n_tokens, 1)) / 2)
+        .select("context", "n_listed", "total", escape.alias("escape"))
+    )
+    smoothed = (count - growth.discount + prior * expected) / weight
+    level = cases.join(retained.hint("merge"), context == F.col("context"), "left").select(
+        "gram",
+        "count",
+        F.coalesce(smoothed, expected).alias("probability"),
+        (smoothed / expected / F.col("escape")).alias("lift"),
+    )
+    return retained.selectExpr("context AS gram", "escape"), stored(level)
+
+
+def _with_symbols(words: DataFrame, min_count: int) -> DataFrame:
+    """Number the words by falling count, so that the common symbols are small and compress well."""
+    ranked = words.orderBy(F.desc("count"), "word").withColumn("part", F.spark_partition_id())
+    ranked = stored(ranked.withColumn("place", F.monotonically_increasing_id()))
+    is_symbol = F.col("count") >= min_count
+    parts = ranked.filter(is_symbol).groupBy("part").agg(F.min("place"), F.count("*")).collect()
+    shifts, following = [0] * (max((row.part for row in parts), default=0) + 1), RARE_SYMBOL + 1
+    for part, first, size in sorted(parts):
+        shifts[part], following = following - first, following + size
+    if following > np.iinfo(np.int32).max:
+        raise ValueError(f"{following} symbols do not fit in 32 bits")
+    symbol = (
+        F.when(F.col("word") == END, grams.END_SYMBOL)
+        .when(is_symbol, F.col("place") + F.get(F.lit(shifts), "part"))
+        .otherwise(RARE_SYMBOL)
+    )
+    return ranked.select("word", "count", symbol.cast("int").alias("symbol"))
+
+
+def _head(vocabulary: DataFrame) -> pa.Table:
+    is_common = (F.col("symbol") != RARE_SYMBOL) & (F.col("symbol") < _HEAD_WORDS)
+    is_short = F.octet_length("word") <= _LONGEST_HEAD_BYTES
+    return vocabulary.filter(is_common & is_short).toArrow().sort_by("symbol").combine_chunks()
+
+
+def _blocks(rows: DataFrame, head: Broadcast) -> DataFrame:
+    """Store a few megabytes of ``rows`` to a row, with the columns beside the text ``carried``.
+
+    The ``tokens`` are places in the head, followed by the block's own other ``words``.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (tokens, offsets), others = _tokens(batch["text"]), batch.drop_columns("text")
+            with pa.ipc.new_stream(carried := pa.BufferOutputStream(), others.schema) as stream:
+                stream.write_batch(others)
+            places = pc.index_in(tokens.dictionary, head.value["word"].combine_chunks())
+            words = tokens.dictionary.filter(places.is_null())
+            places = places.fill_null(-1).to_numpy().copy()
+            places[places < 0] = len(head.value) + np.arange(len(words))
+            yield pa.record_batch(
+                {
+                    "words": ragged.from_values(words, np.array([0, len(words)])),
+                    "n_tokens": [len(tokens)],
+                    "tokens": [grams.compressed(places[tokens.indices.to_numpy()])],
+                    "offsets": [grams.compressed(offsets)],
+                    "carried": [carried.getvalue().to_pybytes()],
+                }
+            )
+
+    blocks = tasks.map_partitions(rows, pack, _BLOCKS)
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _with_entries(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Put the vocabulary's ``entries`` for each block's words in the place of these."""
+    entries = (
+        blocks.select("block", F.posexplode("words").alias("place", "word"))
+        .join(vocabulary.hint("shuffle_hash"), "word")
+        .repartition("block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("place", "symbol", "count")).alias("entries"))
+    )
+    return stored(blocks.drop("words").join(entries.hint("merge"), "block", "left"))
+
+
+def _singly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _by_token(
+    block: pa.RecordBatch | pa.Table, head: Broadcast, field: str, unknown: int
+) -> np.ndarray:
+    """For each token of one block, a field of its word's entry."""
+    tokens = grams.expanded(block["tokens"][0].as_py(), np.int32)
+    own = np.full(max(tokens.max() + 1 - len(head.value), 0), unknown)
+    if (entries := block["entries"][0].values) is not None:
+        own[entries.field("place").to_numpy()] = entries.field(field).to_numpy()
+    return np.concatenate([head.value[field].to_numpy(), own])[tokens]
+
+
+def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The tokens of the texts, ends included, and the texts' offsets among them."""
+    data, bounds, offsets = split_words(texts)
+    bounds = np.insert(bounds, offsets[1:], bounds[offsets[1:]])
+    tokens = ragged.from_bytes(data, bounds).dictionary_encode()
+    words = pc.ascii_rtrim(tokens.dictionary.view(pa.string()), " ")
+    return pa.DictionaryArray.from_arrays(tokens.indices, words), offsets + np.arange(len(offsets))
