@@ -147,3 +147,15 @@ def test_copies_of_one_row_do_not_meet_in_one_cohort(spark):
     dealt = with_cohorts(copies.selectExpr("'hot.example' AS host", "url AS address", "html"), 20)
     assert max(size for _, size in tuples(dealt.groupBy("cohort").count())) <= 1000
     assert tuples(extract_text(copies).groupBy("text").count()) == [("again", 4000)]
+
+
+def test_neither_copies_nor_small_cohorts_hide_a_hosts_template(spark):
+    versions = [[*article(2), f"Edit {number}"] for number in range(30)]
+    cases = [("a", unmarked_page(n), article(n)) for n in range(6)]
+    cases += [("a", unmarked_page(6), article(6))] * 4000
+    cases += [("b", f"<article><p>{'<p>'.join(blocks)}</article>", blocks) for blocks in versions]
+    rows = [(n, f"https://{host}.example/{n}", page) for n, (host, page, _) in enumerate(cases)]
+    expected = {n: "\n".join(blocks) for n, (_, _, blocks) in enumerate(cases)}
+    for cohort_pages in (48, 1):
+        texts = extract_text(frame(spark, rows, PAGES), cohort_pages=cohort_pages)
+        assert sorted(tuples(texts, "page_id", "text")) == sorted(expected.items())

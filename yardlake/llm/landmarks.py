@@ -56,14 +56,16 @@ def records(page: Page) -> Iterator[Element]:
             yield from (box for box in boxes if alike[box.shape] > 1)
 
 
-def box_of(element: Element) -> Element:
-    """The nearest general box that is not one of a series, and so can hold a whole article."""
-    while element.parent:
-        if element.tag in ("article", "div", "main", "td"):
-            if [_kind(one) for one in element.parent.children].count(_kind(element)) == 1:
-                break
-        element = element.parent
-    return element
+def boxes(page: Page) -> dict[Element, Element]:
+    """Each element's nearest general box that is not one of a series, so can hold an article."""
+    found = {page.elements[0]: page.elements[0]}
+    for parent in page.elements:
+        if parent.children:
+            kinds = Counter(map(_kind, parent.children))
+            for child in parent.children:
+                is_box = child.tag in ("article", "div", "main", "td") and kinds[_kind(child)] == 1
+                found[child] = child if is_box else found[parent]
+    return found
 
 
 def _kind(element: Element) -> object:

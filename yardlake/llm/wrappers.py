@@ -5,27 +5,28 @@ The pages' trees are aligned one after another with a growing wrapper, by simple
 slots are content. Adverts, menus and comments vary too, so of the content only the article is kept:
 the region around the slot with the most text, less links, series of records and marked furniture.
 
-A host's pages are dealt into cohorts of bounded size, and each cohort induces its own wrapper. So
-every page takes part, pages are shuffled once, and a hot host is just many cohorts. No hash of a
-row parts it from its copies, so a host that repeats an address a lot is dealt by input partition
-too.
+A host's distinct pages are parsed and aligned in cohorts, so a hot host is just many cohorts. Their
+wrappers are aligned in turn into one for the host, and what its slots hold is summed over all the
+host's pages before any page is judged. Pages and texts are told apart by 128-bit digests.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+import hashlib
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from yardlake.functions.quoting import sql_name
 from yardlake.llm import landmarks, tasks
-from yardlake.llm.dom import Page, Shape, TextBlock
+from yardlake.llm.dom import Element, Page, Shape
 from yardlake.operators.joins import broadcast_if_small
 from yardlake.storage.scratch import stored
 
@@ -33,6 +34,30 @@ _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
 _CONSTANT_SHARE = 0.8
 _MENU_LINK_SHARE = 0.7
 _HEADED_WEIGHT = 3
+_DIGEST_BYTES = 16
+_BLOCK = pa.struct(
+    {
+        "slot": pa.int64(),
+        "digest": pa.binary(),
+        "chars": pa.int64(),
+        "linked_chars": pa.int64(),
+        "tag": pa.string(),
+        **dict.fromkeys(["element", "box", "box_end"], pa.int64()),
+    }
+)
+_ALIGNED = pa.schema(
+    {
+        "host": pa.string(),
+        "cohort": pa.int64(),
+        "outline": pa.string(),
+        "page": pa.binary(),
+        "size": pa.int64(),
+        "kin": pa.binary(),
+        "is_marked": pa.bool_(),
+        "texts": pa.list_(pa.string()),
+        "blocks": pa.list_(_BLOCK),
+    }
+)
 
 
 def extract_text(
@@ -46,94 +71,93 @@ def extract_text(
     """
     others = pages.drop(html_column, "text").columns
     carried = {f"carried_{number}": name for number, name in enumerate(others)}
+    host = F.lower(F.regexp_extract(F.make_valid_utf8(url_column), _HOST, 1))
     hosted = pages.select(
         *(pages[sql_name(name)].alias(alias) for alias, name in carried.items()),
-        F.coalesce(F.lower(F.regexp_extract(url_column, _HOST, 1)), F.lit("")).alias("host"),
-        F.xxhash64(url_column).alias("address"),
+        F.coalesce(host, F.lit("")).alias("host"),
         F.coalesce(F.make_valid_utf8(html_column), F.lit("")).alias("html"),
     )
-    tasks.prepare(pages.sparkSession)
-    schema = StructType([*hosted.select(*carried).schema]).add("text", "string")
     cohorts = with_cohorts(hosted, cohort_pages).groupBy("host", "cohort")
-    return cohorts.applyInArrow(_extract_cohort, schema).toDF(*others, "text")
+    aligned = stored(cohorts.applyInArrow(_align_cohort, from_arrow_schema(_ALIGNED)))
+    evidence = _host_evidence(aligned, _host_slots(aligned))
+    judged = aligned.select("host", "cohort", "page", "is_marked", "blocks")
+    paired = judged.groupBy("host", "cohort").cogroup(evidence.groupBy("host", "cohort"))
+    kept = paired.applyInArrow(_judge_cohort, "page binary, kept array<int>")
+
+    # Each join has a shuffle of its own, so adaptive execution can split a much copied page.
+    rows = hosted.select(*carried, _page_digest().alias("page"))
+    rows = stored(rows.join(kept.hint("merge"), "page"))
+    rows = rows.join(aligned.select("page", "texts").hint("merge"), "page")
+    text = F.array_join(F.transform("kept", lambda place: F.get("texts", place)), "\n")
+    return rows.select(*carried, text).toDF(*others, "text")
 
 
 def with_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
-    """Put a ``cohort``, numbered within its ``host``, in the place of each page's ``address``."""
-    addresses = pages.groupBy("host", "address").count()
-    hosts = addresses.groupBy("host").agg(
-        F.ceil(F.sum("count") / cohort_pages).alias("cohorts"),
-        (F.max("count") > cohort_pages).alias("has_copies"),
-    )
-    large = broadcast_if_small(stored(hosts.filter("cohorts > 1")))
-    others = F.to_json(F.struct(*pages.drop("html").columns))
-    lot = F.xxhash64("html", others, F.when(F.col("has_copies"), F.col("origin")))
+    """Each partition's distinct pages, with a digest and a ``cohort`` numbered within the host.
+
+    Copies count for nothing in the number of cohorts. A page without a host gets one to itself.
+    """
+    own_host = F.when(F.col("host") == "", F.concat(F.lit("/"), F.hex("page")))
+    pages = pages.select("host", "html", _page_digest().alias("page"))
+    pages = pages.withColumn("host", F.coalesce(own_host, "host"))
+    n_cohorts = F.ceil(F.count_distinct("page") / cohort_pages).alias("cohorts")
+    large = broadcast_if_small(stored(pages.groupBy("host").agg(n_cohorts).filter("cohorts > 1")))
     return (
-        pages.withColumn("origin", F.spark_partition_id())
+        tasks.map_partitions(pages, _without_copies, "host string, html string, page binary")
         .join(large, "host", "left")
-        .withColumn("cohort", F.pmod(lot, F.coalesce("cohorts", F.lit(1))))
-        .drop("address", "origin", "cohorts", "has_copies")
+        .withColumn("cohort", F.pmod(F.xxhash64("page"), F.coalesce("cohorts", F.lit(1))))
+        .drop("cohorts")
     )
 
 
-def _extract_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct page is held once, however many rows bring it."""
-    numbers: dict[str, int] = {}
-    waiting = []
-    for batch in batches:
-        host = batch["host"][0].as_py()
-        pages = [numbers.setdefault(html.as_py(), len(numbers)) for html in batch["html"]]
-        # Taking the rows copies them out of the batch's buffer, which also holds the HTML.
-        rows = batch.drop_columns(["host", "html"]).take(list(range(len(batch))))
-        waiting.append((rows, pages))
-    groups = [list(numbers)] if host else [[html] for html in numbers]
-    texts = pa.array([text for group in groups for text in main_texts(group)], pa.string())
-    for rows, pages in waiting:
-        yield rows.append_column("text", texts.take(pages)).drop_columns("cohort")
-
-
 def main_texts(htmls: Sequence[str]) -> list[str]:
-    """Induce a wrapper from pages of one host, whatever their order, and apply it to each."""
-    wrapper, alignments, aligned = Slot("body"), {}, {}
-    for html in sorted(set(htmls), key=lambda html: (-len(html), html)):
-        page = Page(html)
-        shape = page.elements[0].shape
-        if shape not in alignments:
-            alignments[shape] = _absorb(shape, simple_tree_matching(wrapper, shape))
-        aligned[html] = _AlignedPage(page, alignments[shape])
-    witnesses: list[_AlignedPage] = []
-    for page in aligned.values():
-        if not any(map(page.is_version_of, witnesses)):
-            witnesses.append(page)
-            page.testify()
-    texts = {html: page.main_text() for html, page in aligned.items()}
-    return [texts[html] for html in htmls]
+    """Like ``extract_text``, for pages of one host that fit in memory, whatever their order."""
+    wrapper, pages = _align({_digest(html): html for html in htmls})
+    evidence = {n: _Evidence(slot.is_record) for n, slot in enumerate(wrapper.descendants())}
+    seen: dict[bytes, set[bytes]] = defaultdict(set)
+    for page in pages:
+        chars = {block.digest: block.chars for block in page.blocks}
+        known = seen[page.kin] if page.kin else set()
+        if 2 * sum(chars[digest] for digest in chars if digest in known) <= sum(chars.values()):
+            by_slot = defaultdict(list)
+            for block in page.blocks:
+                by_slot[block.slot].append(block)
+            for slot, blocks in by_slot.items():
+                evidence[slot].add_page(blocks)
+        known.update(chars)
+    texts = {
+        page.page: "\n".join(page.texts[n] for n in _article(page.blocks, page.is_marked, evidence))
+        for page in pages
+    }
+    return [texts[_digest(html)] for html in htmls]
 
 
 @dataclass(eq=False)
 class Slot:
-    """A node of the wrapper, with what the pages of different articles hold in it."""
+    """A node of the wrapper."""
 
     label: str
     children: list[Slot] = field(default_factory=list)
-    n_pages: int = 0
-    pages_by_text: Counter = field(default_factory=Counter)
-    chars: int = 0
-    linked_chars: int = 0
-    varying_chars: int = 0
     is_record: bool = False
 
-    def mark_as_record(self) -> None:
-        """A slot that holds a series on one page holds a record on all, even a single one."""
-        self.is_record = True
+    @classmethod
+    def from_outline(cls, outline: list) -> Slot:
+        label, children, is_record = outline
+        return cls(label, list(map(cls.from_outline, children)), is_record)
+
+    def outline(self) -> list:
+        return [self.label, [child.outline() for child in self.children], self.is_record]
+
+    def descendants(self) -> Iterator[Slot]:
+        """This slot and all below it, in the order by which they are numbered."""
+        yield self
         for child in self.children:
-            child.mark_as_record()
+            yield from child.descendants()
 
-    def is_constant(self, text: str, in_article: bool) -> bool:
-        """It takes more pages to prove it inside an article, and more still beside varying text."""
-        is_varying = len(self.pages_by_text) * self.n_pages > 2 * self.pages_by_text.total()
-        needed = 5 if is_varying else 3 if in_article else 2
-        return self.pages_by_text[text] >= max(needed, _CONSTANT_SHARE * self.n_pages)
+    def mark_as_record(self) -> None:
+        """A slot that holds a series on one page holds a record on all, even a single one."""
+        for slot in self.descendants():
+            slot.is_record = True
 
 
 class Matching(NamedTuple):
@@ -141,10 +165,10 @@ class Matching(NamedTuple):
 
     size: int
     slot: Slot
-    children: dict[Shape, Matching]
+    children: dict[Shape | Slot, Matching]
 
 
-def simple_tree_matching(slot: Slot, shape: Shape) -> Matching:
+def simple_tree_matching(slot: Slot, shape: Shape | Slot) -> Matching:
     """The largest matching below two matched nodes that keeps labels, levels and sibling order."""
     places: dict[str, list[int]] = {}
     for place, child in enumerate(shape.children):
@@ -165,7 +189,7 @@ def simple_tree_matching(slot: Slot, shape: Shape) -> Matching:
     return Matching(size + 1, slot, children)
 
 
-def _absorb(shape: Shape, matching: Matching) -> Matching:
+def _absorb(shape: Shape | Slot, matching: Matching) -> Matching:
     """Give each unmatched node a new slot, after the slot of its left sibling."""
     slots, place = matching.slot.children, 0
     for child in shape.children:
@@ -176,64 +200,248 @@ def _absorb(shape: Shape, matching: Matching) -> Matching:
     return matching
 
 
-class _AlignedPage:
-    """The blocks of a page that its markup does not rule out, with their slots."""
+class _Block(NamedTuple):
+    """A block of text. Elements go by their numbers, and a box holds those up to ``box_end``."""
+
+    slot: int
+    digest: bytes
+    chars: int
+    linked_chars: int
+    tag: str
+    element: int
+    box: int
+    box_end: int
+
+    def is_in_box_of(self, other: _Block) -> bool:
+        return other.box <= self.element <= other.box_end
+
+
+class _AlignedPage(NamedTuple):
+    """The blocks of a page that its markup does not rule out.
+
+    A page is a mere version, and no evidence, if larger pages of its ``kin`` hold most of its text.
+    Marked articles are all akin. Elsewhere common text may be template, so titles must agree.
+    """
+
+    page: bytes
+    size: int
+    kin: bytes | None
+    is_marked: bool
+    texts: list[str]
+    blocks: list[_Block]
+
+
+@dataclass
+class _Evidence:
+    """What the pages of different articles hold in a slot. Seldom texts need not be listed."""
+
+    is_record: bool = False
+    n_pages: int = 0
+    n_texts: int = 0
+    n_held: int = 0
+    chars: int = 0
+    linked_chars: int = 0
+    varying_chars: int = 0
+    pages_by_text: Counter = field(default_factory=Counter)
+
+    def add_page(self, blocks: list[_Block]) -> None:
+        held = {block.digest: block.chars for block in blocks}
+        new = [chars for digest, chars in held.items() if digest not in self.pages_by_text]
+        self.n_pages += 1
+        self.n_texts += len(new)
+        self.n_held += len(held)
+        self.chars += sum(block.chars for block in blocks)
+        self.linked_chars += sum(block.linked_chars for block in blocks)
+        self.varying_chars += sum(new)
+        self.pages_by_text.update(held.keys())
+
+    def is_content(self, block: _Block, in_article: bool) -> bool:
+        """Proof of a template takes more pages in an article, and more yet beside varying text."""
+        is_menu = self.linked_chars > _MENU_LINK_SHARE * self.chars and block.tag != "h1"
+        is_varying = self.n_texts * self.n_pages > 2 * self.n_held
+        needed = max(5 if is_varying else 3 if in_article else 2, _CONSTANT_SHARE * self.n_pages)
+        return not is_menu and self.pages_by_text[block.digest] < needed
+
 
-    def __init__(self, page: Page, alignment: Matching):
-        matchings = {page.elements[0]: alignment}
+def _digest(text: str) -> bytes:
+    return hashlib.sha256(text.encode(errors="surrogatepass")).digest()[:_DIGEST_BYTES]
+
+
+def _page_digest() -> Column:
+    return F.unhex(F.sha2(F.concat_ws("/", "host", "html"), 256)).substr(1, _DIGEST_BYTES)
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen: set[bytes] = set()
+    for batch in batches:
+        new = {page: row for row, page in enumerate(batch["page"].to_pylist()) if page not in seen}
+        seen.update(new)
+        if new:
+            yield batch.take(list(new.values()))
+
+
+def _align(htmls: Mapping[bytes, str]) -> tuple[Slot, list[_AlignedPage]]:
+    """The wrapper of some pages, given by their digests, and these pages from the largest down."""
+    wrapper, alignments, found = Slot("body"), {}, []
+    for digest, html in sorted(htmls.items(), key=lambda one: (-len(one[1]), one[1])):
+        page = Page(html)
+        shape = page.elements[0].shape
+        if shape not in alignments:
+            alignments[shape] = _absorb(shape, simple_tree_matching(wrapper, shape))
+        matchings = {page.elements[0]: alignments[shape]}
         for element in page.elements[1:]:
             matchings[element] = matchings[element.parent].children[element.shape]
-        self._slots = {element: matching.slot for element, matching in matchings.items()}
         for element in landmarks.records(page):
-            self._slots[element].mark_as_record()
-        self._blocks, self._is_marked = landmarks.candidates(page)
-        self._title, self._texts = page.title, {block.text for block in self._blocks}
-        self._chars = sum(map(len, self._texts))
-
-    def is_version_of(self, other: _AlignedPage) -> bool:
-        """Outside marked articles, common text may be template, so titles must agree too."""
-        comparable = self._is_marked or (self._title and self._title == other._title)
-        return bool(comparable) and 2 * sum(map(len, self._texts & other._texts)) > self._chars
-
-    def testify(self) -> None:
-        texts: dict[Slot, set[str]] = {}
-        for element, text, linked_chars in self._blocks:
-            slot = self._slots[element]
-            slot.chars += len(text)
-            slot.linked_chars += linked_chars
-            texts.setdefault(slot, set()).add(text)
-        for slot, held in texts.items():
-            slot.n_pages += 1
-            slot.varying_chars += sum(len(text) for text in held if text not in slot.pages_by_text)
-            slot.pages_by_text.update(held)
-
-    def main_text(self) -> str:
-        content = [block for block in self._blocks if self._is_content(block)]
-        running = [block for block in content if not self._slots[block.element].is_record]
-        if any(block.element.tag == "p" for block in running):
-            content = running
-        if content and not self._is_marked:
-            content = self._around_fullest_slot(content)
-        return "\n".join(block.text for block in content)
-
-    def _is_content(self, block: TextBlock) -> bool:
-        slot = self._slots[block.element]
-        is_menu = slot.linked_chars > _MENU_LINK_SHARE * slot.chars and block.element.tag != "h1"
-        is_common = slot.pages_by_text[block.text] > 1
-        return not is_menu and not (is_common and slot.is_constant(block.text, self._is_marked))
-
-    def _around_fullest_slot(self, content: list[TextBlock]) -> list[TextBlock]:
-        """The box of the slot with the most varying text, and the headline before it."""
-        headlines = [block for block in content if block.element.tag == "h1"]
-        headed = {landmarks.box_of(block.element) for block in headlines[:1]}
-
-        def weight(block: TextBlock) -> int:
-            chars = self._slots[block.element].varying_chars + len(block.text)
-            return chars if headed.isdisjoint(block.element.lineage()) else chars * _HEADED_WEIGHT
-
-        box = landmarks.box_of(max(content, key=weight).element)
-        region = [block for block in content if box in block.element.lineage()]
-        if all(block.element.tag != "h1" for block in region):
-            before = content[: content.index(region[0])]
-            region[:0] = [block for block in before if block.element.tag == "h1"][-1:]
-        return region
+            matchings[element].slot.mark_as_record()
+        found.append((digest, page, matchings))
+    numbers, aligned = {slot: n for n, slot in enumerate(wrapper.descendants())}, []
+    for digest, page, matchings in found:
+        slots = {element: numbers[matching.slot] for element, matching in matchings.items()}
+        aligned.append(_described(page, digest, len(htmls[digest]), slots))
+    return wrapper, aligned
+
+
+def _described(page: Page, digest: bytes, size: int, slots: dict[Element, int]) -> _AlignedPage:
+    (candidates, is_marked), boxes = landmarks.candidates(page), landmarks.boxes(page)
+    numbers = {element: number for number, element in enumerate(page.elements)}
+    ends, blocks = {}, []
+    for element in reversed(page.elements):
+        ends[element] = ends[element.children[-1]] if element.children else numbers[element]
+    for element, text, linked in candidates:
+        place = numbers[element], numbers[boxes[element]], ends[boxes[element]]
+        blocks.append(_Block(slots[element], _digest(text), len(text), linked, element.tag, *place))
+    kin = b"marked" if is_marked else _digest(page.title) if page.title else None
+    return _AlignedPage(digest, size, kin, is_marked, [one.text for one in candidates], blocks)
+
+
+def _align_cohort(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct page once. The first of them carries the ``outline`` of the wrapper."""
+    htmls = {}
+    for batch in batches:
+        htmls.update(zip(batch["page"].to_pylist(), batch["html"].to_pylist()))
+    wrapper, pages = _align(htmls)
+    rows = [{"host": key[0].as_py(), "cohort": key[1].as_py(), **page._asdict()} for page in pages]
+    rows[0]["outline"] = json.dumps(wrapper.outline())
+    yield pa.RecordBatch.from_pylist(rows, _ALIGNED)
+
+
+def _host_slots(aligned: DataFrame) -> DataFrame:
+    """For each cohort, the ``slots`` of the host's wrapper that its own are, and the records."""
+    outlines = aligned.filter("outline IS NOT NULL").select("host", "cohort", "outline")
+    merged = "host string, cohort long, slots array<long>, records array<boolean>"
+    return stored(outlines.groupBy("host").applyInArrow(_merge_wrappers, merged))
+
+
+def _merge_wrappers(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matched(slot: Slot, matching: Matching) -> Iterator[Slot]:
+        matching.slot.is_record |= slot.is_record
+        yield matching.slot
+        for child in slot.children:
+            yield from matched(child, matching.children[child])
+
+    wrapper, cohorts, slots = Slot("body"), defaultdict(list), {}
+    for batch in batches:
+        for outline, cohort in zip(batch["outline"].to_pylist(), batch["cohort"].to_pylist()):
+            cohorts[outline].append(cohort)
+    for outline in sorted(cohorts, key=lambda outline: (-len(outline), outline)):
+        own = Slot.from_outline(json.loads(outline))
+        slots[outline] = list(matched(own, _absorb(own, simple_tree_matching(wrapper, own))))
+    numbers = {slot: number for number, slot in enumerate(wrapper.descendants())}
+    for outline, found in slots.items():
+        same = {"slots": [numbers[s] for s in found], "records": [s.is_record for s in found]}
+        rows = [{"host": key[0].as_py(), "cohort": cohort, **same} for cohort in cohorts[outline]]
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _witnesses(aligned: DataFrame) -> DataFrame:
+    """The pages that are no mere versions, whichever cohorts their kin are in."""
+    texts = F.expr("array_distinct(transform(blocks, block -> struct(block.digest, block.chars)))")
+    total = F.expr("aggregate(held, 0L, (total, text) -> total + text.chars)").alias("total")
+    holder = F.struct((-F.col("size")).alias("rank"), "page", total).alias("holder")
+    originals = (
+        aligned.filter("kin IS NOT NULL")
+        .withColumn("held", texts)
+        .select("host", "kin", holder, "held")
+        .select("host", "kin", "holder", F.inline("held"))
+        .groupBy("host", "kin", "digest", "chars")
+        .agg(F.min("holder").alias("holder"))
+        .groupBy("holder.page", "holder.total")
+        .agg(F.sum("chars").alias("new"))
+        .filter("2 * new >= total")
+    )
+    return originals.select("page").union(aligned.filter("kin IS NULL").select("page"))
+
+
+def _host_evidence(aligned: DataFrame, slots: DataFrame) -> DataFrame:
+    """For each ``slot`` of each cohort, the fields of the ``_Evidence`` of the whole host."""
+    blocks = (
+        aligned.join(slots, ["host", "cohort"])
+        .join(_witnesses(aligned).hint("merge"), "page", "left_semi")
+        .select("host", "page", "slots", F.inline("blocks"))
+        .withColumn("host_slot", F.get("slots", F.col("slot").cast("int")))
+        .withColumn("varying_chars", F.col("chars"))
+    )
+    key, text = ["host", "host_slot"], ["digest", "varying_chars"]
+    sums = [F.sum(name).alias(name) for name in ("chars", "linked_chars")]
+    held = blocks.groupBy(*key, "page", *text).agg(*sums)
+    is_first = F.row_number().over(Window.partitionBy("page", "host_slot").orderBy("digest")) == 1
+    counts = F.count("*").alias("n"), F.count_if("is_first").alias("firsts")
+    texts = stored(held.withColumn("is_first", is_first).groupBy(*key, *text).agg(*sums, *counts))
+    totals = texts.groupBy(*key).agg(
+        *sums,
+        F.sum("firsts").alias("n_pages"),
+        F.count("*").alias("n_texts"),
+        F.sum("n").alias("n_held"),
+        F.sum("varying_chars").alias("varying_chars"),
+    )
+    common = (
+        texts.filter("n > 1")
+        .join(totals.select(*key, "n_pages"), key)
+        .filter(F.col("n") >= _CONSTANT_SHARE * F.col("n_pages"))
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("digest", "n")).alias("common"))
+    )
+    own = slots.select("*", F.posexplode("slots").alias("slot", "host_slot"))
+    own = own.select(*key, "cohort", "slot", F.get("records", "slot").alias("is_record"))
+    evidence = own.join(stored(totals.join(common, key, "left")), key, "left")
+    return stored(evidence.filter("is_record OR n_pages > 0").fillna(0).drop("host_slot"))
+
+
+def _judge_cohort(pages: pa.Table, slots: pa.Table) -> pa.Table:
+    evidence = defaultdict(_Evidence)
+    for row in slots.drop_columns(["host", "cohort"]).to_pylist():
+        slot, common = row.pop("slot"), row.pop("common") or ()
+        pages_by_text = Counter({text["digest"]: text["n"] for text in common})
+        evidence[slot] = _Evidence(**row, pages_by_text=pages_by_text)
+    kept = [
+        _article([_Block(**block) for block in blocks], is_marked, evidence)
+        for blocks, is_marked in zip(pages["blocks"].to_pylist(), pages["is_marked"].to_pylist())
+    ]
+    return pa.table({"page": pages["page"], "kept": pa.array(kept, pa.list_(pa.int32()))})
+
+
+def _article(blocks: list[_Block], is_marked: bool, slots: Mapping[int, _Evidence]) -> list[int]:
+    """The places of the article's blocks among those of its page."""
+    content = [n for n, one in enumerate(blocks) if slots[one.slot].is_content(one, is_marked)]
+    running = [n for n in content if not slots[blocks[n].slot].is_record]
+    if any(blocks[n].tag == "p" for n in running):
+        content = running
+    return _around_fullest_slot(blocks, content, slots) if content and not is_marked else content
+
+
+def _around_fullest_slot(
+    blocks: list[_Block], content: list[int], slots: Mapping[int, _Evidence]
+) -> list[int]:
+    """The box of the slot with the most varying text, and the headline before it."""
+    headlines = [n for n in content if blocks[n].tag == "h1"]
+
+    def weight(block: _Block) -> int:
+        chars = slots[block.slot].varying_chars + block.chars
+        is_headed = headlines and block.is_in_box_of(blocks[headlines[0]])
+        return chars * _HEADED_WEIGHT if is_headed else chars
+
+    fullest = max((blocks[n] for n in content), key=weight)
+    region = [n for n in content if blocks[n].is_in_box_of(fullest)]
+    if all(blocks[n].tag != "h1" for n in region):
+        region[:0] = [n for n in headlines if n < region[0]][-1:]
+    return region
