@@ -89,3 +89,12 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
 def test_with_nothing_to_learn_from_everything_is_undetermined(spark, tmp_path, texts):
     result = queries.document_languages(spark, write_documents(tmp_path, texts))
     assert tuples(result, "lang_pred", "score") == [("und", 0.0)] * len(texts)
+
+
+def test_every_label_is_sampled_or_training_refuses(spark):
+    langs = [f"l{number:03}" for number in range(230)] + ["copied"] * 5000
+    texts = [prose(5, seed) for seed in range(230)] + ["the same words"] * 5000
+    docs = documents(spark, texts, langs=langs)
+    assert set(language.train(docs, steps=1).languages) == set(langs)
+    with pytest.raises(ValueError, match="raise sample_size"):
+        language.train(docs, sample_size=200)

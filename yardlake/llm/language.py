@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 _WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 384
 _EXCERPT_CHARS = 512
+_SMALLEST_QUOTA = 16
 _TRAINING_SHAPE = (32, 64)
 _LEARNING_RATE = 0.03
 
@@ -93,19 +94,19 @@ def train(
     text_column: str = "text",
     label_column: str = "lang",
     sample_size: int = 16_000,
-    max_languages: int = 200,
     units: int = 16,
     steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn the ``max_languages`` most frequent labels from one excerpt of each sampled text.
+    """Learn every label from one excerpt of each sampled text.
 
     The sample holds about ``sample_size`` texts at most and never twice that, with an equal quota
     per language. Rows without a label or a letter teach nothing, and equal rows count once. The
-    model depends on the texts and labels alone, not on their order.
+    model depends on the texts and labels alone, not on their order. More labels than the sample
+    has room for raise a ``ValueError``.
     """
     labelled = docs.select(text_column, F.col(label_column).cast("string")).toDF("text", "lang")
-    sample = _sample(labelled.filter("lang IS NOT NULL"), sample_size, max_languages, seed)
+    sample = _sample(labelled.filter("lang IS NOT NULL"), sample_size, seed)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteGru.untrained(units, max(len(languages), 1), random)
@@ -115,22 +116,31 @@ def train(
     return LanguageModel(tuple(languages), network)
 
 
-def _sample(labelled: DataFrame, size: int, max_languages: int, seed: int) -> pa.Table:
-    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    counts = by_size.limit(max_languages).collect()
-    shares = (F.when(F.col("lang") == name, size / len(counts) / rows) for name, rows in counts)
+def _sample(labelled: DataFrame, size: int, seed: int) -> pa.Table:
+    room = size // _SMALLEST_QUOTA
+    counts = dict(labelled.groupBy("lang").count().limit(room + 1).collect())
+    if len(counts) > room:
+        raise ValueError(
+            f"a sample of {size} texts has room for {room} labels, but there are more: "
+            f"raise sample_size to at least {_SMALLEST_QUOTA} texts a label"
+        )
+    shares = (F.when(F.col("lang") == name, size / len(counts) / n) for name, n in counts.items())
     drawn = labelled.withColumn("draw", F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5)
+    chosen = _excerpts(drawn.filter(F.col("draw") < F.coalesce(*shares, F.lit(0.0))))
+    sample = chosen.distinct().orderBy("draw", "lang").limit(2 * size - len(counts)).toArrow()
+    # Copies share a draw, so a label whose rows are mostly copies may have drawn nothing.
+    if missed := counts.keys() - set(sample["lang"].to_pylist()):
+        rest = _excerpts(drawn.filter(F.col("lang").isin(sorted(missed)))).groupBy("lang")
+        rest = rest.agg(F.min_by("text", "draw").alias("text"), F.min("draw").alias("draw"))
+        rest = rest.select(*sample.column_names).toArrow().sort_by("lang")
+        sample = pa.concat_tables([sample, rest.cast(sample.schema)])
+    return sample
+
+
+def _excerpts(labelled: DataFrame) -> DataFrame:
     places = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
     excerpt = F.substr("text", F.pmod(F.hash("text"), places) + 1, F.lit(_EXCERPT_CHARS))
-    return (
-        drawn.filter(F.col("draw") < F.coalesce(*shares, F.lit(0.0)))
-        .withColumn("text", excerpt)
-        .filter(has_letter("text"))
-        .distinct()
-        .orderBy("draw", "lang")
-        .limit(2 * size)
-        .toArrow()
-    )
+    return labelled.withColumn("text", excerpt).filter(has_letter("text"))
 
 
 def _batches(
