@@ -114,6 +114,18 @@ def test_junk_labels_make_one_class_that_is_never_predicted(plays):
     assert typed.filter("predicted_type = play_type").count() >= 28
 
 
+def test_the_rarest_of_many_types_is_predicted_where_it_fits(spark):
+    plays = spark.range(1300).selectExpr(
+        "'g1' AS game_id",
+        "concat('play_', id) AS play_id",
+        "if(id < 20, 'trick', concat('type_', id % 32)) AS play_type",
+        *(f"double(id < 20) AS {name}" for name in FEATURES),
+    )
+    typed = play_types.predict_types(plays.drop("play_type"), plays)
+    tricks = typed.filter("'trick' IN (play_type, predicted_type)")
+    assert tuples(tricks, "play_type", "predicted_type") == [("trick", "trick")] * 20
+
+
 @pytest.mark.parametrize("routes", [1, 3])
 def test_fewer_routes_than_families_are_clustered(spark, routes):
     ticks = [(n, tick) for n in range(routes) for tick in range(5)]

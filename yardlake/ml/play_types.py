@@ -9,12 +9,17 @@ from yardlake.ml import forest, labels
 from yardlake.schema import PLAY
 from yardlake.storage.scratch import checkpoint
 
+_TYPES_PER_FOREST = 30
 
-def predict_types(features: DataFrame, verdicts: DataFrame, max_types: int = 30) -> DataFrame:
+
+def predict_types(
+    features: DataFrame, verdicts: DataFrame, max_types: int | None = None
+) -> DataFrame:
     """Every play's likeliest type, learnt from the typed plays that are not held out.
 
-    Types are free text. The ``max_types`` most frequent can be predicted, and plays of all others
-    are learnt as one further class.
+    Types are free text, and any can be predicted. A forest learns the most frequent, with all
+    others as one further class. The next forest divides that class's probability, until what is
+    left could win no play. With ``max_types``, just so many of the most frequent are candidates.
     """
     plays = checkpoint(
         labels.real_plays(features)
@@ -22,19 +27,36 @@ def predict_types(features: DataFrame, verdicts: DataFrame, max_types: int = 30)
         .withColumn("held_out", labels.held_out())
     )
     training = plays.filter("play_type IS NOT NULL AND NOT held_out")
-    by_frequency = training.groupBy("play_type").count().orderBy(F.desc("count"), "play_type")
-    found = [row.play_type for row in by_frequency.limit(max_types + 1).collect()]
-    types = F.lit(found[:max_types]).cast("array<string>")
-    place = F.array_position(types, F.col("play_type"))
-    label = F.when(place > 0, place - 1).otherwise(max_types)
-    model = forest.fit(training.withColumn("label", label.cast("double")), classes=len(found))
-
-    confidence = F.array_max(F.slice("probabilities", 1, max_types))
-    likeliest = (F.array_position("probabilities", confidence) - 1).cast("int")
-    return forest.with_probabilities(model, plays).select(
-        *PLAY,
-        "play_type",
-        "held_out",
-        F.get(types, likeliest).alias("predicted_type"),
-        confidence.alias("confidence"),
+    best = plays.selectExpr(
+        "*", "string(NULL) AS predicted_type", "double(NULL) AS confidence", "1D AS rest"
     )
+    size = max_types or _TYPES_PER_FOREST
+    while True:
+        by_frequency = training.groupBy("play_type").count().orderBy(F.desc("count"), "play_type")
+        found = [row.play_type for row in by_frequency.limit(size + 1).collect()]
+        best = _challenged(best, training, found[:size], classes=len(found))
+        if max_types or len(found) <= size:
+            break
+        if (best := checkpoint(best)).filter("rest > confidence").isEmpty():
+            break
+        training = checkpoint(training.filter(~F.col("play_type").isin(found[:size])))
+    return best.select(*PLAY, "play_type", "held_out", "predicted_type", "confidence")
+
+
+def _challenged(best: DataFrame, training: DataFrame, names: list[str], classes: int) -> DataFrame:
+    """Give these types their parts of each play's ``rest``, and keep its likeliest type so far."""
+    types = F.lit(names).cast("array<string>")
+    place = F.array_position(types, F.col("play_type"))
+    label = F.when(place > 0, place - 1).otherwise(len(names))
+    model = forest.fit(training.withColumn("label", label.cast("double")), classes=classes)
+
+    highest = F.array_max(F.slice("probabilities", 1, len(names)))
+    likeliest = F.get(types, (F.array_position("probabilities", highest) - 1).cast("int"))
+    chance = F.col("rest") * highest
+    unbeaten = F.when(F.col("confidence") >= chance, F.col("predicted_type"))
+    changes = {
+        "predicted_type": unbeaten.otherwise(likeliest),
+        "confidence": F.greatest("confidence", chance),
+        "rest": F.col("rest") * F.get("probabilities", len(names)),
+    }
+    return forest.with_probabilities(model, best).withColumns(changes).drop("probabilities")
