@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardlake.operators.joins import broadcast_if_small, join_null_safe
@@ -24,6 +24,9 @@ NEVER_HOT_ROWS = 10_000
 ALWAYS_HOT_ROWS = 2_000_000
 _GROUPS_PER_CORE = 4
 
+# So many samples can be sorted several times over in one task without spilling.
+TASK_ROWS = 500_000
+
 _SALTED_PARTS = 32
 _COUNTED_VALUES = 4096
 
@@ -38,10 +41,24 @@ def colocated(
     ``sizes`` of the largest group and of all are counted unless they are given.
     """
     largest, total = sizes or _group_sizes(rows, key)
-    fair_share = total / (cores(rows.sparkSession) * _GROUPS_PER_CORE)
-    if largest > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS):
-        return rows
-    return rows.repartition(*key)
+    return rows if is_hot(rows.sparkSession, largest, total) else in_tasks(rows, key, total)
+
+
+def is_hot(spark: SparkSession, size: int, total: int) -> bool:
+    """Whether a group of this size is too large a part of ``total`` rows for one task."""
+    fair_share = total / (cores(spark) * _GROUPS_PER_CORE)
+    return size > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
+
+
+def in_tasks(rows: DataFrame, key: Sequence[str], total: int) -> DataFrame:
+    """At most ``total`` rows, partitioned by ``key`` into tasks of about ``TASK_ROWS`` or fewer.
+
+    Adaptive execution would size the tasks by compressed bytes, which say little about memory.
+    """
+    if total <= TASK_ROWS:
+        return rows.repartition(*key)
+    wave = cores(rows.sparkSession)
+    return rows.repartition(wave * math.ceil(total / (wave * TASK_ROWS)), *key)
 
 
 def value_sizes(rows: DataFrame, column: str) -> dict:
