@@ -25,7 +25,7 @@ RUN_COLUMNS = ("ingested_at", "silver_processed_at", "feature_timestamp", "sourc
 
 class Inputs(Archive):
     def history(self) -> DataFrame:
-        return self.table(HISTORY)
+        return self.table(HISTORY, dense=True)
 
     def silver(self) -> DataFrame:
         return silver.clean(self.history())

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from yardlake.session import in_small_splits
+
 # Keeps a backlog from becoming one enormous micro-batch; the rest follows in later ones.
 MAX_BATCH_BYTES = 256 << 30
 
@@ -17,9 +21,11 @@ class Archive:
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, dense: bool = False) -> DataFrame:
+        """A ``dense`` table has many rows in few bytes, and is read in small splits."""
         if name not in self._opened:
-            self._opened[name] = _read_as_utc(self.spark, f"{self.folder}/{name}.parquet")
+            read = partial(_read_as_utc, path=f"{self.folder}/{name}.parquet")
+            self._opened[name] = in_small_splits(self.spark, read) if dense else read(self.spark)
         return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlake.session import in_small_splits
 from yardlake.sources.archive import MAX_BATCH_BYTES
 from yardlake.sources.catalogs import CSV_DIALECT
 
@@ -38,9 +39,13 @@ def _in_turn(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
 
 def post_records(records: DataFrame, inbox: str) -> DataFrame:
     """Add records to an inbox folder and return the stream of everything posted there."""
+
+    def posted(spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.schema(records.schema).parquet(inbox)
+
     records.write.mode("append").parquet(inbox)
-    reader = records.sparkSession.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.schema(records.schema).parquet(inbox)
+    return in_small_splits(records.sparkSession, posted)
 
 
 def land_files(lines: DataFrame, folder: str) -> str:
