@@ -70,6 +70,15 @@ def physical_plan(rows: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many rows all tasks read from storage while ``job`` runs, eager scans included."""
+    return _over_stages(spark, job, lambda stage: stage.inputRecords())
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all tasks write to shuffles while ``job`` runs."""
+    return _over_stages(spark, job, lambda stage: stage.shuffleWriteRecords())
+
+
+def _over_stages(spark: SparkSession, job: Callable[[], object], measure: Callable) -> int:
     context = spark.sparkContext._jsc.sc()
 
     def read_by_stage() -> dict[int, int]:
@@ -78,7 +87,7 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
         stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
         found = {}
         while stages.hasNext() and (stage := stages.next()).stageId() > latest:
-            found[stage.stageId()] = stage.inputRecords()
+            found[stage.stageId()] = measure(stage)
         return found
 
     latest = -1

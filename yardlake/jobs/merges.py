@@ -32,8 +32,10 @@ def merge_silver(
 
     Copies share their timestamp, so only the days that the load speaks of are read.
     """
-    if table.exists():
-        history = prune_periods(history, load, "timestamp", MS_PER_DAY)
+    if not table.exists():
+        first = silver.candidates(silver.in_lots(history, split=True), order)
+        return table.replace(first, split=True)
+    history = prune_periods(history, load, "timestamp", MS_PER_DAY)
     history, load = map(_with_event_ms, (history, load))
     return rebuild_touched(table, lambda copies: silver.candidates(copies, order), history, load)
 

@@ -17,6 +17,7 @@ from yardlake.functions.numeric import rounded
 from yardlake.operators.dedup import first_per_key, nulls_last
 from yardlake.operators.groups import colocated
 from yardlake.operators.joins import MAX_PRUNING_VALUES, union_all
+from yardlake.operators.lots import dealt, lot_of
 from yardlake.operators.quality import Rule, enforce
 from yardlake.schema import (
     IN_PLAY,
@@ -59,7 +60,7 @@ LINEAGE = ("ingested_at", "source_file", "route", "load_no")
 def first_copies(bronze: DataFrame, order: Sequence[str] = TOPIC_ORDER) -> DataFrame:
     """One bronze row per sample."""
     # With the timestamp in front, the sort decides most comparisons on that number alone.
-    return first_per_key(bronze, RAW_SAMPLE[::-1], nulls_last(order))
+    return first_per_key(bronze, [*RAW_SAMPLE[::-1], *lot_of(bronze)], nulls_last(order))
 
 
 def conform(
@@ -86,7 +87,13 @@ def conform(
 
 def candidates(bronze: DataFrame, order: Sequence[str] = TOPIC_ORDER) -> DataFrame:
     """What is offered to the silver table, which applies and counts its own rules."""
-    return conform(first_copies(bronze, order))
+    return conform(first_copies(bronze, order), [*LINEAGE, *lot_of(bronze)])
+
+
+def in_lots(bronze: DataFrame, split: bool) -> DataFrame:
+    """Stored bronze rows, shuffled once for both their ``candidates`` and the writing of these."""
+    day = [F.expr(period_sql("timestamp", MS_PER_DAY))] if split else []
+    return dealt(bronze, ["game_id", *day], RAW_SAMPLE, PLAY)
 
 
 def clean(bronze: DataFrame, order: Sequence[str] = TOPIC_ORDER) -> DataFrame:

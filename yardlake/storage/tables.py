@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import threading
 import time
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,9 +26,10 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from yardlake.functions.quoting import sql_name, sql_text
 from yardlake.operators import quality
-from yardlake.operators.groups import salt
-from yardlake.operators.joins import broadcast_if_small, join_null_safe
-from yardlake.session import cores
+from yardlake.operators.groups import TASK_ROWS, salt
+from yardlake.operators.joins import exclude, union_all
+from yardlake.operators.lots import LOT, lot_of
+from yardlake.session import cores, in_small_splits
 from yardlake.storage import catalog, partitions
 from yardlake.storage.catalog import ExternalTable
 from yardlake.storage.files import Folder
@@ -36,12 +37,15 @@ from yardlake.storage.partitions import BATCH, PART, WHOLE, WIDENED
 from yardlake.storage.scratch import checkpoint
 
 _SALT, _IS_OLD = "_salt", "_is_old"
-RESERVED_COLUMNS = (PART, BATCH, partitions.EXACT_VALUE, _SALT, _IS_OLD, "_metadata")
+RESERVED_COLUMNS = (PART, BATCH, partitions.EXACT_VALUE, _SALT, _IS_OLD, LOT, "_metadata")
 
 # With any filter on a partition column, Spark plans with the true size of the files.
 _EVERYTHING = f"{BATCH} >= {WHOLE}"
 # Adaptive execution packs small bundles of partitions into more even tasks than large ones.
 _BUNDLES_PER_CORE = 8
+# An upsert shuffles the rows that it keeps only if they are few, or scattered over many files.
+_FEW_ROWS = 2 * TASK_ROWS
+_FILES_PER_PART = 4
 _registering = threading.Lock()
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -161,11 +165,11 @@ class Table:
             rows = replacing = checkpoint(rows)
         keys = replacing.select(*(name for name in self.spec.key if name in replacing.columns))
         if places := self._places(replacing):
-            nearby = self._read_places(places).withColumn(_IS_OLD, F.lit(True))
-            kept = join_null_safe(nearby, broadcast_if_small(keys), keys.columns, "left_anti")
             stored = {one.rpartition("/")[0] for one in files.partitions(f"{BATCH}={WHOLE}")}
-            merged = rows.withColumn(_IS_OLD, F.lit(False)).unionByName(kept)
-            self._point_at(files, [self._write("some", merged, True, vacated=places & stored)])
+            vacated = places & stored
+            scattered, settled = self._merged(rows, keys, places, len(vacated))
+            written = self._write("some", scattered, True, settled=settled, vacated=vacated)
+            self._point_at(files, [written])
         return self
 
     def publish(self) -> str:
@@ -213,9 +217,25 @@ class Table:
         split = {place for (place,) in filed.selectExpr(self._place()).distinct().collect()}
         return split | {f"{place.rpartition('=')[0]}={WHOLE}" for place in split}
 
-    def _read_places(self, places: Collection[str]) -> DataFrame:
+    def _read_places(self, places: Collection[str], spark: SparkSession | None = None) -> DataFrame:
         listed = ", ".join(map(sql_text, ["", *sorted(places)]))
-        return self.spark.sql(self._query(f"{self._place()} IN ({listed})"))
+        return (spark or self.spark).sql(self._query(f"{self._place()} IN ({listed})"))
+
+    def _merged(
+        self, rows: DataFrame, keys: DataFrame, places: Collection[str], n_parts: int
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """The new content of some places: the rows to bring together, and those that are so."""
+        nearby = self._read_places(places)
+        size = nearby.count()
+        most_files = _FILES_PER_PART * (n_parts + size / TASK_ROWS)
+        if copied := size > _FEW_ROWS and len(nearby.inputFiles()) <= most_files:
+            nearby = in_small_splits(self.spark, lambda spark: self._read_places(places, spark))
+        unmoved, moved = exclude(nearby.withColumn(_IS_OLD, F.lit(True)), keys)
+        new = rows.drop(LOT).withColumn(_IS_OLD, F.lit(False))
+        scattered, settled = [new.limit(0).unionByName(moved)], []
+        (settled if lot_of(rows) else scattered).append(new)
+        (settled if copied else scattered).append(unmoved)
+        return union_all(scattered), settled
 
     def _write(
         self,
@@ -228,25 +248,32 @@ class Table:
         layout: Layout | None = None,
         rows_per_file: int = 0,
         rule_counts: list[dict] | None = None,
+        settled: Sequence[DataFrame] = (),
         vacated: Collection[str] = (),
     ) -> dict:
-        """Write "all" or "some" partitions to a new folder, and return the receipt."""
+        """Write "all" or "some" partitions to a new folder, and return the receipt.
+
+        Rows in lots, and any further ``settled`` rows, are written by the tasks that hold them.
+        """
         spec, split_by = self.spec, self.spec.split_by if split else None
         levels = [*filter(None, [spec.partition_by, split_by and PART])]
         rows = partitions.filed(rows, spec.partition_by, split_by)
         if layout:
             rows = layout(rows)
-        elif levels:
+        elif levels and not lot_of(rows):
             # Few files per partition, but adaptive execution splits one too large for a task.
             part = salt(sizes, spec.partition_by, spec.key) if sizes else F.lit(0)
             bundles = _BUNDLES_PER_CORE * cores(self.spark)
             rows = rows.withColumn(_SALT, part).hint("rebalance", bundles, *levels, _SALT)
+        rows = rows.drop(_SALT, LOT)
+        for more in settled:
+            rows = rows.unionByName(partitions.filed(more, spec.partition_by, split_by))
         seen = Observation()
         if spec.rules and rule_counts is None:
             # Counted after the last shuffle, where Spark counts a retried task only once.
             is_new = ~F.col(_IS_OLD) if _IS_OLD in rows.columns else None
             rows = rows.observe(seen, *quality.counters(spec.rules, among=is_new))
-        rows = quality.enforce(rows, spec.rules).drop(_SALT, _IS_OLD)
+        rows = quality.enforce(rows, spec.rules).drop(_IS_OLD)
 
         home, name = Folder(self.spark, self.path), f"{time.time_ns()}-{extent}"
         # A partition that has lost all its rows is pointed at an empty folder.
