@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from yardlake.analytics import matchups
 from yardlake.operators.groups import colocated, value_sizes
 from yardlake.operators.joins import union_all
+from yardlake.operators.lots import lot_of
 from yardlake.plans import drift, gold, player_versions, separation, silver
 from yardlake.plans.dimensions import DIMENSIONS, PLAYERS, PLAYS, Dimension
 from yardlake.schema import APPEARANCE, PLAY
@@ -43,11 +44,15 @@ def refresh_landed_schema(warehouse: Warehouse, lines: DataFrame) -> Table:
     return warehouse.table(drift.LANDED_SCHEMA).replace(drift.infer_fields(lines))
 
 
-def refresh_silver(warehouse: Warehouse, bronze: DataFrame, split: bool = False) -> Table:
+def refresh_silver(
+    warehouse: Warehouse, bronze: DataFrame, split: bool = False, rows_per_file: int = 0
+) -> Table:
     """Rebuild silver from the stored bronze rows of the topic, or of both routes united."""
     order = silver.TWO_ROUTE_ORDER if "route" in bronze.columns else silver.TOPIC_ORDER
-    rows, sizes = silver.candidates(bronze, order), value_sizes(bronze, "game_id")
-    return warehouse.table(silver.SILVER_TRACKING).replace(rows, split=split, sizes=sizes)
+    rows = silver.candidates(silver.in_lots(bronze, split), order)
+    sizes = None if lot_of(rows) else value_sizes(bronze, "game_id")
+    table = warehouse.table(silver.SILVER_TRACKING)
+    return table.replace(rows, split=split, sizes=sizes, rows_per_file=rows_per_file)
 
 
 def refresh_player_features(
