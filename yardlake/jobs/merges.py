@@ -7,7 +7,7 @@ rebuild, and merging twice does no harm.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +42,12 @@ def merge_silver(
 
 def follow_with_features(table: Table, tracking: Table, load: DataFrame) -> Table:
     """Summarise again the players of each game that have rows in the load."""
-    return rebuild_touched(table, gold.player_features, tracking.read(), load)
+    return _follow_with_histories(table, gold.player_features, tracking, load)
 
 
 def follow_with_trajectories(table: Table, tracking: Table, load: DataFrame) -> Table:
     """Nest again the plays that have rows in the load."""
-    return rebuild_touched(table, gold.play_trajectories, tracking.read(), load)
+    return _follow_with_histories(table, gold.play_trajectories, tracking, load)
 
 
 def follow_with_facts(table: Table, tracking: Table, load: DataFrame) -> Table:
@@ -162,5 +162,13 @@ def apply_player_updates(warehouse: Warehouse, players: DataFrame, updates: Data
     return table.upsert(player_versions.latest_states(stored.unionByName(valid)))
 
 
+def _follow_with_histories(
+    table: Table, nest: Callable[[DataFrame], DataFrame], tracking: Table, load: DataFrame
+) -> Table:
+    return rebuild_touched(
+        table, lambda samples: nest(gold.in_lots(samples, table.spec)), tracking.read(), load
+    )
+
+
 def _with_event_ms(copies: DataFrame) -> DataFrame:
     return copies.withColumn("event_ms", F.col("timestamp"))

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardlake.analytics import matchups
-from yardlake.operators.groups import colocated, value_sizes
+from yardlake.operators.groups import value_sizes
 from yardlake.operators.joins import union_all
 from yardlake.operators.lots import lot_of
 from yardlake.plans import drift, gold, player_versions, separation, silver
 from yardlake.plans.dimensions import DIMENSIONS, PLAYERS, PLAYS, Dimension
-from yardlake.schema import APPEARANCE, PLAY
 from yardlake.session import concurrently
 from yardlake.settings import Settings
 from yardlake.storage.tables import Table
@@ -59,13 +58,13 @@ def refresh_player_features(
     warehouse: Warehouse, tracking: DataFrame, split: bool = False
 ) -> Table:
     """Rebuild the player features from stored silver, in one shuffle unless a player is hot."""
-    features = gold.player_features(colocated(tracking, APPEARANCE))
+    features = gold.player_features(gold.in_lots(tracking, gold.PLAYER_FEATURES))
     return warehouse.table(gold.PLAYER_FEATURES).replace(features, split=split)
 
 
 def refresh_trajectories(warehouse: Warehouse, tracking: DataFrame, split: bool = False) -> Table:
     """Rebuild the trajectories from stored silver, in one shuffle unless a play is hot."""
-    trajectories = gold.play_trajectories(colocated(tracking, PLAY))
+    trajectories = gold.play_trajectories(gold.in_lots(tracking, gold.PLAY_TRAJECTORY))
     return warehouse.table(gold.PLAY_TRAJECTORY).replace(trajectories, split=split)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from yardlake.functions.clock import floor_to
 from yardlake.functions.numeric import exact_sum, rounded_mean
+from yardlake.operators.lots import dealt, lot_of
 from yardlake.operators.sequences import SLICE, sliced
 from yardlake.schema import APPEARANCE, PLAY
 from yardlake.storage.tables import TableSpec
@@ -44,15 +45,20 @@ PLAY_TRAJECTORY = TableSpec(
 BUCKET_MS = 5000
 
 
+def in_lots(silver: DataFrame, spec: TableSpec) -> DataFrame:
+    """Stored samples, shuffled once for both the histories of a table and the writing of these."""
+    return dealt(silver, [F.expr(spec.split_by)], spec.key)
+
+
 def player_features(silver: DataFrame, now: Column | None = None) -> DataFrame:
     """Per player and game: mean and peak speed and heart rate, and accelerations in time order."""
     step = F.struct("event_ms", "play_id", "acceleration_m_s2")
     steps = F.sort_array(F.collect_list(F.when(F.col("acceleration_m_s2").isNotNull(), step)))
     return (
         sliced(silver)
-        .groupBy(SLICE, "player_id", "game_id")
+        .groupBy(SLICE, "player_id", "game_id", *lot_of(silver))
         .agg(*_totals(), steps["acceleration_m_s2"].alias("piece"))
-        .groupBy("player_id", "game_id")
+        .groupBy("player_id", "game_id", *lot_of(silver))
         .agg(*_vitals(), _end_to_end("piece").alias("acceleration_history_array"))
         .select("*", _stamp(now))
     )
@@ -75,7 +81,7 @@ def play_trajectories(silver: DataFrame, now: Column | None = None, **counted: C
     """
     pieces = (
         sliced(silver)
-        .groupBy(SLICE, *PLAY)
+        .groupBy(SLICE, *PLAY, *lot_of(silver))
         .agg(
             _history("timestamp").alias("piece"),
             F.max("speed_mph").alias("top_speed"),
@@ -83,7 +89,7 @@ def play_trajectories(silver: DataFrame, now: Column | None = None, **counted: C
         )
         .withColumn("players", F.array_distinct("piece.player_id"))
     )
-    plays = pieces.groupBy(*PLAY).agg(
+    plays = pieces.groupBy(*PLAY, *lot_of(silver)).agg(
         _end_to_end("piece").alias("telemetry_history_array"),
         F.round(F.max("top_speed"), 2).alias("max_speed_in_play"),
         _players_tracked(F.flatten(F.collect_list("players"))),
