@@ -39,7 +39,8 @@ class Route:
         """Start all layers from bronze rows of the past. Tables that exist are left alone."""
         raw = warehouse.table(self.bronze)
         if not raw.exists():
-            raw.replace(history, split=True)
+            # As with an append, rows that arrived together fall in few parts without a shuffle.
+            raw.replace(history, split=True, layout=lambda filed: filed)
         self._propagate(warehouse, raw, history.limit(0))
 
     def start(
