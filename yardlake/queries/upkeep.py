@@ -15,6 +15,7 @@ from yardlake.functions.clock import arrival_delay_ms
 from yardlake.jobs import maintenance, merges, refresh
 from yardlake.operators.groups import value_sizes
 from yardlake.operators.joins import join_null_safe
+from yardlake.operators.lots import LOT_ROWS
 from yardlake.plans import gold, separation, silver
 from yardlake.plans.dimensions import PLAYERS
 from yardlake.queries.inputs import RUN_COLUMNS, UPDATES, Inputs
@@ -64,8 +65,8 @@ def silver_compact_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
     history = Inputs(spark, data_dir).history()
     sizes = value_sizes(history, "game_id")
     small_file = math.ceil(sum(sizes.values()) / (max(len(sizes), 1) * _FILES_PER_GAME))
-    table = Warehouse.scratch(spark).table(silver.SILVER_TRACKING)
-    table.replace(silver.candidates(history), sizes=sizes, rows_per_file=small_file)
+    warehouse = Warehouse.scratch(spark)
+    table = refresh.refresh_silver(warehouse, history, rows_per_file=min(small_file, LOT_ROWS))
     before = table.read("file")
     after = maintenance.compact(table, ["player_id"]).read("file")
 
