@@ -52,3 +52,10 @@ def test_a_compacted_table_still_knows_its_last_batch(spark, warehouse):
     maintenance.compact(log, ["id"]).append(spark.range(4), 2)
     assert (log.read().count(), maintenance.data_files(log).count()) == (12, 1)
     assert log.append(spark.range(4), 3).read_near(spark.range(1)).count() == 14
+
+
+def test_rows_that_compress_well_are_still_sorted_by_many_tasks(table):
+    before = tuples(table.read())
+    clustered = maintenance.compact(table, ["player", "id"], file_rows=5000).read("file")
+    assert max(size for _, size in tuples(clustered.groupBy("file").count())) < 7500
+    assert tuples(table.read()) == before

@@ -8,19 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardlake.operators.groups import TASK_ROWS
 from yardlake.operators.layout import with_z_order
 from yardlake.session import cores
 from yardlake.storage.partitions import NULL_FOLDER
 from yardlake.storage.tables import Table
 
 TARGET_FILE_BYTES = 256 << 20
+# One task sorts each file, and rows that compress well would outgrow it long before that size.
+TARGET_FILE_ROWS = 2 * TASK_ROWS
 
 
 def data_files(table: Table) -> DataFrame:
     """The ``path``, ``length`` and partition ``folder`` of the table's files. No row is decoded."""
-    folder = f"nvl({table.spec.partition_by or 'NULL'}, '{NULL_FOLDER}') AS folder"
     file = ("_metadata.file_path AS path", "_metadata.file_size AS length")
-    return table.spark.table(table.files().name).selectExpr(*file, folder).distinct()
+    return table.spark.table(table.files().name).selectExpr(*file, _folder(table)).distinct()
 
 
 def compact(
@@ -29,6 +31,7 @@ def compact(
     into: Table | None = None,
     file_bytes: int = TARGET_FILE_BYTES,
     min_files: int = 1,
+    file_rows: int = TARGET_FILE_ROWS,
 ) -> Table:
     """Rewrite a table, in place or ``into`` another, as few files sorted on ``cluster_by``.
 
@@ -39,14 +42,10 @@ def compact(
     partition = (into or table).spec.partition_by
     if partition not in (None, table.spec.partition_by):
         raise ValueError("compaction keeps or removes a partitioning, but does not change it")
-    total, large = (
-        data_files(table)
-        .groupBy("folder")
-        .agg(F.sum("length").alias("bytes"))
-        .agg(F.sum("bytes"), F.collect_list(F.when(F.col("bytes") > file_bytes, F.col("folder"))))
-        .first()
-    )
-    ranges = max(math.ceil((total or 0) / file_bytes), min_files)
+    each_row = table.spark.table(table.files().name).selectExpr(_folder(table), "1 AS length")
+    by_bytes, heavy = _files_needed(data_files(table), file_bytes)
+    by_rows, long = _files_needed(each_row, file_rows)
+    ranges, large = max(by_bytes, by_rows, min_files), sorted({*heavy, *long})
     if partition and not large:
         ranges = max(ranges, cores(table.spark))
 
@@ -76,3 +75,18 @@ def analyze(table: Table) -> DataFrame:
         F.regexp_extract("data_type", "([0-9]+) rows", 1).cast("long").alias("row_count"),
         F.regexp_extract("data_type", "([0-9]+) bytes", 1).cast("long").alias("size_bytes"),
     )
+
+
+def _folder(table: Table) -> str:
+    return f"nvl({table.spec.partition_by or 'NULL'}, '{NULL_FOLDER}') AS folder"
+
+
+def _files_needed(items: DataFrame, per_file: int) -> tuple[int, list[str]]:
+    """How many files the items' ``length`` fills, and the folders that fill more than one."""
+    total, large = (
+        items.groupBy("folder")
+        .agg(F.sum("length").alias("size"))
+        .agg(F.sum("size"), F.collect_list(F.when(F.col("size") > per_file, F.col("folder"))))
+        .first()
+    )
+    return math.ceil((total or 0) / per_file), large
