@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, given_texts
 from tests.rows import arrow_table
 from tests.support import assert_same, data_folder, records, tuples
-from yardlake.llm import grams, queries, sql, suffix_tree
+from yardlake.llm import grams, queries, sql, suffix_tree, tasks
+from yardlake.storage import scratch
 
 
 @pytest.fixture(scope="module")
@@ -143,3 +144,20 @@ def test_scores_equal_the_definition_over_many_blocks(spark, configure, monkeypa
     scored = suffix_tree.train(documents(spark, texts[:300])).score(documents(spark, texts))
     scores = [score for _, score in sorted(tuples(scored, "doc_id", "score"))]
     assert scores == pytest.approx(scores_by_definition(texts[:300], texts), rel=1e-9)
+
+
+def test_only_the_scored_texts_tokens_stay_on_disk(spark, monkeypatch, tmp_path):
+    tasks.prepare(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    docs, setting = documents(spark, ["a b c"] * 8), spark.conf.get(scratch.CLEANUP_SETTING)
+    scored = suffix_tree.train(docs, growth=suffix_tree.Growth(max_depth=1)).score(docs)
+    assert tuples(scored, "n_known") == [(4,)] * 8
+    files = tmp_path.glob("*/*.parquet")
+    assert len({one.parent for one in files if "tokens" in pq.read_schema(one).names}) == 1
+    assert spark.conf.get(scratch.CLEANUP_SETTING) == setting
+
+
+@pytest.mark.parametrize("keys", [[], [0], [7, 3, 7, 0], [1 << 62, 5, 1 << 62]])
+def test_keys_of_any_width_are_numbered_in_order(keys):
+    found, numbers = grams._unique(np.array(keys, np.int64))
+    assert found.tolist() == sorted(set(keys)) and found[numbers].tolist() == keys

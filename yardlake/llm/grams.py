@@ -41,11 +41,13 @@ def distinct(
     n-gram is left out if it, or a part of it, is stopped by the sieve for that length.
     """
     numbers, grams = np.zeros(len(symbols), np.int64), np.zeros((1, 0), np.int32)
+    width = int(symbols.max(initial=0)).bit_length()
     for length in range(1, longest + 1):
         before = np.roll(np.where((symbols == END_SYMBOL) & (length > 2), -1, numbers), 1)
         places, numbers = np.flatnonzero((before >= 0) & (numbers >= 0)), np.full(len(symbols), -1)
-        keys, numbers[places] = np.unique((before << 32 | symbols)[places], return_inverse=True)
-        grams = np.column_stack([grams.take(keys >> 32, axis=0), keys.astype(np.int32)])
+        keys, numbers[places] = _unique((before << width | symbols)[places])
+        last = (keys & (1 << width) - 1).astype(np.int32)
+        grams = np.column_stack([grams.take(keys >> width, axis=0), last])
         if length in sieves:
             byte, bit = _bits(grams, len(sieves[length]))
             passes = (sieves[length][byte] & bit) > 0
@@ -163,6 +165,17 @@ def expanded(content: bytes, kind: type) -> np.ndarray:
     return planes.reshape(-1, n_rows).T.ravel().view(kind)
 
 
+def _unique(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and each key's number. Keys with room for their place sort much faster."""
+    width = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + width > 63:
+        return np.unique(keys, return_inverse=True)
+    placed, numbers = np.sort(keys << width | np.arange(len(keys))), np.empty_like(keys)
+    firsts = ragged.run_starts(placed >> width)
+    numbers[placed & (1 << width) - 1] = firsts.cumsum() - 1
+    return placed[firsts] >> width, numbers
+
+
 def _hashes(grams: np.ndarray, n_values: int) -> np.ndarray:
     hashes = np.zeros(len(grams), np.uint64)
     for symbols in grams.T:

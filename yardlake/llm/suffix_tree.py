@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +29,7 @@ from yardlake.functions.quoting import sql_name
 from yardlake.llm import grams, ragged, tasks
 from yardlake.llm.words import split_words
 from yardlake.operators.joins import union_all
-from yardlake.storage.scratch import stored
+from yardlake.storage.scratch import short_lived_shuffles, stored, temporary
 
 # The empty word ends each text, and as a context it stands for the start of one.
 END = ""
@@ -97,7 +98,11 @@ class Scorer:
             F.make_valid_utf8(text_column).alias("text"),
         )
         head, sieves = self.head, self.sieves
-        blocks = _with_entries(_blocks(rows, head), tree.vocabulary)
+        with (
+            short_lived_shuffles(docs.sparkSession),
+            _with_entries(_blocks(rows, head), tree.vocabulary) as completed,
+        ):
+            blocks = stored(completed)
         (n_asked,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
         n_shards = grams.shards_for(n_asked + tree.continuations.count() + tree.contexts.count())
         longest, denominator = tree.depth + 1, tree.n_tokens + tree.n_distinct + 1
@@ -136,12 +141,25 @@ def train(docs: DataFrame, text_column: str = "text", growth: Growth = Growth())
     """Learn from every whole text, null as empty. Without rows, every text has probability 1."""
     spark, texts = docs.sparkSession, docs.select(F.make_valid_utf8(text_column).alias("text"))
     counted = tasks.map_partitions(texts, _word_counts, "word string, count long")
-    words = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    vocabulary, n_shards = _with_symbols(words, growth.min_count), grams.shards_for(n_tokens)
-    head = spark.sparkContext.broadcast(_head(vocabulary))
-    blocks = _with_entries(_blocks(texts, head), vocabulary)
-
+    with short_lived_shuffles(spark):
+        with temporary(counted.groupBy("word").agg(F.sum("count").alias("count"))) as words:
+            n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+            vocabulary = _with_symbols(words, growth.min_count)
+        head = spark.sparkContext.broadcast(_head(vocabulary))
+        with _with_entries(_blocks(texts, head), vocabulary) as rows, temporary(rows) as blocks:
+            return _grown(blocks, vocabulary, head, n_tokens, n_distinct, growth)
+
+
+def _grown(
+    blocks: DataFrame,
+    vocabulary: DataFrame,
+    head: Broadcast,
+    n_tokens: int,
+    n_distinct: int,
+    growth: Growth,
+) -> Scorer:
+    """Grow the tree level by level. Nothing in it reads the ``blocks`` afterwards."""
+    spark, n_shards = blocks.sparkSession, grams.shards_for(n_tokens)
     unseen = spark.range(1, numPartitions=1).select(F.lit(RARE_SYMBOL), F.lit(0))
     seen = vocabulary.select("symbol", "count")
     root = seen.union(unseen).groupBy(F.array("symbol").alias("gram"))
@@ -251,7 +269,7 @@ def _head(vocabulary: DataFrame) -> pa.Table:
 
 
 def _blocks(rows: DataFrame, head: Broadcast) -> DataFrame:
-    """Store a few megabytes of ``rows`` to a row, with the columns beside the text ``carried``.
+    """Pack a few megabytes of ``rows`` to a row, with the columns beside the text ``carried``.
 
     The ``tokens`` are places in the head, followed by the block's own other ``words``.
     """
@@ -276,19 +294,21 @@ def _blocks(rows: DataFrame, head: Broadcast) -> DataFrame:
             )
 
     blocks = tasks.map_partitions(rows, pack, _BLOCKS)
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _with_entries(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+@contextmanager
+def _with_entries(packed: DataFrame, vocabulary: DataFrame) -> Iterator[DataFrame]:
     """Put the vocabulary's ``entries`` for each block's words in the place of these."""
-    entries = (
-        blocks.select("block", F.posexplode("words").alias("place", "word"))
-        .join(vocabulary.hint("shuffle_hash"), "word")
-        .repartition("block")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("place", "symbol", "count")).alias("entries"))
-    )
-    return stored(blocks.drop("words").join(entries.hint("merge"), "block", "left"))
+    with temporary(packed) as blocks:
+        entries = (
+            blocks.select("block", F.posexplode("words").alias("place", "word"))
+            .join(vocabulary.hint("shuffle_hash"), "word")
+            .repartition("block")
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("place", "symbol", "count")).alias("entries"))
+        )
+        yield blocks.drop("words").join(entries.hint("merge"), "block", "left")
 
 
 def _singly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
