@@ -5,15 +5,17 @@ from __future__ import annotations
 import html
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, scraps
 from tests.rows import frame
 from tests.support import ask_duckdb, data_folder, tuples
-from yardlake.llm import queries
+from yardlake.llm import queries, tasks
 from yardlake.llm.dom import Shape
 from yardlake.llm.wrappers import Slot, extract_text, main_texts, simple_tree_matching, with_cohorts
+from yardlake.storage import scratch
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -159,3 +161,12 @@ def test_neither_copies_nor_small_cohorts_hide_a_hosts_template(spark):
     for cohort_pages in (48, 1):
         texts = extract_text(frame(spark, rows, PAGES), cohort_pages=cohort_pages)
         assert sorted(tuples(texts, "page_id", "text")) == sorted(expected.items())
+
+
+def test_no_text_is_stored_on_the_way(spark, monkeypatch, tmp_path):
+    tasks.prepare(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    pages = frame(spark, [(0, "https://a.example/", "<article><p>telltale</article>")], PAGES)
+    assert tuples(extract_text(pages), "text") == [("telltale",)]
+    left = [pq.read_table(path).to_pylist() for path in tmp_path.glob("*/*.parquet")]
+    assert left and "telltale" not in str(left)

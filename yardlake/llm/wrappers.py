@@ -8,6 +8,7 @@ the region around the slot with the most text, less links, series of records and
 A host's distinct pages are parsed and aligned in cohorts, so a hot host is just many cohorts. Their
 wrappers are aligned in turn into one for the host, and what its slots hold is summed over all the
 host's pages before any page is judged. Pages and texts are told apart by 128-bit digests.
+Only these digests are stored meanwhile, and the kept texts are read from the pages again at last.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,7 +30,7 @@ from yardlake.functions.quoting import sql_name
 from yardlake.llm import landmarks, tasks
 from yardlake.llm.dom import Element, Page, Shape
 from yardlake.operators.joins import broadcast_if_small
-from yardlake.storage.scratch import stored
+from yardlake.storage.scratch import short_lived_shuffles, stored, temporary
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
 _CONSTANT_SHARE = 0.8
@@ -54,7 +56,6 @@ _ALIGNED = pa.schema(
         "size": pa.int64(),
         "kin": pa.binary(),
         "is_marked": pa.bool_(),
-        "texts": pa.list_(pa.string()),
         "blocks": pa.list_(_BLOCK),
     }
 )
@@ -77,21 +78,34 @@ def extract_text(
         F.coalesce(host, F.lit("")).alias("host"),
         F.coalesce(F.make_valid_utf8(html_column), F.lit("")).alias("html"),
     )
-    cohorts = with_cohorts(hosted, cohort_pages).groupBy("host", "cohort")
-    aligned = stored(cohorts.applyInArrow(_align_cohort, from_arrow_schema(_ALIGNED)))
-    evidence = _host_evidence(aligned, _host_slots(aligned))
-    judged = aligned.select("host", "cohort", "page", "is_marked", "blocks")
-    paired = judged.groupBy("host", "cohort").cogroup(evidence.groupBy("host", "cohort"))
-    kept = paired.applyInArrow(_judge_cohort, "page binary, kept array<int>")
-
-    # Each join has a shuffle of its own, so adaptive execution can split a much copied page.
-    rows = hosted.select(*carried, _page_digest().alias("page"))
-    rows = stored(rows.join(kept.hint("merge"), "page"))
-    rows = rows.join(aligned.select("page", "texts").hint("merge"), "page")
-    text = F.array_join(F.transform("kept", lambda place: F.get("texts", place)), "\n")
+    with short_lived_shuffles(pages.sparkSession):
+        kept = _kept_blocks(with_cohorts(hosted, cohort_pages))
+
+    # The join has a shuffle of its own, so adaptive execution can split a much copied page.
+    rows = hosted.withColumn("page", _page_digest()).join(kept.hint("merge"), "page")
+    text = tasks.blockwise(pages.sparkSession, _kept_texts, "string")(F.struct("html", "kept"))
     return rows.select(*carried, text).toDF(*others, "text")
 
 
+def _kept_blocks(dealt: DataFrame) -> DataFrame:
+    """For each distinct ``page``, the places of the blocks that are ``kept``."""
+    cohorts = dealt.groupBy("host", "cohort")
+    with temporary(cohorts.applyInArrow(_align_cohort, from_arrow_schema(_ALIGNED))) as aligned:
+        evidence = _host_evidence(aligned, _host_slots(aligned))
+        judged = aligned.select("host", "cohort", "page", "is_marked", "blocks")
+        paired = judged.groupBy("host", "cohort").cogroup(evidence.groupBy("host", "cohort"))
+        return stored(paired.applyInArrow(_judge_cohort, "page binary, kept array<int>"))
+
+
+def _kept_texts(rows: pa.Array) -> pa.Array:
+    @cache
+    def texts(html: str) -> list[str]:
+        return [block.text for block in landmarks.candidates(Page(html))[0]]
+
+    pages = zip(*(column.to_pylist() for column in rows.flatten()))
+    return pa.array(["\n".join(texts(html)[n] for n in kept) for html, kept in pages], pa.string())
+
+
 def with_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
     """Each partition's distinct pages, with a digest and a ``cohort`` numbered within the host.
 
