@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from yardlake.llm import queries, simhash, tasks
 from yardlake.llm.language import has_letter
-from yardlake.llm.repeats import RepeatRemover
+from yardlake.llm.repeats import Phrase, RepeatRemover
 from yardlake.storage.scratch import stored
 
 MIN_LANGUAGE_SCORE = 0.5
+# A passage has over 50 words or, as some scripts have no spaces, at least REPEAT_BYTES.
+LONGEST_PHRASE = Phrase(words=50, n_bytes=queries.REPEAT_BYTES - 1)
+# Fifty-one words fill this window even if they have just three letters each.
+WINDOW_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +50,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A shortened document gets a new ``n_chars``. The others stay as they are, null texts too.
     """
-    cut = RepeatRemover(queries.REPEAT_BYTES).remove(_nested(docs), whole_characters=True)
+    remover = RepeatRemover(WINDOW_BYTES)
+    cut = remover.remove(_nested(docs), whole_characters=True, spared=LONGEST_PHRASE)
     is_intact, rest = F.size("removed") == 0, F.col("kept").cast("string")
     shortened = F.col("row").withField("text", rest)
     if "n_chars" in docs.columns:

@@ -38,3 +38,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_a_run_without_labels_packs_what_has_a_letter_once(spark, tmp_path, texts, kept):
     pieces = records(corpus_pipeline.run(spark, write_documents(tmp_path, texts)))
     assert_packs(pieces, {number: texts[number] for number in kept})
+
+
+def test_a_repeat_goes_from_51_words_or_400_bytes_and_a_phrase_stays(spark):
+    # The words are made up for the test.
+    passage = " ".join(f"a{number:02}" for number in range(51))
+    phrase = " ".join(f"word{number:02}" for number in range(50))
+    unspaced = "".join(f"b{number:03}" for number in range(100))
+    texts = [f"{edge}{repeat}{edge}" for repeat in (passage, unspaced, phrase) for edge in "XY"]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "")
+    assert tuples(kept, "doc_id", "text") == list(enumerate(["XX", "YY", "XX", "YY", *texts[4:]]))
