@@ -17,3 +17,18 @@ def test_colocated_rows_fill_tasks_of_bounded_size(spark, monkeypatch, waves):
     rows = groups.colocated(spark.range(total).selectExpr("id div 5 AS k"), ["k"])
     sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == total and max(sizes) < 1000
+
+
+@pytest.mark.parametrize("crowd", [0, 50], ids=["even", "crowded"])
+@pytest.mark.parametrize("at_most", [None, 100], ids=["counted", "loose_bound"])
+def test_ordinary_groups_fill_tasks_of_bounded_size(spark, monkeypatch, at_most, crowd):
+    monkeypatch.setattr(groups, "TASK_ROWS", 500)
+    total = 4 * cores(spark) * 500
+    rows = spark.range(total).selectExpr(f"if(id < {crowd}, NULL, id div 5) AS k")
+
+    def with_task(part):
+        return part.groupBy("k").count().withColumn("task", F.spark_partition_id())
+
+    done = groups.by_group_size(rows, ["k"], 10, with_task, with_task, at_most)
+    sizes = [size for _, size in tuples(done.groupBy("task").sum("count"))]
+    assert sum(sizes) == total and max(sizes) < 1000

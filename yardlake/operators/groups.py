@@ -93,16 +93,20 @@ def by_group_size(
 
     Without large groups the plan holds no trace of the second way. If ``rows`` are costly to
     compute, pass ``at_most``, a known bound on a group's rows. Then they are stored and counted
-    only if that bound is too high.
+    only if that bound is too high. Counted rows reach ``small`` by group, in tasks of bounded size.
     """
-    if (_group_sizes(rows, key)[0] if at_most is None else at_most) <= limit:
-        return small(rows)
     if at_most is not None:
-        return by_group_size(checkpoint(rows), key, limit, small, large)
+        if at_most <= limit:
+            return small(rows)
+        rows = checkpoint(rows)
+    largest, total = _group_sizes(rows, key)
+    if largest <= limit:
+        return small(in_tasks(rows, key, total))
     too_large = rows.groupBy(*key).count().filter(F.col("count") > limit).drop("count")
     hot = broadcast_if_small(checkpoint(too_large))
     in_hot_groups = checkpoint(join_null_safe(rows, hot, key, "left_semi"))
-    return small(join_null_safe(rows, hot, key, "left_anti")).unionByName(large(in_hot_groups))
+    ordinary = in_tasks(join_null_safe(rows, hot, key, "left_anti"), key, total)
+    return small(ordinary).unionByName(large(in_hot_groups))
 
 
 def _group_sizes(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
