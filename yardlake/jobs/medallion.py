@@ -84,8 +84,12 @@ def run_both_routes(
     tracking = warehouse.table(silver.SILVER_TRACKING)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        ingest.append_records(warehouse, batch.filter("route = 'topic'"), batch_id)
-        backup.append(bronze.decode_lines(batch.filter("route = 'files'")), batch_id)
+        appends = (
+            partial(ingest.append_records, warehouse, batch.filter("route = 'topic'")),
+            partial(backup.append, bronze.decode_lines(batch.filter("route = 'files'"))),
+        )
+        # Each route has rows in only some of the batch's tasks, and alone would leave cores idle.
+        concurrently(warehouse.spark, lambda append: append(batch_id), appends)
         load = silver.unite_routes(topic.read_batch(batch_id), backup.read_batch(batch_id))
         history = silver.unite_routes(*(_rivals(raw, load, tracking) for raw in (topic, backup)))
         merges.merge_star_schema(warehouse, history, load, silver.TWO_ROUTE_ORDER)
