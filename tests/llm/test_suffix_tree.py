@@ -161,3 +161,33 @@ def test_only_the_scored_texts_tokens_stay_on_disk(spark, monkeypatch, tmp_path)
 def test_keys_of_any_width_are_numbered_in_order(keys):
     found, numbers = grams._unique(np.array(keys, np.int64))
     assert found.tolist() == sorted(set(keys)) and found[numbers].tolist() == keys
+
+
+def test_grams_that_share_a_hash_are_counted_apart():
+    symbols = np.array([2, 3, 2, 3, 3, 3, 0], np.int32)
+    found = grams.distinct(symbols, 2, np.zeros(7, np.uint64), np.ones(7, bool))
+    listed = found.grams.repeat(found.counts, axis=0)[found.places.argsort()]
+    assert listed.tolist() == [[0, 2], [2, 3], [3, 2], [2, 3], [3, 3], [3, 3], [3, 0]]
+
+
+def test_neither_common_words_nor_rare_longest_grams_are_looked_up(spark, monkeypatch):
+    docs = documents(spark, ["a b", "c d"] * 8)
+    scorer = suffix_tree.train(docs, growth=suffix_tree.Growth(max_depth=1))
+    answers, lengths = grams.answers, []
+
+    def watched(asked, *others):
+        lengths.append(tuples(asked.select("length").distinct()))
+        return answers(asked, *others)
+
+    monkeypatch.setattr(grams, "answers", watched)
+    for text in ("a b", "b a"):
+        scorer.score(documents(spark, [text]))
+    assert lengths == [[(2,)], []]
+
+
+def test_training_leaves_only_the_tree_on_disk(spark, monkeypatch, tmp_path):
+    tasks.prepare(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    suffix_tree.train(documents(spark, ["a b c"] * 8), growth=suffix_tree.Growth(max_depth=1))
+    tables = {frozenset(pq.read_schema(one).names) for one in tmp_path.glob("*/*.parquet")}
+    assert tables and all(columns & {"word", "probability", "escape"} for columns in tables)

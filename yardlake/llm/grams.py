@@ -10,9 +10,10 @@ need not travel. An overfull sieve lets more through, which costs time but chang
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,36 +25,57 @@ PARCELS = "block long, length long, shard long, grams binary, values binary"
 _FROM_TABLE = -1
 _GRAMS_PER_SHARD = 1_000_000
 _MIN_SHARDS = 64
+_BATCHES_PER_SENDING = 32
 _SIEVE_BYTES_PER_GRAM = 4
 _LARGEST_SIEVE_BYTES = 32 << 20
+_HASH_FACTOR = np.uint64(0xD1342543DE82EF95)
+
+
+class Found(NamedTuple):
+    """Some ``grams`` of a block, their ``counts``, and the ``places`` where each in turn ends."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
 
 
 def shards_for(n_tokens: int) -> int:
     return max(_MIN_SHARDS, -(-n_tokens // _GRAMS_PER_SHARD))
 
 
-def distinct(
+def sifted(
     symbols: np.ndarray, longest: int, sieves: Mapping[int, np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per length, the n-grams of whole texts and the number of the one ending at each place, or -1.
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length, the hash of the n-gram that ends at each place, and whether that one passes.
 
     An end at the front of an n-gram stands for the start of a text, and none has one inside. An
     n-gram is left out if it, or a part of it, is stopped by the sieve for that length.
     """
-    numbers, grams = np.zeros(len(symbols), np.int64), np.zeros((1, 0), np.int32)
-    width = int(symbols.max(initial=0)).bit_length()
+    hashes, passes = np.zeros(len(symbols), np.uint64), np.ones(len(symbols), bool)
     for length in range(1, longest + 1):
-        before = np.roll(np.where((symbols == END_SYMBOL) & (length > 2), -1, numbers), 1)
-        places, numbers = np.flatnonzero((before >= 0) & (numbers >= 0)), np.full(len(symbols), -1)
-        keys, numbers[places] = _unique((before << width | symbols)[places])
-        last = (keys & (1 << width) - 1).astype(np.int32)
-        grams = np.column_stack([grams.take(keys >> width, axis=0), last])
+        hashes = _extend(np.roll(hashes, 1), symbols)
+        passes = passes & np.roll(passes & (symbols != END_SYMBOL) if length > 2 else passes, 1)
         if length in sieves:
-            byte, bit = _bits(grams, len(sieves[length]))
-            passes = (sieves[length][byte] & bit) > 0
-            renumbered = np.append(np.where(passes, passes.cumsum() - 1, -1), -1)
-            grams, numbers = grams[passes], renumbered[numbers]
-        yield grams, numbers
+            places = np.flatnonzero(passes)
+            byte, bit = _bits(hashes.take(places), len(sieves[length]))
+            passes[places] = (sieves[length].take(byte) & bit) > 0
+        yield length, hashes, passes
+
+
+def distinct(symbols: np.ndarray, length: int, hashes: np.ndarray, wanted: np.ndarray) -> Found:
+    """The n-grams that end at the ``wanted`` places, from one sort whatever their length.
+
+    The hashes bring equal n-grams together, and the symbols tell them apart. So n-grams that share
+    a hash are never confused, though they may be listed in several parts.
+    """
+    places, low = np.flatnonzero(wanted), (1 << len(symbols).bit_length()) - 1
+    places |= hashes.take(places).view(np.int64) & ~low
+    places.view(np.uint64).sort()
+    places &= low
+    columns = [symbols.take(places - back) for back in reversed(range(length))]
+    firsts = np.flatnonzero(np.logical_or.reduce([ragged.run_starts(one) for one in columns]))
+    grams = np.stack([one.take(firsts) for one in columns], axis=1, dtype=np.int32)
+    return Found(grams, np.diff(firsts, append=len(places)).astype(np.int32), places)
 
 
 def sieve(table: DataFrame, length: int) -> np.ndarray:
@@ -64,7 +86,7 @@ def sieve(table: DataFrame, length: int) -> np.ndarray:
         bits, bounds = np.zeros(size * _MIN_SHARDS, np.uint8), np.arange(_MIN_SHARDS + 1) * size
         for batch in batches:
             grams = batch["gram"].flatten().to_numpy().reshape(-1, length)
-            np.bitwise_or.at(bits, *_bits(grams, len(bits)))
+            np.bitwise_or.at(bits, *_bits(_hashes(grams), len(bits)))
         yield pa.record_batch({"start": bounds[:-1], "bits": ragged.from_bytes(bits, bounds)})
 
     def unite(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +125,7 @@ def summed(counted: DataFrame, at_least: int) -> DataFrame:
 
     def add_up(shard: pa.Table) -> pa.Table:
         grams, numbers, _ = _opened(shard)
-        counts = np.concatenate([expanded(one, np.int64) for one in shard["values"].to_pylist()])
+        counts = np.concatenate([expanded(one, np.int32) for one in shard["values"].to_pylist()])
         totals = np.bincount(numbers, counts).astype(np.int64)
         places = np.empty(len(totals), np.int64)
         places[numbers] = np.arange(len(numbers))
@@ -120,7 +142,7 @@ def answers(asked: DataFrame, table: DataFrame, n_shards: int) -> DataFrame:
     """For each parcel, its n-grams' ``values``: the sum of each ``gram``'s ``value`` in a table."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tasks.merged(batches, _BATCHES_PER_SENDING):
             symbols, offsets = ragged.to_values(batch["gram"])
             for length in np.unique(np.diff(offsets)):
                 rows = np.flatnonzero(np.diff(offsets) == length)
@@ -154,7 +176,7 @@ def values_of(grams: np.ndarray, answered: pa.Table, n_shards: int) -> np.ndarra
 
 def compressed(values: np.ndarray) -> bytes:
     """The rows' first bytes, then their second and so on, as small numbers then shrink well."""
-    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    planes = values.view(np.uint8).reshape(len(values), -1).T.ravel()
     return np.int64([len(values), len(planes)]).tobytes() + pa.compress(planes, "zstd", True)
 
 
@@ -176,22 +198,30 @@ def _unique(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return placed[firsts] >> width, numbers
 
 
-def _hashes(grams: np.ndarray, n_values: int) -> np.ndarray:
-    hashes = np.zeros(len(grams), np.uint64)
-    for symbols in grams.T:
-        hashes = pd.util.hash_array(hashes + symbols.astype(np.uint64))
-    return (hashes % np.uint64(n_values)).astype(np.min_scalar_type(n_values))
+def _extend(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Add a symbol to each of the ``hashes``, in place. Only their high bits are well mixed."""
+    hashes += symbols.astype(np.uint32)
+    hashes *= _HASH_FACTOR
+    return hashes
+
+
+def _hashes(grams: np.ndarray) -> np.ndarray:
+    return reduce(_extend, grams.T, np.zeros(len(grams), np.uint64))
+
+
+def _scaled(hashes: np.ndarray, n_values: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(n_values) >> 32).view(np.int64)
 
 
-def _bits(grams: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's byte in a sieve, and the mask of its bit."""
-    hashes = _hashes(grams, 8 * n_bytes)
-    return hashes >> 3, (1 << (hashes & 7)).astype(np.uint8)
+def _bits(hashes: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's byte in a sieve, and the mask of its bit."""
+    bits = _scaled(hashes, 8 * n_bytes)
+    return bits >> 3, 1 << (bits.astype(np.uint8) & 7)
 
 
 def _dealt(grams: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that gets any of the n-grams, with their places."""
-    shards = _hashes(grams, n_shards)
+    shards = _scaled(_hashes(grams), n_shards).astype(np.min_scalar_type(n_shards))
     order = shards.argsort(stable=True)
     firsts = np.flatnonzero(ragged.run_starts(shards[order]))
     return zip(shards[order[firsts]].tolist(), np.split(order, firsts[1:]))
@@ -202,8 +232,7 @@ def _opened(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     length = shard["length"][0].as_py()
     parts = [expanded(one, np.int32).reshape(-1, length) for one in shard["grams"].to_pylist()]
     grams = np.concatenate(parts)
-    numbers = grams[:, 0].astype(np.int64) if length > 1 else pd.factorize(grams[:, 0])[0]
-    for symbols in grams.T[1:]:
-        # The hash of a 64-bit integer is one to one. It only spreads the keys over the table.
-        numbers, _ = pd.factorize(pd.util.hash_array(numbers << 32 | symbols))
+    numbers = grams[:, 0].astype(np.int64) if length > 1 else np.zeros(len(grams), np.int64)
+    for symbols in grams.T[1:] if length > 1 else grams.T:
+        _, numbers = _unique(numbers << int(symbols.max()).bit_length() | symbols)
     return grams, numbers, ragged.offsets_of([len(part) for part in parts])

@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ END = ""
 RARE_SYMBOL = 1
 _HEAD_WORDS = 500_000
 _LONGEST_HEAD_BYTES = 64
+# A block sends each word and n-gram once, so larger blocks send fewer in all.
+_BATCHES_PER_BLOCK = 2
+_BLOCKS_PER_SEARCH = 4
 _BLOCKS = "words array<string>, n_tokens long, tokens binary, offsets binary, carried binary"
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
@@ -77,8 +81,8 @@ class SuffixTree:
 class Scorer:
     """A tree, and two shortcuts of bounded size that change no score.
 
-    The ``head`` of the vocabulary spares the commonest words the join that all others take, and the
-    ``sieves`` spare the lookup of n-grams that the tree cannot hold.
+    The ``head`` of the vocabulary spares the commonest words the join and the lookup that all
+    others take, and the ``sieves`` spare the lookup of n-grams that the tree cannot hold.
     """
 
     tree: SuffixTree
@@ -106,28 +110,34 @@ class Scorer:
         (n_asked,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
         n_shards = grams.shards_for(n_asked + tree.continuations.count() + tree.contexts.count())
         longest, denominator = tree.depth + 1, tree.n_tokens + tree.n_distinct + 1
+        gains = tree.contexts.select("gram", F.log10("escape").alias("value")).union(
+            tree.continuations.filter("lift != 1").select("gram", F.log10("lift"))
+        )
+        head_gains = docs.sparkSession.sparkContext.broadcast(_head_gains(gains))
+
+        def questions(symbols: np.ndarray) -> Iterator[grams.Found]:
+            for length, hashes, passes in grams.sifted(symbols, longest, sieves.value):
+                wanted = passes if length > 1 else symbols >= len(head_gains.value)
+                yield grams.distinct(symbols, length, hashes, wanted)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _singly(batches):
-                symbols = _by_token(block, head, "symbol", RARE_SYMBOL)
-                for found, _ in grams.distinct(symbols, longest, sieves.value):
-                    yield from grams.parcels(block["block"][0].as_py(), found, n_shards)
+                for found in questions(_symbols(block, head)):
+                    yield from grams.parcels(block["block"][0].as_py(), found.grams, n_shards)
 
         def add_up(block: pa.Table, answered: pa.Table) -> pa.Table:
-            symbols = _by_token(block, head, "symbol", RARE_SYMBOL)
-            counts = _by_token(block, head, "count", 0)
-            score = base_score = np.log10((counts + 1) / denominator)
-            for found, numbers in grams.distinct(symbols, longest, sieves.value):
-                score = score + np.append(grams.values_of(found, answered, n_shards), 0)[numbers]
+            symbols, counts = _by_token(block, head, symbol=RARE_SYMBOL, count=0)
+            base_score = np.log10((counts + 1) / denominator)
+            score = base_score + np.append(head_gains.value, 0).take(symbols, mode="clip")
+            for found in questions(symbols):
+                values = grams.values_of(found.grams, answered, n_shards)
+                np.add.at(score, found.places, values.repeat(found.counts))
             offsets = grams.expanded(block["offsets"][0].as_py(), np.int64)
             sums = (ragged.row_sums(values, offsets) for values in (counts > 0, base_score, score))
             carried = pa.ipc.open_stream(block["carried"][0].as_py()).read_all()
             names = [*carried.column_names, *_SCORES]
             return pa.table([*carried.columns, np.diff(offsets), *sums], names)
 
-        gains = tree.contexts.select("gram", F.log10("escape").alias("value")).union(
-            tree.continuations.filter("lift != 1").select("gram", F.log10("lift"))
-        )
         asked = tasks.map_partitions(blocks.drop("carried", "offsets"), ask, grams.PARCELS)
         answers = grams.answers(asked, gains, n_shards)
         schema = StructType([*rows.drop("text").schema])
@@ -170,11 +180,11 @@ def _grown(
     sieves = spark.sparkContext.broadcast({})
     for depth in range(1, growth.max_depth + 1):
         sent = _gram_counts(blocks, head, sieves, depth + 1, n_shards)
-        longer = stored(grams.summed(sent, growth.min_count).drop("length"))
-        if depth < growth.max_depth:
-            sieve = grams.sieve(longer, depth + 1)
-            sieves = spark.sparkContext.broadcast(sieves.value | {depth + 1: sieve})
-        retained, level = _tested(longer, levels[-1], depth, n_tokens, growth)
+        longer = grams.summed(sent, growth.min_count).drop("length")
+        with temporary(_cases(longer, levels[-1], depth)) as cases:
+            sieve = grams.sieve(cases, depth + 1)
+            retained, level = _tested(cases, levels[-1], depth, n_tokens, growth)
+        sieves = spark.sparkContext.broadcast(sieves.value | {depth + 1: sieve})
         contexts.append(retained)
         levels.append(level)
     listed = union_all(levels).filter("lift IS NOT NULL").drop("count")
@@ -183,7 +193,7 @@ def _grown(
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in tasks.merged(batches, _BATCHES_PER_BLOCK):
         tokens, _ = _tokens(batch["text"])
         yield pa.record_batch({"word": tokens.dictionary, "count": np.bincount(tokens.indices)})
 
@@ -195,26 +205,36 @@ def _gram_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _singly(batches):
-            symbols = _by_token(block, head, "symbol", RARE_SYMBOL)
-            *_, (found, numbers) = grams.distinct(symbols, length, sieves.value)
-            yield from grams.parcels(0, found, n_shards, np.bincount(numbers[numbers >= 0]))
+            symbols = _symbols(block, head)
+            *_, candidates = grams.sifted(symbols, length, sieves.value)
+            found = grams.distinct(symbols, *candidates)
+            yield from grams.parcels(0, found.grams, n_shards, found.counts)
 
     return tasks.map_partitions(blocks.select("tokens", "entries"), count, grams.PARCELS)
 
 
+def _cases(longer: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """The ``longer`` n-grams, each with the probability ``expected`` from its suffix."""
+    suffixes = shorter.selectExpr("gram AS suffix", "probability AS expected").hint("merge")
+    return longer.join(suffixes, _same(F.slice("gram", 2, depth), F.col("suffix"))).drop("suffix")
+
+
+def _same(gram: Column, other: Column) -> Column:
+    """With the hash in front, a join's sort decides most comparisons on that number alone."""
+    return (F.xxhash64(gram) == F.xxhash64(other)) & (gram == other)
+
+
 def _tested(
-    longer: DataFrame, shorter: DataFrame, depth: int, n_tokens: int, growth: Growth
+    cases: DataFrame, shorter: DataFrame, depth: int, n_tokens: int, growth: Growth
 ) -> tuple[DataFrame, DataFrame]:
-    """The retained contexts among the ``shorter`` n-grams, and the ``longer`` ones' probabilities.
+    """The retained contexts among the ``shorter`` n-grams, and the ``cases``' probabilities.
 
     The Kullback-Leibler divergence from the suffix, times the context's count, must outweigh the
     Bayesian information criterion's price of the listed symbols. After any other context a symbol
     is as likely as after the suffix, and has no ``lift``.
     """
     count, total, expected, n_listed = map(F.col, ["count", "total", "expected", "n_listed"])
-    context, suffix = F.slice("gram", 1, depth), F.slice("gram", 2, depth)
-    suffixes = shorter.selectExpr("gram AS suffix", "probability AS expected")
-    cases = stored(longer.join(suffixes.hint("merge"), suffix == F.col("suffix")).drop("suffix"))
+    context = F.slice("gram", 1, depth)
     sums = cases.groupBy(context.alias("context")).agg(
         F.count("*").alias("n_listed"),
         F.sum(count).alias("listed"),
@@ -234,7 +254,7 @@ def _tested(
         .select("context", "n_listed", "total", escape.alias("escape"))
     )
     smoothed = (count - growth.discount + prior * expected) / weight
-    level = cases.join(retained.hint("merge"), context == F.col("context"), "left").select(
+    level = cases.join(retained.hint("merge"), _same(context, F.col("context")), "left").select(
         "gram",
         "count",
         F.coalesce(smoothed, expected).alias("probability"),
@@ -268,6 +288,13 @@ def _head(vocabulary: DataFrame) -> pa.Table:
     return vocabulary.filter(is_common & is_short).toArrow().sort_by("symbol").combine_chunks()
 
 
+def _head_gains(gains: DataFrame) -> np.ndarray:
+    """By symbol, the ``value`` of each of the commonest ones as a whole ``gram``."""
+    single = gains.filter(F.size("gram") == 1).select(F.get("gram", 0).alias("symbol"), "value")
+    found = single.filter(F.col("symbol") < _HEAD_WORDS).toArrow()
+    return np.bincount(found["symbol"].to_numpy(), found["value"].to_numpy())
+
+
 def _blocks(rows: DataFrame, head: Broadcast) -> DataFrame:
     """Pack a few megabytes of ``rows`` to a row, with the columns beside the text ``carried``.
 
@@ -275,13 +302,11 @@ def _blocks(rows: DataFrame, head: Broadcast) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (tokens, offsets), others = _tokens(batch["text"]), batch.drop_columns("text")
+        batches = tasks.merged(batches, _BATCHES_PER_BLOCK)
+        for tokens, offsets, others, places in _placed(batches, head):
             with pa.ipc.new_stream(carried := pa.BufferOutputStream(), others.schema) as stream:
                 stream.write_batch(others)
-            places = pc.index_in(tokens.dictionary, head.value["word"].combine_chunks())
-            words = tokens.dictionary.filter(places.is_null())
-            places = places.fill_null(-1).to_numpy().copy()
+            words = tokens.dictionary.filter(places < 0)
             places[places < 0] = len(head.value) + np.arange(len(words))
             yield pa.record_batch(
                 {
@@ -297,6 +322,21 @@ def _blocks(rows: DataFrame, head: Broadcast) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def _placed(
+    batches: Iterator[pa.RecordBatch], head: Broadcast
+) -> Iterator[tuple[pa.DictionaryArray, np.ndarray, pa.RecordBatch, np.ndarray]]:
+    """Each batch's tokens, offsets and other columns, and its words' places in the head, or -1.
+
+    A search hashes the whole head first, so several batches share one.
+    """
+    split = ((*_tokens(batch["text"]), batch.drop_columns("text")) for batch in batches)
+    while some := list(islice(split, _BLOCKS_PER_SEARCH)):
+        words = [tokens.dictionary for tokens, *_ in some]
+        places = pc.index_in(pa.chunked_array(words), head.value["word"]).fill_null(-1).to_numpy()
+        for batch, own in zip(some, np.split(places.copy(), np.cumsum([*map(len, words)]))):
+            yield *batch, own
+
+
 @contextmanager
 def _with_entries(packed: DataFrame, vocabulary: DataFrame) -> Iterator[DataFrame]:
     """Put the vocabulary's ``entries`` for each block's words in the place of these."""
@@ -315,15 +355,21 @@ def _singly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
+def _symbols(block: pa.RecordBatch, head: Broadcast) -> np.ndarray:
+    return next(_by_token(block, head, symbol=RARE_SYMBOL))
+
+
 def _by_token(
-    block: pa.RecordBatch | pa.Table, head: Broadcast, field: str, unknown: int
-) -> np.ndarray:
-    """For each token of one block, a field of its word's entry."""
+    block: pa.RecordBatch | pa.Table, head: Broadcast, **unknown: int
+) -> Iterator[np.ndarray]:
+    """Fields of each token's entry in one block, given with their values for an unknown word."""
     tokens = grams.expanded(block["tokens"][0].as_py(), np.int32)
-    own = np.full(max(tokens.max() + 1 - len(head.value), 0), unknown)
-    if (entries := block["entries"][0].values) is not None:
-        own[entries.field("place").to_numpy()] = entries.field(field).to_numpy()
-    return np.concatenate([head.value[field].to_numpy(), own])[tokens]
+    for field, default in unknown.items():
+        common = head.value[field].to_numpy()
+        own = np.full(max(tokens.max() + 1 - len(common), 0), default, common.dtype)
+        if (entries := block["entries"][0].values) is not None:
+            own[entries.field("place").to_numpy()] = entries.field(field).to_numpy()
+        yield np.concatenate([common, own]).take(tokens)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
